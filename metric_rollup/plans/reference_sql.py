@@ -17,7 +17,7 @@ from pathlib import Path
 from string import Template
 
 from metric_rollup.functions.time import as_utc, lookback_cutoff
-from metric_rollup.plans import jobs
+from metric_rollup.plans import jobs, streams
 from metric_rollup.plans.tasks import refresh_cutoffs
 
 HERE = Path(__file__).parent
@@ -40,6 +40,8 @@ QUERIES = (
     "hourly_sample_mean", "stale_series", "bucket_start", "calendar_fields", "week_of_month",
     "days_in_month", "epoch_millis", "project_hourly_totals", "parameter_fleet_daily",
     "top_series_daily_max", "capacity_trend_forecast", "hourly_baseline_anomalies",
+    "stream_ingest_raw", "stream_hourly_rollup", "stream_cascade_refresh", "stream_latest_value",
+    "stream_range_alerts",
 )
 
 _MEASURES = ("max_value", "min_value", "avg_value", "sum_value")
@@ -61,7 +63,7 @@ def timestamp(value) -> str:
 
 def _read(name: str) -> str:
     text = (HERE / f"{name}.sql").read_text()
-    return "\n".join(line for line in text.splitlines() if not line.startswith("--")).strip()
+    return "\n".join(line for line in text.splitlines() if not line.lstrip().startswith("--")).strip()
 
 
 def _same_measures() -> str:
@@ -98,6 +100,31 @@ def _refresh_chain(as_of) -> str:
     return ",\n".join(steps)
 
 
+def _touched_chain() -> str:
+    """Tier by tier: recompute the touched buckets from the current store and upsert them."""
+    steps = [
+        "touched_hour AS (SELECT DISTINCT project_id, instance_id, parameter_id, "
+        "timezone('UTC', date_trunc('hour', timezone('UTC', time))) AS time FROM touched)",
+        "new_hour AS (SELECT h.* FROM tier_hour h JOIN touched_hour t USING (project_id, instance_id, parameter_id, time))",
+        _merge("store_hour", "aggregated_data", "new_hour"),
+    ]
+    previous = "store_hour"
+    for tag, name in (("1d", "day"), ("1w", "week"), ("1M", "month"), ("1Y", "year")):
+        unit = _STORED_TIERS[tag][0]
+        steps.append(
+            f"touched_{name} AS (SELECT DISTINCT project_id, instance_id, parameter_id, "
+            f"timezone('UTC', date_trunc('{unit}', timezone('UTC', time))) AS time FROM touched)"
+        )
+        steps.append(_stored_tier(f"all_{name}", previous, tag, timestamp("1970-01-01T00:00:00+00:00")))
+        steps.append(
+            f"new_{name} AS (SELECT a.* FROM all_{name} a JOIN touched_{name} t "
+            f"USING (project_id, instance_id, parameter_id, time))"
+        )
+        steps.append(_merge(f"store_{name}", previous, f"new_{name}"))
+        previous = f"store_{name}"
+    return ",\n".join(steps)
+
+
 def _values(name: str) -> dict[str, str]:
     values = {
         "scan_tag": jobs.SCAN_TAG,
@@ -142,6 +169,8 @@ def _values(name: str) -> dict[str, str]:
         values["merge"] = _merge("merged", "aggregated_data", "tier_hour")
     if name == "incremental_refresh":
         values["refresh_chain"] = _refresh_chain(jobs.RUN_AS_OF)
+    if name == "stream_cascade_refresh":
+        values["touched_chain"] = _touched_chain()
     return values
 
 

@@ -142,6 +142,19 @@ class _PartitionedStore:
         self._write(merged, "overwrite", True)
 
 
+    def replace_keys(self, rows: DataFrame, keys: DataFrame) -> None:
+        """Make `rows` the whole content of the given keys: stored rows of those keys that
+        `rows` does not hold are removed, other keys stay. Rewrites only touched partitions."""
+        keys = reliable_checkpoint(self._with_partitions(keys.select(*self.key)))
+        new = reliable_checkpoint(self._with_partitions(conform_schema(rows, self.schema)))
+        touched = sorted(set(self._touched(keys)) | set(self._touched(new)))
+        if not touched:
+            return
+        stored = self._read_touched(touched).join(keys, list(self.key) + list(self.partition_cols), "left_anti")
+        merged = reliable_checkpoint(stored.unionByName(new))
+        self._write(merged, "overwrite", True)
+
+
 class RollupStore(_PartitionedStore):
     """The `aggregated_data` table: one row per (project, instance, parameter, tag, time)."""
 
@@ -177,6 +190,11 @@ class RollupStore(_PartitionedStore):
         return df.select(*self.schema.fieldNames())
 
 
+    def scan_since(self, tag: str, since) -> DataFrame:
+        """Rows of one tier at or after `since` (no upper bound), partition-pruned."""
+        return self.scan(tag, since, True)
+
+
 class RawStore(_PartitionedStore):
     """The raw sample table: one row per (instance, parameter, tag, time), last write wins."""
 
@@ -195,3 +213,66 @@ class RawStore(_PartitionedStore):
             rows = latest_versions(conform_schema(rows, self.schema), self.key)
         super().create(rows)
         return self
+
+    def read_days(self, days: Iterable[str]) -> DataFrame:
+        """Stored samples of the given UTC days ('yyyy-MM-dd'), partition-pruned."""
+        return self.read_partitioned().where(F.col(DAY_PART).isin(list(days))).select(*self.schema.fieldNames())
+
+
+class LatestValueStore(_PartitionedStore):
+    """Current value per series: one row per (instance_id, parameter_id).
+
+    Partitioned by a hash bucket of the series, so a micro-batch rewrites only the buckets of
+    the series it touched.
+    """
+
+    schema = T.StructType(
+        [
+            T.StructField("instance_id", T.LongType()),
+            T.StructField("parameter_id", T.LongType()),
+            T.StructField("time", T.TimestampType()),
+            T.StructField("value", T.DoubleType()),
+            T.StructField("received_at", T.TimestampType()),
+        ]
+    )
+    key = SERIES
+    partition_cols = ("bucket",)
+    buckets = 64
+
+    def _with_partitions(self, rows: DataFrame) -> DataFrame:
+        bucket = F.pmod(F.xxhash64(*SERIES), F.lit(self.buckets)).cast("string")
+        return rows.withColumn("bucket", bucket)
+
+    def _merge(self, stored: DataFrame, new: DataFrame) -> DataFrame:
+        kept = stored.join(new.select(*self.key), list(self.key), "left_anti")
+        return kept.unionByName(new)
+
+
+class AlertStore(_PartitionedStore):
+    """Range alerts: one row per (instance, parameter, time, value), earliest receipt kept.
+
+    NaN equals NaN in the key (Spark groups NaN values together). Partitioned by the UTC day
+    of the reading.
+    """
+
+    schema = T.StructType(
+        [
+            T.StructField("instance_id", T.LongType()),
+            T.StructField("parameter_id", T.LongType()),
+            T.StructField("time", T.TimestampType()),
+            T.StructField("value", T.DoubleType()),
+            T.StructField("first_received_at", T.TimestampType()),
+            T.StructField("kind", T.StringType()),
+        ]
+    )
+    key = ("instance_id", "parameter_id", "time", "value")
+    partition_cols = (DAY_PART,)
+
+    def _with_partitions(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(DAY_PART, F.date_format("time", "yyyy-MM-dd"))
+
+    def _merge(self, stored: DataFrame, new: DataFrame) -> DataFrame:
+        both = stored.unionByName(new)
+        return both.groupBy(*self.key, DAY_PART).agg(
+            F.min("first_received_at").alias("first_received_at"), F.first("kind").alias("kind")
+        )
