@@ -13,19 +13,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metric_rollup.operators.catalog import project_members
-from metric_rollup.session import reliable_checkpoint
+from metric_rollup.session import materialize
 
 
 def linked_project_groups(projects: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Each project with the smallest project_id of its component and the component size."""
-    edges = reliable_checkpoint(project_members(projects).distinct())
-    labels = reliable_checkpoint(projects.select("project_id", F.col("project_id").alias("group_id")))
+    edges = materialize(project_members(projects).distinct())
+    labels = materialize(projects.select("project_id", F.col("project_id").alias("group_id")))
     for _ in range(max_rounds):
         via_instance = (
             edges.join(labels, "project_id").groupBy("instance_id").agg(F.min("group_id").alias("_g"))
         )
         offered = edges.join(via_instance, "instance_id").groupBy("project_id").agg(F.min("_g").alias("_offer"))
-        updated = reliable_checkpoint(labels.join(offered, "project_id", "left").select(
+        updated = materialize(labels.join(offered, "project_id", "left").select(
             "project_id",
             F.least("group_id", F.coalesce("_offer", "group_id")).alias("group_id"),
             (F.coalesce("_offer", "group_id") < F.col("group_id")).alias("_moved"),

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from metric_rollup.operators import catalog, checks, fleet, groups, models, rollup, series
 from metric_rollup.plans import tasks
-from metric_rollup.session import new_work_dir, reliable_checkpoint
+from metric_rollup.session import materialize, new_work_dir
 from metric_rollup.sources.store import RawStore, RollupStore
 from metric_rollup.sources.tables import Tables
 
@@ -284,7 +284,7 @@ def full_rebuild_cascade(spark: SparkSession, tables_dir: str, on_orphan: str =
 def ingest_raw_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge all delivered samples into an empty raw store; returns the store."""
     store = RawStore(spark, new_work_dir(spark, "raw")).create()
-    store.upsert(_tables(spark, tables_dir).raw())
+    store.upsert(_tables(spark, tables_dir).raw(), stage_input=False)
     return store.read()
 
 
@@ -295,7 +295,7 @@ def upsert_raw(spark: SparkSession, tables_dir: str, split: str = UPSERT_SPLIT)
     raw = _tables(spark, tables_dir).raw()
     cut = F.lit(as_utc(split))
     store = RawStore(spark, new_work_dir(spark, "raw")).create(raw.where(F.col("received_at") < cut))
-    store.upsert(raw.where(F.col("received_at") >= cut))
+    store.upsert(raw.where(F.col("received_at") >= cut), stage_input=False)
     return store.read()
 
 
@@ -314,11 +314,12 @@ def validate_and_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     t = _tables(spark, tables_dir)
     classified = checks.classify_samples(t.raw(), t.projects(), t.instances(), t.parameters())
-    classified = reliable_checkpoint(classified)
+    classified = materialize(classified)
     accepted = classified.where(F.col("reason") == "accepted").drop("reason")
     store = RawStore(spark, new_work_dir(spark, "raw")).create(accepted)
     quarantine_dir = new_work_dir(spark, "quarantine")
-    classified.where(F.col("reason") != "accepted").write.partitionBy("reason").mode("errorifexists").parquet(quarantine_dir)
+    quarantined_rows = classified.where(F.col("reason") != "accepted").hint("rebalance", "reason")
+    quarantined_rows.write.partitionBy("reason").mode("errorifexists").parquet(quarantine_dir)
     from pyspark.sql import types as T
 
     from metric_rollup.schema import RAW_SCHEMA

@@ -22,7 +22,7 @@ from metric_rollup.operators.catalog import owners
 from metric_rollup.operators.rollup import rollup_hour, rollup_tier
 from metric_rollup.operators.samples import clean_samples
 from metric_rollup.schema import DAY, HOUR, MONTH, TIERS, WEEK, YEAR, Tier
-from metric_rollup.session import reliable_checkpoint
+from metric_rollup.session import materialize
 from metric_rollup.sources.store import RollupStore
 
 DEFAULT_LOOKBACKS = {t.tag: 1 for t in TIERS}
@@ -125,8 +125,8 @@ def full_rebuild(raw: DataFrame, projects: DataFrame, store: RollupStore, on_orp
     The hourly and daily tiers each feed two others, so they are checkpointed once (reliable
     checkpoint in the shared checkpoint folder) instead of being recomputed per consumer.
     """
-    hourly = reliable_checkpoint(rollup_hour(clean_samples(raw), owners(projects), on_orphan))
-    day = reliable_checkpoint(rollup_tier(hourly, DAY))
+    hourly = materialize(rollup_hour(clean_samples(raw), owners(projects), on_orphan))
+    day = materialize(rollup_tier(hourly, DAY))
     store.replace(cascade_from_day(hourly, day), isolate=False)
 
 

@@ -42,14 +42,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def reliable_checkpoint(df: DataFrame) -> DataFrame:
-    """Materialise `df` in the shared checkpoint folder and cut its lineage.
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write `df` as a Parquet table in the shared checkpoint folder and read it back.
 
-    A lost executor then re-reads the checkpoint instead of recomputing from inputs that may
-    have been replaced since.
+    This cuts the lineage: a lost executor re-reads the written table instead of recomputing
+    from inputs that may have been replaced since. Parquet is columnar and compressed, so this
+    is cheaper than `DataFrame.checkpoint()`, which stores serialised rows.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_work_dir(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:

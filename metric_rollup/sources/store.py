@@ -6,9 +6,10 @@ Parquet has no MERGE, so an upsert here is the usual copy-on-write of partitions
 2. read only those partitions of the store (partition pruning);
 3. merge by key: rollups keep stored rows whose key is not produced, samples keep the winning
    version of each key;
-4. cut the lineage with a reliable `checkpoint()` (in the shared `spark.checkpoint.dir`), so a
-   lost executor never recomputes from files that are being replaced;
-5. overwrite just those partitions (dynamic partition overwrite).
+4. derived input rows are staged once as Parquet in the shared `spark.checkpoint.dir`, so they
+   are computed once and a lost executor never recomputes them from replaced files;
+5. overwrite just those partitions (dynamic partition overwrite), which swaps the new files in
+   only when the job commits.
 
 Every other partition is left untouched, and running the same upsert twice gives the same
 store. The store assumes a single writer at a time, like any Parquet table without a
@@ -30,7 +31,7 @@ from pyspark.sql import types as T
 
 from metric_rollup.operators.samples import latest_versions
 from metric_rollup.schema import AGG_KEY, AGG_SCHEMA, RAW_KEY, RAW_SCHEMA, SERIES, TIER_BY_TAG, TIERS
-from metric_rollup.session import reliable_checkpoint, use_utc
+from metric_rollup.session import materialize, use_utc
 from metric_rollup.sources.tables import conform_schema
 
 GRAIN = "grain"
@@ -79,7 +80,10 @@ class _PartitionedStore:
         return T.StructType(fields)
 
     def _sorted_for_write(self, rows: DataFrame) -> DataFrame:
-        return rows.sortWithinPartitions(*self.partition_cols, *self._series_cols(), F.desc("time"))
+        # REBALANCE lets AQE group rows by partition value into tasks of the advisory size
+        # (splitting a large day, packing small ones), so each task writes few, full files.
+        balanced = rows.hint("rebalance", *self.partition_cols)
+        return balanced.sortWithinPartitions(*self.partition_cols, *self._series_cols(), F.desc("time"))
 
     def _series_cols(self) -> tuple[str, ...]:
         return SERIES
@@ -116,7 +120,7 @@ class _PartitionedStore:
         """
         staged = self._with_partitions(conform_schema(rows, self.schema))
         if isolate:
-            staged = reliable_checkpoint(staged)
+            staged = materialize(staged)
         self._write(staged, "overwrite", False)
 
     def _touched(self, rows: DataFrame) -> list[tuple[str, ...]]:
@@ -131,28 +135,34 @@ class _PartitionedStore:
     def _merge(self, stored: DataFrame, new: DataFrame) -> DataFrame:
         raise NotImplementedError
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Merge `rows` into the store by key, rewriting only the partitions they touch."""
-        new = reliable_checkpoint(self._with_partitions(conform_schema(rows, self.schema)))
+    def upsert(self, rows: DataFrame, stage_input: bool = True) -> None:
+        """Merge `rows` into the store by key, rewriting only the partitions they touch.
+
+        The merge reads the touched partitions while it writes their replacements; dynamic
+        partition overwrite swaps them in only when the job commits, so a task retried after a
+        lost executor still reads the old files. `stage_input` writes derived rows once to a
+        staging table, because they are needed twice (touched partitions, then the merge);
+        rows that are a cheap scan of another table can skip it.
+        """
+        new = self._with_partitions(conform_schema(rows, self.schema))
+        if stage_input:
+            new = materialize(new, "upsert-input")
         touched = self._touched(new)
         if not touched:
             return
         stored = self._read_touched(touched)
-        merged = reliable_checkpoint(self._merge(stored, new))
-        self._write(merged, "overwrite", True)
-
+        self._write(self._merge(stored, new), "overwrite", True)
 
     def replace_keys(self, rows: DataFrame, keys: DataFrame) -> None:
         """Make `rows` the whole content of the given keys: stored rows of those keys that
         `rows` does not hold are removed, other keys stay. Rewrites only touched partitions."""
-        keys = reliable_checkpoint(self._with_partitions(keys.select(*self.key)))
-        new = reliable_checkpoint(self._with_partitions(conform_schema(rows, self.schema)))
+        keys = materialize(self._with_partitions(keys.select(*self.key)), "upsert-keys")
+        new = materialize(self._with_partitions(conform_schema(rows, self.schema)), "upsert-input")
         touched = sorted(set(self._touched(keys)) | set(self._touched(new)))
         if not touched:
             return
         stored = self._read_touched(touched).join(keys, list(self.key) + list(self.partition_cols), "left_anti")
-        merged = reliable_checkpoint(stored.unionByName(new))
-        self._write(merged, "overwrite", True)
+        self._write(stored.unionByName(new), "overwrite", True)
 
 
 class RollupStore(_PartitionedStore):

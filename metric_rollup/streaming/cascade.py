@@ -20,19 +20,19 @@ from metric_rollup.operators.catalog import owners
 from metric_rollup.operators.rollup import rollup_hour, rollup_tier
 from metric_rollup.operators.samples import clean_samples
 from metric_rollup.schema import AGG_SERIES, DAY, HOUR, MONTH, SERIES, WEEK, YEAR
-from metric_rollup.session import reliable_checkpoint
+from metric_rollup.session import materialize
 from metric_rollup.sources.store import RawStore, RollupStore
 from metric_rollup.streaming.sources import start
 
 
 def refresh_touched(batch: DataFrame, projects: DataFrame, raw_store: RawStore, rollups: RollupStore) -> None:
     """Merge one batch of samples and recompute every bucket it touches, in tier order."""
-    raw_store.upsert(batch)
+    raw_store.upsert(batch, stage_input=False)
     owner_table = owners(projects)
     touched = batch.select(*SERIES, "time").distinct().join(
         owner_table.select("instance_id", "project_id"), "instance_id", "inner"
     )
-    touched = reliable_checkpoint(touched)
+    touched = materialize(touched)
     # Touched days: bounded by the calendar span of one batch, not by its volume.
     days = [r[0] for r in touched.select(F.date_format("time", "yyyy-MM-dd")).distinct().collect()]
     if not days:
@@ -44,7 +44,7 @@ def refresh_touched(batch: DataFrame, projects: DataFrame, raw_store: RawStore,
     rollups.upsert(hourly)
 
     for tier in (DAY, WEEK, MONTH, YEAR):
-        buckets = reliable_checkpoint(touched.select(*AGG_SERIES, bucket_start("time", tier.unit).alias("time")).distinct())
+        buckets = materialize(touched.select(*AGG_SERIES, bucket_start("time", tier.unit).alias("time")).distinct())
         first = buckets.agg(F.min("time")).first()[0]
         children = rollups.scan_since(tier.child, first)
         fresh = rollup_tier(children, tier, average="slots").join(buckets, [*AGG_SERIES, "time"], "left_semi")

@@ -18,6 +18,6 @@ def ingest_stream(samples: DataFrame, raw_store: RawStore, checkpoint: str, avai
     """Start merging each micro-batch of `samples` into `raw_store`."""
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        raw_store.upsert(batch)
+        raw_store.upsert(batch, stage_input=False)
 
     return start(samples.writeStream.foreachBatch(merge_batch), checkpoint, available_now)
