@@ -115,22 +115,78 @@ def cascade(hourly: DataFrame, average: str = "closed") -> dict[str, DataFrame]:
     return {HOUR.tag: hourly, DAY.tag: day, WEEK.tag: week, MONTH.tag: month, YEAR.tag: year}
 
 
+def tiers_from_hours(hourly: DataFrame, tags=tuple(t.tag for t in (HOUR, DAY, WEEK, MONTH, YEAR))) -> DataFrame:
+    """Several tiers at once from 1h rows, in one aggregation, with closed-form averages.
+
+    Every measure above the hour is a function of the hourly rows: max of maxima, min of
+    minima, sum of sums, and an average that is a sum of hourly sums over a fixed divisor (for
+    a year, each hour's sum over 1440 x the days of its month, then / 12, which is the mean of
+    the month averages). NaN anywhere below makes a bucket NaN, at every level. So each hourly
+    row is expanded into one row per requested tier, labelled with that tier's bucket, and a
+    single group-by builds them all. The input is already partitioned by series, so this adds
+    no exchange, and the hourly aggregate is computed once for all tiers.
+    """
+    tiers = [TIER_BY_TAG[t] for t in tags]
+    nan = F.isnan("max_value") | F.isnan("min_value") | F.isnan("avg_value") | F.isnan("sum_value")
+    labels = F.array(
+        *[F.struct(F.lit(t.tag).alias("tag"), bucket_start("time", t.unit).alias("bucket")) for t in tiers]
+    )
+    month_share = F.col("sum_value") / (F.lit(1440.0) * days_in_month("time"))
+    expanded = hourly.select(
+        *AGG_SERIES,
+        nan.alias("_is_nan"),
+        "max_value",
+        "min_value",
+        "sum_value",
+        month_share.alias("_month_share"),
+        F.explode(labels).alias("_label"),
+    )
+    grouped = expanded.groupBy(
+        *AGG_SERIES, F.col("_label.tag").alias("time_period"), F.col("_label.bucket").alias("time")
+    ).agg(
+        F.max("_is_nan").alias("_nan"),
+        F.max("max_value").alias("_max"),
+        F.min("min_value").alias("_min"),
+        F.sum("sum_value").alias("_sum"),
+        F.sum("_month_share").alias("_month_share"),
+    )
+    tag = F.col("time_period")
+    avg = (
+        F.when(tag == F.lit(HOUR.tag), F.col("_sum") / F.lit(60.0))
+        .when(tag == F.lit(DAY.tag), F.col("_sum") / F.lit(float(DAY.minutes)))
+        .when(tag == F.lit(WEEK.tag), F.col("_sum") / F.lit(float(WEEK.minutes)))
+        .when(tag == F.lit(MONTH.tag), F.col("_sum") / (F.lit(1440.0) * days_in_month("time")))
+        .otherwise(F.col("_month_share") / F.lit(12.0))
+    )
+    nan_flag = F.coalesce(F.col("_nan"), F.lit(False))
+
+    def guard(c: Column) -> Column:
+        return F.when(nan_flag, F.lit(NAN)).otherwise(c)
+
+    return grouped.select(
+        "project_id",
+        "instance_id",
+        "parameter_id",
+        "time",
+        "time_period",
+        guard(F.col("_max")).alias("max_value"),
+        guard(F.col("_min")).alias("min_value"),
+        guard(avg).alias("avg_value"),
+        guard(F.col("_sum")).alias("sum_value"),
+    )
+
+
 def rollup_cascade(raw: DataFrame, projects: DataFrame, on_orphan: str = "fail") -> DataFrame:
-    """All five tiers from raw samples as one table of rollups."""
-    hourly = rollup_hour(clean_samples(raw), owners(projects), on_orphan)
-    tiers = cascade(hourly)
-    out = tiers[HOUR.tag]
-    for tag in (DAY.tag, WEEK.tag, MONTH.tag, YEAR.tag):
-        out = out.unionByName(tiers[tag])
-    return out
+    """All five tiers from raw samples as one table of rollups (one pass over the samples)."""
+    return tiers_from_hours(rollup_hour(clean_samples(raw), owners(projects), on_orphan))
 
 
 def tier_from_raw(raw: DataFrame, projects: DataFrame, tag: str, on_orphan: str = "fail") -> DataFrame:
-    """One tier built from raw samples through its chain of children."""
+    """One tier built from raw samples."""
     hourly = rollup_hour(clean_samples(raw), owners(projects), on_orphan)
     if tag == HOUR.tag:
         return hourly
-    return cascade(hourly)[TIER_BY_TAG[tag].tag]
+    return tiers_from_hours(hourly, (TIER_BY_TAG[tag].tag,))
 
 
 __all__ = [
@@ -142,4 +198,5 @@ __all__ = [
     "rollup_hour",
     "rollup_tier",
     "tier_from_raw",
+    "tiers_from_hours",
 ]

@@ -19,10 +19,9 @@ from pyspark.sql import functions as F
 
 from metric_rollup.functions.time import floor_to, lookback_cutoff
 from metric_rollup.operators.catalog import owners
-from metric_rollup.operators.rollup import rollup_hour, rollup_tier
+from metric_rollup.operators.rollup import rollup_cascade, rollup_hour, rollup_tier
 from metric_rollup.operators.samples import clean_samples
 from metric_rollup.schema import DAY, HOUR, MONTH, TIERS, WEEK, YEAR, Tier
-from metric_rollup.session import materialize
 from metric_rollup.sources.store import RollupStore
 
 DEFAULT_LOOKBACKS = {t.tag: 1 for t in TIERS}
@@ -122,16 +121,7 @@ def incremental_refresh(
 def full_rebuild(raw: DataFrame, projects: DataFrame, store: RollupStore, on_orphan: str = "fail") -> None:
     """Rebuild every tier from all samples and replace the store's content with them.
 
-    The hourly and daily tiers each feed two others, so they are checkpointed once (reliable
-    checkpoint in the shared checkpoint folder) instead of being recomputed per consumer.
+    All tiers come from one pass over the samples (see `rollup.tiers_from_hours`), written
+    in one job; a failing orphan check aborts the job before anything is committed.
     """
-    hourly = materialize(rollup_hour(clean_samples(raw), owners(projects), on_orphan))
-    day = materialize(rollup_tier(hourly, DAY))
-    store.replace(cascade_from_day(hourly, day), isolate=False)
-
-
-def cascade_from_day(hourly: DataFrame, day: DataFrame) -> DataFrame:
-    week = rollup_tier(day, WEEK)
-    month = rollup_tier(day, MONTH)
-    year = rollup_tier(month, YEAR)
-    return hourly.unionByName(day).unionByName(week).unionByName(month).unionByName(year)
+    store.replace(rollup_cascade(raw, projects, on_orphan), isolate=False)
