@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 
 def as_set(col: Column | str) -> Column:
-    """Sorted distinct ids; a null list becomes an empty array."""
+    """Sorted distinct ids; a null list becomes an empty array and null elements are dropped."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.array_sort(F.array_distinct(F.coalesce(c, F.array().cast("array<bigint>"))))
+    return F.array_sort(F.array_distinct(F.array_compact(F.coalesce(c, F.array().cast("array<bigint>")))))
 
 
 def set_contains(ids: Column | str, id_col: Column | str) -> Column:

@@ -10,12 +10,10 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from metric_rollup.functions.sets import as_set
 from metric_rollup.functions.time import as_utc, bucket_start, lookback_cutoff
-from metric_rollup.operators.catalog import declared_parameters, owners, project_members
+from metric_rollup.operators.catalog import attach_owner, declared_parameters, owners
 from metric_rollup.operators.rollup import hourly_measures, rollup_cascade
-from metric_rollup.operators.catalog import attach_owner
-from metric_rollup.operators.samples import clean_samples, version_order
+from metric_rollup.operators.samples import by_series, clean_samples, version_order
 from metric_rollup.schema import AGG_KEY, DAY, HOUR, MEASURES, MINUTE_TAG, MONTH, RAW_COLUMNS, RAW_KEY, SERIES, WEEK, YEAR
 
 REASONS = (
@@ -46,22 +44,35 @@ def out_of_range_kind(value: Column, low: Column, high: Column) -> Column:
     )
 
 
-def classify_samples(raw: DataFrame, projects: DataFrame, instances: DataFrame, parameters: DataFrame) -> DataFrame:
-    """Every delivered row with the first reason that applies, or 'accepted'."""
-    w = Window.partitionBy(*RAW_KEY).orderBy(*version_order())
-    ranked = raw.withColumn("_winner", F.row_number().over(w) == 1)
+def series_flags(series: DataFrame, projects: DataFrame, instances: DataFrame, parameters: DataFrame) -> DataFrame:
+    """Catalog facts per (instance, parameter): known instance, owned, known and declared
+    parameter, and the parameter's range. Built from the distinct series only, so it is small
+    next to the samples and joins them on the series key they are already partitioned by."""
     known_instances = instances.select("instance_id", F.lit(True).alias("_known_instance"))
     listed = owners(projects).select("instance_id", F.lit(True).alias("_owned"))
     declared = declared_parameters(instances).withColumn("_declared", F.lit(True))
     params = parameters.select(
         "parameter_id", F.lit(True).alias("_known_parameter"), F.col("min_value").alias("_min"), F.col("max_value").alias("_max")
     )
-    joined = (
-        ranked.join(known_instances, "instance_id", "left")
+    return (
+        series.join(known_instances, "instance_id", "left")
         .join(listed, "instance_id", "left")
         .join(params, "parameter_id", "left")
         .join(declared, list(SERIES), "left")
     )
+
+
+def classify_samples(raw: DataFrame, projects: DataFrame, instances: DataFrame, parameters: DataFrame) -> DataFrame:
+    """Every delivered row with the first reason that applies, or 'accepted'.
+
+    The rows are hash-partitioned by series once; the winner window and the join with the
+    per-series catalog flags both run on that partitioning.
+    """
+    rows = by_series(raw)
+    w = Window.partitionBy(*RAW_KEY).orderBy(*version_order())
+    ranked = rows.withColumn("_winner", F.row_number().over(w) == 1)
+    flags = series_flags(raw.select(*SERIES).distinct(), projects, instances, parameters)
+    joined = ranked.join(flags, list(SERIES), "left")
     value = F.col("value")
     reason = (
         F.when(F.col("time_period") != F.lit(MINUTE_TAG), "bad_period")
@@ -297,14 +308,12 @@ def set_membership(raw: DataFrame, instances: DataFrame) -> DataFrame:
 
 __all__ = [
     "REASONS",
-    "as_set",
     "catalog_integrity_report",
     "classify_samples",
     "instance_project_history",
     "late_arrivals",
     "late_data_restatement",
     "orphan_instances",
-    "project_members",
     "range_violations",
     "reason_counts",
     "refresh_diff",
@@ -314,3 +323,38 @@ __all__ = [
     "tier_consistency_check",
     "undeclared_series",
 ]
+
+
+def series_health_daily(raw: DataFrame, parameters: DataFrame, grace: timedelta = timedelta(hours=1)) -> DataFrame:
+    """A daily quality scorecard per series, in one pass over the clean samples.
+
+    Per (instance, parameter, UTC day): clean samples, distinct minutes filled and their share
+    of the day's 1440 slots, NaN readings, readings outside the parameter's range (null when
+    the parameter is unknown), and samples that arrived more than `grace` after their hour
+    closed. It combines what the coverage, range and lateness reports show separately, so a
+    dashboard reads one row per series and day.
+    """
+    params = parameters.select("parameter_id", F.col("min_value").alias("_low"), F.col("max_value").alias("_high"), F.lit(True).alias("_known"))
+    clean = clean_samples(raw).join(params, "parameter_id", "left")
+    value = F.col("value")
+    outside = ~F.isnan(value) & ((value < F.col("_low")) | (F.col("_high").isNotNull() & (value > F.col("_high"))))
+    hour_end = bucket_start("time", "hour") + F.expr("INTERVAL 1 HOUR")
+    late = (F.unix_micros("received_at") - F.unix_micros(hour_end)) > F.lit(int(grace.total_seconds() * 1_000_000))
+    daily = clean.groupBy(*SERIES, bucket_start("time", "day").alias("day_start")).agg(
+        F.count("*").alias("samples"),
+        F.count_distinct(F.date_trunc("minute", "time")).alias("filled_minutes"),
+        F.sum(F.when(F.isnan(value), 1).otherwise(0)).cast("bigint").alias("nan_samples"),
+        F.sum(F.when(outside, 1).otherwise(0)).cast("bigint").alias("_outside"),
+        F.max("_known").alias("_known"),
+        F.sum(F.when(late, 1).otherwise(0)).cast("bigint").alias("late_samples"),
+    )
+    return daily.select(
+        *SERIES,
+        "day_start",
+        "samples",
+        "filled_minutes",
+        (F.col("filled_minutes") / F.lit(1440.0)).alias("coverage"),
+        "nan_samples",
+        F.when(F.col("_known"), F.col("_outside")).alias("out_of_range"),
+        "late_samples",
+    )

@@ -25,7 +25,7 @@ from metric_rollup.functions.measures import NAN, sample_measures
 from metric_rollup.functions.time import bucket_start, days_in_month
 from metric_rollup.operators.catalog import attach_owner, owners
 from metric_rollup.operators.samples import clean_samples
-from metric_rollup.schema import AGG_COLUMNS, AGG_SERIES, DAY, HOUR, MONTH, SERIES, TIER_BY_TAG, WEEK, YEAR, Tier
+from metric_rollup.schema import AGG_SERIES, DAY, HOUR, MONTH, SERIES, TIER_BY_TAG, WEEK, YEAR, Tier
 
 
 def hourly_measures(clean: DataFrame) -> DataFrame:
@@ -190,7 +190,6 @@ def tier_from_raw(raw: DataFrame, projects: DataFrame, tag: str, on_orphan: str
 
 
 __all__ = [
-    "AGG_COLUMNS",
     "cascade",
     "children_of",
     "hourly_measures",

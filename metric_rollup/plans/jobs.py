@@ -383,6 +383,12 @@ def late_data_restatement(spark: SparkSession, tables_dir: str, as_of: str = RES
     return checks.late_data_restatement(t.raw(), t.projects(), t.aggregates(), as_of, lookback)
 
 
+def series_health_daily(spark: SparkSession, tables_dir: str, grace_hours: float = 1.0) -> DataFrame:
+    """Daily quality scorecard per series: coverage, NaN, out-of-range and late samples."""
+    t = _tables(spark, tables_dir)
+    return checks.series_health_daily(t.raw(), t.parameters(), timedelta(hours=grace_hours))
+
+
 # -- series views ------------------------------------------------------------------------------
 
 

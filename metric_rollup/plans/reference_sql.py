@@ -17,7 +17,7 @@ from pathlib import Path
 from string import Template
 
 from metric_rollup.functions.time import as_utc, lookback_cutoff
-from metric_rollup.plans import jobs, streams
+from metric_rollup.plans import jobs
 from metric_rollup.plans.tasks import refresh_cutoffs
 
 HERE = Path(__file__).parent
@@ -41,7 +41,7 @@ QUERIES = (
     "days_in_month", "epoch_millis", "project_hourly_totals", "parameter_fleet_daily",
     "top_series_daily_max", "capacity_trend_forecast", "hourly_baseline_anomalies",
     "stream_ingest_raw", "stream_hourly_rollup", "stream_cascade_refresh", "stream_latest_value",
-    "stream_range_alerts",
+    "stream_range_alerts", "series_health_daily",
 )
 
 _MEASURES = ("max_value", "min_value", "avg_value", "sum_value")

@@ -58,17 +58,16 @@ def _merge_versions(times, received, values, new: pd.DataFrame):
     # Values are never null here (null readings are filtered out), so a null from the state
     # store can only be a NaN that Arrow turned into null.
     stored = np.array([np.nan if x is None else x for x in values], dtype="float64")
-    frame = pd.DataFrame(
-        {
-            "t": np.concatenate([np.asarray(times, dtype="int64"), _micros(new["time"])]),
-            "r": np.concatenate([np.asarray(received, dtype="int64"), _micros(new["received_at"])]),
-            "v": np.concatenate([stored, new["value"].to_numpy(dtype="float64")]),
-        }
-    )
-    frame["rank"] = _value_rank(frame["v"].to_numpy())
-    frame = frame.sort_values(["t", "r", "rank"], ascending=[True, True, False], kind="mergesort")
-    first = frame.drop_duplicates("t", keep="first")
-    return first["t"].to_numpy(), first["r"].to_numpy(), first["v"].to_numpy()
+    t = np.concatenate([np.asarray(times, dtype="int64"), _micros(new["time"])])
+    r = np.concatenate([np.asarray(received, dtype="int64"), _micros(new["received_at"])])
+    v = np.concatenate([stored, new["value"].to_numpy(dtype="float64")])
+    # Sort by time, then earliest receipt, then greatest value (NaN first), and keep the first
+    # row of each time.
+    order = np.lexsort((-_value_rank(v), r, t))
+    t, r, v = t[order], r[order], v[order]
+    first = np.ones(len(t), dtype=bool)
+    first[1:] = t[1:] != t[:-1]
+    return t[first], r[first], v[first]
 
 
 def _hour_row(key, values: np.ndarray) -> pd.DataFrame:
@@ -103,7 +102,8 @@ def _update_hour(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Ite
         times, received, values = state.get
     else:
         times, received, values = [], [], []
-    new = pd.concat(list(batches), ignore_index=True)
+    frames = list(batches)
+    new = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
     t, r, v = _merge_versions(times, received, values, new)
     state.update((t.tolist(), r.tolist(), v.tolist()))
     hour_start = pd.Timestamp(key[3])
