@@ -1,15 +1,17 @@
 """Tumbling one-hour rollup of the sample stream, with a lateness allowance.
 
-Rows tagged exactly '1m' with a value are keyed by (owner project, instance, parameter, UTC
-hour). A stream cannot retract a row it has already counted, so each key's state keeps, per
-exact sample time, the version that counts: the earliest received, ties to the greater value
-(NaN highest). Every micro-batch that touches an hour re-derives that hour's measures from its
-state and emits the updated row (update mode); the sink keeps the last row per key. State of
-an hour is dropped once the event-time watermark (max time seen minus the delay) passes its
-end; rows older than the watermark are dropped by Spark as too late.
-
-State per hour is bounded by the number of distinct sample times in it (60 whole minutes plus
-the rare odd-second times), whatever the data volume.
+Rows tagged exactly '1m' with a value are keyed by owner project, series and UTC day. A stream
+cannot retract a row it has already counted, so each key's state keeps, per exact sample time,
+the version that counts: the earliest received, ties to the greater value (NaN highest). Every
+micro-batch re-derives the hours it touched from that state and emits the updated hour rows
+(update mode); the sink keeps the last row per key. A day's state is dropped once the
+event-time watermark (max time seen minus the delay) passes the day's end; rows older than the
+watermark are dropped by Spark as too late.
+
+State is kept per series-day rather than per hour so that one Python call serves up to 24
+hours: calls, not rows, dominate the cost of a Python state function. State per key stays
+bounded by the distinct sample times of one day (1440 whole minutes plus rare odd-second
+times), whatever the data volume.
 """
 
 from __future__ import annotations
@@ -42,6 +44,7 @@ STATE_SCHEMA = T.StructType(
 UPDATE_SCHEMA = T.StructType(list(AGG_SCHEMA.fields) + [T.StructField("has_nan", T.BooleanType())])
 
 _HOUR_US = 3_600_000_000
+_DAY_US = 24 * _HOUR_US
 
 
 def _micros(series: pd.Series) -> np.ndarray:
@@ -70,31 +73,38 @@ def _merge_versions(times, received, values, new: pd.DataFrame):
     return t[first], r[first], v[first]
 
 
-def _hour_row(key, values: np.ndarray) -> pd.DataFrame:
-    project_id, instance_id, parameter_id, hour_start = key
-    has_nan = bool(np.isnan(values).any())
-    if has_nan:
-        mx = mn = avg = total = None
-    else:
-        mx, mn, total = float(values.max()), float(values.min()), float(values.sum())
-        avg = total / HOUR.slots
+def _hour_rows(key, t: np.ndarray, v: np.ndarray, hours: np.ndarray) -> pd.DataFrame:
+    """One 1h row per touched hour (hour numbers since the epoch) from the day's versions."""
+    project_id, instance_id, parameter_id, _ = key
+    slot = t // _HOUR_US
+    out = {"max_value": [], "min_value": [], "avg_value": [], "sum_value": [], "has_nan": []}
+    for h in hours:
+        values = v[slot == h]
+        has_nan = bool(np.isnan(values).any())
+        if has_nan:
+            mx = mn = avg = total = None
+        else:
+            mx, mn, total = float(values.max()), float(values.min()), float(values.sum())
+            avg = total / HOUR.slots
+        out["max_value"].append(mx)
+        out["min_value"].append(mn)
+        out["avg_value"].append(avg)
+        out["sum_value"].append(total)
+        out["has_nan"].append(has_nan)
+    n = len(hours)
     return pd.DataFrame(
         {
-            "project_id": [project_id],
-            "instance_id": [instance_id],
-            "parameter_id": [parameter_id],
-            "time": [pd.Timestamp(hour_start)],
-            "time_period": [HOUR.tag],
-            "max_value": [mx],
-            "min_value": [mn],
-            "avg_value": [avg],
-            "sum_value": [total],
-            "has_nan": [has_nan],
+            "project_id": [project_id] * n,
+            "instance_id": [instance_id] * n,
+            "parameter_id": [parameter_id] * n,
+            "time": pd.to_datetime(hours * _HOUR_US, unit="us"),
+            "time_period": [HOUR.tag] * n,
+            **out,
         }
     )
 
 
-def _update_hour(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+def _update_day(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     if state.hasTimedOut:
         state.remove()
         return
@@ -106,19 +116,19 @@ def _update_hour(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Ite
     new = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
     t, r, v = _merge_versions(times, received, values, new)
     state.update((t.tolist(), r.tolist(), v.tolist()))
-    hour_start = pd.Timestamp(key[3])
-    hour_end_ms = int(_micros(pd.Series([hour_start]))[0] // 1000) + _HOUR_US // 1000
-    state.setTimeoutTimestamp(hour_end_ms)
-    yield _hour_row(key, v)
+    day_start_us = int(_micros(pd.Series([pd.Timestamp(key[3])]))[0])
+    state.setTimeoutTimestamp((day_start_us + _DAY_US) // 1000)
+    touched = np.unique(_micros(new["time"]) // _HOUR_US)
+    yield _hour_rows(key, t, v, touched)
 
 
 def hourly_updates(samples: DataFrame, owner_table: DataFrame, delay: str, on_orphan: str = "fail") -> DataFrame:
     """A streaming DataFrame of updated 1h rows (update mode)."""
     rows = samples.where((F.col("time_period") == F.lit(MINUTE_TAG)) & F.col("value").isNotNull())
     owned = attach_owner(rows.select("instance_id", "parameter_id", "time", "value", "received_at"), owner_table, on_orphan)
-    keyed = owned.withWatermark("time", delay).withColumn("hour_start", F.date_trunc("hour", "time"))
-    updated = keyed.groupBy("project_id", "instance_id", "parameter_id", "hour_start").applyInPandasWithState(
-        _update_hour, UPDATE_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout
+    keyed = owned.withWatermark("time", delay).withColumn("day_start", F.date_trunc("day", "time"))
+    updated = keyed.groupBy("project_id", "instance_id", "parameter_id", "day_start").applyInPandasWithState(
+        _update_day, UPDATE_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout
     )
     nan = F.lit(float("nan"))
     measures = [F.when(F.col("has_nan"), nan).otherwise(F.col(m)).alias(m) for m in MEASURES]
