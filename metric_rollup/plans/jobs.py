@@ -16,12 +16,15 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from metric_rollup.functions.time import as_utc
 from metric_rollup.operators import catalog, checks, fleet, groups, models, rollup, series
 from metric_rollup.plans import tasks
-from metric_rollup.session import materialize, new_work_dir
+from metric_rollup.schema import PROJECTS_SCHEMA, RAW_SCHEMA
+from metric_rollup.session import new_work_dir, staged
 from metric_rollup.sources.store import RawStore, RollupStore
-from metric_rollup.sources.tables import Tables
+from metric_rollup.sources.tables import Tables, read_table
 
 # Default run date of the scheduled tasks: the first midnight after the span's first day, so
 # every tier has stored or fresh rows to work on.
@@ -78,8 +81,6 @@ def scan_aggregates(spark: SparkSession, tables_dir: str, tag: str = SCAN_TAG, s
 
 def filter_since(spark: SparkSession, tables_dir: str, cutoff: str = SINCE_CUTOFF, inclusive: bool = True) -> DataFrame:
     """Samples at or after a cutoff (strictly after when inclusive is false), no upper bound."""
-    from metric_rollup.functions.time import as_utc
-
     raw = _tables(spark, tables_dir).raw()
     c = F.lit(as_utc(cutoff))
     return raw.where(F.col("time") >= c if inclusive else F.col("time") > c)
@@ -178,9 +179,6 @@ def apply_project_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     merged = catalog.apply_project_updates(t.projects(), t.project_updates())
     path = new_work_dir(spark, "projects")
     merged.write.mode("errorifexists").parquet(path)
-    from metric_rollup.schema import PROJECTS_SCHEMA
-    from metric_rollup.sources.tables import read_table
-
     return read_table(spark, path, PROJECTS_SCHEMA)
 
 
@@ -290,8 +288,6 @@ def ingest_raw_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def upsert_raw(spark: SparkSession, tables_dir: str, split: str = UPSERT_SPLIT) -> DataFrame:
     """Store the samples received before `split`, then merge the later ones in as one batch."""
-    from metric_rollup.functions.time import as_utc
-
     raw = _tables(spark, tables_dir).raw()
     cut = F.lit(as_utc(split))
     store = RawStore(spark, new_work_dir(spark, "raw")).create(raw.where(F.col("received_at") < cut))
@@ -310,20 +306,18 @@ def upsert_aggregates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def validate_and_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Classify every delivered row; accepted rows go to a raw store, the rest to quarantine.
 
-    Returns both tables read back, each row with its reason.
+    Also writes the number of rows per reason beside the quarantine table. Returns both tables
+    read back, each row with its reason, so nothing delivered is lost.
     """
     t = _tables(spark, tables_dir)
-    classified = checks.classify_samples(t.raw(), t.projects(), t.instances(), t.parameters())
-    classified = materialize(classified)
-    accepted = classified.where(F.col("reason") == "accepted").drop("reason")
-    store = RawStore(spark, new_work_dir(spark, "raw")).create(accepted)
+    classified_rows = checks.classify_samples(t.raw(), t.projects(), t.instances(), t.parameters())
+    store = RawStore(spark, new_work_dir(spark, "raw"))
     quarantine_dir = new_work_dir(spark, "quarantine")
-    quarantined_rows = classified.where(F.col("reason") != "accepted").hint("rebalance", "reason")
-    quarantined_rows.write.partitionBy("reason").mode("errorifexists").parquet(quarantine_dir)
-    from pyspark.sql import types as T
-
-    from metric_rollup.schema import RAW_SCHEMA
-
+    with staged(classified_rows, "classified") as classified:
+        store.create(classified.where(F.col("reason") == "accepted").drop("reason"))
+        quarantined_rows = classified.where(F.col("reason") != "accepted").hint("rebalance", "reason")
+        quarantined_rows.write.partitionBy("reason").mode("errorifexists").parquet(quarantine_dir)
+        checks.reason_counts(classified).write.mode("errorifexists").parquet(f"{quarantine_dir}-counts")
     q_schema = T.StructType(list(RAW_SCHEMA.fields) + [T.StructField("reason", T.StringType())])
     quarantined = spark.read.schema(q_schema).parquet(quarantine_dir)
     return store.read().withColumn("reason", F.lit("accepted")).unionByName(quarantined)

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -58,3 +60,23 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never reused folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/metric_rollup/{name}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def staged(df: DataFrame, name: str = "stage") -> Iterator[DataFrame]:
+    """Like `materialize`, for a table needed only inside the block: the folder this call
+    created is removed when the block ends (after the writes that read it have committed)."""
+    spark = df.sparkSession
+    path = new_work_dir(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    try:
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        _remove_created(spark, path)
+
+
+def _remove_created(spark: SparkSession, path: str) -> None:
+    """Delete a folder this library created in the current run (never a caller's path)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)

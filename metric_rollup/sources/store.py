@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 
 from metric_rollup.operators.samples import latest_versions
 from metric_rollup.schema import AGG_KEY, AGG_SCHEMA, RAW_KEY, RAW_SCHEMA, SERIES, TIER_BY_TAG, TIERS
-from metric_rollup.session import materialize, use_utc
+from metric_rollup.session import staged, use_utc
 from metric_rollup.sources.tables import conform_schema
 
 GRAIN = "grain"
@@ -118,10 +118,12 @@ class _PartitionedStore:
 
         isolate=False skips the checkpoint for rows that do not read this store.
         """
-        staged = self._with_partitions(conform_schema(rows, self.schema))
-        if isolate:
-            staged = materialize(staged)
-        self._write(staged, "overwrite", False)
+        prepared = self._with_partitions(conform_schema(rows, self.schema))
+        if not isolate:
+            self._write(prepared, "overwrite", False)
+            return
+        with staged(prepared, "replace-input") as isolated:
+            self._write(isolated, "overwrite", False)
 
     def _touched(self, rows: DataFrame) -> list[tuple[str, ...]]:
         # One entry per (grain, coarse date): bounded by the calendar, not by the data volume.
@@ -142,11 +144,17 @@ class _PartitionedStore:
         partition overwrite swaps them in only when the job commits, so a task retried after a
         lost executor still reads the old files. `stage_input` writes derived rows once to a
         staging table, because they are needed twice (touched partitions, then the merge);
-        rows that are a cheap scan of another table can skip it.
+        rows that are a cheap scan of another table can skip it. The staging table is removed
+        once the merge has committed.
         """
         new = self._with_partitions(conform_schema(rows, self.schema))
-        if stage_input:
-            new = materialize(new, "upsert-input")
+        if not stage_input:
+            self._merge_into(new)
+            return
+        with staged(new, "upsert-input") as new_staged:
+            self._merge_into(new_staged)
+
+    def _merge_into(self, new: DataFrame) -> None:
         touched = self._touched(new)
         if not touched:
             return
@@ -156,13 +164,14 @@ class _PartitionedStore:
     def replace_keys(self, rows: DataFrame, keys: DataFrame) -> None:
         """Make `rows` the whole content of the given keys: stored rows of those keys that
         `rows` does not hold are removed, other keys stay. Rewrites only touched partitions."""
-        keys = materialize(self._with_partitions(keys.select(*self.key)), "upsert-keys")
-        new = materialize(self._with_partitions(conform_schema(rows, self.schema)), "upsert-input")
-        touched = sorted(set(self._touched(keys)) | set(self._touched(new)))
-        if not touched:
-            return
-        stored = self._read_touched(touched).join(keys, list(self.key) + list(self.partition_cols), "left_anti")
-        self._write(stored.unionByName(new), "overwrite", True)
+        with staged(self._with_partitions(keys.select(*self.key)), "upsert-keys") as keys_staged, staged(
+            self._with_partitions(conform_schema(rows, self.schema)), "upsert-input"
+        ) as new:
+            touched = sorted(set(self._touched(keys_staged)) | set(self._touched(new)))
+            if not touched:
+                return
+            stored = self._read_touched(touched).join(keys_staged, list(self.key) + list(self.partition_cols), "left_anti")
+            self._write(stored.unionByName(new), "overwrite", True)
 
 
 class RollupStore(_PartitionedStore):

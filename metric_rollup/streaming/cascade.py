@@ -20,7 +20,7 @@ from metric_rollup.operators.catalog import owners
 from metric_rollup.operators.rollup import rollup_hour, rollup_tier
 from metric_rollup.operators.samples import clean_samples
 from metric_rollup.schema import AGG_SERIES, DAY, HOUR, MONTH, SERIES, WEEK, YEAR
-from metric_rollup.session import materialize
+from metric_rollup.session import staged
 from metric_rollup.sources.store import RawStore, RollupStore
 from metric_rollup.streaming.sources import start
 
@@ -29,26 +29,25 @@ def refresh_touched(batch: DataFrame, projects: DataFrame, raw_store: RawStore,
     """Merge one batch of samples and recompute every bucket it touches, in tier order."""
     raw_store.upsert(batch, stage_input=False)
     owner_table = owners(projects)
-    touched = batch.select(*SERIES, "time").distinct().join(
+    touched_rows = batch.select(*SERIES, "time").distinct().join(
         owner_table.select("instance_id", "project_id"), "instance_id", "inner"
     )
-    touched = materialize(touched)
-    # Touched days: bounded by the calendar span of one batch, not by its volume.
-    days = [r[0] for r in touched.select(F.date_format("time", "yyyy-MM-dd")).distinct().collect()]
-    if not days:
-        return
+    with staged(touched_rows, "touched") as touched:
+        # Touched days: bounded by the calendar span of one batch, not by its volume.
+        days = [r[0] for r in touched.select(F.date_format("time", "yyyy-MM-dd")).distinct().collect()]
+        if not days:
+            return
+        hours = touched.select(*AGG_SERIES, bucket_start("time", HOUR.unit).alias("time")).distinct()
+        clean = clean_samples(raw_store.read_days(days))
+        hourly = rollup_hour(clean, owner_table, "drop").join(hours, [*AGG_SERIES, "time"], "left_semi")
+        rollups.upsert(hourly)
 
-    hours = touched.select(*AGG_SERIES, bucket_start("time", HOUR.unit).alias("time")).distinct()
-    clean = clean_samples(raw_store.read_days(days))
-    hourly = rollup_hour(clean, owner_table, "drop").join(hours, [*AGG_SERIES, "time"], "left_semi")
-    rollups.upsert(hourly)
-
-    for tier in (DAY, WEEK, MONTH, YEAR):
-        buckets = materialize(touched.select(*AGG_SERIES, bucket_start("time", tier.unit).alias("time")).distinct())
-        first = buckets.agg(F.min("time")).first()[0]
-        children = rollups.scan_since(tier.child, first)
-        fresh = rollup_tier(children, tier, average="slots").join(buckets, [*AGG_SERIES, "time"], "left_semi")
-        rollups.upsert(fresh)
+        for tier in (DAY, WEEK, MONTH, YEAR):
+            buckets = touched.select(*AGG_SERIES, bucket_start("time", tier.unit).alias("time")).distinct()
+            first = touched.agg(F.min(bucket_start("time", tier.unit))).first()[0]
+            children = rollups.scan_since(tier.child, first)
+            fresh = rollup_tier(children, tier, average="slots").join(buckets, [*AGG_SERIES, "time"], "left_semi")
+            rollups.upsert(fresh)
 
 
 def cascade_stream(

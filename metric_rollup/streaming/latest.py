@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from metric_rollup.operators.samples import clean_samples, latest_versions, minute_rows
 from metric_rollup.schema import RAW_KEY, SERIES
-from metric_rollup.session import materialize
+from metric_rollup.session import staged
 from metric_rollup.sources.store import LatestValueStore, RawStore
 from metric_rollup.streaming.sources import start
 
@@ -30,25 +30,27 @@ def _newest(rows: DataFrame) -> DataFrame:
 
 def update_latest(batch: DataFrame, raw_store: RawStore, latest: LatestValueStore) -> None:
     raw_store.upsert(batch, stage_input=False)
-    keys = materialize(minute_rows(batch).select(*SERIES, "time").distinct())
-    days = [r[0] for r in keys.select(F.date_format("time", "yyyy-MM-dd")).distinct().collect()]
-    if not days:
-        return
-    stored_days = minute_rows(raw_store.read_days(days))
-    winners = latest_versions(stored_days, RAW_KEY).join(keys, [*SERIES, "time"], "left_semi")
-    winners = materialize(winners.select(*_LATEST))
-    series = keys.select(*SERIES).distinct()
-    current = latest.read().join(series, list(SERIES), "left_semi")
-    # A current sample whose key now has a null winner is no longer clean.
-    voided = current.join(winners.where(F.col("value").isNull()).select(*SERIES, "time"), [*SERIES, "time"], "left_semi")
-    voided_series = materialize(voided.select(*SERIES).distinct())
-    candidates = winners.where(F.col("value").isNotNull()).withColumn("_priority", F.lit(0)).unionByName(
-        current.join(voided_series, list(SERIES), "left_anti").withColumn("_priority", F.lit(1))
-    )
-    if voided_series.limit(1).count() > 0:
-        rescanned = clean_samples(raw_store.read().join(voided_series, list(SERIES), "left_semi"))
-        candidates = candidates.unionByName(rescanned.select(*_LATEST).withColumn("_priority", F.lit(0)))
-    latest.replace_keys(_newest(candidates), series)
+    with staged(minute_rows(batch).select(*SERIES, "time").distinct(), "latest-keys") as keys:
+        days = [r[0] for r in keys.select(F.date_format("time", "yyyy-MM-dd")).distinct().collect()]
+        if not days:
+            return
+        stored_days = minute_rows(raw_store.read_days(days))
+        touched_winners = latest_versions(stored_days, RAW_KEY).join(keys, [*SERIES, "time"], "left_semi")
+        with staged(touched_winners.select(*_LATEST), "latest-winners") as winners:
+            series = keys.select(*SERIES).distinct()
+            current = latest.read().join(series, list(SERIES), "left_semi")
+            # A current sample whose key now has a null winner is no longer clean.
+            voided = current.join(
+                winners.where(F.col("value").isNull()).select(*SERIES, "time"), [*SERIES, "time"], "left_semi"
+            )
+            with staged(voided.select(*SERIES).distinct(), "latest-voided") as voided_series:
+                candidates = winners.where(F.col("value").isNotNull()).withColumn("_priority", F.lit(0)).unionByName(
+                    current.join(voided_series, list(SERIES), "left_anti").withColumn("_priority", F.lit(1))
+                )
+                if voided_series.limit(1).count() > 0:
+                    rescanned = clean_samples(raw_store.read().join(voided_series, list(SERIES), "left_semi"))
+                    candidates = candidates.unionByName(rescanned.select(*_LATEST).withColumn("_priority", F.lit(0)))
+                latest.replace_keys(_newest(candidates), series)
 
 
 def latest_value_stream(
