@@ -62,6 +62,16 @@ def epoch_millis(col: Column | str) -> Column:
     return F.unix_millis(F.col(col) if isinstance(col, str) else col)
 
 
+def lookback_cutoff_col(as_of: Column | str, unit: str, n: int) -> Column:
+    """Column form of `lookback_cutoff`: start of the bucket holding as_of minus n units."""
+    c = F.col(as_of) if isinstance(as_of, str) else as_of
+    if unit == "week":
+        back = F.timestamp_add("DAY", F.lit(-7 * n), c)
+    else:
+        back = F.timestamp_add(unit.upper(), F.lit(-n), c)
+    return bucket_start(back, unit)
+
+
 def as_utc(ts: datetime | str) -> datetime:
     """A timezone-aware UTC datetime from a datetime or ISO string; naive values are UTC."""
     if isinstance(ts, str):

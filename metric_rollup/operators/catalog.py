@@ -149,6 +149,17 @@ def multi_project_instances(projects: DataFrame) -> DataFrame:
     )
 
 
+def upsert_dimension(stored: DataFrame, rows: DataFrame, key: str, set_column: str | None = None) -> DataFrame:
+    """Insert or replace catalog rows by id: each new row replaces the stored row with the
+    same id, other ids keep theirs. The id set column of new rows is conformed (sorted,
+    repeat-free, null as empty). Applying the same rows twice gives the same table."""
+    new = rows
+    if set_column is not None:
+        new = new.withColumn(set_column, as_set(set_column))
+    kept = stored.join(new.select(key), key, "left_anti")
+    return kept.unionByName(new.select(*stored.columns))
+
+
 def latest_project_changes(updates: DataFrame, at: datetime | str | None = None) -> DataFrame:
     """The winning change of each project: redeliveries once, latest updated_at, then update_id."""
     feed = updates.dropDuplicates(["update_id"])
@@ -166,16 +177,8 @@ def apply_project_updates(
     Changed projects get the winning name and its member list as a sorted set; new projects are
     inserted; projects without changes keep their snapshot row as it is.
     """
-    changes = latest_project_changes(updates, at).select(
-        "project_id", F.col("name").alias("_name"), as_set("instances").alias("_instances"), F.lit(True).alias("_changed")
-    )
-    merged = projects.join(changes, "project_id", "full_outer")
-    changed = F.coalesce(F.col("_changed"), F.lit(False))
-    return merged.select(
-        "project_id",
-        F.when(changed, F.col("_name")).otherwise(F.col("name")).alias("name"),
-        F.when(changed, F.col("_instances")).otherwise(F.col("instances")).alias("instances"),
-    )
+    changes = latest_project_changes(updates, at).select("project_id", "name", "instances")
+    return upsert_dimension(projects.select("project_id", "name", "instances"), changes, "project_id", "instances")
 
 
 def membership_as_of(projects: DataFrame, updates: DataFrame, at: datetime | str) -> DataFrame:

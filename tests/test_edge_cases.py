@@ -318,3 +318,22 @@ def test_timedelta_grace_for_late_arrivals(spark):
     samples = R.raw(spark, [(1, 1, "2015-04-12 10:00", 1, "1m", "2015-04-12 12:00:01"), (1, 1, "2015-04-12 10:01", 1, "1m", "2015-04-12 11:30:00")])
     out = checks.late_arrivals(samples, timedelta(hours=1)).collect()
     assert [(r["late_samples"], r["max_delay_seconds"]) for r in out] == [(1, 3601)]
+
+
+def test_cutoff_column_matches_driver_cutoff(spark):
+    from metric_rollup.functions.time import lookback_cutoff, lookback_cutoff_col
+
+    as_of = "2024-03-31T10:20:00"
+    df = spark.createDataFrame([(R.ts("2024-03-31 10:20"),)], "t timestamp")
+    for unit in ("hour", "day", "week", "month", "year"):
+        got = df.select(lookback_cutoff_col("t", unit, 1).alias("c")).first()["c"]
+        assert got == lookback_cutoff(as_of, unit, 1).replace(tzinfo=None), unit
+
+
+def test_dimension_upsert_replaces_by_id(spark):
+    stored = R.projects(spark, [(1, "a", [3, 1]), (2, "b", [2])])
+    new = R.projects(spark, [(2, "b2", [5, 5, 4]), (3, "c", None)])
+    got = {r["project_id"]: (r["name"], r["instances"]) for r in catalog.upsert_dimension(stored, new, "project_id", "instances").collect()}
+    assert got == {1: ("a", [3, 1]), 2: ("b2", [4, 5]), 3: ("c", [])}
+    again = catalog.upsert_dimension(catalog.upsert_dimension(stored, new, "project_id", "instances"), new, "project_id", "instances")
+    assert {r["project_id"]: (r["name"], r["instances"]) for r in again.collect()} == got
