@@ -54,7 +54,8 @@ def hour_task(
 ) -> datetime:
     """Roll clean samples since the cutoff into 1h rows and upsert them; returns the cutoff."""
     cutoff = lookback_cutoff(as_of, HOUR.unit, lookback)
-    store.upsert(hour_rows(raw, projects, cutoff, inclusive, on_orphan))
+    touched = RollupStore.hour_partitions(raw, cutoff, inclusive)
+    store.upsert(hour_rows(raw, projects, cutoff, inclusive, on_orphan), touched=touched)
     return cutoff
 
 
@@ -112,7 +113,8 @@ def incremental_refresh(
     Each tier reads its child rows from the store after the child's merge.
     """
     cuts = refresh_cutoffs(as_of, lookbacks)
-    store.upsert(hour_rows(raw, projects, cuts[HOUR.tag], inclusive, on_orphan))
+    touched = RollupStore.hour_partitions(raw, cuts[HOUR.tag], inclusive)
+    store.upsert(hour_rows(raw, projects, cuts[HOUR.tag], inclusive, on_orphan), touched=touched)
     for tier in (DAY, WEEK, MONTH, YEAR):
         store.upsert(tier_rows(store, tier, cuts[tier.tag], inclusive))
     return cuts

@@ -137,25 +137,28 @@ class _PartitionedStore:
     def _merge(self, stored: DataFrame, new: DataFrame) -> DataFrame:
         raise NotImplementedError
 
-    def upsert(self, rows: DataFrame, stage_input: bool = True) -> None:
+    def upsert(self, rows: DataFrame, stage_input: bool = True, touched: list[tuple[str, ...]] | None = None) -> None:
         """Merge `rows` into the store by key, rewriting only the partitions they touch.
 
         The merge reads the touched partitions while it writes their replacements; dynamic
         partition overwrite swaps them in only when the job commits, so a task retried after a
         lost executor still reads the old files. `stage_input` writes derived rows once to a
         staging table, because they are needed twice (touched partitions, then the merge);
-        rows that are a cheap scan of another table can skip it. The staging table is removed
-        once the merge has committed.
+        rows that are a cheap scan of another table can skip it. A caller that knows a
+        superset of the partitions the rows fall in passes it as `touched`; then the rows are
+        computed only once, by the merge itself. The staging table is removed once the merge
+        has committed.
         """
         new = self._with_partitions(conform_schema(rows, self.schema))
-        if not stage_input:
-            self._merge_into(new)
+        if touched is not None or not stage_input:
+            self._merge_into(new, touched)
             return
         with staged(new, "upsert-input") as new_staged:
             self._merge_into(new_staged)
 
-    def _merge_into(self, new: DataFrame) -> None:
-        touched = self._touched(new)
+    def _merge_into(self, new: DataFrame, touched: list[tuple[str, ...]] | None = None) -> None:
+        if touched is None:
+            touched = self._touched(new)
         if not touched:
             return
         stored = self._read_touched(touched)
@@ -214,6 +217,20 @@ class RollupStore(_PartitionedStore):
         return self.scan(tag, since, True)
 
 
+    @staticmethod
+    def hour_partitions(raw: DataFrame, since, inclusive: bool = True) -> list[tuple[str, str]]:
+        """Partitions the 1h rows of raw samples at or after `since` can fall in: one per UTC
+        day of their minute-tagged times. A one-column scan of the samples; days whose samples
+        produce no row are harmless (their partition is rewritten unchanged)."""
+        from metric_rollup.functions.time import as_utc
+
+        cut = F.lit(as_utc(since))
+        rows = raw.where(F.col("time_period") == F.lit("1m"))
+        rows = rows.where(F.col("time") >= cut if inclusive else F.col("time") > cut)
+        days = rows.select(F.date_format("time", _PERIOD_FORMAT["hour"]).alias("d")).distinct().collect()
+        return [(TIER_BY_TAG["1h"].folder, r["d"]) for r in days]
+
+
 class RawStore(_PartitionedStore):
     """The raw sample table: one row per (instance, parameter, tag, time), last write wins."""
 
