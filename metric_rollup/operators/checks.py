@@ -174,8 +174,12 @@ def catalog_integrity_report(projects: DataFrame, instances: DataFrame, paramete
 
 
 def sample_corrections(raw: DataFrame) -> DataFrame:
-    """Keys delivered in two or more versions (value, received_at), with the winning value."""
-    versions = raw.groupBy(*RAW_KEY, "value", "received_at").agg(F.count("*").alias("_rows"))
+    """Keys delivered in two or more versions (value, received_at), with the winning value.
+
+    Rows are partitioned by series once; both the per-version and the per-key aggregates group
+    by supersets of the series, so the samples are shuffled a single time.
+    """
+    versions = by_series(raw).groupBy(*RAW_KEY, "value", "received_at").agg(F.count("*").alias("_rows"))
     per_key = versions.groupBy(*RAW_KEY).agg(
         F.sum("_rows").alias("rows"),
         F.count("*").alias("versions"),

@@ -37,6 +37,7 @@ from metric_rollup.sources.tables import conform_schema
 GRAIN = "grain"
 PERIOD = "period"
 DAY_PART = "day"
+BUCKET = "bucket"
 
 _PERIOD_FORMAT = {"hour": "yyyy-MM-dd", "day": "yyyy-MM", "week": "yyyy", "month": "yyyy", "year": "yyyy"}
 
@@ -232,14 +233,25 @@ class RollupStore(_PartitionedStore):
 
 
 class RawStore(_PartitionedStore):
-    """The raw sample table: one row per (instance, parameter, tag, time), last write wins."""
+    """The raw sample table: one row per (instance, parameter, tag, time), last write wins.
+
+    Partitioned by the UTC day of the sample time and a hash bucket of the series. Late
+    deliveries touch old days sparsely, so with `buckets` > 1 a late row rewrites only its
+    bucket of that day instead of the whole day. Size `buckets` so one bucket of a day is
+    about a file's worth of data (1 for small tables, hundreds at terabytes per day).
+    """
 
     schema = RAW_SCHEMA
     key = RAW_KEY
-    partition_cols = (DAY_PART,)
+    partition_cols = (DAY_PART, BUCKET)
+
+    def __init__(self, spark: SparkSession, path: str, buckets: int = 1):
+        super().__init__(spark, path)
+        self.buckets = buckets
 
     def _with_partitions(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(DAY_PART, F.date_format("time", "yyyy-MM-dd"))
+        bucket = F.pmod(F.xxhash64(*SERIES), F.lit(self.buckets)).cast("string")
+        return rows.withColumn(DAY_PART, F.date_format("time", "yyyy-MM-dd")).withColumn(BUCKET, bucket)
 
     def _merge(self, stored: DataFrame, new: DataFrame) -> DataFrame:
         return latest_versions(stored.unionByName(new), self.key)
@@ -272,12 +284,12 @@ class LatestValueStore(_PartitionedStore):
         ]
     )
     key = SERIES
-    partition_cols = ("bucket",)
+    partition_cols = (BUCKET,)
     buckets = 64
 
     def _with_partitions(self, rows: DataFrame) -> DataFrame:
         bucket = F.pmod(F.xxhash64(*SERIES), F.lit(self.buckets)).cast("string")
-        return rows.withColumn("bucket", bucket)
+        return rows.withColumn(BUCKET, bucket)
 
     def _merge(self, stored: DataFrame, new: DataFrame) -> DataFrame:
         kept = stored.join(new.select(*self.key), list(self.key), "left_anti")

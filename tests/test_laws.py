@@ -205,3 +205,14 @@ def test_hourly_rollup_matches_a_brute_force_model(spark, samples):
             assert r["max_value"] == max(vals) and r["min_value"] == min(vals)
             assert r["sum_value"] == pytest.approx(sum(vals), rel=1e-9, abs=1e-9)
             assert r["avg_value"] == pytest.approx(sum(vals) / 60, rel=1e-9, abs=1e-9)
+
+
+def test_bucketed_raw_store_merges_like_an_unbucketed_one(spark, small):
+    raw = small.raw()
+    split = as_utc("2024-01-10T00:00:00Z")
+    plain = RawStore(spark, new_work_dir(spark, "law")).create(raw.where(F.col("received_at") < split))
+    plain.upsert(raw.where(F.col("received_at") >= split), stage_input=False)
+    bucketed = RawStore(spark, new_work_dir(spark, "law"), buckets=4).create(raw.where(F.col("received_at") < split))
+    bucketed.upsert(raw.where(F.col("received_at") >= split), stage_input=False)
+    assert _rows(bucketed.read(), RAW_COLUMNS) == _rows(plain.read(), RAW_COLUMNS)
+    assert bucketed.read_partitioned().select("bucket").distinct().count() == 4
