@@ -21,7 +21,8 @@ from metric_rollup.functions.time import floor_to, lookback_cutoff
 from metric_rollup.operators.catalog import owners
 from metric_rollup.operators.rollup import rollup_cascade, rollup_hour, rollup_tier
 from metric_rollup.operators.samples import clean_samples
-from metric_rollup.schema import DAY, HOUR, MONTH, TIERS, WEEK, YEAR, Tier
+from metric_rollup.schema import AGG_KEY, DAY, HOUR, MONTH, TIERS, WEEK, YEAR, Tier
+from metric_rollup.session import staged
 from metric_rollup.sources.store import RollupStore
 
 DEFAULT_LOOKBACKS = {t.tag: 1 for t in TIERS}
@@ -99,6 +100,12 @@ def refresh_cutoffs(as_of: datetime | str, lookbacks: dict[str, int] | None = No
     return cut
 
 
+def _overlay(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """Stored rows with every key of `new` replaced by the new row: the view a tier has of
+    its child tier once the child's new rows are merged."""
+    return stored.join(new.select(*AGG_KEY), list(AGG_KEY), "left_anti").unionByName(new)
+
+
 def incremental_refresh(
     raw: DataFrame,
     projects: DataFrame,
@@ -110,13 +117,29 @@ def incremental_refresh(
 ) -> dict[str, datetime]:
     """Refresh all five tiers for recent buckets, in dependency order; idempotent.
 
-    Each tier reads its child rows from the store after the child's merge.
+    Each tier reads its child rows as they are after the child's merge: the stored child rows
+    from its cutoff on, with the child's refreshed rows in place of the stored ones. A merge
+    only ever touches its own tier, so that view is formed without writing the store in
+    between, and all five tiers are upserted in one write. The refreshed 1h, 1d and 1M rows
+    feed further tiers, so each is staged once.
     """
     cuts = refresh_cutoffs(as_of, lookbacks)
-    touched = RollupStore.hour_partitions(raw, cuts[HOUR.tag], inclusive)
-    store.upsert(hour_rows(raw, projects, cuts[HOUR.tag], inclusive, on_orphan), touched=touched)
-    for tier in (DAY, WEEK, MONTH, YEAR):
-        store.upsert(tier_rows(store, tier, cuts[tier.tag], inclusive))
+
+    def since(df: DataFrame, tag: str) -> DataFrame:
+        return _since(df, cuts[tag], inclusive)
+
+    def refreshed(tier: Tier, children: DataFrame) -> DataFrame:
+        return rollup_tier(since(children, tier.tag), tier, average="slots")
+
+    with staged(hour_rows(raw, projects, cuts[HOUR.tag], inclusive, on_orphan), "refresh-hour") as hours:
+        hour_view = _overlay(store.scan(HOUR.tag, cuts[DAY.tag], inclusive), hours)
+        with staged(refreshed(DAY, hour_view), "refresh-day") as days:
+            day_view = _overlay(store.scan(DAY.tag, min(cuts[WEEK.tag], cuts[MONTH.tag]), inclusive), days)
+            weeks = refreshed(WEEK, day_view)
+            with staged(refreshed(MONTH, day_view), "refresh-month") as months:
+                month_view = _overlay(store.scan(MONTH.tag, cuts[YEAR.tag], inclusive), months)
+                years = refreshed(YEAR, month_view)
+                store.upsert(hours.unionByName(days).unionByName(weeks).unionByName(months).unionByName(years), stage_input=False)
     return cuts
 
 
