@@ -25,7 +25,7 @@ from metric_rollup.functions.measures import NAN, sample_measures
 from metric_rollup.functions.time import bucket_start, days_in_month
 from metric_rollup.operators.catalog import attach_owner, owners
 from metric_rollup.operators.samples import clean_samples
-from metric_rollup.schema import AGG_SERIES, DAY, HOUR, MONTH, SERIES, TIER_BY_TAG, WEEK, YEAR, Tier
+from metric_rollup.schema import AGG_KEY, AGG_SERIES, DAY, HOUR, MONTH, SERIES, TIER_BY_TAG, WEEK, YEAR, Tier
 
 
 def hourly_measures(clean: DataFrame) -> DataFrame:
@@ -101,6 +101,12 @@ def _average(tier: Tier, average: str) -> Column:
     return F.col("_sum") / F.lit(float(tier.minutes))
 
 
+def overlay(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """Stored rows with every key of `new` replaced by the new row: the view a tier has of
+    its child tier once the child's new rows are merged."""
+    return stored.join(new.select(*AGG_KEY), list(AGG_KEY), "left_anti").unionByName(new)
+
+
 def children_of(rows: DataFrame, tier: Tier) -> DataFrame:
     """Stored rows of the tier that `tier` is rolled up from, by exact tag."""
     return rows.where(F.col("time_period") == F.lit(tier.child))
@@ -193,6 +199,7 @@ __all__ = [
     "cascade",
     "children_of",
     "hourly_measures",
+    "overlay",
     "rollup_cascade",
     "rollup_hour",
     "rollup_tier",

@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from metric_rollup.functions.time import floor_to, lookback_cutoff
 from metric_rollup.operators.catalog import owners
-from metric_rollup.operators.rollup import rollup_cascade, rollup_hour, rollup_tier
+from metric_rollup.operators.rollup import overlay, rollup_cascade, rollup_hour, rollup_tier
 from metric_rollup.operators.samples import clean_samples
-from metric_rollup.schema import AGG_KEY, DAY, HOUR, MONTH, TIERS, WEEK, YEAR, Tier
+from metric_rollup.schema import DAY, HOUR, MONTH, TIERS, WEEK, YEAR, Tier
 from metric_rollup.session import staged
 from metric_rollup.sources.store import RollupStore
 
@@ -100,12 +100,6 @@ def refresh_cutoffs(as_of: datetime | str, lookbacks: dict[str, int] | None = No
     return cut
 
 
-def _overlay(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """Stored rows with every key of `new` replaced by the new row: the view a tier has of
-    its child tier once the child's new rows are merged."""
-    return stored.join(new.select(*AGG_KEY), list(AGG_KEY), "left_anti").unionByName(new)
-
-
 def incremental_refresh(
     raw: DataFrame,
     projects: DataFrame,
@@ -132,12 +126,12 @@ def incremental_refresh(
         return rollup_tier(since(children, tier.tag), tier, average="slots")
 
     with staged(hour_rows(raw, projects, cuts[HOUR.tag], inclusive, on_orphan), "refresh-hour") as hours:
-        hour_view = _overlay(store.scan(HOUR.tag, cuts[DAY.tag], inclusive), hours)
+        hour_view = overlay(store.scan(HOUR.tag, cuts[DAY.tag], inclusive), hours)
         with staged(refreshed(DAY, hour_view), "refresh-day") as days:
-            day_view = _overlay(store.scan(DAY.tag, min(cuts[WEEK.tag], cuts[MONTH.tag]), inclusive), days)
+            day_view = overlay(store.scan(DAY.tag, min(cuts[WEEK.tag], cuts[MONTH.tag]), inclusive), days)
             weeks = refreshed(WEEK, day_view)
             with staged(refreshed(MONTH, day_view), "refresh-month") as months:
-                month_view = _overlay(store.scan(MONTH.tag, cuts[YEAR.tag], inclusive), months)
+                month_view = overlay(store.scan(MONTH.tag, cuts[YEAR.tag], inclusive), months)
                 years = refreshed(YEAR, month_view)
                 store.upsert(hours.unionByName(days).unionByName(weeks).unionByName(months).unionByName(years), stage_input=False)
     return cuts

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from metric_rollup.functions.time import bucket_start
 from metric_rollup.operators.catalog import owners
-from metric_rollup.operators.rollup import rollup_hour, rollup_tier
+from metric_rollup.operators.rollup import overlay, rollup_hour, rollup_tier
 from metric_rollup.operators.samples import clean_samples
 from metric_rollup.schema import AGG_SERIES, DAY, HOUR, MONTH, SERIES, WEEK, YEAR
 from metric_rollup.session import staged
@@ -26,7 +26,13 @@ from metric_rollup.streaming.sources import start
 
 
 def refresh_touched(batch: DataFrame, projects: DataFrame, raw_store: RawStore, rollups: RollupStore) -> None:
-    """Merge one batch of samples and recompute every bucket it touches, in tier order."""
+    """Merge one batch of samples and recompute every bucket it touches, in tier order.
+
+    Each tier is computed from its child tier as it stands after the child's recomputation:
+    the stored child rows with the recomputed ones in their place. A tier's recomputation
+    only ever replaces rows of its own tag, so this view needs no intermediate write, and all
+    touched buckets of all tiers are upserted in one write.
+    """
     raw_store.upsert(batch, stage_input=False)
     owner_table = owners(projects)
     touched_rows = batch.select(*SERIES, "time").distinct().join(
@@ -37,17 +43,25 @@ def refresh_touched(batch: DataFrame, projects: DataFrame, raw_store: RawStore,
         days = [r[0] for r in touched.select(F.date_format("time", "yyyy-MM-dd")).distinct().collect()]
         if not days:
             return
-        hours = touched.select(*AGG_SERIES, bucket_start("time", HOUR.unit).alias("time")).distinct()
-        clean = clean_samples(raw_store.read_days(days))
-        hourly = rollup_hour(clean, owner_table, "drop").join(hours, [*AGG_SERIES, "time"], "left_semi")
-        rollups.upsert(hourly)
+        starts = touched.agg(*[F.min(bucket_start("time", t.unit)).alias(t.tag) for t in (DAY, WEEK, MONTH, YEAR)]).first()
+
+        def buckets(unit: str) -> DataFrame:
+            return touched.select(*AGG_SERIES, bucket_start("time", unit).alias("time")).distinct()
 
-        for tier in (DAY, WEEK, MONTH, YEAR):
-            buckets = touched.select(*AGG_SERIES, bucket_start("time", tier.unit).alias("time")).distinct()
-            first = touched.agg(F.min(bucket_start("time", tier.unit))).first()[0]
-            children = rollups.scan_since(tier.child, first)
-            fresh = rollup_tier(children, tier, average="slots").join(buckets, [*AGG_SERIES, "time"], "left_semi")
-            rollups.upsert(fresh)
+        def recomputed(tier, children: DataFrame) -> DataFrame:
+            rows = rollup_tier(children, tier, average="slots")
+            return rows.join(buckets(tier.unit), [*AGG_SERIES, "time"], "left_semi")
+
+        clean = clean_samples(raw_store.read_days(days))
+        hourly = rollup_hour(clean, owner_table, "drop").join(buckets(HOUR.unit), [*AGG_SERIES, "time"], "left_semi")
+        with staged(hourly, "touched-hour") as hours:
+            with staged(recomputed(DAY, overlay(rollups.scan_since(HOUR.tag, starts[DAY.tag]), hours)), "touched-day") as day_rows:
+                day_view = overlay(rollups.scan_since(DAY.tag, min(starts[WEEK.tag], starts[MONTH.tag])), day_rows)
+                weeks = recomputed(WEEK, day_view)
+                with staged(recomputed(MONTH, day_view), "touched-month") as months:
+                    years = recomputed(YEAR, overlay(rollups.scan_since(MONTH.tag, starts[YEAR.tag]), months))
+                    changed = hours.unionByName(day_rows).unionByName(weeks).unionByName(months).unionByName(years)
+                    rollups.upsert(changed, stage_input=False)
 
 
 def cascade_stream(
