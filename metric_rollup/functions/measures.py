@@ -1,4 +1,4 @@
-"""The four stored measures as NaN-aware aggregate expressions.
+"""The four stored measures of raw samples as NaN-aware aggregate expressions.
 
 A NaN anywhere in a bucket makes all four measures NaN. Spark's `sum` and `max` already return
 NaN (NaN orders above every number), but `min` skips it, so `min` is guarded by the maximum.
@@ -27,24 +27,3 @@ def sample_measures(value: str = "value", slots: int = 60) -> list[Column]:
         (total / F.lit(float(slots))).alias("avg_value"),
         total.alias("sum_value"),
     ]
-
-
-def child_nan_flag() -> Column:
-    """True when any child row of the group holds NaN in any of its four measures."""
-    return F.max(
-        F.isnan("max_value") | F.isnan("min_value") | F.isnan("avg_value") | F.isnan("sum_value")
-    )
-
-
-def child_measures(avg: Column) -> list[Column]:
-    """max of maxima, min of minima, sum of sums and the given average, NaN-propagating.
-
-    `avg` is an aggregate expression over the children (a slot average or its closed form).
-    """
-    flag = child_nan_flag()
-    return [
-        _nan_if(flag, F.max("max_value")).alias("max_value"),
-        _nan_if(flag, F.min("min_value")).alias("min_value"),
-        _nan_if(flag, avg).alias("avg_value"),
-        _nan_if(flag, F.sum("sum_value")).alias("sum_value"),
-    ]

@@ -21,10 +21,6 @@ def bucket_start(col: Column | str, unit: str) -> Column:
     return F.date_trunc(unit, F.col(col) if isinstance(col, str) else col)
 
 
-def hour_of_day(col: Column | str) -> Column:
-    return F.hour(col)
-
-
 def iso_day_of_week(col: Column | str) -> Column:
     """Monday = 1 ... Sunday = 7 (`dayofweek` counts from Sunday, `weekday` from 0)."""
     return F.weekday(col) + 1

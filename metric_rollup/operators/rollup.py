@@ -107,11 +107,6 @@ def overlay(stored: DataFrame, new: DataFrame) -> DataFrame:
     return stored.join(new.select(*AGG_KEY), list(AGG_KEY), "left_anti").unionByName(new)
 
 
-def children_of(rows: DataFrame, tier: Tier) -> DataFrame:
-    """Stored rows of the tier that `tier` is rolled up from, by exact tag."""
-    return rows.where(F.col("time_period") == F.lit(tier.child))
-
-
 def cascade(hourly: DataFrame, average: str = "closed") -> dict[str, DataFrame]:
     """All tiers above 1h, in dependency order; weeks and months both come from days."""
     day = rollup_tier(hourly, DAY, average)
@@ -197,7 +192,6 @@ def tier_from_raw(raw: DataFrame, projects: DataFrame, tag: str, on_orphan: str
 
 __all__ = [
     "cascade",
-    "children_of",
     "hourly_measures",
     "overlay",
     "rollup_cascade",

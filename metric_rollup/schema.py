@@ -124,4 +124,3 @@ YEAR = Tier("1Y", "year", "1M", 12, None, "year")
 
 TIERS = (HOUR, DAY, WEEK, MONTH, YEAR)
 TIER_BY_TAG = {t.tag: t for t in TIERS}
-TIER_BY_UNIT = {t.unit: t for t in TIERS}

@@ -337,3 +337,16 @@ def test_dimension_upsert_replaces_by_id(spark):
     assert got == {1: ("a", [3, 1]), 2: ("b2", [4, 5]), 3: ("c", [])}
     again = catalog.upsert_dimension(catalog.upsert_dimension(stored, new, "project_id", "instances"), new, "project_id", "instances")
     assert {r["project_id"]: (r["name"], r["instances"]) for r in again.collect()} == got
+
+
+def test_set_helpers_treat_null_as_empty_and_ignore_repeats(spark):
+    from pyspark.sql import functions as F
+
+    from metric_rollup.functions.sets import as_set, set_contains
+
+    df = spark.createDataFrame([([3, 1, 3], 1), (None, 1), ([], 2)], "ids array<bigint>, id bigint")
+    got = df.select(as_set("ids").alias("s"), set_contains("ids", "id").alias("c")).collect()
+    assert [(r["s"], r["c"]) for r in got] == [([1, 3], True), ([], False), ([], False)]
+    conformed = catalog.conform_projects(R.projects(spark, [(1, None, [5, 2, 5])])).first()
+    assert conformed["instances"] == [2, 5] and conformed["name"] is None
+    assert df.where(F.size(as_set("ids")) > 0).count() == 1
