@@ -8,9 +8,9 @@ joined AS (
      AND n.time_period = s.time_period AND n.time = s.time
     WHERE n.time >= $restate_cutoff AND n.time < $restate_as_of
 ),
-judged AS (
+checked AS (
     SELECT *, CASE WHEN NOT was_stored THEN 'new' WHEN NOT ($same_measures) THEN 'restated' END AS status
     FROM joined
 )
 SELECT project_id, instance_id, parameter_id, time, time_period, max_value, min_value, avg_value, sum_value, status
-FROM judged WHERE status IS NOT NULL
+FROM checked WHERE status IS NOT NULL

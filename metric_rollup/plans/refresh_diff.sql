@@ -11,7 +11,7 @@ joined AS (
       ON n.project_id = s.project_id AND n.instance_id = s.instance_id AND n.parameter_id = s.parameter_id
      AND n.time_period = s.time_period AND n.time = s.time
 ),
-judged AS (
+checked AS (
     SELECT *, CASE
         WHEN NOT was_stored THEN 'added'
         WHEN NOT ($same_measures) THEN 'changed' END AS status
@@ -19,4 +19,4 @@ judged AS (
 )
 SELECT project_id, instance_id, parameter_id, time_period, time, status, max_value, min_value, avg_value, sum_value,
        stored_max_value, stored_min_value, stored_avg_value, stored_sum_value
-FROM judged WHERE status IS NOT NULL
+FROM checked WHERE status IS NOT NULL

@@ -1,5 +1,5 @@
 -- One alert per distinct out-of-range reading, with its earliest receipt.
-WITH judged AS (
+WITH checked AS (
     SELECT r.instance_id, r.parameter_id, r.time, r.value, r.received_at,
            CASE WHEN isnan(r.value) THEN 'nan'
                 WHEN r.value < p.min_value THEN 'below'
@@ -9,5 +9,5 @@ WITH judged AS (
     WHERE r.time_period = '1m' AND coalesce(r.value IS NOT NULL, false)
 )
 SELECT instance_id, parameter_id, time, value, min(received_at) AS first_received_at, any_value(kind) AS kind
-FROM judged WHERE kind IS NOT NULL
+FROM checked WHERE kind IS NOT NULL
 GROUP BY instance_id, parameter_id, time, value

@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from metric_rollup.functions.time import as_utc
 from metric_rollup.operators.samples import latest_versions
 from metric_rollup.schema import AGG_KEY, AGG_SCHEMA, RAW_KEY, RAW_SCHEMA, SERIES, TIER_BY_TAG, TIERS
 from metric_rollup.session import staged, use_utc
@@ -117,7 +118,8 @@ class _PartitionedStore:
     def replace(self, rows: DataFrame, isolate: bool = True) -> None:
         """Replace the whole content of the store with `rows`.
 
-        isolate=False skips the checkpoint for rows that do not read this store.
+        A static overwrite clears the folder before it writes, so rows that read this store are
+        staged first; isolate=False skips that for rows computed from other tables.
         """
         prepared = self._with_partitions(conform_schema(rows, self.schema))
         if not isolate:
@@ -198,8 +200,6 @@ class RollupStore(_PartitionedStore):
 
     def scan(self, tag: str | None = None, since=None, inclusive: bool = True) -> DataFrame:
         """Stored rows of one tier (exact tag) from `since` on, pruned to matching partitions."""
-        from metric_rollup.functions.time import as_utc
-
         df = self.read_partitioned()
         if tag is not None:
             tier = TIER_BY_TAG.get(tag)
@@ -212,7 +212,6 @@ class RollupStore(_PartitionedStore):
             df = df.where(F.col("time") >= cutoff if inclusive else F.col("time") > cutoff)
         return df.select(*self.schema.fieldNames())
 
-
     def scan_since(self, tag: str, since) -> DataFrame:
         """Rows of one tier at or after `since` (no upper bound), partition-pruned."""
         return self.scan(tag, since, True)
@@ -223,8 +222,6 @@ class RollupStore(_PartitionedStore):
         """Partitions the 1h rows of raw samples at or after `since` can fall in: one per UTC
         day of their minute-tagged times. A one-column scan of the samples; days whose samples
         produce no row are harmless (their partition is rewritten unchanged)."""
-        from metric_rollup.functions.time import as_utc
-
         cut = F.lit(as_utc(since))
         rows = raw.where(F.col("time_period") == F.lit("1m"))
         rows = rows.where(F.col("time") >= cut if inclusive else F.col("time") > cut)
