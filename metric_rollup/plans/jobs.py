@@ -268,6 +268,14 @@ def incremental_refresh(
     return store.read()
 
 
+def refresh_plan(
+    spark: SparkSession, tables_dir: str, as_of: str = RUN_AS_OF, lookbacks: dict[str, int] | None = None, inclusive: bool = True
+) -> DataFrame:
+    """Preview of an incremental refresh against the stored rollups: rows written per tier."""
+    t = _tables(spark, tables_dir)
+    return tasks.refresh_plan(t.raw(), t.projects(), t.aggregates(), as_of, lookbacks, inclusive, on_orphan="drop")
+
+
 def full_rebuild_cascade(spark: SparkSession, tables_dir: str, on_orphan: str = "drop") -> DataFrame:
     """Rebuild all tiers into a store that held the stored rollups, replacing them."""
     t = _tables(spark, tables_dir)

@@ -41,7 +41,7 @@ QUERIES = (
     "days_in_month", "epoch_millis", "project_hourly_totals", "parameter_fleet_daily",
     "top_series_daily_max", "capacity_trend_forecast", "hourly_baseline_anomalies",
     "stream_ingest_raw", "stream_hourly_rollup", "stream_cascade_refresh", "stream_latest_value",
-    "stream_range_alerts", "series_health_daily",
+    "stream_range_alerts", "series_health_daily", "refresh_plan",
 )
 
 _MEASURES = ("max_value", "min_value", "avg_value", "sum_value")
@@ -149,7 +149,7 @@ def _values(name: str) -> dict[str, str]:
     if name == "hour_task":
         cutoff = lookback_cutoff(jobs.RUN_AS_OF, "hour", 1)
         samples = f"(SELECT * FROM raw_data WHERE time >= {timestamp(cutoff)})"
-    elif name == "incremental_refresh":
+    elif name in ("incremental_refresh", "refresh_plan"):
         cutoff = refresh_cutoffs(jobs.RUN_AS_OF)["1h"]
         samples = f"(SELECT * FROM raw_data WHERE time >= {timestamp(cutoff)})"
     elif name == "late_data_restatement":
@@ -167,8 +167,11 @@ def _values(name: str) -> dict[str, str]:
         values["merge"] = _merge("merged", "aggregated_data", "new_rows")
     else:
         values["merge"] = _merge("merged", "aggregated_data", "tier_hour")
-    if name == "incremental_refresh":
+    if name in ("incremental_refresh", "refresh_plan"):
         values["refresh_chain"] = _refresh_chain(jobs.RUN_AS_OF)
+        values["cutoff_rows"] = ", ".join(
+            f"('{tag}', {timestamp(cut)})" for tag, cut in refresh_cutoffs(jobs.RUN_AS_OF).items()
+        )
     if name == "stream_cascade_refresh":
         values["touched_chain"] = _touched_chain()
     return values

@@ -21,7 +21,7 @@ from metric_rollup.functions.time import floor_to, lookback_cutoff
 from metric_rollup.operators.catalog import owners
 from metric_rollup.operators.rollup import overlay, rollup_cascade, rollup_hour, rollup_tier
 from metric_rollup.operators.samples import clean_samples
-from metric_rollup.schema import DAY, HOUR, MONTH, TIERS, WEEK, YEAR, Tier
+from metric_rollup.schema import AGG_KEY, DAY, HOUR, MONTH, TIERS, WEEK, YEAR, Tier
 from metric_rollup.session import staged
 from metric_rollup.sources.store import RollupStore
 
@@ -137,6 +137,54 @@ def incremental_refresh(
     return cuts
 
 
+def refresh_plan(
+    raw: DataFrame,
+    projects: DataFrame,
+    stored: DataFrame,
+    as_of: datetime | str,
+    lookbacks: dict[str, int] | None = None,
+    inclusive: bool = True,
+    on_orphan: str = "fail",
+) -> DataFrame:
+    """Dry run of `incremental_refresh` against stored rollups: per tier, the cutoff, the rows
+    the refresh would write and how many of them are keys the store does not hold yet.
+
+    Uses the refresh's own cutoffs and child views, so it previews exactly what a run with the
+    same arguments would write, without writing anything; useful to price a wider lookback.
+    """
+    cuts = refresh_cutoffs(as_of, lookbacks)
+
+    def since(df: DataFrame, tag: str) -> DataFrame:
+        return _since(df, cuts[tag], inclusive)
+
+    def tier_of(tag: str) -> DataFrame:
+        return stored.where(F.col("time_period") == F.lit(tag))
+
+    def refreshed(tier: Tier, children: DataFrame) -> DataFrame:
+        return rollup_tier(since(children, tier.tag), tier, average="slots")
+
+    hours = hour_rows(raw, projects, cuts[HOUR.tag], inclusive, on_orphan)
+    days = refreshed(DAY, overlay(since(tier_of(HOUR.tag), DAY.tag), hours))
+    day_view = overlay(tier_of(DAY.tag), days)
+    weeks = refreshed(WEEK, day_view)
+    months = refreshed(MONTH, day_view)
+    years = refreshed(YEAR, overlay(tier_of(MONTH.tag), months))
+    written = hours.unionByName(days).unionByName(weeks).unionByName(months).unionByName(years)
+    known = stored.select(*AGG_KEY).distinct().withColumn("_stored", F.lit(True))
+    flagged = written.join(known, list(AGG_KEY), "left")
+    counts = flagged.groupBy("time_period").agg(
+        F.count("*").alias("rows"), F.count(F.when(F.col("_stored").isNull(), 1)).alias("new_rows")
+    )
+    spark = raw.sparkSession
+    cutoffs = spark.createDataFrame([(tag, cut) for tag, cut in cuts.items()], "time_period string, cutoff timestamp")
+    return cutoffs.join(counts, "time_period", "left").select(
+        "time_period",
+        "cutoff",
+        F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
+        F.coalesce("new_rows", F.lit(0)).cast("bigint").alias("new_rows"),
+    )
+
+
 def full_rebuild(raw: DataFrame, projects: DataFrame, store: RollupStore, on_orphan: str = "fail") -> None:
     """Rebuild every tier from all samples and replace the store's content with them.
 

@@ -216,3 +216,15 @@ def test_bucketed_raw_store_merges_like_an_unbucketed_one(spark, small):
     bucketed.upsert(raw.where(F.col("received_at") >= split), stage_input=False)
     assert _rows(bucketed.read(), RAW_COLUMNS) == _rows(plain.read(), RAW_COLUMNS)
     assert bucketed.read_partitioned().select("bucket").distinct().count() == 4
+
+
+def test_refresh_plan_predicts_what_the_refresh_writes(spark, small):
+    as_of = "2023-11-28T00:00:00Z"
+    plan = {r["time_period"]: (r["rows"], r["new_rows"]) for r in tasks.refresh_plan(
+        small.raw(), small.projects(), small.aggregates(), as_of, on_orphan="drop").collect()}
+    before = {r[0]: r[1] for r in small.aggregates().groupBy("time_period").count().collect()}
+    store = RollupStore(spark, new_work_dir(spark, "law")).create(small.aggregates())
+    tasks.incremental_refresh(small.raw(), small.projects(), store, as_of, on_orphan="drop")
+    after = {r[0]: r[1] for r in store.read().groupBy("time_period").count().collect()}
+    for tag, (_, new_rows) in plan.items():
+        assert after.get(tag, 0) == before.get(tag, 0) + new_rows, tag
