@@ -70,3 +70,35 @@ def test_time_filter_is_pushed_for_incremental_reads(spark, tables):
 def test_store_scan_prunes_partitions(spark, tables):
     plan = plan_of(jobs.scan_aggregates(spark, tables))
     assert "PartitionFilters: [" in plan and "(grain" in plan and "period" in plan
+
+
+def _exchanges_above(plan: str, marker: str) -> int:
+    """Number of Exchange operators on the path from the scan line containing `marker` to the root."""
+    lines = plan.splitlines()
+    index = next(i for i, line in enumerate(lines) if "FileScan" in line and marker in line)
+
+    def depth(line: str) -> int:
+        return len(line) - len(line.lstrip(" :|+-"))
+
+    count, current = 0, depth(lines[index])
+    for line in reversed(lines[:index]):
+        if depth(line) < current:
+            current = depth(line)
+            if "Exchange" in line:
+                count += 1
+    return count
+
+
+def test_classification_shuffles_samples_once_without_broadcasts(spark, tables):
+    from metric_rollup.operators.checks import classify_samples
+    from metric_rollup.sources.tables import Tables
+
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        t = Tables(spark, tables)
+        plan = plan_of(classify_samples(t.raw(), t.projects(), t.instances(), t.parameters()))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert "BroadcastHashJoin" not in plan
+    assert _exchanges_above(plan, "received_at") == 1, plan
