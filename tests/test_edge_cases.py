@@ -350,3 +350,32 @@ def test_set_helpers_treat_null_as_empty_and_ignore_repeats(spark):
     conformed = catalog.conform_projects(R.projects(spark, [(1, None, [5, 2, 5])])).first()
     assert conformed["instances"] == [2, 5] and conformed["name"] is None
     assert df.where(F.size(as_set("ids")) > 0).count() == 1
+
+
+def test_project_groups_follow_chains_of_shared_machines(spark):
+    from metric_rollup.operators.groups import linked_project_groups
+
+    projects = R.projects(
+        spark,
+        [(10, "a", [1, 2]), (11, "b", [2, 3]), (12, "c", [3, 4, 4]), (13, "d", [5]), (14, "e", []), (15, "f", None), (16, "g", [99])],
+    )
+    got = {r["project_id"]: (r["group_id"], r["group_size"]) for r in linked_project_groups(projects).collect()}
+    assert got == {10: (10, 3), 11: (10, 3), 12: (10, 3), 13: (13, 1), 14: (14, 1), 15: (15, 1), 16: (16, 1)}
+
+
+def test_change_feed_ties_go_to_the_larger_update_and_redeliveries_count_once(spark):
+    projects = R.projects(spark, [(1, "a", [1, 2]), (2, "b", [3])])
+    feed = R.updates(
+        spark,
+        [
+            (100, 1, "a1", [4, 4, 1], "2024-01-02 00:00"),
+            (100, 1, "a1", [4, 4, 1], "2024-01-02 00:00"),
+            (101, 1, "a2", [5], "2024-01-02 00:00"),
+            (102, 3, "new", None, "2024-01-03 00:00"),
+            (103, 2, "late", [9], "2024-02-01 00:00"),
+        ],
+    )
+    merged = {r["project_id"]: (r["name"], r["instances"]) for r in catalog.apply_project_updates(projects, feed).collect()}
+    assert merged == {1: ("a2", [5]), 2: ("late", [9]), 3: ("new", [])}
+    at = catalog.membership_as_of(projects, feed, "2024-01-15T00:00:00")
+    assert {(r["project_id"], r["instance_id"], r["owner"]) for r in at.collect()} == {(1, 5, True), (2, 3, True)}
