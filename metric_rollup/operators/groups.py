@@ -1,10 +1,7 @@
 """Projects linked through shared machines: connected components of the membership graph.
 
-The graph is bipartite (project - instance), so no project pairs are ever materialised: an
-instance listed by many projects costs one edge per project, not one per pair. Labels are
-propagated by alternating min-aggregates (project -> instance -> project) until no label
-changes; every round is a pair of partially aggregated group-bys, and the lineage is cut with a
-reliable checkpoint each round. The number of rounds is bounded by the graph's diameter.
+The graph links each project to the lowest project that lists the same machine, so a machine
+listed by many projects costs one link per project, not one per pair.
 """
 
 from __future__ import annotations
@@ -13,28 +10,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metric_rollup.operators.catalog import project_members
-from metric_rollup.session import materialize
+from metric_rollup.operators.components import connected_components
 
 
-def linked_project_groups(projects: DataFrame, max_rounds: int = 100) -> DataFrame:
+def linked_project_groups(projects: DataFrame) -> DataFrame:
     """Each project with the smallest project_id of its component and the component size."""
-    edges = materialize(project_members(projects).distinct())
-    labels = materialize(projects.select("project_id", F.col("project_id").alias("group_id")))
-    for _ in range(max_rounds):
-        via_instance = (
-            edges.join(labels, "project_id").groupBy("instance_id").agg(F.min("group_id").alias("_g"))
-        )
-        offered = edges.join(via_instance, "instance_id").groupBy("project_id").agg(F.min("_g").alias("_offer"))
-        updated = materialize(labels.join(offered, "project_id", "left").select(
-            "project_id",
-            F.least("group_id", F.coalesce("_offer", "group_id")).alias("group_id"),
-            (F.coalesce("_offer", "group_id") < F.col("group_id")).alias("_moved"),
-        ))
-        moved = updated.where("_moved").limit(1).count()
-        labels = updated.drop("_moved")
-        if moved == 0:
-            break
-    else:
-        raise RuntimeError("project groups did not converge")
+    members = project_members(projects)
+    lowest = members.groupBy("instance_id").agg(F.min("project_id").alias("_lowest"))
+    groups = connected_components(members.join(lowest, "instance_id").select("project_id", "_lowest"))
+    labels = projects.select("project_id").join(groups, F.col("project_id") == F.col("node"), "left").select(
+        "project_id", F.coalesce("component", "project_id").alias("group_id")
+    )
     sizes = labels.groupBy("group_id").agg(F.count("*").alias("group_size"))
     return labels.join(sizes, "group_id").select("project_id", "group_id", "group_size")

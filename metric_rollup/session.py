@@ -9,7 +9,6 @@ Stores written by a job live under the shared folder that the cluster names in
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -28,20 +27,16 @@ def use_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by `spark.checkpoint.dir` (or set with `setCheckpointDir`).
 
-    On a cluster the setting is required. A local-mode session without it (a laptop, a test)
-    gets a fresh temporary folder, since there every executor is the same machine.
+    A session that names none gets a subfolder of `spark.sql.warehouse.dir`, which executors
+    share as well.
     """
     sc = spark.sparkContext
     named = spark.conf.get("spark.checkpoint.dir", None)
     if named and not sc.getCheckpointDir():
         sc.setCheckpointDir(named)
-    root = sc.getCheckpointDir()
-    if not root:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir is not set: jobs that write stores need a shared folder")
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="metric-rollup-"))
-        root = sc.getCheckpointDir()
-    return root.rstrip("/")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints")
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
@@ -72,10 +67,10 @@ def staged(df: DataFrame, name: str = "stage") -> Iterator[DataFrame]:
     try:
         yield spark.read.schema(df.schema).parquet(path)
     finally:
-        _remove_created(spark, path)
+        remove_created(spark, path)
 
 
-def _remove_created(spark: SparkSession, path: str) -> None:
+def remove_created(spark: SparkSession, path: str) -> None:
     """Delete a folder this library created in the current run (never a caller's path)."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
