@@ -14,7 +14,9 @@ import heapq
 import json
 import os
 import unicodedata
+from array import array
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import pre_tokenizers
 
-from metric_rollup.llm.frames import documents, slices, take
+from metric_rollup.llm.frames import documents, slices, take, uncollected
 
 #: How byte-level vocabularies split a text into words.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -162,22 +164,25 @@ class Vocabulary:
             rows = rows[go]
         return apart
 
-    def encode_words(self, words: list[str]) -> list[list[int]]:
+    def encode_words(self, words: list[str]) -> list[bytes]:
         """Encode distinct words: propose, test all neighbours at once, merge those that fail."""
         raw = [w.encode() for w in words]
-        found = [self.propose(w) for w in raw]
-        sizes = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
-        flat = np.fromiter((i for ids in found for i in ids), dtype=np.int64, count=int(sizes.sum()))
-        word = np.repeat(np.arange(len(found)), sizes)
-        inner = np.flatnonzero(word[1:] == word[:-1])
-        bad = word[inner[~self.stay_apart(flat[inner], flat[inner + 1])]]
+        found = list(map(self.propose, raw))
+        ends = np.cumsum(np.fromiter(map(len, found), dtype=np.int64, count=len(found)))
+        flat = np.fromiter(chain.from_iterable(found), dtype=np.int32)
+        inner = np.ones(max(1, len(flat)), dtype=bool)
+        inner[ends - 1] = False  # a word's last token has no neighbour after it
+        left = np.flatnonzero(inner[:len(flat)])
+        bad = np.searchsorted(ends, left[~self.stay_apart(flat[left], flat[left + 1])], side="right")
+        listed, cuts = flat.tobytes(), (4 * ends).tolist()
+        ids = [listed[a:b] for a, b in zip([0, *cuts], cuts)]
         for i in np.unique(bad).tolist():
-            found[i] = self.merge(raw[i])
-        return found
+            ids[i] = array("i", self.merge(raw[i])).tobytes()
+        return ids
 
     def split(self, unit: str) -> list[str]:
         """The words of a piece of text without special tokens."""
-        if self.young.isdisjoint(unit):
+        if unit.isascii() or self.young.isdisjoint(unit):
             return [unit] if unit[unit[:1] == " ":].isalpha() else self._words.findall(unit)
         return [unit[a:b] for _, (a, b) in self._splitter.pre_tokenize_str(unit)]
 
@@ -199,8 +204,8 @@ class Vocabulary:
                 split.append(_units(text))
         new = {u: self.split(u) for u in {u for units in split for u in units} if u not in memory}
         words = [w for w in {w for words in new.values() for w in words} if w not in memory]
-        memory.update((w, np.array(i, dtype=np.int32).tobytes()) for w, i in zip(words, self.encode_words(words)))
-        memory.update([(u, b"".join(map(memory.__getitem__, words))) for u, words in new.items()])
+        memory.update(zip(words, self.encode_words(words)))
+        memory.update([(u, b"".join(map(memory.__getitem__, ws))) for u, ws in new.items() if len(ws) != 1])
         return [b"".join(map(memory.__getitem__, units)) for units in split]
 
 
@@ -228,7 +233,8 @@ def encode(text: Column, vocabulary) -> Column:
         for batch in batches:
             ids = []
             for texts in slices(batch):
-                ids += vocabulary.value.encode([t or "" for t in texts])
+                with uncollected():
+                    ids += vocabulary.value.encode([t or "" for t in texts])
             yield _lists(ids, batch.is_null())
 
     return token_ids(text)

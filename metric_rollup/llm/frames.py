@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -34,6 +36,16 @@ def take(df: DataFrame, *names: str) -> DataFrame:
     return rows.select(*[column[n].alias(n) for n in names])
 
 
+@contextmanager
+def uncollected() -> Iterator[None]:
+    """No garbage collection in the block: millions of small lists without cycles would set it off."""
+    gc.disable()
+    try:
+        yield
+    finally:
+        gc.enable()
+
+
 def slices(texts: pa.Array) -> Iterator[list]:
     """The values of a string or binary array as lists of about SLICE_BYTES each, in order."""
     start, size = 0, 0

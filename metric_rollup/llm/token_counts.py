@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from metric_rollup.llm.frames import documents, slices, take
+from metric_rollup.llm.frames import documents, slices, take, uncollected
 
 #: Words a worker remembers; beyond that it forgets all and goes on.
 REMEMBERED = 1_000_000
@@ -87,7 +87,9 @@ def token_count(text: Column, counter) -> Column:
     @F.arrow_udf("long")
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield pa.array([n for texts in slices(batch) for n in counter.value.count([t or "" for t in texts])], pa.int64())
+            with uncollected():
+                counts = [n for texts in slices(batch) for n in counter.value.count([t or "" for t in texts])]
+            yield pa.array(counts, pa.int64())
 
     return count(text)
 
