@@ -70,6 +70,7 @@ def _fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Fold neighbouring rows of one text into one; a text may go on in the next batch."""
     last = None
     for batch in batches:
+        batch = pa.RecordBatch.from_arrays(batch.columns, batch.schema.names)  # any column may be null here
         table = pa.Table.from_batches([batch] if last is None else [last, batch])
         folded = table.group_by(["digest", "length"], use_threads=False).aggregate(
             [("keep_id", "min"), ("copies", "sum"), ("place", "min")]
