@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,7 +28,7 @@ UNIT_WORDS = 4
 #: Words that a removed span has at least.
 SPAN_WORDS = 20
 #: Words a worker remembers; beyond that it forgets all and goes on.
-REMEMBERED = 1_000_000
+REMEMBERED = 300_000
 SPACE = np.isin(np.arange(256), list(b" \t\n\r\v\f"))
 FACTOR = 0x9E3779B97F4A7C15
 UNITS = "doc_id long, number int, digest long, again boolean, first_word int, last_word int, start int, end int"
@@ -103,27 +103,31 @@ def text_units(docs: DataFrame) -> DataFrame:
 
 
 SPANS = T.ArrayType(T.StructType([T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType())]))
-REST = T.StructType([T.StructField("text", T.StringType()), T.StructField("removed", SPANS)])
 
 
-@F.arrow_udf(REST)
-def without_taken(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    """Cut out runs of taken units that are long enough."""
-    for texts, taken in columns:
+@F.arrow_udf(SPANS)
+def long_spans(taken: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Join neighbouring taken units, and keep the spans that have enough words."""
+    kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
+    for batch in taken:
         found = []
-        for text, units in zip(texts, taken):
-            text, spans = text.as_py(), []
-            for unit in units.as_py() or []:
+        for units in batch:
+            spans = []
+            for unit in units.as_py():
                 if spans and spans[-1]["number"] == unit["number"] - 1:
                     spans[-1] |= {k: unit[k] for k in ("number", "last_word", "end")}
                 else:
-                    spans.append(dict(unit))
-            spans = [s for s in spans if s["last_word"] - s["first_word"] + 1 >= SPAN_WORDS]
-            if spans:
-                edges = [0, *(e for s in spans for e in (s["start"], s["end"])), len(text)]
-                text = "".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
-            found.append({"text": text, "removed": [{"start": s["start"], "end": s["end"]} for s in spans]})
-        yield pa.array(found, pa.struct([("text", pa.string()), ("removed", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))]))
+                    spans.append(unit)
+            long = [s for s in spans if s["last_word"] - s["first_word"] + 1 >= SPAN_WORDS]
+            found.append([{"start": s["start"], "end": s["end"]} for s in long])
+        yield pa.array(found, kind)
+
+
+def without(text: Column, spans: Column) -> Column:
+    """A text without these spans, which are in order and don't overlap."""
+    starts = F.concat(F.array(F.lit(0)), F.transform(spans, lambda s: s["end"]))
+    ends = F.concat(F.transform(spans, lambda s: s["start"]), F.array(F.length(text)))
+    return F.array_join(F.zip_with(starts, ends, lambda a, b: F.substr(text, a + 1, b - a)), "")
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
@@ -140,8 +144,13 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     taken = once.join(shared, "digest").where(later).select(*units.columns).union(units.where("again"))
     unit = F.struct("number", "first_word", "last_word", "start", "end")
     by_doc = taken.groupBy(F.col("doc_id").alias("of")).agg(F.sort_array(F.collect_set(unit)).alias("units"))
-    rest = take(docs, "doc_id", "text").join(by_doc, F.col("doc_id").eqNullSafe(F.col("of")), "left")
-    return rest.select("doc_id", without_taken("text", "units").alias("rest")).select("doc_id", "rest.text", "rest.removed")
+    spans = by_doc.select("of", long_spans("units").alias("removed")).where(F.size("removed") > 0)
+    rest = take(docs, "doc_id", "text").join(spans, F.col("doc_id").eqNullSafe(F.col("of")), "left")
+    return rest.select(
+        "doc_id",
+        F.when(F.col("removed").isNull(), F.col("text")).otherwise(without(F.col("text"), F.col("removed"))).alias("text"),
+        F.coalesce("removed", F.array().cast(SPANS)).alias("removed"),
+    )
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
