@@ -29,10 +29,10 @@ REASONS = (
 
 
 def same_measure(a: Column, b: Column, rel: float = 1e-9) -> Column:
-    """Equal within a relative tolerance; NaN equals NaN and null equals null."""
-    both_nan = F.isnan(a) & F.isnan(b)
-    close = F.abs(a - b) <= F.lit(rel) * F.greatest(F.abs(a), F.abs(b))
-    return F.coalesce(both_nan | close | (a == b), F.lit(False)) | (a.isNull() & b.isNull())
+    """Equal, NaN and null to themselves alone, or both finite and within a relative tolerance."""
+    largest = F.greatest(F.abs(a), F.abs(b))  # NaN is the greatest of all
+    close = (largest < F.lit(float("inf"))) & (F.abs(a - b) <= F.lit(rel) * largest)
+    return a.eqNullSafe(b) | F.coalesce(close, F.lit(False))
 
 
 def out_of_range_kind(value: Column, low: Column, high: Column) -> Column:
@@ -285,13 +285,15 @@ def late_data_restatement(
     aggregates: DataFrame,
     as_of: datetime | str,
     lookback: int = 1,
-    on_orphan: str = "drop",
+    on_orphan: str = "fail",
 ) -> DataFrame:
     """Hourly rows a refresh at `as_of` with this lookback would add ('new') or restate."""
     as_of_ts = as_utc(as_of)
     cutoff = lookback_cutoff(as_of_ts, "hour", lookback)
     visible = raw.where(F.col("received_at") <= F.lit(as_of_ts))
     hour = bucket_start("time", "hour")
+    # Whole hours in the window, stated on the sample time as well, so that it reaches the scan.
+    visible = visible.where((F.col("time") >= F.lit(cutoff)) & (F.col("time") < F.lit(as_of_ts) + F.expr("interval 1 hour")))
     clean = clean_samples(visible).where((hour >= F.lit(cutoff)) & (hour < F.lit(as_of_ts)))
     hourly = attach_owner(hourly_measures(clean), owners(projects), on_orphan).withColumn("time_period", F.lit(HOUR.tag))
     diff = _compare_with_stored(hourly, aggregates)

@@ -71,12 +71,10 @@ def scan_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scan_aggregates(spark: SparkSession, tables_dir: str, tag: str = SCAN_TAG, since: str = SCAN_SINCE, inclusive: bool = True) -> DataFrame:
-    """One tier of stored rollups from a start time, pruned to the tier's partitions.
-
-    The table is loaded into a partitioned rollup store first, as the rollup jobs keep it.
-    """
-    store = RollupStore(spark, new_work_dir(spark, "rollups")).create(_tables(spark, tables_dir).aggregates())
-    return store.scan(tag, since, inclusive)
+    """One tier of stored rollups from a start time, filtered in the scan of the table."""
+    cutoff, time = F.lit(as_utc(since)), F.col("time")
+    rows = _tables(spark, tables_dir).aggregates().where(F.col("time_period") == tag)
+    return rows.where(time >= cutoff if inclusive else time > cutoff)
 
 
 def filter_since(spark: SparkSession, tables_dir: str, cutoff: str = SINCE_CUTOFF, inclusive: bool = True) -> DataFrame:
@@ -185,32 +183,32 @@ def apply_project_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- rollups -----------------------------------------------------------------------------------
 
 
-def rollup_hour(spark: SparkSession, tables_dir: str, on_orphan: str = "drop") -> DataFrame:
+def rollup_hour(spark: SparkSession, tables_dir: str, on_orphan: str = "fail") -> DataFrame:
     t = _tables(spark, tables_dir)
     return rollup.tier_from_raw(t.raw(), t.projects(), "1h", on_orphan)
 
 
-def rollup_day(spark: SparkSession, tables_dir: str, on_orphan: str = "drop") -> DataFrame:
+def rollup_day(spark: SparkSession, tables_dir: str, on_orphan: str = "fail") -> DataFrame:
     t = _tables(spark, tables_dir)
     return rollup.tier_from_raw(t.raw(), t.projects(), "1d", on_orphan)
 
 
-def rollup_week(spark: SparkSession, tables_dir: str, on_orphan: str = "drop") -> DataFrame:
+def rollup_week(spark: SparkSession, tables_dir: str, on_orphan: str = "fail") -> DataFrame:
     t = _tables(spark, tables_dir)
     return rollup.tier_from_raw(t.raw(), t.projects(), "1w", on_orphan)
 
 
-def rollup_month(spark: SparkSession, tables_dir: str, on_orphan: str = "drop") -> DataFrame:
+def rollup_month(spark: SparkSession, tables_dir: str, on_orphan: str = "fail") -> DataFrame:
     t = _tables(spark, tables_dir)
     return rollup.tier_from_raw(t.raw(), t.projects(), "1M", on_orphan)
 
 
-def rollup_year(spark: SparkSession, tables_dir: str, on_orphan: str = "drop") -> DataFrame:
+def rollup_year(spark: SparkSession, tables_dir: str, on_orphan: str = "fail") -> DataFrame:
     t = _tables(spark, tables_dir)
     return rollup.tier_from_raw(t.raw(), t.projects(), "1Y", on_orphan)
 
 
-def rollup_cascade(spark: SparkSession, tables_dir: str, on_orphan: str = "drop") -> DataFrame:
+def rollup_cascade(spark: SparkSession, tables_dir: str, on_orphan: str = "fail") -> DataFrame:
     t = _tables(spark, tables_dir)
     return rollup.rollup_cascade(t.raw(), t.projects(), on_orphan)
 
@@ -222,7 +220,7 @@ def _loaded_store(spark: SparkSession, t: Tables) -> RollupStore:
     return RollupStore(spark, new_work_dir(spark, "rollups")).create(t.aggregates())
 
 
-def hour_task(spark: SparkSession, tables_dir: str, as_of: str = RUN_AS_OF, lookback: int = 1, inclusive: bool = True, on_orphan: str = "drop") -> DataFrame:
+def hour_task(spark: SparkSession, tables_dir: str, as_of: str = RUN_AS_OF, lookback: int = 1, inclusive: bool = True, on_orphan: str = "fail") -> DataFrame:
     """Hourly run against a store loaded from the stored rollups; returns the store after it."""
     t = _tables(spark, tables_dir)
     store = _loaded_store(spark, t)
@@ -260,7 +258,7 @@ def incremental_refresh(
     as_of: str = RUN_AS_OF,
     lookbacks: dict[str, int] | None = None,
     inclusive: bool = True,
-    on_orphan: str = "drop",
+    on_orphan: str = "fail",
 ) -> DataFrame:
     t = _tables(spark, tables_dir)
     store = _loaded_store(spark, t)
@@ -276,7 +274,7 @@ def refresh_plan(
     return tasks.refresh_plan(t.raw(), t.projects(), t.aggregates(), as_of, lookbacks, inclusive, on_orphan="drop")
 
 
-def full_rebuild_cascade(spark: SparkSession, tables_dir: str, on_orphan: str = "drop") -> DataFrame:
+def full_rebuild_cascade(spark: SparkSession, tables_dir: str, on_orphan: str = "fail") -> DataFrame:
     """Rebuild all tiers into a store that held the stored rollups, replacing them."""
     t = _tables(spark, tables_dir)
     store = _loaded_store(spark, t)
@@ -380,9 +378,9 @@ def refresh_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checks.refresh_diff(t.raw(), t.projects(), t.aggregates())
 
 
-def late_data_restatement(spark: SparkSession, tables_dir: str, as_of: str = RESTATE_AS_OF, lookback: int = RESTATE_LOOKBACK) -> DataFrame:
+def late_data_restatement(spark: SparkSession, tables_dir: str, as_of: str = RESTATE_AS_OF, lookback: int = RESTATE_LOOKBACK, on_orphan: str = "fail") -> DataFrame:
     t = _tables(spark, tables_dir)
-    return checks.late_data_restatement(t.raw(), t.projects(), t.aggregates(), as_of, lookback)
+    return checks.late_data_restatement(t.raw(), t.projects(), t.aggregates(), as_of, lookback, on_orphan)
 
 
 def series_health_daily(spark: SparkSession, tables_dir: str, grace_hours: float = 1.0) -> DataFrame:

@@ -71,8 +71,8 @@ def _same_measures() -> str:
     for m in _MEASURES:
         a, b = f"{m}", f"stored_{m}"
         parts.append(
-            f"(coalesce(isnan({a}) AND isnan({b}), false) OR ({a} IS NULL AND {b} IS NULL) "
-            f"OR coalesce(abs({a} - {b}) <= 1e-9 * greatest(abs({a}), abs({b})), false))"
+            f"({a} IS NOT DISTINCT FROM {b} OR coalesce(isfinite({a}) AND isfinite({b}) "
+            f"AND abs({a} - {b}) <= 1e-9 * greatest(abs({a}), abs({b})), false))"
         )
     return " AND ".join(parts)
 

@@ -22,7 +22,7 @@ from metric_rollup.streaming.ingest import ingest_stream
 from metric_rollup.streaming.latest import latest_value_stream
 from metric_rollup.streaming.sources import run_to_end, sample_stream, table_files
 
-# Lateness allowance of the hourly stream: deliveries may trail by up to ten days.
+# Lateness allowance of the hourly stream: deliveries trail by up to ten days, so this has room.
 HOURLY_DELAY = "14 days"
 
 
@@ -43,7 +43,7 @@ def stream_ingest_raw(spark: SparkSession, tables_dir: str, max_files_per_trigge
 
 
 def stream_hourly_rollup(
-    spark: SparkSession, tables_dir: str, delay: str = HOURLY_DELAY, on_orphan: str = "drop", max_files_per_trigger: int | None = 1
+    spark: SparkSession, tables_dir: str, delay: str = HOURLY_DELAY, on_orphan: str = "fail", max_files_per_trigger: int | None = 1
 ) -> DataFrame:
     t = Tables(spark, tables_dir)
     store = RollupStore(spark, new_work_dir(spark, "hourly")).create()

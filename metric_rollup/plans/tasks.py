@@ -189,6 +189,6 @@ def full_rebuild(raw: DataFrame, projects: DataFrame, store: RollupStore, on_orp
     """Rebuild every tier from all samples and replace the store's content with them.
 
     All tiers come from one pass over the samples (see `rollup.tiers_from_hours`), written
-    in one job; a failing orphan check aborts the job before anything is committed.
+    in one job; they take the old content's place only when that job has succeeded.
     """
-    store.replace(rollup_cascade(raw, projects, on_orphan), isolate=False)
+    store.replace(rollup_cascade(raw, projects, on_orphan))

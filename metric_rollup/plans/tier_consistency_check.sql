@@ -19,7 +19,7 @@ joined AS (
 )
 SELECT * FROM joined
 WHERE NOT (
-    (coalesce(isnan(sum_value) AND isnan(child_sum), false) OR coalesce(abs(sum_value - child_sum) <= 1e-9 * greatest(abs(sum_value), abs(child_sum)), false))
-AND (coalesce(isnan(max_value) AND isnan(child_max), false) OR coalesce(abs(max_value - child_max) <= 1e-9 * greatest(abs(max_value), abs(child_max)), false))
-AND (coalesce(isnan(min_value) AND isnan(child_min), false) OR coalesce(abs(min_value - child_min) <= 1e-9 * greatest(abs(min_value), abs(child_min)), false))
+    (sum_value IS NOT DISTINCT FROM child_sum OR coalesce(isfinite(sum_value) AND isfinite(child_sum) AND abs(sum_value - child_sum) <= 1e-9 * greatest(abs(sum_value), abs(child_sum)), false))
+AND (max_value IS NOT DISTINCT FROM child_max OR coalesce(isfinite(max_value) AND isfinite(child_max) AND abs(max_value - child_max) <= 1e-9 * greatest(abs(max_value), abs(child_max)), false))
+AND (min_value IS NOT DISTINCT FROM child_min OR coalesce(isfinite(min_value) AND isfinite(child_min) AND abs(min_value - child_min) <= 1e-9 * greatest(abs(min_value), abs(child_min)), false))
 )

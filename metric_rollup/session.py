@@ -70,6 +70,14 @@ def staged(df: DataFrame, name: str = "stage") -> Iterator[DataFrame]:
         remove_created(spark, path)
 
 
+def move(spark: SparkSession, path: str, to: str) -> None:
+    """Rename a folder."""
+    jvm = spark.sparkContext._jvm
+    source, target = (jvm.org.apache.hadoop.fs.Path(p) for p in (path, to))
+    if not source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).rename(source, target):
+        raise OSError(f"{path} can't be renamed to {to}")
+
+
 def remove_created(spark: SparkSession, path: str) -> None:
     """Delete a folder this library created in the current run (never a caller's path)."""
     jvm = spark.sparkContext._jvm

@@ -23,6 +23,7 @@ sorted by series and newest time first, the order dashboards read.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,7 +33,7 @@ from pyspark.sql import types as T
 from metric_rollup.functions.time import as_utc
 from metric_rollup.operators.samples import latest_versions
 from metric_rollup.schema import AGG_KEY, AGG_SCHEMA, RAW_KEY, RAW_SCHEMA, SERIES, TIER_BY_TAG, TIERS
-from metric_rollup.session import staged, use_utc
+from metric_rollup.session import move, staged, use_utc
 from metric_rollup.sources.tables import conform_schema
 
 GRAIN = "grain"
@@ -90,13 +91,13 @@ class _PartitionedStore:
     def _series_cols(self) -> tuple[str, ...]:
         return SERIES
 
-    def _write(self, rows: DataFrame, mode: str, dynamic: bool) -> None:
+    def _write(self, rows: DataFrame, mode: str, dynamic: bool, path: str | None = None) -> None:
         writer = self._sorted_for_write(rows).write.mode(mode).partitionBy(*self.partition_cols)
         if dynamic:
             writer = writer.option("partitionOverwriteMode", "dynamic")
         else:
             writer = writer.option("partitionOverwriteMode", "static")
-        writer.parquet(self.path)
+        writer.parquet(path or self.path)
 
     # -- reads ----------------------------------------------------------------------------
     def read_partitioned(self) -> DataFrame:
@@ -115,18 +116,19 @@ class _PartitionedStore:
         self._write(self._with_partitions(conform_schema(rows, self.schema)), "errorifexists", False)
         return self
 
-    def replace(self, rows: DataFrame, isolate: bool = True) -> None:
-        """Replace the whole content of the store with `rows`.
+    def replace(self, rows: DataFrame) -> str:
+        """Replace the whole content of the store with `rows`, which may come from the store itself.
 
-        A static overwrite clears the folder before it writes, so rows that read this store are
-        staged first; isolate=False skips that for rows computed from other tables.
+        The new content is written beside the store and takes its place only once it is complete,
+        so a failure leaves the store as it was. Returns the folder that now has the old content;
+        the caller may delete it.
         """
-        prepared = self._with_partitions(conform_schema(rows, self.schema))
-        if not isolate:
-            self._write(prepared, "overwrite", False)
-            return
-        with staged(prepared, "replace-input") as isolated:
-            self._write(isolated, "overwrite", False)
+        made = f"{self.path}-{uuid.uuid4().hex}"
+        before = f"{made}-replaced"
+        self._write(self._with_partitions(conform_schema(rows, self.schema)), "errorifexists", False, made)
+        move(self.spark, self.path, before)
+        move(self.spark, made, self.path)
+        return before
 
     def _touched(self, rows: DataFrame) -> list[tuple[str, ...]]:
         # One entry per (grain, coarse date): bounded by the calendar, not by the data volume.
@@ -242,18 +244,30 @@ class RawStore(_PartitionedStore):
     key = RAW_KEY
     partition_cols = (DAY_PART, BUCKET)
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 1):
+    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
+        """`buckets` is for a new store, 1 by default; a store that has rows keeps its own count."""
         super().__init__(spark, path)
-        self.buckets = buckets
+        self._asked, self._buckets = buckets, None
+
+    @property
+    def buckets(self) -> int:
+        """The number of buckets, which every partition's name tells."""
+        if self._buckets is None:
+            row = self.read_partitioned().select(BUCKET).first()
+            self._buckets = int(row[0].partition("of")[2]) if row else self._asked or 1
+            if self._asked not in (None, self._buckets):
+                raise ValueError(f"{self.path} has {self._buckets} buckets, not {self._asked}")
+        return self._buckets
 
     def _with_partitions(self, rows: DataFrame) -> DataFrame:
-        bucket = F.pmod(F.xxhash64(*SERIES), F.lit(self.buckets)).cast("string")
+        bucket = F.concat(F.pmod(F.xxhash64(*SERIES), F.lit(self.buckets)).cast("string"), F.lit(f"of{self.buckets}"))
         return rows.withColumn(DAY_PART, F.date_format("time", "yyyy-MM-dd")).withColumn(BUCKET, bucket)
 
     def _merge(self, stored: DataFrame, new: DataFrame) -> DataFrame:
         return latest_versions(stored.unionByName(new), self.key)
 
     def create(self, rows: DataFrame | None = None) -> "RawStore":
+        self._buckets = self._asked or 1
         if rows is not None:
             rows = latest_versions(conform_schema(rows, self.schema), self.key)
         super().create(rows)

@@ -108,6 +108,10 @@ def _update_day(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iter
     if state.hasTimedOut:
         state.remove()
         return
+    day_start_us = int(_micros(pd.Series([pd.Timestamp(key[3])]))[0])
+    day_end_ms = (day_start_us + _DAY_US) // 1000
+    if day_end_ms <= state.getCurrentWatermarkMs():
+        return  # later than the allowance: the day's versions are gone, so its rows are dropped
     if state.exists:
         times, received, values = state.get
     else:
@@ -116,8 +120,7 @@ def _update_day(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iter
     new = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
     t, r, v = _merge_versions(times, received, values, new)
     state.update((t.tolist(), r.tolist(), v.tolist()))
-    day_start_us = int(_micros(pd.Series([pd.Timestamp(key[3])]))[0])
-    state.setTimeoutTimestamp((day_start_us + _DAY_US) // 1000)
+    state.setTimeoutTimestamp(day_end_ms)
     touched = np.unique(_micros(new["time"]) // _HOUR_US)
     yield _hour_rows(key, t, v, touched)
 

@@ -7,6 +7,7 @@ from datetime import timedelta
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 from py4j.protocol import Py4JJavaError
 
 from metric_rollup.operators import catalog, checks, rollup
@@ -14,7 +15,7 @@ from metric_rollup.operators.catalog import owners
 from metric_rollup.operators.rollup import cascade, rollup_cascade, rollup_hour
 from metric_rollup.operators.samples import clean_samples
 from metric_rollup.plans import tasks
-from metric_rollup.schema import AGG_COLUMNS, DAY, MONTH, WEEK, YEAR
+from metric_rollup.schema import AGG_COLUMNS, DAY, MONTH, RAW_SCHEMA, WEEK, YEAR
 from metric_rollup.session import new_work_dir
 from metric_rollup.sources.store import RawStore, RollupStore
 from tests import rows as R
@@ -379,3 +380,48 @@ def test_change_feed_ties_go_to_the_larger_update_and_redeliveries_count_once(sp
     assert merged == {1: ("a2", [5]), 2: ("late", [9]), 3: ("new", [])}
     at = catalog.membership_as_of(projects, feed, "2024-01-15T00:00:00")
     assert {(r["project_id"], r["instance_id"], r["owner"]) for r in at.collect()} == {(1, 5, True), (2, 3, True)}
+
+
+def test_values_differ_when_only_one_is_not_finite(spark):
+    from metric_rollup.operators.checks import same_measure
+
+    nan, inf = float("nan"), float("inf")
+    pairs = [(nan, nan, True), (nan, 5.0, False), (5.0, nan, False), (inf, 5.0, False), (inf, inf, True), (inf, -inf, False),
+             (inf, nan, False), (None, None, True), (None, 1.0, False), (1.0, 1.0 + 1e-12, True), (1.0, 1.1, False), (0.0, 0.0, True)]
+    rows = spark.createDataFrame(pairs, "a double, b double, same boolean")
+    assert rows.where(same_measure(F.col("a"), F.col("b")) != F.col("same")).count() == 0
+
+
+def test_long_chain_of_projects_is_one_group(spark):
+    from metric_rollup.operators.groups import linked_project_groups
+
+    chain = [(i * 7919 % 300, [i, i + 1]) for i in range(300)] + [(900, None), (901, [5000])]
+    got = {r.project_id: (r.group_id, r.group_size) for r in linked_project_groups(spark.createDataFrame(chain, "project_id long, instances array<long>")).collect()}
+    assert {got[i] for i in range(300)} == {(0, 300)} and got[900] == (900, 1) and got[901] == (901, 1)
+
+
+def test_failed_rebuild_leaves_the_store(spark):
+    time = R.ts("2024-01-01 00:00")
+    raw = spark.createDataFrame([(1, 1, time, "1m", 1.0, time), (2, 1, time, "1m", 1.0, time)], RAW_SCHEMA)
+    projects = spark.createDataFrame([(1, "owner", [1])], "project_id long, name string, instances array<long>")
+    store = RollupStore(spark, new_work_dir(spark, "test-rebuild")).create()
+    tasks.full_rebuild(raw, projects, store, on_orphan="drop")
+    before = store.read().count()
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        with pytest.raises(Exception):
+            tasks.full_rebuild(raw, projects, store)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert store.read().count() == before == 5
+
+
+def test_raw_store_keeps_its_buckets(spark):
+    time = R.ts("2024-01-01 00:00")
+    rows = spark.createDataFrame([(i, 1, time, "1m", 1.0, time) for i in range(8)], RAW_SCHEMA)
+    path = new_work_dir(spark, "test-buckets")
+    RawStore(spark, path, buckets=4).create(rows)
+    RawStore(spark, path).upsert(rows)
+    assert RawStore(spark, path).read().count() == 8
+    with pytest.raises(ValueError):
+        RawStore(spark, path, buckets=3).upsert(rows)

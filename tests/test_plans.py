@@ -7,6 +7,9 @@ import re
 import pytest
 
 from metric_rollup.plans import jobs
+from metric_rollup.session import new_work_dir
+from metric_rollup.sources.store import RollupStore
+from metric_rollup.sources.tables import Tables
 
 
 def plan_of(df) -> str:
@@ -23,12 +26,12 @@ def _raw_exchanges(plan: str) -> list[str]:
 
 
 def test_minute_tag_filter_reaches_the_scan(spark, tables):
-    plan = plan_of(jobs.rollup_hour(spark, tables))
+    plan = plan_of(jobs.rollup_hour(spark, tables, on_orphan="drop"))
     assert "PushedFilters: [IsNotNull(time_period), EqualTo(time_period,1m)" in plan
 
 
 def test_cascade_shuffles_samples_once_by_series(spark, tables):
-    plan = plan_of(jobs.rollup_cascade(spark, tables))
+    plan = plan_of(jobs.rollup_cascade(spark, tables, on_orphan="drop"))
     sample_exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning(instance_id" in line and "parameter_id" in line]
     assert len(sample_exchanges) == 1, sample_exchanges
     assert "SortAggregate" not in plan
@@ -36,7 +39,7 @@ def test_cascade_shuffles_samples_once_by_series(spark, tables):
 
 
 def test_catalog_join_is_size_checked_broadcast_on_small_catalogs(spark, tables):
-    plan = plan_of(jobs.rollup_hour(spark, tables))
+    plan = plan_of(jobs.rollup_hour(spark, tables, on_orphan="drop"))
     assert "BroadcastHashJoin" in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
@@ -67,8 +70,18 @@ def test_time_filter_is_pushed_for_incremental_reads(spark, tables):
     assert "GreaterThanOrEqual(time," in plan
 
 
-def test_store_scan_prunes_partitions(spark, tables):
+def test_aggregates_are_filtered_in_the_scan(spark, tables):
     plan = plan_of(jobs.scan_aggregates(spark, tables))
+    assert "EqualTo(time_period,1h)" in plan and "GreaterThanOrEqual(time," in plan
+
+
+def test_restatement_reads_only_its_window(spark, tables):
+    assert "GreaterThanOrEqual(time," in plan_of(jobs.late_data_restatement(spark, tables, on_orphan="drop"))
+
+
+def test_store_scan_prunes_partitions(spark, tables):
+    store = RollupStore(spark, new_work_dir(spark, "test-scan")).create(Tables(spark, tables).aggregates())
+    plan = plan_of(store.scan("1h", "2024-01-01T00:00:00Z"))
     assert "PartitionFilters: [" in plan and "(grain" in plan and "period" in plan
 
 

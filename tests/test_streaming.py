@@ -12,6 +12,7 @@ import shutil
 import tempfile
 
 import pandas as pd
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -110,3 +111,17 @@ def test_alert_stream_alerts_once(spark, source, deliveries):
     store = AlertStore(spark, new_work_dir(spark, "test-alerts")).create()
     _run_in_two_halves(spark, deliveries, lambda s, c: alert_stream(s, t.parameters(), store, c))
     assert_same_rows(spark_result(store.read()), duckdb_result(source, reference_sql("stream_range_alerts")))
+
+
+def test_hourly_stream_drops_rows_past_the_allowance(spark):
+    inbox = tempfile.mkdtemp(prefix="inbox-")
+    for i, text in enumerate(("2015-06-12 13:00", "2015-04-12 13:00", "2015-06-12 14:00")):
+        time = pd.Timestamp(text, tz="UTC")
+        rows = pd.DataFrame({"instance_id": [1], "parameter_id": [1], "time": [time], "time_period": ["1m"], "value": [1.0], "received_at": [time]})
+        path = os.path.join(inbox, f"part-{i}.parquet")
+        pq.write_table(pa.Table.from_pandas(rows, preserve_index=False), path, coerce_timestamps="us")
+        os.utime(path, (1_700_000_000 + i * 10, 1_700_000_000 + i * 10))
+    owner = spark.createDataFrame([(1, 1, 1, [1])], "instance_id long, project_id long, projects long, project_ids array<long>")
+    store = RollupStore(spark, new_work_dir(spark, "test-hourly")).create()
+    run_to_end(hourly_stream(sample_stream(spark, inbox, max_files_per_trigger=1), owner, store, new_work_dir(spark, "test-stream"), "1 day"))
+    assert sorted(r.time.strftime("%m-%d %H") for r in store.read().collect()) == ["06-12 13", "06-12 14"]
