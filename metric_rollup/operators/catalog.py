@@ -160,25 +160,58 @@ def upsert_dimension(stored: DataFrame, rows: DataFrame, key: str, set_column: s
     return kept.unionByName(new.select(*stored.columns))
 
 
-def latest_project_changes(updates: DataFrame, at: datetime | str | None = None) -> DataFrame:
-    """The winning change of each project: redeliveries once, latest updated_at, then update_id."""
+def apply_updates(
+    stored: DataFrame, updates: DataFrame, key: str, set_column: str | None = None, at: datetime | str | None = None
+) -> DataFrame:
+    """A catalog table after its change feed (up to `at`): a change replaces the whole row of its id.
+
+    A redelivered message (same update_id) counts once. Of an id's changes the one with the latest
+    updated_at wins, ties to the larger update_id; new ids are inserted. The id set column is a
+    sorted, repeat-free list in every row, changed or not; all else is copied unchanged.
+    """
     feed = updates.dropDuplicates(["update_id"])
     if at is not None:
         feed = feed.where(F.col("updated_at") <= F.lit(as_utc(at)))
-    w = Window.partitionBy("project_id").orderBy(F.desc("updated_at"), F.desc("update_id"))
-    return feed.withColumn("_n", F.row_number().over(w)).where("_n = 1").drop("_n")
+    w = Window.partitionBy(key).orderBy(F.desc("updated_at"), F.desc("update_id"))
+    changes = feed.withColumn("_n", F.row_number().over(w)).where("_n = 1").select(*stored.columns)
+    if set_column is not None:
+        stored = stored.withColumn(set_column, as_set(set_column))
+    return upsert_dimension(stored, changes, key, set_column)
 
 
 def apply_project_updates(
     projects: DataFrame, updates: DataFrame, at: datetime | str | None = None
 ) -> DataFrame:
-    """Projects after the change feed (up to `at`): each change replaces the whole project row.
+    """Projects after the change feed (up to `at`), with their members as sets."""
+    return apply_updates(projects.select("project_id", "name", "instances"), updates, "project_id", "instances", at)
+
 
-    Changed projects get the winning name and its member list as a sorted set; new projects are
-    inserted; projects without changes keep their snapshot row as it is.
+def owner_changes(projects: DataFrame, updates: DataFrame) -> DataFrame:
+    """When each machine's owner project changes under the change feed, and from which to which.
+
+    A project's list holds from its update to the project's next one; the snapshot's lists hold
+    from the start. At each time when a list with the machine begins or ends, its owner is the
+    lowest project whose list holds then.
     """
-    changes = latest_project_changes(updates, at).select("project_id", "name", "instances")
-    return upsert_dimension(projects.select("project_id", "name", "instances"), changes, "project_id", "instances")
+    start = F.lit("0001-01-01").cast("timestamp")
+    feed = updates.dropDuplicates(["update_id"]).select("project_id", "instances", "updated_at", "update_id")
+    versions = projects.select("project_id", "instances", start.alias("updated_at"), F.lit(None).cast("long").alias("update_id")).union(feed)
+    by_time = Window.partitionBy("project_id", "updated_at").orderBy(F.desc("update_id"))
+    last = versions.withColumn("_n", F.row_number().over(by_time)).where("_n = 1")
+    until = F.lead("updated_at").over(Window.partitionBy("project_id").orderBy("updated_at"))
+    held = last.withColumn("until", until).select(
+        "project_id", F.explode(as_set("instances")).alias("instance_id"), F.col("updated_at").alias("since"), "until"
+    )
+    times = held.select("instance_id", F.explode(F.array("since", "until", start)).alias("changed_at")).where("changed_at is not null").distinct()
+    holds = (F.col("since") <= F.col("changed_at")) & (F.col("until").isNull() | (F.col("changed_at") < F.col("until")))
+    owner = times.join(held, "instance_id").groupBy("instance_id", "changed_at").agg(
+        F.min(F.when(holds, F.col("project_id"))).alias("to_project_id")
+    )
+    before = F.lag("to_project_id").over(Window.partitionBy("instance_id").orderBy("changed_at"))
+    changed = owner.withColumn("from_project_id", before).where(
+        (F.col("changed_at") > start) & ~F.col("from_project_id").eqNullSafe(F.col("to_project_id"))
+    )
+    return changed.select("instance_id", "changed_at", "from_project_id", "to_project_id")
 
 
 def membership_as_of(projects: DataFrame, updates: DataFrame, at: datetime | str) -> DataFrame:

@@ -1,13 +1,13 @@
--- Projects after the whole change feed: each project's latest change replaces its row.
+-- Projects after the whole change feed: each id's latest change replaces its row.
 WITH feed AS (SELECT DISTINCT ON (update_id) * FROM project_updates ORDER BY update_id),
 winner AS (
     SELECT * FROM (
         SELECT *, row_number() OVER (PARTITION BY project_id ORDER BY updated_at DESC, update_id DESC) AS n
         FROM feed) WHERE n = 1
+),
+merged AS (
+    SELECT project_id, name, instances FROM winner
+    UNION ALL
+    SELECT project_id, name, instances FROM projects WHERE project_id NOT IN (SELECT project_id FROM winner)
 )
-SELECT coalesce(w.project_id, p.project_id) AS project_id,
-       CASE WHEN w.project_id IS NOT NULL THEN w.name ELSE p.name END AS name,
-       CASE WHEN w.project_id IS NOT NULL
-            THEN list_sort(list_distinct(coalesce(w.instances, []::BIGINT[])))
-            ELSE p.instances END AS instances
-FROM projects p FULL OUTER JOIN winner w ON p.project_id = w.project_id
+SELECT project_id, name, list_sort(list_distinct(coalesce(instances, []::BIGINT[]))) AS instances FROM merged

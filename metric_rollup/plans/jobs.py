@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from metric_rollup.functions.time import as_utc
 from metric_rollup.operators import catalog, checks, fleet, groups, models, rollup, series
 from metric_rollup.plans import tasks
-from metric_rollup.schema import PROJECTS_SCHEMA, RAW_SCHEMA
+from metric_rollup.schema import RAW_SCHEMA, SCHEMAS
 from metric_rollup.session import new_work_dir, staged
 from metric_rollup.sources.store import RawStore, RollupStore
 from metric_rollup.sources.tables import Tables, read_table
@@ -171,13 +171,35 @@ def membership_as_of(spark: SparkSession, tables_dir: str, at: str = MEMBERSHIP_
     return catalog.membership_as_of(t.projects(), t.project_updates(), at)
 
 
+def _written(df: DataFrame, name: str) -> DataFrame:
+    """Write a new version of a catalog table and read it back."""
+    path = new_work_dir(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    return read_table(df.sparkSession, path, SCHEMAS[name])
+
+
 def apply_project_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply the whole change feed to the project snapshot and write the merged projects table."""
     t = _tables(spark, tables_dir)
-    merged = catalog.apply_project_updates(t.projects(), t.project_updates())
-    path = new_work_dir(spark, "projects")
-    merged.write.mode("errorifexists").parquet(path)
-    return read_table(spark, path, PROJECTS_SCHEMA)
+    return _written(catalog.apply_project_updates(t.projects(), t.project_updates()), "projects")
+
+
+def apply_instance_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply the machine change feed and write the merged instances table; retired machines stay."""
+    t = _tables(spark, tables_dir)
+    return _written(catalog.apply_updates(t.instances(), t.read("instance_updates"), "instance_id", "parameters"), "instances")
+
+
+def apply_parameter_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply the changes of metric definitions and write the merged parameters table."""
+    t = _tables(spark, tables_dir)
+    return _written(catalog.apply_updates(t.parameters(), t.read("parameter_updates"), "parameter_id"), "parameters")
+
+
+def owner_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each machine moves to another owner project, to schedule restatements."""
+    t = _tables(spark, tables_dir)
+    return catalog.owner_changes(t.projects(), t.project_updates())
 
 
 # -- rollups -----------------------------------------------------------------------------------

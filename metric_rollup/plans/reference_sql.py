@@ -30,6 +30,7 @@ QUERIES = (
     "series_newest_first", "series_range_read", "lookup_project", "project_instances",
     "instance_parameters", "series_catalog", "sample_grid", "catalog_reload",
     "multi_project_instances", "linked_project_groups", "membership_as_of", "apply_project_updates",
+    "apply_instance_updates", "apply_parameter_updates", "owner_changes",
     "rollup_hour", "rollup_day", "rollup_week", "rollup_month", "rollup_year", "rollup_cascade",
     "hour_task", "day_task", "week_task", "month_task", "year_task", "incremental_refresh",
     "full_rebuild_cascade", "ingest_raw_samples", "upsert_raw", "upsert_aggregates",

@@ -70,6 +70,13 @@ PROJECT_UPDATES_SCHEMA = T.StructType(
     ]
 )
 
+
+def updates_schema(table: T.StructType) -> T.StructType:
+    """A feed of changes that each replace a whole row of the table."""
+    fields = [T.StructField("update_id", T.LongType()), *table.fields, T.StructField("updated_at", T.TimestampType())]
+    return T.StructType(fields)
+
+
 SCHEMAS = {
     "raw_data": RAW_SCHEMA,
     "aggregated_data": AGG_SCHEMA,
@@ -77,6 +84,8 @@ SCHEMAS = {
     "instances": INSTANCES_SCHEMA,
     "parameters": PARAMETERS_SCHEMA,
     "project_updates": PROJECT_UPDATES_SCHEMA,
+    "instance_updates": updates_schema(INSTANCES_SCHEMA),
+    "parameter_updates": updates_schema(PARAMETERS_SCHEMA),
 }
 
 # A series is one metric on one machine.

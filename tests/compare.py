@@ -14,7 +14,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ("raw_data", "aggregated_data", "projects", "instances", "parameters", "project_updates")
+TABLES = ("raw_data", "aggregated_data", "projects", "instances", "parameters", "project_updates", "instance_updates", "parameter_updates")
 
 
 class Result:
