@@ -78,6 +78,7 @@ class Vocabulary:
             self.due[left * size + right] = rank
             self.made.append(made)
         self.pair_keys, self.pair_ranks = np.array(sorted(self.due.items()), dtype=np.int64).reshape(-1, 2).T.copy()
+        self.bytes_due = [self.due.get(a * size + b, NEVER) for a in self.byte_ids for b in self.byte_ids]
         # Only tokens that exact merging can give are ever proposed.
         self.ids = {t: i for t, i in ((self.bytes_of[i], i) for i in model["vocab"].values()) if self.merge(t) == [i]}
         self.longest: dict[bytes, int] = {}  # by a token's first four bytes
@@ -96,7 +97,7 @@ class Vocabulary:
         if len(word) > 100:
             return self._merge_long(word)
         ids, due, size = list(map(self.byte_ids.__getitem__, word)), self.due.get, self.size
-        ranks = [due(a * size + b, NEVER) for a, b in zip(ids, ids[1:])]
+        ranks = [self.bytes_due[a << 8 | b] for a, b in zip(word, word[1:])]
         while ranks and (first := min(ranks)) < NEVER:
             i = ranks.index(first)
             ids[i] = made = self.made[first]
@@ -247,9 +248,10 @@ def decode(ids: Column, vocabulary) -> Column:
     def text_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         token = vocabulary.value.bytes_of.__getitem__
         for batch in batches:
+            ends, values = batch.offsets.to_numpy().tolist(), batch.values.to_numpy()
             yield pa.array([
-                None if not ids.is_valid else b"".join(map(token, ids.values.to_pylist())).decode("utf-8", "replace")
-                for ids in batch
+                b"".join(map(token, values[a:b].tolist())).decode("utf-8", "replace") if there else None
+                for a, b, there in zip(ends, ends[1:], batch.is_valid().to_pylist())
             ], pa.string())
 
     return text_of(ids)
