@@ -30,7 +30,7 @@ from metric_rollup.llm.frames import documents, slices, take, uncollected
 #: How byte-level vocabularies split a text into words.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Words a worker remembers; beyond that it forgets all and goes on.
-REMEMBERED = 800_000
+REMEMBERED = 500_000
 NEVER = 1 << 30
 
 
