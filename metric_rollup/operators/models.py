@@ -58,19 +58,15 @@ def hourly_baseline_anomalies(
     raw: DataFrame, train_end: datetime | str, min_hours: int = 10, z_limit: float = 3.0
 ) -> DataFrame:
     """Hours after `train_end` whose mean lies more than `z_limit` deviations from the baseline."""
-    cut = F.lit(as_utc(train_end))
-    hours = hourly_means(raw).withColumn("_hod", F.hour("hour_start"))
-    baseline = (
-        hours.where(F.col("hour_start") < cut)
-        .groupBy(*SERIES, "_hod")
-        .agg(
-            F.count("*").alias("_n"),
-            F.avg("hourly_mean").alias("baseline_mean"),
-            F.stddev_pop("hourly_mean").alias("baseline_std"),
-        )
-        .where((F.col("_n") >= min_hours) & (F.col("baseline_std") > 0))
-    )
-    scored = hours.where(F.col("hour_start") >= cut).join(baseline, [*SERIES, "_hod"], "inner")
+    training = F.col("hour_start") < F.lit(as_utc(train_end))
+    trained = F.when(training, F.col("hourly_mean"))
+    same_hour = Window.partitionBy(*SERIES, F.hour("hour_start"))
+    scored = hourly_means(raw).select(
+        "*",
+        F.count(trained).over(same_hour).alias("_n"),
+        F.avg(trained).over(same_hour).alias("baseline_mean"),
+        F.stddev_pop(trained).over(same_hour).alias("baseline_std"),
+    ).where(~training & (F.col("_n") >= min_hours) & (F.col("baseline_std") > 0))
     z = (F.col("hourly_mean") - F.col("baseline_mean")) / F.col("baseline_std")
     return scored.withColumn("z", z).where(F.abs("z") > z_limit).select(
         *SERIES, "hour_start", "hourly_mean", "baseline_mean", "baseline_std", "z"

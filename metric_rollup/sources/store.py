@@ -25,6 +25,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -214,10 +215,12 @@ class RollupStore(_PartitionedStore):
             df = df.where(F.col("time") >= cutoff if inclusive else F.col("time") > cutoff)
         return df.select(*self.schema.fieldNames())
 
-    def scan_since(self, tag: str, since) -> DataFrame:
-        """Rows of one tier at or after `since` (no upper bound), partition-pruned."""
-        return self.scan(tag, since, True)
-
+    def scan_days(self, tag: str, days: Iterable[date]) -> DataFrame:
+        """Stored rows of one tier in the partitions that hold the given UTC days."""
+        grain = TIER_BY_TAG[tag].folder
+        periods = sorted({_period_floor(grain, d) for d in days})
+        rows = self.read_partitioned().where((F.col(GRAIN) == grain) & F.col(PERIOD).isin(periods))
+        return rows.where(F.col("time_period") == tag).select(*self.schema.fieldNames())
 
     @staticmethod
     def hour_partitions(raw: DataFrame, since, inclusive: bool = True) -> list[tuple[str, str]]:

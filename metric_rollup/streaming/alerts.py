@@ -30,7 +30,14 @@ def alert_rows(samples: DataFrame, parameters: DataFrame) -> DataFrame:
     ).where(F.col("kind").isNotNull())
 
 
-def alert_stream(samples: DataFrame, parameters: DataFrame, store: AlertStore, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def alert_stream(
+    samples: DataFrame,
+    parameters: DataFrame,
+    store: AlertStore,
+    checkpoint: str,
+    available_now: bool = True,
+    processing_time: str | None = None,
+) -> StreamingQuery:
     """Start merging each micro-batch's alerts into `store`."""
     alerts = alert_rows(samples, parameters)
 
@@ -40,4 +47,4 @@ def alert_stream(samples: DataFrame, parameters: DataFrame, store: AlertStore, c
         )
         store.upsert(first)
 
-    return start(alerts.writeStream.foreachBatch(merge_batch), checkpoint, available_now)
+    return start(alerts.writeStream.foreachBatch(merge_batch), checkpoint, available_now, processing_time)

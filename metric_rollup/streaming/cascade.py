@@ -2,8 +2,9 @@
 
 Each micro-batch is first merged into the raw store. Then every bucket of every tier that holds
 a sample time of the batch (any tag, any value) is recomputed, tier by tier, and upserted:
-1h from the stored raw samples of the touched days, 1d from stored 1h rows, 1w and 1M from
-stored 1d rows, 1Y from stored 1M rows. Which buckets to touch is derived from the batch's own
+1h from the stored raw samples, 1d from stored 1h rows, 1w and 1M from stored 1d rows, 1Y from
+stored 1M rows. Only partitions that hold touched buckets are read, and only rows of touched buckets
+are aggregated. Which buckets to touch is derived from the batch's own
 event times, never the clock, so a replayed batch recomputes the same buckets from the same
 stored rows and leaves the same store. No aggregate state is held in the stream: the stores
 are the state, and corrections simply recompute their buckets.
@@ -11,6 +12,8 @@ are the state, and corrections simply recompute their buckets.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -40,26 +43,27 @@ def refresh_touched(batch: DataFrame, projects: DataFrame, raw_store: RawStore,
     )
     with staged(touched_rows, "touched") as touched:
         # Touched days: bounded by the calendar span of one batch, not by its volume.
-        days = [r[0] for r in touched.select(F.date_format("time", "yyyy-MM-dd")).distinct().collect()]
+        days = [r[0] for r in touched.select(F.to_date("time")).distinct().collect()]
         if not days:
             return
-        starts = touched.agg(*[F.min(bucket_start("time", t.unit)).alias(t.tag) for t in (DAY, WEEK, MONTH, YEAR)]).first()
 
-        def buckets(unit: str) -> DataFrame:
-            return touched.select(*AGG_SERIES, bucket_start("time", unit).alias("time")).distinct()
+        def of_touched(rows: DataFrame, unit: str, keys=AGG_SERIES) -> DataFrame:
+            """The rows whose bucket of this unit is touched."""
+            buckets = touched.select(*keys, bucket_start("time", unit).alias("_bucket")).distinct()
+            return rows.withColumn("_bucket", bucket_start("time", unit)).join(buckets, [*keys, "_bucket"], "left_semi").drop("_bucket")
 
         def recomputed(tier, children: DataFrame) -> DataFrame:
-            rows = rollup_tier(children, tier, average="slots")
-            return rows.join(buckets(tier.unit), [*AGG_SERIES, "time"], "left_semi")
+            return rollup_tier(of_touched(children, tier.unit), tier, average="slots")
 
-        clean = clean_samples(raw_store.read_days(days))
-        hourly = rollup_hour(clean, owner_table, "drop").join(buckets(HOUR.unit), [*AGG_SERIES, "time"], "left_semi")
-        with staged(hourly, "touched-hour") as hours:
-            with staged(recomputed(DAY, overlay(rollups.scan_since(HOUR.tag, starts[DAY.tag]), hours)), "touched-day") as day_rows:
-                day_view = overlay(rollups.scan_since(DAY.tag, min(starts[WEEK.tag], starts[MONTH.tag])), day_rows)
+        samples = of_touched(raw_store.read_days(str(d) for d in days), HOUR.unit, SERIES)
+        with staged(rollup_hour(clean_samples(samples), owner_table, "drop"), "touched-hour") as hours:
+            with staged(recomputed(DAY, overlay(rollups.scan_days(HOUR.tag, days), hours)), "touched-day") as day_rows:
+                # The days of a touched week can lie in the months beside.
+                mondays = {d - timedelta(days=d.weekday()) for d in days}
+                day_view = overlay(rollups.scan_days(DAY.tag, [*days, *mondays, *(m + timedelta(days=6) for m in mondays)]), day_rows)
                 weeks = recomputed(WEEK, day_view)
                 with staged(recomputed(MONTH, day_view), "touched-month") as months:
-                    years = recomputed(YEAR, overlay(rollups.scan_since(MONTH.tag, starts[YEAR.tag]), months))
+                    years = recomputed(YEAR, overlay(rollups.scan_days(MONTH.tag, days), months))
                     changed = hours.unionByName(day_rows).unionByName(weeks).unionByName(months).unionByName(years)
                     rollups.upsert(changed, stage_input=False)
 
@@ -71,10 +75,11 @@ def cascade_stream(
     rollups: RollupStore,
     checkpoint: str,
     available_now: bool = True,
+    processing_time: str | None = None,
 ) -> StreamingQuery:
     """Start refreshing the stored tiers from each micro-batch of samples."""
 
     def refresh_batch(batch: DataFrame, batch_id: int) -> None:
         refresh_touched(batch, projects, raw_store, rollups)
 
-    return start(samples.writeStream.foreachBatch(refresh_batch), checkpoint, available_now)
+    return start(samples.writeStream.foreachBatch(refresh_batch), checkpoint, available_now, processing_time)

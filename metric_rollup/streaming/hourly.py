@@ -1,141 +1,69 @@
 """Tumbling one-hour rollup of the sample stream, with a lateness allowance.
 
-Rows tagged exactly '1m' with a value are keyed by owner project, series and UTC day. A stream
-cannot retract a row it has already counted, so each key's state keeps, per exact sample time,
-the version that counts: the earliest received, ties to the greater value (NaN highest). Every
-micro-batch re-derives the hours it touched from that state and emits the updated hour rows
-(update mode); the sink keeps the last row per key. A day's state is dropped once the
-event-time watermark (max time seen minus the delay) passes the day's end; rows older than the
-watermark are dropped by Spark as too late.
-
-State is kept per series-day rather than per hour so that one Python call serves up to 24
-hours: calls, not rows, dominate the cost of a Python state function. State per key stays
-bounded by the distinct sample times of one day (1440 whole minutes plus rare odd-second
-times), whatever the data volume.
+Rows tagged exactly '1m' with a value are grouped by owner project, series and UTC hour. A stream
+cannot retract a row it has already counted, so an hour's state holds its distinct deliveries, and
+per exact sample time the earliest received counts, ties to the greater value (NaN highest). Every
+micro-batch emits the hours it touched (update mode); the sink keeps the last row per key. Once the
+event-time watermark (greatest time seen minus the delay) passes an hour's end, its state goes and
+later rows of it are dropped.
+
+The state of an hour is bounded by the deliveries of 60 samples, whatever the data volume.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from metric_rollup.functions.measures import NAN
 from metric_rollup.operators.catalog import attach_owner
-from metric_rollup.schema import AGG_SCHEMA, HOUR, MEASURES, MINUTE_TAG
+from metric_rollup.schema import AGG_SERIES, HOUR, MINUTE_TAG
 from metric_rollup.sources.store import RollupStore
 from metric_rollup.streaming.sources import start
 
-STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("times", T.ArrayType(T.LongType())),
-        T.StructField("received", T.ArrayType(T.LongType())),
-        T.StructField("values", T.ArrayType(T.DoubleType())),
-    ]
-)
-
-# Arrow turns a pandas NaN into null, so the state function reports NaN hours with a flag and
-# the measures are set to NaN on the JVM side.
-UPDATE_SCHEMA = T.StructType(list(AGG_SCHEMA.fields) + [T.StructField("has_nan", T.BooleanType())])
-
-_HOUR_US = 3_600_000_000
-_DAY_US = 24 * _HOUR_US
-
-
-def _micros(series: pd.Series) -> np.ndarray:
-    return series.astype("datetime64[us]").astype("int64").to_numpy()
 
-
-def _value_rank(values: np.ndarray) -> np.ndarray:
-    """Order key where NaN ranks above every number."""
-    return np.where(np.isnan(values), np.inf, values)
-
-
-def _merge_versions(times, received, values, new: pd.DataFrame):
-    """Keep, per sample time, the earliest-received version, ties to the greater value."""
-    # Values are never null here (null readings are filtered out), so a null from the state
-    # store can only be a NaN that Arrow turned into null.
-    stored = np.array([np.nan if x is None else x for x in values], dtype="float64")
-    t = np.concatenate([np.asarray(times, dtype="int64"), _micros(new["time"])])
-    r = np.concatenate([np.asarray(received, dtype="int64"), _micros(new["received_at"])])
-    v = np.concatenate([stored, new["value"].to_numpy(dtype="float64")])
-    # Sort by time, then earliest receipt, then greatest value (NaN first), and keep the first
-    # row of each time.
-    order = np.lexsort((-_value_rank(v), r, t))
-    t, r, v = t[order], r[order], v[order]
-    first = np.ones(len(t), dtype=bool)
-    first[1:] = t[1:] != t[:-1]
-    return t[first], r[first], v[first]
-
-
-def _hour_rows(key, t: np.ndarray, v: np.ndarray, hours: np.ndarray) -> pd.DataFrame:
-    """One 1h row per touched hour (hour numbers since the epoch) from the day's versions."""
-    project_id, instance_id, parameter_id, _ = key
-    slot = t // _HOUR_US
-    out = {"max_value": [], "min_value": [], "avg_value": [], "sum_value": [], "has_nan": []}
-    for h in hours:
-        values = v[slot == h]
-        has_nan = bool(np.isnan(values).any())
-        if has_nan:
-            mx = mn = avg = total = None
-        else:
-            mx, mn, total = float(values.max()), float(values.min()), float(values.sum())
-            avg = total / HOUR.slots
-        out["max_value"].append(mx)
-        out["min_value"].append(mn)
-        out["avg_value"].append(avg)
-        out["sum_value"].append(total)
-        out["has_nan"].append(has_nan)
-    n = len(hours)
-    return pd.DataFrame(
-        {
-            "project_id": [project_id] * n,
-            "instance_id": [instance_id] * n,
-            "parameter_id": [parameter_id] * n,
-            "time": pd.to_datetime(hours * _HOUR_US, unit="us"),
-            "time_period": [HOUR.tag] * n,
-            **out,
-        }
+def _counted(deliveries: Column) -> Column:
+    """Maximum, minimum and sum over the first delivery of each sample time, of deliveries in order."""
+    none = F.lit(None)
+    empty = F.struct(
+        none.cast("timestamp").alias("time"), none.cast("double").alias("max"), none.cast("double").alias("min"), F.lit(0.0).alias("sum")
     )
 
+    def add(counted: Column, delivery: Column) -> Column:
+        value = -delivery["minus_value"]
+        return F.when(counted["time"] == delivery["time"], counted).otherwise(
+            F.struct(
+                delivery["time"].alias("time"),
+                F.greatest(counted["max"], value).alias("max"),
+                F.least(counted["min"], value).alias("min"),
+                (counted["sum"] + value).alias("sum"),
+            )
+        )
 
-def _update_day(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.hasTimedOut:
-        state.remove()
-        return
-    day_start_us = int(_micros(pd.Series([pd.Timestamp(key[3])]))[0])
-    day_end_ms = (day_start_us + _DAY_US) // 1000
-    if day_end_ms <= state.getCurrentWatermarkMs():
-        return  # later than the allowance: the day's versions are gone, so its rows are dropped
-    if state.exists:
-        times, received, values = state.get
-    else:
-        times, received, values = [], [], []
-    frames = list(batches)
-    new = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-    t, r, v = _merge_versions(times, received, values, new)
-    state.update((t.tolist(), r.tolist(), v.tolist()))
-    state.setTimeoutTimestamp(day_end_ms)
-    touched = np.unique(_micros(new["time"]) // _HOUR_US)
-    yield _hour_rows(key, t, v, touched)
+    return F.aggregate(deliveries, empty, add)
 
 
 def hourly_updates(samples: DataFrame, owner_table: DataFrame, delay: str, on_orphan: str = "fail") -> DataFrame:
     """A streaming DataFrame of updated 1h rows (update mode)."""
     rows = samples.where((F.col("time_period") == F.lit(MINUTE_TAG)) & F.col("value").isNotNull())
     owned = attach_owner(rows.select("instance_id", "parameter_id", "time", "value", "received_at"), owner_table, on_orphan)
-    keyed = owned.withWatermark("time", delay).withColumn("day_start", F.date_trunc("day", "time"))
-    updated = keyed.groupBy("project_id", "instance_id", "parameter_id", "day_start").applyInPandasWithState(
-        _update_day, UPDATE_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout
+    # Sorts by time, then earliest receipt, then NaN, then greatest value.
+    delivery = F.struct("time", "received_at", (~F.isnan("value")).alias("is_number"), (-F.col("value")).alias("minus_value"))
+    hours = owned.withWatermark("time", delay).groupBy(*AGG_SERIES, F.window("time", "1 hour").alias("hour")).agg(
+        F.sort_array(F.collect_set(delivery)).alias("deliveries")
+    )
+    counted = hours.select(*AGG_SERIES, F.col("hour.start").alias("time"), _counted(F.col("deliveries")).alias("counted"))
+    total = F.col("counted.sum")
+    return counted.select(
+        *AGG_SERIES,
+        "time",
+        F.lit(HOUR.tag).alias("time_period"),
+        F.col("counted.max").alias("max_value"),
+        F.when(F.isnan("counted.max"), F.lit(NAN)).otherwise(F.col("counted.min")).alias("min_value"),
+        (total / F.lit(float(HOUR.slots))).alias("avg_value"),
+        total.alias("sum_value"),
     )
-    nan = F.lit(float("nan"))
-    measures = [F.when(F.col("has_nan"), nan).otherwise(F.col(m)).alias(m) for m in MEASURES]
-    return updated.select("project_id", "instance_id", "parameter_id", "time", "time_period", *measures)
 
 
 def hourly_stream(
@@ -146,6 +74,7 @@ def hourly_stream(
     delay: str,
     on_orphan: str = "fail",
     available_now: bool = True,
+    processing_time: str | None = None,
 ) -> StreamingQuery:
     """Start the hourly rollup; each micro-batch's updated rows are upserted into `store`."""
     updates = hourly_updates(samples, owner_table, delay, on_orphan)
@@ -153,4 +82,12 @@ def hourly_stream(
     def upsert_batch(batch: DataFrame, batch_id: int) -> None:
         store.upsert(batch)
 
-    return start(updates.writeStream.outputMode("update").foreachBatch(upsert_batch), checkpoint, available_now)
+    # With several stateful steps allowed, Spark tells late rows by the watermark of the batch before.
+    # This stream has one step, so rows are held to the current one; a query keeps the settings it started with.
+    conf, several = samples.sparkSession.conf, "spark.sql.streaming.statefulOperator.allowMultiple"
+    before = conf.get(several)
+    conf.set(several, "false")
+    try:
+        return start(updates.writeStream.outputMode("update").foreachBatch(upsert_batch), checkpoint, available_now, processing_time)
+    finally:
+        conf.set(several, before)

@@ -14,10 +14,16 @@ from metric_rollup.sources.store import RawStore
 from metric_rollup.streaming.sources import start
 
 
-def ingest_stream(samples: DataFrame, raw_store: RawStore, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def ingest_stream(
+    samples: DataFrame,
+    raw_store: RawStore,
+    checkpoint: str,
+    available_now: bool = True,
+    processing_time: str | None = None,
+) -> StreamingQuery:
     """Start merging each micro-batch of `samples` into `raw_store`."""
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         raw_store.upsert(batch, stage_input=False)
 
-    return start(samples.writeStream.foreachBatch(merge_batch), checkpoint, available_now)
+    return start(samples.writeStream.foreachBatch(merge_batch), checkpoint, available_now, processing_time)

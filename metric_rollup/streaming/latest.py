@@ -54,11 +54,16 @@ def update_latest(batch: DataFrame, raw_store: RawStore, latest: LatestValueStor
 
 
 def latest_value_stream(
-    samples: DataFrame, raw_store: RawStore, latest: LatestValueStore, checkpoint: str, available_now: bool = True
+    samples: DataFrame,
+    raw_store: RawStore,
+    latest: LatestValueStore,
+    checkpoint: str,
+    available_now: bool = True,
+    processing_time: str | None = None,
 ) -> StreamingQuery:
     """Start maintaining `latest` from each micro-batch of samples."""
 
     def update_batch(batch: DataFrame, batch_id: int) -> None:
         update_latest(batch, raw_store, latest)
 
-    return start(samples.writeStream.foreachBatch(update_batch), checkpoint, available_now)
+    return start(samples.writeStream.foreachBatch(update_batch), checkpoint, available_now, processing_time)

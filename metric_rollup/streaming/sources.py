@@ -29,7 +29,11 @@ def table_files(tables_dir: str, name: str, suffix: str = ".parquet") -> str:
 
 
 def start(writer, checkpoint: str, available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
-    """Start a query with a checkpoint; `availableNow` drains what is there and stops."""
+    """Start a query with a checkpoint.
+
+    `processing_time`, such as '5 minutes', runs a micro-batch at that interval. Without it
+    `available_now` drains what is there and stops, or else batches follow each other at once.
+    """
     writer = writer.option("checkpointLocation", checkpoint)
     if processing_time:
         writer = writer.trigger(processingTime=processing_time)
