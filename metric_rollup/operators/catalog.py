@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metric_rollup.functions.sets import as_set
@@ -40,16 +40,18 @@ def attach_owner(rows: DataFrame, owner_table: DataFrame, on_orphan: str = "fail
     An instance is never given two projects.
     """
     owned = owner_table.select("instance_id", "project_id")
+    return _owned(rows.join(owned, "instance_id", "left"), on_orphan)
+
+
+def _owned(rows: DataFrame, on_orphan: str) -> DataFrame:
+    """The rows with a project_id; others raise an error or are left out."""
+    project = F.col("project_id")
     if on_orphan == "drop":
-        return rows.join(owned, "instance_id", "inner")
+        return rows.where(project.isNotNull())
     if on_orphan != "fail":
         raise ValueError("on_orphan must be 'fail' or 'drop'")
-    joined = rows.join(owned, "instance_id", "left")
     message = F.concat(F.lit("instance "), F.col("instance_id").cast("string"), F.lit(" is in no project"))
-    return joined.withColumn(
-        "project_id",
-        F.when(F.col("project_id").isNull(), F.raise_error(message)).otherwise(F.col("project_id")),
-    )
+    return rows.withColumn("project_id", F.when(project.isNull(), F.raise_error(message)).otherwise(project))
 
 
 def lookup_project(raw: DataFrame, projects: DataFrame) -> DataFrame:
@@ -186,32 +188,53 @@ def apply_project_updates(
     return apply_updates(projects.select("project_id", "name", "instances"), updates, "project_id", "instances", at)
 
 
-def owner_changes(projects: DataFrame, updates: DataFrame) -> DataFrame:
-    """When each machine's owner project changes under the change feed, and from which to which.
+#: When the ownership that the snapshot gives begins.
+ALWAYS = "0001-01-01"
+
+
+def owner_history(projects: DataFrame, updates: DataFrame) -> DataFrame:
+    """Per machine, its owner from each change of owner on: (instance_id, since, project_id,
+    from_project_id). A machine that no project lists then has a null project_id.
 
     A project's list holds from its update to the project's next one; the snapshot's lists hold
     from the start. At each time when a list with the machine begins or ends, its owner is the
     lowest project whose list holds then.
     """
-    start = F.lit("0001-01-01").cast("timestamp")
+    start = F.lit(ALWAYS).cast("timestamp")
     feed = updates.dropDuplicates(["update_id"]).select("project_id", "instances", "updated_at", "update_id")
     versions = projects.select("project_id", "instances", start.alias("updated_at"), F.lit(None).cast("long").alias("update_id")).union(feed)
     by_time = Window.partitionBy("project_id", "updated_at").orderBy(F.desc("update_id"))
     last = versions.withColumn("_n", F.row_number().over(by_time)).where("_n = 1")
     until = F.lead("updated_at").over(Window.partitionBy("project_id").orderBy("updated_at"))
     held = last.withColumn("until", until).select(
-        "project_id", F.explode(as_set("instances")).alias("instance_id"), F.col("updated_at").alias("since"), "until"
+        "project_id", F.explode(as_set("instances")).alias("instance_id"), F.col("updated_at").alias("begin"), "until"
     )
-    times = held.select("instance_id", F.explode(F.array("since", "until", start)).alias("changed_at")).where("changed_at is not null").distinct()
-    holds = (F.col("since") <= F.col("changed_at")) & (F.col("until").isNull() | (F.col("changed_at") < F.col("until")))
-    owner = times.join(held, "instance_id").groupBy("instance_id", "changed_at").agg(
-        F.min(F.when(holds, F.col("project_id"))).alias("to_project_id")
+    times = held.select("instance_id", F.explode(F.array("begin", "until", start)).alias("since")).where("since is not null").distinct()
+    holds = (F.col("begin") <= F.col("since")) & (F.col("until").isNull() | (F.col("since") < F.col("until")))
+    owner = times.join(held, "instance_id").groupBy("instance_id", "since").agg(
+        F.min(F.when(holds, F.col("project_id"))).alias("project_id")
     )
-    before = F.lag("to_project_id").over(Window.partitionBy("instance_id").orderBy("changed_at"))
-    changed = owner.withColumn("from_project_id", before).where(
-        (F.col("changed_at") > start) & ~F.col("from_project_id").eqNullSafe(F.col("to_project_id"))
+    before = F.lag("project_id").over(Window.partitionBy("instance_id").orderBy("since"))
+    changed = owner.withColumn("from_project_id", before)
+    return changed.where((F.col("since") == start) | ~F.col("from_project_id").eqNullSafe(F.col("project_id")))
+
+
+def owner_changes(projects: DataFrame, updates: DataFrame) -> DataFrame:
+    """When each machine's owner project changes under the change feed, and from which to which."""
+    changes = owner_history(projects, updates).where(F.col("since") > F.lit(ALWAYS).cast("timestamp"))
+    return changes.select("instance_id", F.col("since").alias("changed_at"), "from_project_id", F.col("project_id").alias("to_project_id"))
+
+
+def attach_owner_at(rows: DataFrame, history: DataFrame, at: Column, on_orphan: str = "fail") -> DataFrame:
+    """Like `attach_owner`, with the project that owned the instance at the time `at` of the row."""
+    until = F.lead("since").over(Window.partitionBy("instance_id").orderBy("since"))
+    periods = history.select("instance_id", "project_id", "since", until.alias("until")).where("project_id is not null").alias("p")
+    timed = rows.withColumn("_at", at).alias("r")
+    then = (F.col("r.instance_id") == F.col("p.instance_id")) & (F.col("_at") >= F.col("since")) & (
+        F.col("until").isNull() | (F.col("_at") < F.col("until"))
     )
-    return changed.select("instance_id", "changed_at", "from_project_id", "to_project_id")
+    owned = timed.join(periods, then, "left").select("r.*", "p.project_id").drop("_at")
+    return _owned(owned, on_orphan)
 
 
 def membership_as_of(projects: DataFrame, updates: DataFrame, at: datetime | str) -> DataFrame:

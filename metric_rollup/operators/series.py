@@ -7,10 +7,13 @@ already hash-partitioned by series, so these windows add no exchange.
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from metric_rollup.functions.measures import NAN
 from metric_rollup.functions.time import (
     as_utc,
     bucket_start,
@@ -21,7 +24,7 @@ from metric_rollup.functions.time import (
 )
 from metric_rollup.operators.catalog import declared_series
 from metric_rollup.operators.samples import clean_samples, minute_of
-from metric_rollup.schema import AGG_COLUMNS, SERIES
+from metric_rollup.schema import AGG_COLUMNS, AGG_SERIES, DAY, HOUR, MEASURES, MONTH, SERIES, YEAR, Tier
 
 
 def series_first_last_seen(raw: DataFrame) -> DataFrame:
@@ -160,3 +163,40 @@ def days_in_month_table(raw: DataFrame) -> DataFrame:
 def epoch_millis_table(raw: DataFrame) -> DataFrame:
     """Each distinct sample time as whole milliseconds since the epoch."""
     return distinct_times(raw).select("time", epoch_millis("time").alias("epoch_millis"))
+
+
+def range_summary(aggregates: DataFrame, start: datetime | str, end: datetime | str) -> DataFrame:
+    """Each series over the whole UTC hours [start, end), from stored rollups.
+
+    Each moment counts once, from the coarsest stored year, month, day or hour that lies within the
+    range; weeks cross months and aren't used. The average is over all minutes of the range, missing
+    ones as zero. NaN in any measure used makes all four NaN; nulls are skipped.
+    """
+    start_ts, end_ts = as_utc(start), as_utc(end)
+    if not start_ts < end_ts or any(t.minute or t.second or t.microsecond for t in (start_ts, end_ts)):
+        raise ValueError("range_summary needs whole hours, start before end")
+    tiers = {t: bucket_start("time", t.unit) for t in (YEAR, MONTH, DAY, HOUR)}
+    tag, time = F.col("time_period"), F.col("time")
+
+    def inside(tier: Tier, bucket: Column) -> Column:
+        return (tag == tier.tag) & (bucket >= F.lit(start_ts)) & (F.timestamp_add(tier.unit.upper(), F.lit(1), bucket) <= F.lit(end_ts))
+
+    within = reduce(or_, (inside(*t) for t in tiers.items()))
+    found = aggregates.where((time >= F.lit(start_ts)) & (time < F.lit(end_ts)) & within)
+    # One sort by series, year, month and day serves all three windows.
+    found = found.repartition(*AGG_SERIES).select("*", *[tiers[t].alias(f"_{t.unit}") for t in (YEAR, MONTH, DAY)])
+    for keys, tier, finer in (
+        (("_year", "_month", "_day"), DAY, (HOUR,)),
+        (("_year", "_month"), MONTH, (HOUR, DAY)),
+        (("_year",), YEAR, (HOUR, DAY, MONTH)),
+    ):
+        stored = F.max(tag == tier.tag).over(Window.partitionBy(*AGG_SERIES, *keys))
+        found = found.withColumn("_stored", stored).where(~(F.col("_stored") & tag.isin([t.tag for t in finer])))
+    summary = found.groupBy(*AGG_SERIES).agg(
+        F.max(reduce(or_, (F.coalesce(F.isnan(m), F.lit(False)) for m in MEASURES))).alias("_nan"),
+        F.max("max_value").alias("max_value"),
+        F.min("min_value").alias("min_value"),
+        (F.sum("sum_value") / F.lit((end_ts - start_ts).total_seconds() / 60)).alias("avg_value"),
+        F.sum("sum_value").alias("sum_value"),
+    )
+    return summary.select(*AGG_SERIES, *[F.when(F.col("_nan"), F.lit(NAN)).otherwise(F.col(m)).alias(m) for m in MEASURES])

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from metric_rollup.functions.time import as_utc
-from metric_rollup.operators import catalog, checks, fleet, groups, models, rollup, series
+from metric_rollup.operators import catalog, checks, cube, fleet, groups, models, rollup, series
 from metric_rollup.plans import tasks
 from metric_rollup.schema import RAW_SCHEMA, SCHEMAS
 from metric_rollup.session import new_work_dir, staged
@@ -56,6 +56,12 @@ RANGE_TAG = "1h"
 RANGE_START = "2023-11-25T00:00:00+00:00"
 RANGE_END = "2023-11-28T00:00:00+00:00"
 TOP_K = 10
+# Default range of `range_summary`: it starts and ends within a day and holds whole months.
+SUMMARY_START = "2023-01-15T06:00:00+00:00"
+SUMMARY_END = "2023-11-27T12:00:00+00:00"
+# Default retention run: at the end of the sample span.
+ARCHIVE_AS_OF = "2024-04-08T00:00:00+00:00"
+KEEP_DAYS = 30
 
 
 def _tables(spark: SparkSession, tables_dir: str) -> Tables:
@@ -124,6 +130,11 @@ def series_range_read(
     return series.series_range_read(aggs, instance_id, parameter_id, tag, start, end)
 
 
+def range_summary(spark: SparkSession, tables_dir: str, start: str = SUMMARY_START, end: str = SUMMARY_END) -> DataFrame:
+    """Each series over a time range, from the coarsest stored rollups that fit."""
+    return series.range_summary(_tables(spark, tables_dir).aggregates(), start, end)
+
+
 # -- catalog -----------------------------------------------------------------------------------
 
 
@@ -238,38 +249,41 @@ def rollup_cascade(spark: SparkSession, tables_dir: str, on_orphan: str = "fail"
 # -- scheduled tasks against the store --------------------------------------------------------
 
 
-def _loaded_store(spark: SparkSession, t: Tables) -> RollupStore:
+def _loaded_store(spark: SparkSession, t: Tables, store_path: str | None = None) -> RollupStore:
+    """The store at `store_path`, or without one a new store with the stored rollups."""
+    if store_path:
+        return RollupStore(spark, store_path)
     return RollupStore(spark, new_work_dir(spark, "rollups")).create(t.aggregates())
 
 
-def hour_task(spark: SparkSession, tables_dir: str, as_of: str = RUN_AS_OF, lookback: int = 1, inclusive: bool = True, on_orphan: str = "fail") -> DataFrame:
+def hour_task(spark: SparkSession, tables_dir: str, as_of: str = RUN_AS_OF, lookback: int = 1, inclusive: bool = True, on_orphan: str = "fail", store_path: str | None = None) -> DataFrame:
     """Hourly run against a store loaded from the stored rollups; returns the store after it."""
     t = _tables(spark, tables_dir)
-    store = _loaded_store(spark, t)
+    store = _loaded_store(spark, t, store_path)
     tasks.hour_task(t.raw(), t.projects(), store, as_of, lookback, inclusive, on_orphan)
     return store.read()
 
 
-def day_task(spark: SparkSession, tables_dir: str, as_of: str = RUN_AS_OF, lookback: int = 1, inclusive: bool = True) -> DataFrame:
-    store = _loaded_store(spark, _tables(spark, tables_dir))
+def day_task(spark: SparkSession, tables_dir: str, as_of: str = RUN_AS_OF, lookback: int = 1, inclusive: bool = True, store_path: str | None = None) -> DataFrame:
+    store = _loaded_store(spark, _tables(spark, tables_dir), store_path)
     tasks.day_task(store, as_of, lookback, inclusive)
     return store.read()
 
 
-def week_task(spark: SparkSession, tables_dir: str, as_of: str = RUN_AS_OF, lookback: int = 1, inclusive: bool = True) -> DataFrame:
-    store = _loaded_store(spark, _tables(spark, tables_dir))
+def week_task(spark: SparkSession, tables_dir: str, as_of: str = RUN_AS_OF, lookback: int = 1, inclusive: bool = True, store_path: str | None = None) -> DataFrame:
+    store = _loaded_store(spark, _tables(spark, tables_dir), store_path)
     tasks.week_task(store, as_of, lookback, inclusive)
     return store.read()
 
 
-def month_task(spark: SparkSession, tables_dir: str, as_of: str = RUN_AS_OF, lookback: int = 1, inclusive: bool = True) -> DataFrame:
-    store = _loaded_store(spark, _tables(spark, tables_dir))
+def month_task(spark: SparkSession, tables_dir: str, as_of: str = RUN_AS_OF, lookback: int = 1, inclusive: bool = True, store_path: str | None = None) -> DataFrame:
+    store = _loaded_store(spark, _tables(spark, tables_dir), store_path)
     tasks.month_task(store, as_of, lookback, inclusive)
     return store.read()
 
 
-def year_task(spark: SparkSession, tables_dir: str, as_of: str = RUN_AS_OF, lookback: int = 1, inclusive: bool = True) -> DataFrame:
-    store = _loaded_store(spark, _tables(spark, tables_dir))
+def year_task(spark: SparkSession, tables_dir: str, as_of: str = RUN_AS_OF, lookback: int = 1, inclusive: bool = True, store_path: str | None = None) -> DataFrame:
+    store = _loaded_store(spark, _tables(spark, tables_dir), store_path)
     tasks.year_task(store, as_of, lookback, inclusive)
     return store.read()
 
@@ -281,9 +295,10 @@ def incremental_refresh(
     lookbacks: dict[str, int] | None = None,
     inclusive: bool = True,
     on_orphan: str = "fail",
+    store_path: str | None = None,
 ) -> DataFrame:
     t = _tables(spark, tables_dir)
-    store = _loaded_store(spark, t)
+    store = _loaded_store(spark, t, store_path)
     tasks.incremental_refresh(t.raw(), t.projects(), store, as_of, lookbacks, inclusive, on_orphan)
     return store.read()
 
@@ -296,14 +311,32 @@ def refresh_plan(
     return tasks.refresh_plan(t.raw(), t.projects(), t.aggregates(), as_of, lookbacks, inclusive, on_orphan="drop")
 
 
-def full_rebuild_cascade(spark: SparkSession, tables_dir: str, on_orphan: str = "fail") -> DataFrame:
+def full_rebuild_cascade(spark: SparkSession, tables_dir: str, on_orphan: str = "fail", store_path: str | None = None) -> DataFrame:
     """Rebuild all tiers into a store that held the stored rollups, replacing them."""
     t = _tables(spark, tables_dir)
-    store = _loaded_store(spark, t)
+    store = _loaded_store(spark, t, store_path)
     tasks.full_rebuild(t.raw(), t.projects(), store, on_orphan)
     return store.read()
 
 
+def rebuild_with_owner_history(spark: SparkSession, tables_dir: str, on_orphan: str = "fail", store_path: str | None = None) -> DataFrame:
+    """Rebuild all tiers with each hour under its owner at the time, replacing the stored rollups."""
+    t = _tables(spark, tables_dir)
+    store = _loaded_store(spark, t, store_path)
+    tasks.rebuild_with_owner_history(t.raw(), t.projects(), t.project_updates(), store, on_orphan)
+    return store.read()
+
+
+def archive_raw_samples(spark: SparkSession, tables_dir: str, as_of: str = ARCHIVE_AS_OF, keep_days: int = KEEP_DAYS) -> DataFrame:
+    """Load the samples into a raw store, move the old ones to an archive, and show where each row is."""
+    t = _tables(spark, tables_dir)
+    raw_store = RawStore(spark, new_work_dir(spark, "raw")).create(t.raw())
+    archive = RawStore(spark, new_work_dir(spark, "archive")).create()
+    tasks.archive_samples(raw_store, archive, _loaded_store(spark, t), t.projects(), as_of, keep_days)
+    archived = archive.read().withColumn("archived", F.lit(True))
+    return raw_store.read().withColumn("archived", F.lit(False)).unionByName(archived)
+
+
 # -- ingest and upserts ------------------------------------------------------------------------
 
 
@@ -323,10 +356,10 @@ def upsert_raw(spark: SparkSession, tables_dir: str, split: str = UPSERT_SPLIT)
     return store.read()
 
 
-def upsert_aggregates(spark: SparkSession, tables_dir: str) -> DataFrame:
+def upsert_aggregates(spark: SparkSession, tables_dir: str, store_path: str | None = None) -> DataFrame:
     """Upsert a fresh hourly rollup into a store loaded from the stored rollups."""
     t = _tables(spark, tables_dir)
-    store = _loaded_store(spark, t)
+    store = _loaded_store(spark, t, store_path)
     store.upsert(rollup.tier_from_raw(t.raw(), t.projects(), "1h", "drop"))
     return store.read()
 
@@ -462,6 +495,11 @@ def epoch_millis(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- fleet views and models --------------------------------------------------------------------
 
 
+def metric_cube(spark: SparkSession, tables_dir: str, on_orphan: str = "fail") -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return cube.metric_cube(t.raw(), t.projects(), on_orphan)
+
+
 def project_hourly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
     return fleet.project_hourly_totals(t.raw(), t.projects())

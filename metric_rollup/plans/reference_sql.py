@@ -13,6 +13,7 @@ check error bounds against exact results instead.
 
 from __future__ import annotations
 
+from datetime import timedelta
 from pathlib import Path
 from string import Template
 
@@ -43,6 +44,7 @@ QUERIES = (
     "top_series_daily_max", "capacity_trend_forecast", "hourly_baseline_anomalies",
     "stream_ingest_raw", "stream_hourly_rollup", "stream_cascade_refresh", "stream_latest_value",
     "stream_range_alerts", "series_health_daily", "refresh_plan",
+    "metric_cube", "range_summary", "rebuild_with_owner_history", "archive_raw_samples",
 )
 
 _MEASURES = ("max_value", "min_value", "avg_value", "sum_value")
@@ -144,6 +146,9 @@ def _values(name: str) -> dict[str, str]:
         "range_start": timestamp(jobs.RANGE_START),
         "range_end": timestamp(jobs.RANGE_END),
         "top_k": str(jobs.TOP_K),
+        "summary_start": timestamp(jobs.SUMMARY_START),
+        "summary_end": timestamp(jobs.SUMMARY_END),
+        "archive_cutoff": timestamp(as_utc(jobs.ARCHIVE_AS_OF) - timedelta(days=jobs.KEEP_DAYS)),
         "same_measures": _same_measures(),
     }
     samples = "raw_data"

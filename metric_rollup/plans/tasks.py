@@ -12,18 +12,20 @@ from samples and uses the closed form, which is the same number computed in any
 
 from __future__ import annotations
 
-from datetime import datetime
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metric_rollup.functions.time import floor_to, lookback_cutoff
-from metric_rollup.operators.catalog import owners
-from metric_rollup.operators.rollup import overlay, rollup_cascade, rollup_hour, rollup_tier
-from metric_rollup.operators.samples import clean_samples
-from metric_rollup.schema import AGG_KEY, DAY, HOUR, MONTH, TIERS, WEEK, YEAR, Tier
+from metric_rollup.functions.time import bucket_start, floor_to, lookback_cutoff
+from metric_rollup.operators.catalog import attach_owner_at, owner_history, owners
+from metric_rollup.operators.rollup import hourly_measures, overlay, rollup_cascade, rollup_hour, rollup_tier, tiers_from_hours
+from metric_rollup.operators.samples import clean_samples, minute_rows
+from metric_rollup.schema import AGG_KEY, DAY, HOUR, MONTH, SERIES, TIERS, WEEK, YEAR, Tier
 from metric_rollup.session import staged
-from metric_rollup.sources.store import RollupStore
+from metric_rollup.sources.store import RawStore, RollupStore
 
 DEFAULT_LOOKBACKS = {t.tag: 1 for t in TIERS}
 
@@ -100,6 +102,30 @@ def refresh_cutoffs(as_of: datetime | str, lookbacks: dict[str, int] | None = No
     return cut
 
 
+@contextmanager
+def _refreshed(
+    raw: DataFrame, projects: DataFrame, stored: Callable[[str, datetime], DataFrame], cuts: dict[str, datetime], inclusive: bool, on_orphan: str
+) -> Iterator[DataFrame]:
+    """The rows of all five tiers that a refresh with these cutoffs writes; `stored` reads a tier since a time.
+
+    Each tier reads its child rows as they are after the child's merge: the stored child rows
+    from its cutoff on, with the child's refreshed rows in place of the stored ones. A merge
+    only ever touches its own tier, so that view is formed without writing the store in between.
+    The refreshed 1h, 1d and 1M rows feed further tiers, so each is staged once.
+    """
+
+    def refreshed(tier: Tier, children: DataFrame) -> DataFrame:
+        return rollup_tier(_since(children, cuts[tier.tag], inclusive), tier, average="slots")
+
+    with staged(hour_rows(raw, projects, cuts[HOUR.tag], inclusive, on_orphan), "refresh-hour") as hours:
+        with staged(refreshed(DAY, overlay(stored(HOUR.tag, cuts[DAY.tag]), hours)), "refresh-day") as days:
+            day_view = overlay(stored(DAY.tag, min(cuts[WEEK.tag], cuts[MONTH.tag])), days)
+            weeks = refreshed(WEEK, day_view)
+            with staged(refreshed(MONTH, day_view), "refresh-month") as months:
+                years = refreshed(YEAR, overlay(stored(MONTH.tag, cuts[YEAR.tag]), months))
+                yield hours.unionByName(days).unionByName(weeks).unionByName(months).unionByName(years)
+
+
 def incremental_refresh(
     raw: DataFrame,
     projects: DataFrame,
@@ -109,38 +135,21 @@ def incremental_refresh(
     inclusive: bool = True,
     on_orphan: str = "fail",
 ) -> dict[str, datetime]:
-    """Refresh all five tiers for recent buckets, in dependency order; idempotent.
-
-    Each tier reads its child rows as they are after the child's merge: the stored child rows
-    from its cutoff on, with the child's refreshed rows in place of the stored ones. A merge
-    only ever touches its own tier, so that view is formed without writing the store in
-    between, and all five tiers are upserted in one write. The refreshed 1h, 1d and 1M rows
-    feed further tiers, so each is staged once.
-    """
+    """Refresh all five tiers for recent buckets, in dependency order and one write; idempotent."""
     cuts = refresh_cutoffs(as_of, lookbacks)
 
-    def since(df: DataFrame, tag: str) -> DataFrame:
-        return _since(df, cuts[tag], inclusive)
+    def stored(tag: str, since: datetime) -> DataFrame:
+        return store.scan(tag, since, inclusive)
 
-    def refreshed(tier: Tier, children: DataFrame) -> DataFrame:
-        return rollup_tier(since(children, tier.tag), tier, average="slots")
-
-    with staged(hour_rows(raw, projects, cuts[HOUR.tag], inclusive, on_orphan), "refresh-hour") as hours:
-        hour_view = overlay(store.scan(HOUR.tag, cuts[DAY.tag], inclusive), hours)
-        with staged(refreshed(DAY, hour_view), "refresh-day") as days:
-            day_view = overlay(store.scan(DAY.tag, min(cuts[WEEK.tag], cuts[MONTH.tag]), inclusive), days)
-            weeks = refreshed(WEEK, day_view)
-            with staged(refreshed(MONTH, day_view), "refresh-month") as months:
-                month_view = overlay(store.scan(MONTH.tag, cuts[YEAR.tag], inclusive), months)
-                years = refreshed(YEAR, month_view)
-                store.upsert(hours.unionByName(days).unionByName(weeks).unionByName(months).unionByName(years), stage_input=False)
+    with _refreshed(raw, projects, stored, cuts, inclusive, on_orphan) as rows:
+        store.upsert(rows, stage_input=False)
     return cuts
 
 
 def refresh_plan(
     raw: DataFrame,
     projects: DataFrame,
-    stored: DataFrame,
+    aggregates: DataFrame,
     as_of: datetime | str,
     lookbacks: dict[str, int] | None = None,
     inclusive: bool = True,
@@ -149,40 +158,20 @@ def refresh_plan(
     """Dry run of `incremental_refresh` against stored rollups: per tier, the cutoff, the rows
     the refresh would write and how many of them are keys the store does not hold yet.
 
-    Uses the refresh's own cutoffs and child views, so it previews exactly what a run with the
-    same arguments would write, without writing anything; useful to price a wider lookback.
+    Uses the refresh's own rows, so it previews exactly what a run with the same arguments would
+    write, without writing to the store; useful to price a wider lookback.
     """
     cuts = refresh_cutoffs(as_of, lookbacks)
 
-    def since(df: DataFrame, tag: str) -> DataFrame:
-        return _since(df, cuts[tag], inclusive)
-
-    def tier_of(tag: str) -> DataFrame:
-        return stored.where(F.col("time_period") == F.lit(tag))
+    def stored(tag: str, since: datetime) -> DataFrame:
+        return _since(aggregates.where(F.col("time_period") == tag), since, inclusive)
 
-    def refreshed(tier: Tier, children: DataFrame) -> DataFrame:
-        return rollup_tier(since(children, tier.tag), tier, average="slots")
-
-    hours = hour_rows(raw, projects, cuts[HOUR.tag], inclusive, on_orphan)
-    days = refreshed(DAY, overlay(since(tier_of(HOUR.tag), DAY.tag), hours))
-    day_view = overlay(tier_of(DAY.tag), days)
-    weeks = refreshed(WEEK, day_view)
-    months = refreshed(MONTH, day_view)
-    years = refreshed(YEAR, overlay(tier_of(MONTH.tag), months))
-    written = hours.unionByName(days).unionByName(weeks).unionByName(months).unionByName(years)
-    known = stored.select(*AGG_KEY).distinct().withColumn("_stored", F.lit(True))
-    flagged = written.join(known, list(AGG_KEY), "left")
-    counts = flagged.groupBy("time_period").agg(
-        F.count("*").alias("rows"), F.count(F.when(F.col("_stored").isNull(), 1)).alias("new_rows")
-    )
-    spark = raw.sparkSession
-    cutoffs = spark.createDataFrame([(tag, cut) for tag, cut in cuts.items()], "time_period string, cutoff timestamp")
-    return cutoffs.join(counts, "time_period", "left").select(
-        "time_period",
-        "cutoff",
-        F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
-        F.coalesce("new_rows", F.lit(0)).cast("bigint").alias("new_rows"),
-    )
+    known = aggregates.select(*AGG_KEY).distinct().withColumn("_stored", F.lit(True))
+    with _refreshed(raw, projects, stored, cuts, inclusive, on_orphan) as rows:
+        counted = rows.join(known, list(AGG_KEY), "left").groupBy("time_period").agg(F.count("*"), F.count_if(F.col("_stored").isNull()))
+        counts = {tag: (n, new) for tag, n, new in counted.collect()}  # one row per tier
+    plan = [(tag, cut, *counts.get(tag, (0, 0))) for tag, cut in cuts.items()]
+    return raw.sparkSession.createDataFrame(plan, "time_period string, cutoff timestamp, rows bigint, new_rows bigint")
 
 
 def full_rebuild(raw: DataFrame, projects: DataFrame, store: RollupStore, on_orphan: str = "fail") -> None:
@@ -192,3 +181,46 @@ def full_rebuild(raw: DataFrame, projects: DataFrame, store: RollupStore, on_orp
     in one job; they take the old content's place only when that job has succeeded.
     """
     store.replace(rollup_cascade(raw, projects, on_orphan))
+
+
+def rebuild_with_owner_history(
+    raw: DataFrame, projects: DataFrame, updates: DataFrame, store: RollupStore, on_orphan: str = "fail"
+) -> None:
+    """Like `full_rebuild`, with every hour under the project that owned the machine at its end.
+
+    That is when the hourly run looks the owner up, so a rebuild doesn't move history after
+    project changes. A longer bucket that spans a move has a row per owner, each over its own hours.
+    """
+    hourly = hourly_measures(clean_samples(raw)).withColumn("time_period", F.lit(HOUR.tag))
+    hour_end = F.col("time") + F.expr("INTERVAL 1 HOUR")
+    store.replace(tiers_from_hours(attach_owner_at(hourly, owner_history(projects, updates), hour_end, on_orphan)))
+
+
+def archive_samples(
+    raw_store: RawStore, archive: RawStore, store: RollupStore, projects: DataFrame, as_of: datetime | str, keep_days: int
+) -> str | None:
+    """Retention run: move minute samples older than `keep_days` whole days to the archive, once
+    their hours are in the stored rollups.
+
+    Hours without a value and machines without a project have no rollup, so their samples stay.
+    Samples that arrive late for an archived hour are rolled up together with the archived ones.
+    Every step can be repeated, and samples leave the raw store last, so a run after a failure
+    neither loses nor doubles any. Returns what `RawStore.remove` returns.
+    """
+    cutoff = floor_to(as_of, "day") - timedelta(days=keep_days)
+    owner_table = owners(projects)
+    series_hour = [*SERIES, "_hour"]
+
+    def with_hour(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_hour", bucket_start("time", HOUR.unit))
+
+    old = with_hour(minute_rows(raw_store.read_before(cutoff)).join(owner_table, "instance_id", "left_semi"))
+    days = [str(r[0]) for r in old.select(F.to_date("time")).distinct().collect()]  # bounded by the calendar
+    archived = with_hour(archive.read_days(days)).join(old.select(*series_hour).distinct(), series_hour, "left_semi")
+    due = clean_samples(old.unionByName(archived).drop("_hour"))
+    with staged(rollup_hour(due, owner_table, "drop"), "archive-hours") as hours:
+        store.upsert(hours, stage_input=False)
+        stored_hours = hours.select(*SERIES, F.col("time").alias("_hour"))
+        with staged(old.join(stored_hours, series_hour, "left_semi").drop("_hour"), "archive-samples") as moved:
+            archive.upsert(moved, stage_input=False)
+            return raw_store.remove(moved)

@@ -71,10 +71,12 @@ def staged(df: DataFrame, name: str = "stage") -> Iterator[DataFrame]:
 
 
 def move(spark: SparkSession, path: str, to: str) -> None:
-    """Rename a folder."""
+    """Rename a folder; the folder above the new name is made if need be."""
     jvm = spark.sparkContext._jvm
     source, target = (jvm.org.apache.hadoop.fs.Path(p) for p in (path, to))
-    if not source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).rename(source, target):
+    files = source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files.mkdirs(target.getParent())
+    if not files.rename(source, target):
         raise OSError(f"{path} can't be renamed to {to}")
 
 

@@ -182,6 +182,25 @@ class _PartitionedStore:
             stored = self._read_touched(touched).join(keys_staged, list(self.key) + list(self.partition_cols), "left_anti")
             self._write(stored.unionByName(new), "overwrite", True)
 
+    def remove(self, keys: DataFrame) -> str | None:
+        """Remove the rows with the given keys, rewriting only the partitions they lie in.
+
+        An overwrite can't empty a partition, so those left without rows are moved out of the store.
+        Returns the folder that has them, if any; the caller may delete it.
+        """
+        with staged(self._with_partitions(keys.select(*self.key)), "removed-keys") as gone:
+            touched = self._touched(gone)
+            kept = self._read_touched(touched).join(gone, [*self.key, *self.partition_cols], "left_anti")
+            emptied = sorted(set(touched) - set(self._touched(kept)))
+            self._write(kept, "overwrite", True)
+        if not emptied:
+            return None
+        aside = f"{self.path}-{uuid.uuid4().hex}-emptied"
+        for values in emptied:
+            folder = "/".join(f"{c}={v}" for c, v in zip(self.partition_cols, values))
+            move(self.spark, f"{self.path}/{folder}", f"{aside}/{folder}")
+        return aside
+
 
 class RollupStore(_PartitionedStore):
     """The `aggregated_data` table: one row per (project, instance, parameter, tag, time)."""
@@ -280,6 +299,10 @@ class RawStore(_PartitionedStore):
         """Stored samples of the given UTC days ('yyyy-MM-dd'), partition-pruned."""
         return self.read_partitioned().where(F.col(DAY_PART).isin(list(days))).select(*self.schema.fieldNames())
 
+    def read_before(self, day: date) -> DataFrame:
+        """Stored samples of the UTC days before the given one, partition-pruned."""
+        return self.read_partitioned().where(F.col(DAY_PART) < F.lit(day.strftime("%Y-%m-%d"))).select(*self.schema.fieldNames())
+
 
 class LatestValueStore(_PartitionedStore):
     """Current value per series: one row per (instance_id, parameter_id).
