@@ -16,12 +16,12 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from metric_rollup.functions.time import as_utc
-from metric_rollup.operators import fleet
+from metric_rollup.operators import fleet, series
 from metric_rollup.operators.catalog import owners
 from metric_rollup.operators.rollup import rollup_cascade
 from metric_rollup.operators.samples import clean_samples
-from metric_rollup.plans import tasks
-from metric_rollup.schema import AGG_COLUMNS, RAW_COLUMNS
+from metric_rollup.plans import jobs, tasks
+from metric_rollup.schema import AGG_COLUMNS, MEASURES, RAW_COLUMNS
 from metric_rollup.session import new_work_dir
 from metric_rollup.sources.store import RawStore, RollupStore
 from metric_rollup.sources.tables import Tables
@@ -228,3 +228,62 @@ def test_refresh_plan_predicts_what_the_refresh_writes(spark, small):
     after = {r[0]: r[1] for r in store.read().groupBy("time_period").count().collect()}
     for tag, (_, new_rows) in plan.items():
         assert after.get(tag, 0) == before.get(tag, 0) + new_rows, tag
+
+
+def test_archive_moves_rolled_up_samples_and_takes_late_ones(spark):
+    projects = R.projects(spark, [(1, "p", [10])])
+    store = RawStore(spark, new_work_dir(spark, "test-raw"), buckets=2).create(R.raw(spark, [
+        (10, 1, "2024-01-01 00:00", 1), (10, 1, "2024-01-01 00:01", None), (10, 1, "2024-01-01 05:00", None),
+        (10, 1, "2024-01-02 00:00", 4), (99, 1, "2024-01-02 00:00", 5), (10, 1, "2024-01-03 00:00", 6),
+        (10, 1, "2024-01-02 00:05", 7, "5m"), (10, 1, "2023-12-31 00:00", 8),
+    ]))
+    archive = RawStore(spark, new_work_dir(spark, "test-archive")).create()
+    rollups = RollupStore(spark, new_work_dir(spark, "test-rollups")).create()
+
+    def run():
+        tasks.archive_samples(store, archive, rollups, projects, "2024-01-04T10:00:00Z", keep_days=1)
+        return [sorted((r.instance_id, r.time.strftime("%d %H:%M"), r.value) for r in s.read().collect()) for s in (store, archive)]
+
+    stays = [(10, "01 05:00", None), (10, "02 00:05", 7.0), (10, "03 00:00", 6.0), (99, "02 00:00", 5.0)]
+    moved = [(10, "01 00:00", 1.0), (10, "01 00:01", None), (10, "02 00:00", 4.0), (10, "31 00:00", 8.0)]
+    assert run() == [stays, moved]
+    assert run() == [stays, moved]
+    # A sample that comes late for an archived hour.
+    store.upsert(R.raw(spark, [(10, 1, "2024-01-01 00:02", 2)]))
+    assert run() == [stays, sorted([*moved, (10, "01 00:02", 2.0)])]
+    sums = {r.time.strftime("%d %H"): r.sum_value for r in rollups.read().collect()}
+    assert sums == {"31 00": 8.0, "01 00": 3.0, "02 00": 4.0}
+
+
+def test_range_summary_counts_each_moment_once(spark):
+    stored = R.aggregates(spark, [
+        (1, 10, 1, "2023-01-01", "1Y", 9, 1, 1, 100), (1, 10, 1, "2023-05-01", "1M", 99, 0, 1, 1000),
+        (1, 10, 1, "2023-05-02", "1d", 99, 0, 1, 1000), (1, 10, 1, "2024-01-01", "1d", 5, 2, 1, 10),
+        (1, 10, 1, "2024-01-01 03:00", "1h", 99, 0, 1, 1000), (1, 10, 1, "2024-01-02 03:00", "1h", 4, None, 1, 1),
+        (1, 10, 1, "2024-01-02", "1d", 99, 0, 1, 1000), (1, 10, 1, "2023-12-25", "1w", 99, 0, 1, 1000),
+        (1, 11, 1, "2024-01-01", "1d", 5, 2, float("nan"), 10),
+    ])
+    summary = R.by_key(series.range_summary(stored, "2023-01-01T00:00:00Z", "2024-01-02T10:00:00Z"), "instance_id")
+    minutes = (366 * 24 + 10) * 60
+    assert [summary[10,][m] for m in MEASURES] == [9.0, 1.0, 111 / minutes, 111.0]
+    assert all(math.isnan(summary[11,][m]) for m in MEASURES)
+
+
+def test_task_on_an_existing_store_updates_it(spark, data_root):
+    tables_dir = f"{data_root}/sf0.001"
+    path = new_work_dir(spark, "test-rollups")
+    RollupStore(spark, path).create()
+    first = jobs.hour_task(spark, tables_dir, on_orphan="drop", store_path=path).count()
+    assert first > 0 and jobs.hour_task(spark, tables_dir, on_orphan="drop", store_path=path).count() == first
+    assert RollupStore(spark, path).read().count() == first
+
+
+def test_rebuild_with_owner_history_splits_a_day_at_a_move(spark):
+    projects = R.projects(spark, [(1, "a", [10]), (2, "b", [])])
+    # At 02:00 sharp the machine moves, so the hour that ends then is the new owner's.
+    updates = R.updates(spark, [(1, 1, "a", [], "2024-01-01 02:00"), (2, 2, "b", [10], "2024-01-01 02:00")])
+    samples = R.raw(spark, [(10, 1, f"2024-01-01 0{h}:30", h + 1) for h in range(4)])
+    store = RollupStore(spark, new_work_dir(spark, "test-rollups")).create()
+    tasks.rebuild_with_owner_history(samples, projects, updates, store)
+    sums = R.by_key(store.read().where("time_period = '1d'"), "project_id")
+    assert {p: r["sum_value"] for p, r in sums.items()} == {(1,): 1.0, (2,): 9.0}
