@@ -30,6 +30,8 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 RAW = set("script style textarea title iframe noembed noframes xmp".split())
 UNSEEN = set("head script style template title noscript iframe noembed noframes datalist object audio video canvas svg".split())
 APART = set("p h1 h2 h3 h4 h5 h6 ul ol dl pre blockquote table figure form fieldset hr".split())
+#: Any other start tag ends an open head.
+IN_HEAD = set("base link meta noframes noscript script style template title".split())
 BLOCKS = APART | set(
     "html body address article aside center dd details dialog dir div dt figcaption footer header hgroup "
     "legend li main menu nav section summary caption search option optgroup".split()
@@ -144,6 +146,8 @@ def visible_text(page: str) -> str:
             close(stack.pop(), stack[-1])
 
     def text(chunk: str) -> None:
+        if stack[-1].tag == "head" and chunk.strip(" \t\n\r\f"):
+            end(len(stack) - 1)
         top = stack[-1]
         if chunk and not top.unseen and (top.tag not in ("table", "tr", "tbody", "thead", "tfoot", "ul", "ol") or not chunk.isspace()):
             chunk = html.unescape(chunk) if "&" in chunk else chunk
@@ -164,6 +168,8 @@ def visible_text(page: str) -> str:
                 if stack[depth].tag in SCOPES and tag not in ("table", "tr", "tbody", "thead", "tfoot"):
                     break
             continue
+        if stack[-1].tag == "head" and tag not in IN_HEAD:
+            end(len(stack) - 1)
         if tag in ENDS:
             ended, holder = ENDS[tag]
         elif tag in BLOCKS:

@@ -189,3 +189,12 @@ def test_page_layout():
         "Top\n\nSome bold text\n\none\n\ntwo\nlines\n\n- a\n- b\n  1. x\n\nName       Price\nApple pie  3\n\n as\n  is\n\n5 < 6 end"
     )
     assert html_text.visible_text("") == "" and html_text.visible_text("<div>" * 20_000 + "deep") == "deep"
+
+
+def test_head_without_end_tag():
+    for page in (
+        "<head><title>x</title><body><p>Text", "<html><head><meta charset=utf-8><style>p{}</style>\n<p>Text</p>",
+        "<head><title>x</title>\nText", "<head><head><title>x</title><body>Text",
+    ):
+        assert html_text.visible_text(page) == "Text"
+    assert html_text.visible_text("<head><template><p>no</p></template> <noscript><p>no</p></noscript></head>") == ""
