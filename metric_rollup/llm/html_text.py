@@ -21,10 +21,16 @@ from pyspark.sql import types as T
 
 from metric_rollup.llm.frames import slices, take
 
+#: Name and value of an attribute. A quote delimits a value only where the value begins.
+ATTRIBUTE = r"""[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:"[^"]*"|'[^']*'|[^\s>"'][^\s>]*+|(?=>))|(?!\s*+=))"""
 MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[!?/][^>]*(?:>|\Z)""", re.I | re.S
+    rf"<!--.*?(?:-->|\Z)|<(/?)([a-z][^\s/>]*+)((?:[\s/]++|{ATTRIBUTE})*+)>|<[!?/][^>]*(?:>|\Z)", re.A | re.I | re.S
 )
-HIDDEN = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|style\s*=\s*["']?[^"']*(?:display\s*:\s*none|visibility\s*:\s*hidden)""", re.I)
+ATTRIBUTES = re.compile(ATTRIBUTE, re.A)
+#: Attributes that decide whether an element is seen.
+TELLING = re.compile("hidden|style|open", re.A | re.I)
+COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.S)
+DECLARATION = re.compile(r"""(?:^|;)\s*([-\w]+)\s*:((?:"[^"]*(?:"|\Z)|'[^']*(?:'|\Z)|\([^)]*(?:\)|\Z)|[^;])*+)""")
 SPACE = re.compile(r"[ \t\n\r\f]+")
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 RAW = set("script style textarea title iframe noembed noframes xmp".split())
@@ -135,6 +141,39 @@ def close(element: Element, parent: Element) -> None:
     parent.parts += parts
 
 
+def attributes(source: str) -> dict[str, str]:
+    """The attributes in a start tag by lower-case name; of repeated ones the first counts."""
+    found: dict[str, str] = {}
+    for attribute in ATTRIBUTES.findall(source):
+        name, _, value = attribute[1:].partition("=")
+        value = value.strip(" \t\n\r\f")
+        found.setdefault((attribute[0] + name).rstrip().lower(), html.unescape(value[1:-1] if value[:1] in ("'", '"') else value))
+    return found
+
+
+def declarations(style: str) -> dict[str, str]:
+    """The values that hold in a style attribute: the last of each property, or the last important one."""
+    found: dict[str, str] = {}
+    important = set()
+    for name, value in DECLARATION.findall(COMMENT.sub(" ", style.lower())):
+        value, mark, _ = value.partition("!")
+        if mark or name not in important:
+            found[name] = value.strip()
+        if mark:
+            important.add(name)
+    return found
+
+
+def conceals(tag: str, source: str) -> bool:
+    """Whether a start tag with these attributes hides its element."""
+    found = attributes(source) if TELLING.search(source) else {}
+    style = declarations(found.get("style", ""))
+    return (
+        "hidden" in found or style.get("display") == "none" or style.get("visibility") == "hidden"
+        or tag == "dialog" and "open" not in found
+    )
+
+
 def visible_text(page: str) -> str:
     """The visible text of a page."""
     page = page.replace("\0", "�").replace("\1", "�").replace("\r\n", "\n")
@@ -190,7 +229,7 @@ def visible_text(page: str) -> str:
             if tag == "hr":
                 top.parts.append(Block())
         else:
-            unseen = top.unseen or tag in UNSEEN or bool(HIDDEN.search(m[3])) or tag == "dialog" and "open" not in m[3].lower()
+            unseen = top.unseen or tag in UNSEEN or conceals(tag, m[3])
             opened[tag] += 1
             stack.append(Element(tag, unseen, top.pre or tag in ("pre", "textarea", "xmp")))
             if tag in RAW:

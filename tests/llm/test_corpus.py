@@ -198,3 +198,16 @@ def test_head_without_end_tag():
     ):
         assert html_text.visible_text(page) == "Text"
     assert html_text.visible_text("<head><template><p>no</p></template> <noscript><p>no</p></noscript></head>") == ""
+
+
+def test_only_hiding_attributes_hide():
+    for tag in (
+        'article title="The hidden valley"', 'div class="flex hidden md:flex"', 'div style="overflow: hidden !important"', "p data-note=it's",
+        "p data-style='display:none'", 'p style="display:none; display:block"', """p style="content: 'a;display:none'" """, "dialog open", "p a='>' b",
+    ):
+        assert html_text.visible_text(f"<{tag}>I don't know") == "I don't know", tag
+    for tag in (
+        "p hidden", "p class=a HIDDEN=''", "p a='b'hidden", 'p style="color:red;DISPLAY : none !important;display:block"',
+        "p style=visibility:hidden", "p style = 'display&#58;none'", 'dialog class="open"',
+    ):
+        assert html_text.visible_text(f"<{tag}>no") == "", tag
