@@ -1,10 +1,13 @@
 """Remove passages that an earlier document has already.
 
-Lines are cut into units, after sentences and after words chosen by hash, so that a passage gives
-the same units wherever it stands in a line. Units are hashed without regard to case, white space
-and punctuation, and their hashes are grouped over all documents; the document with the smallest
-doc_id keeps a unit. Where neighbouring units of a later document are all taken, and together have
-enough words not to be a coincidence, that span is removed; its offsets stay on record.
+A passage is repeated if each run of SPAN_WORDS words in it is, without regard to case, white space
+and punctuation; so no word goes that wasn't compared. The document with the smallest doc_id keeps
+a passage; it is cut out of the others, and its offsets stay on record.
+
+To compare all runs of all texts would take a row per word. So each text first gives a few short
+runs as anchors, chosen by their hashes alone: of the short runs within SPAN_WORDS words the one with
+the smallest hash. Texts that share a long run thus share an anchor in it, and only the long runs
+around repeated anchors are compared.
 """
 
 from __future__ import annotations
@@ -21,106 +24,148 @@ from pyspark.sql import types as T
 from metric_rollup.llm.frames import documents, slices, take
 from metric_rollup.session import materialize
 
-#: One word in so many ends a unit.
-CUT = 8
-#: Shorter units say too little and are passed over.
-UNIT_WORDS = 4
-#: Words that a removed span has at least.
+#: Words that a removed passage has at least.
 SPAN_WORDS = 20
+#: Words of an anchor.
+ANCHOR_WORDS = 8
+#: Anchors that may start within a run of SPAN_WORDS words.
+CHOICES = SPAN_WORDS - ANCHOR_WORDS + 1
 #: Words a worker remembers; beyond that it forgets all and goes on.
 REMEMBERED = 300_000
 SPACE = np.isin(np.arange(256), list(b" \t\n\r\v\f"))
-FACTOR = 0x9E3779B97F4A7C15
-UNITS = "doc_id long, number int, digest long, again boolean, first_word int, last_word int, start int, end int"
-NAMES = ["doc_id", "number", "digest", "again", "first_word", "last_word", "start", "end"]
+POWERS = np.array([pow(0x9E3779B97F4A7C15, i, 1 << 64) for i in range(SPAN_WORDS)], dtype=np.uint64)
 
 
-class UnitHasher:
-    """Cuts texts into units, with a memory of the words seen."""
+class WordHasher:
+    """Hashes the words of texts, with a memory of the words seen."""
 
     def __init__(self):
         self.seen: dict[bytes, int] = {}
-        self.powers = np.ones(1, dtype=np.uint64)
-
-    def _hash(self, word: bytes) -> int:
-        """63 bits that name the word, and one that tells whether a unit ends after it."""
-        digest = xxhash.xxh3_64_intdigest(word.lower().strip(b".,;:!?\"'()[]|*#-"))
-        ends = word.endswith((b".", b"!", b"?")) or (digest >> 8) % CUT == 0
-        return digest & ~1 | ends
-
-    def units(self, text: str) -> list[np.ndarray]:
-        """Digest, first and last word, and start and end in characters, of each unit."""
-        raw = text.encode("utf-8", "replace")
-        words = raw.split()
-        if len(words) < UNIT_WORDS:
-            return [np.zeros(0, dtype=np.int64)] * 5
+
+    def hashes(self, words: list[bytes]) -> np.ndarray:
+        """A hash of each word without its case and punctuation."""
         if len(self.seen) > REMEMBERED:
             self.seen.clear()
         for word in [w for w in set(words) if w not in self.seen]:
-            self.seen[word] = self._hash(word)
-        hashes = np.array(list(map(self.seen.__getitem__, words)), dtype=np.uint64)
-        codes = np.frombuffer(raw, np.uint8)
-        gaps = np.concatenate([[True], SPACE[codes], [True]])
-        starts, ends = np.flatnonzero(gaps[:-1] & ~gaps[1:]), np.flatnonzero(~gaps[:-1] & gaps[1:])
-        line = np.cumsum(codes == 10)[starts]
-        last = np.flatnonzero(np.concatenate([(hashes[:-1] & 1 == 1) | (line[1:] != line[:-1]), [True]]))
-        first = np.concatenate([[0], last[:-1] + 1])
-        place = np.arange(len(words)) - np.repeat(first, last - first + 1)
-        while len(self.powers) <= place.max():
-            grown = self.powers * np.uint64(pow(FACTOR, len(self.powers), 1 << 64))
-            self.powers = np.concatenate([self.powers, grown])
-        digests = np.add.reduceat((hashes >> np.uint64(1)) * self.powers[place], first).view(np.int64)
-        characters = np.concatenate([[0], np.cumsum(codes & 0xC0 != 0x80)])
-        long = last - first + 1 >= UNIT_WORDS
-        first, last = first[long], last[long]
-        return [digests[long], first, last, characters[starts[first]], characters[ends[last]]]
+            self.seen[word] = xxhash.xxh3_64_intdigest(word.lower().strip(b".,;:!?\"'()[]|*#-") or word)
+        return np.array(list(map(self.seen.__getitem__, words)), dtype=np.uint64)
+
+
+def split(text: str) -> list[bytes]:
+    """The words of a text."""
+    return text.encode("utf-8", "replace").split()
+
+
+def places(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end in characters of each word that `split` gives."""
+    codes = np.frombuffer(text.encode("utf-8", "replace"), np.uint8)
+    gaps = np.concatenate([[True], SPACE[codes], [True]])
+    characters = np.concatenate([[0], np.cumsum(codes & 0xC0 != 0x80)])
+    return characters[np.flatnonzero(gaps[:-1] & ~gaps[1:])], characters[np.flatnonzero(~gaps[:-1] & gaps[1:])]
+
+
+def runs(hashes: np.ndarray, length: int) -> np.ndarray:
+    """A hash of each run of so many words, by its first word."""
+    n = len(hashes) - length + 1
+    return sum(hashes[i:i + n] * POWERS[i] for i in range(length))
+
+
+def text_anchors(docs: DataFrame) -> DataFrame:
+    """doc_id, hash and first word of the anchors of every text."""
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = WordHasher()
+        for batch in batches:
+            done = 0
+            for texts in slices(batch.column(1)):
+                rows, digests, firsts = [], [], []
+                for row, text in enumerate(texts, done):
+                    words = split(text or "")
+                    if len(words) >= SPAN_WORDS:
+                        short = runs(hasher.hashes(words), ANCHOR_WORDS)
+                        least = np.lib.stride_tricks.sliding_window_view(short, CHOICES).argmin(axis=1)
+                        first = least + np.arange(len(least))
+                        first = first[np.concatenate([[True], first[1:] != first[:-1]])]
+                        rows.append(np.full(len(first), row))
+                        digests.append(short[first].view(np.int64))
+                        firsts.append(first.astype(np.int32))
+                done += len(texts)
+                if rows:
+                    ids = batch.column(0).take(pa.array(np.concatenate(rows)))
+                    columns = [ids, pa.array(np.concatenate(digests)), pa.array(np.concatenate(firsts))]
+                    yield pa.RecordBatch.from_arrays(columns, ["doc_id", "digest", "first"])
+
+    return take(docs, "doc_id", "text").mapInArrow(choose, "doc_id long, digest long, first int")
+
+
+def around(anchors: np.ndarray, n: int) -> np.ndarray:
+    """Which of the n long runs of a text hold one of these anchors, by first word."""
+    change = np.zeros(n + 1, dtype=np.int64)
+    np.add.at(change, np.clip(anchors - CHOICES + 1, 0, n), 1)
+    np.add.at(change, np.clip(anchors + 1, 0, n), -1)
+    return np.flatnonzero(np.cumsum(change[:n]))
+
+
+def long_runs(hashes: np.ndarray, anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First word and hash of the long runs around anchors, and whether the text has had them before."""
+    if len(hashes) < SPAN_WORDS:
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, bool)
+    first = around(anchors, len(hashes) - SPAN_WORDS + 1)
+    digests = runs(hashes, SPAN_WORDS)[first]
+    _, earliest, same = np.unique(digests, return_index=True, return_inverse=True)
+    return first, digests, first - first[earliest[same]] >= SPAN_WORDS
+
+
+NAMES = ["doc_id", "version", "digest", "again", "start", "end"]
 
 
 def text_units(docs: DataFrame) -> DataFrame:
-    """The units of every text, numbered within their document.
+    """What is compared of every text: the long runs around its `anchors`.
 
-    `again` tells that the same document has had the unit before.
+    `again` tells that the same text has had the unit before.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = UnitHasher()
+        hasher = WordHasher()
         for batch in batches:
             done = 0
-            for texts in slices(batch.column(1)):
-                found = [hasher.units(t or "") for t in texts]
-                sizes = [len(f[0]) for f in found]
-                again = [np.ones(n, dtype=bool) for n in sizes]
-                for flags, f in zip(again, found):
-                    flags[np.unique(f[0], return_index=True)[1]] = False
-                ids = batch.column(0)[done:done + len(texts)].take(pa.array(np.repeat(np.arange(len(texts)), sizes)))
+            for texts in slices(batch.column(2)):
+                found = []
+                for row, text in enumerate(texts, done):
+                    anchors = batch.column(3)[row].values
+                    if text and anchors is not None:
+                        first, digests, again = long_runs(hasher.hashes(split(text)), anchors.to_numpy())
+                        starts, ends = places(text)
+                        found.append((np.full(len(first), row), digests, again, starts[first], ends[first + SPAN_WORDS - 1]))
                 done += len(texts)
-                digests, *places = (np.concatenate(c) for c in zip(*found))
-                number = np.concatenate([np.arange(n) for n in sizes]).astype(np.int32)
-                columns = [ids, number, digests, np.concatenate(again), *(p.astype(np.int32) for p in places)]
-                yield pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], NAMES)
+                if found:
+                    rows, digests, again, starts, ends = (np.concatenate(c) for c in zip(*found))
+                    ids, versions = (batch.column(i).take(pa.array(rows)) for i in (0, 1))
+                    rest = [digests.view(np.int64), again, starts.astype(np.int32), ends.astype(np.int32)]
+                    yield pa.RecordBatch.from_arrays([ids, versions, *map(pa.array, rest)], NAMES)
 
-    return take(docs, "doc_id", "text").mapInArrow(cut, UNITS)
+    columns = docs.select("doc_id", "version", "text", "anchors")
+    return columns.mapInArrow(cut, "doc_id long, version int, digest long, again boolean, start int, end int")
 
 
 SPANS = T.ArrayType(T.StructType([T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType())]))
 
 
 @F.arrow_udf(SPANS)
-def long_spans(taken: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """Join neighbouring taken units, and keep the spans that have enough words."""
-    kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
+def joined(taken: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Join spans that overlap or touch."""
     for batch in taken:
-        found = []
+        sizes, starts, ends = [0], [], []
         for units in batch:
-            spans = []
-            for unit in units.as_py():
-                if spans and spans[-1]["number"] == unit["number"] - 1:
-                    spans[-1] |= {k: unit[k] for k in ("number", "last_word", "end")}
-                else:
-                    spans.append(unit)
-            long = [s for s in spans if s["last_word"] - s["first_word"] + 1 >= SPAN_WORDS]
-            found.append([{"start": s["start"], "end": s["end"]} for s in long])
-        yield pa.array(found, kind)
+            start, end = (units.values.field(i).to_numpy() for i in (0, 1))
+            order = np.argsort(start, kind="stable")
+            start, end = start[order], np.maximum.accumulate(end[order])
+            new = np.flatnonzero(start[1:] > end[:-1]) + 1
+            starts.append(start[np.concatenate([[0], new])])
+            ends.append(end[np.concatenate([new - 1, [len(end) - 1]])])
+            sizes.append(len(new) + 1)
+        values = [pa.array(np.concatenate(c) if c else [], pa.int32()) for c in (starts, ends)]
+        yield pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()), pa.StructArray.from_arrays(values, ["start", "end"]))
 
 
 def without(text: Column, spans: Column) -> Column:
@@ -137,15 +182,19 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     A null text stays null. Rows that repeat a doc_id count as one document, and a null doc_id as
     the last.
     """
-    units = materialize(text_units(docs), "units")
-    once = units.where("not again")
-    shared = once.groupBy("digest").agg(F.min("doc_id").alias("keeper"), F.count("*").alias("n")).where("n > 1").drop("n")
+    texts = take(docs, "doc_id", "text").withColumn("version", F.hash("text"))
+    anchors = materialize(text_anchors(docs), "anchors")
+    common = anchors.groupBy("digest").count().where("count > 1").select("digest")
+    near = anchors.join(common, "digest").groupBy(F.col("doc_id").alias("of")).agg(F.collect_list("first").alias("anchors"))
+    units = materialize(text_units(texts.join(near, F.col("doc_id").eqNullSafe(F.col("of")))), "units")
+    shared = units.groupBy("digest").agg(F.min("doc_id").alias("keeper"), F.count("*").alias("n")).where("n > 1").drop("n")
     later = F.col("doc_id").isNull() & F.col("keeper").isNotNull() | (F.col("doc_id") > F.col("keeper"))
-    taken = once.join(shared, "digest").where(later).select(*units.columns).union(units.where("again"))
-    unit = F.struct("number", "first_word", "last_word", "start", "end")
-    by_doc = taken.groupBy(F.col("doc_id").alias("of")).agg(F.sort_array(F.collect_set(unit)).alias("units"))
-    spans = by_doc.select("of", long_spans("units").alias("removed")).where(F.size("removed") > 0)
-    rest = take(docs, "doc_id", "text").join(spans, F.col("doc_id").eqNullSafe(F.col("of")), "left")
+    taken = units.where("not again").join(shared, "digest").where(later).select(*units.columns).union(units.where("again"))
+    by_text = taken.groupBy(F.col("doc_id").alias("of"), F.col("version").alias("which")).agg(
+        F.collect_list(F.struct("start", "end")).alias("units")
+    )
+    spans = by_text.select("of", "which", joined("units").alias("removed"))
+    rest = texts.join(spans, F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("version") == F.col("which")), "left")
     return rest.select(
         "doc_id",
         F.when(F.col("removed").isNull(), F.col("text")).otherwise(without(F.col("text"), F.col("removed"))).alias("text"),

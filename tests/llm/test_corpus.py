@@ -140,6 +140,19 @@ def test_repeated_passages(spark):
         assert passage.endswith(texts[i][span.start:span.end][-200:]) and span.end - span.start > 0.8 * len(passage)
 
 
+def left_of(spark, texts: list[str]) -> list[str]:
+    """What is left of these texts, in order."""
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    return [r.text for r in passages.remove_repeated_passages(docs).orderBy("doc_id").collect()]
+
+
+def test_unique_words_between_repeated_ones_stay(spark):
+    head, foot = words(600, 25), words(601, 25)
+    lists = ["\n".join(words(700 + 40 * i + j, 2, "klmnopq") for j in range(30)) for i in range(2)]
+    texts = [f"{head}\n{names}\n{foot}" for names in lists]
+    assert left_of(spark, texts) == [texts[0], f"\n{lists[1]}\n"]
+
+
 def test_mixing_repeats_to_weights(spark):
     rows = [(i, "x" * 99, "large" if i % 10 else None) for i in range(4000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
