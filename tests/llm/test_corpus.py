@@ -153,6 +153,13 @@ def test_unique_words_between_repeated_ones_stay(spark):
     assert left_of(spark, texts) == [texts[0], f"\n{lists[1]}\n"]
 
 
+def test_passages_within_lines_go_whole(spark):
+    shared = [words(800 + n, n) for n in range(20, 52)]
+    own = [[words(1000 * k + n, 30, "klmnopq") for n in range(33)] for k in (1, 2)]
+    texts = [" ".join(x for pair in zip(mine, [*shared, ""]) for x in pair) for mine in own]
+    assert left_of(spark, texts) == [texts[0], "  ".join(own[1]) + " "]
+
+
 def test_mixing_repeats_to_weights(spark):
     rows = [(i, "x" * 99, "large" if i % 10 else None) for i in range(4000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
