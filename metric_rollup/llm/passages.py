@@ -2,7 +2,8 @@
 
 A passage is repeated if each run of SPAN_WORDS words in it is, without regard to case, white space
 and punctuation; so no word goes that wasn't compared. The document with the smallest doc_id keeps
-a passage; it is cut out of the others, and its offsets stay on record.
+a passage; it is cut out of the others, and its offsets stay on record. A line that is the same as one
+before goes at any length. In scripts without spaces each character counts as a word.
 
 To compare all runs of all texts would take a row per word. So each text first gives a few short
 runs as anchors, chosen by their hashes alone: of the short runs within SPAN_WORDS words the one with
@@ -12,6 +13,7 @@ around repeated anchors are compared.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from metric_rollup.llm.frames import documents, slices, take
-from metric_rollup.session import materialize
+from metric_rollup.session import materialize, staged
 
 #: Words that a removed passage has at least.
 SPAN_WORDS = 20
@@ -33,6 +35,10 @@ CHOICES = SPAN_WORDS - ANCHOR_WORDS + 1
 #: Words a worker remembers; beyond that it forgets all and goes on.
 REMEMBERED = 300_000
 SPACE = np.isin(np.arange(256), list(b" \t\n\r\v\f"))
+#: Thai to Tibetan, Burmese, Khmer, and Japanese and Chinese, which don't part words by spaces.
+UNSPACED = "\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+LETTER = re.compile(f"[{UNSPACED}]")
+WORD = re.compile(rf"[{UNSPACED}]|[^\s{UNSPACED}]+")
 POWERS = np.array([pow(0x9E3779B97F4A7C15, i, 1 << 64) for i in range(SPAN_WORDS)], dtype=np.uint64)
 
 
@@ -53,11 +59,15 @@ class WordHasher:
 
 def split(text: str) -> list[bytes]:
     """The words of a text."""
+    if not text.isascii() and LETTER.search(text):
+        return [w.encode("utf-8", "replace") for w in WORD.findall(text)]
     return text.encode("utf-8", "replace").split()
 
 
 def places(text: str) -> tuple[np.ndarray, np.ndarray]:
     """Start and end in characters of each word that `split` gives."""
+    if not text.isascii() and LETTER.search(text):
+        return tuple(np.array([m.span() for m in WORD.finditer(text)]).T)
     codes = np.frombuffer(text.encode("utf-8", "replace"), np.uint8)
     gaps = np.concatenate([[True], SPACE[codes], [True]])
     characters = np.concatenate([[0], np.cumsum(codes & 0xC0 != 0x80)])
@@ -70,15 +80,22 @@ def runs(hashes: np.ndarray, length: int) -> np.ndarray:
     return sum(hashes[i:i + n] * POWERS[i] for i in range(length))
 
 
+def repeats(digests: np.ndarray) -> np.ndarray:
+    """Which values have come before."""
+    again = np.ones(len(digests), dtype=bool)
+    again[np.unique(digests, return_index=True)[1]] = False
+    return again
+
+
 def text_anchors(docs: DataFrame) -> DataFrame:
-    """doc_id, hash and first word of the anchors of every text."""
+    """doc_id, hash and first word of the anchors of every text, and whether it has had them before."""
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
         for batch in batches:
             done = 0
             for texts in slices(batch.column(1)):
-                rows, digests, firsts = [], [], []
+                found = []
                 for row, text in enumerate(texts, done):
                     words = split(text or "")
                     if len(words) >= SPAN_WORDS:
@@ -86,16 +103,14 @@ def text_anchors(docs: DataFrame) -> DataFrame:
                         least = np.lib.stride_tricks.sliding_window_view(short, CHOICES).argmin(axis=1)
                         first = least + np.arange(len(least))
                         first = first[np.concatenate([[True], first[1:] != first[:-1]])]
-                        rows.append(np.full(len(first), row))
-                        digests.append(short[first].view(np.int64))
-                        firsts.append(first.astype(np.int32))
+                        digests = short[first].view(np.int64)
+                        found.append((np.full(len(first), row), digests, first.astype(np.int32), repeats(digests)))
                 done += len(texts)
-                if rows:
-                    ids = batch.column(0).take(pa.array(np.concatenate(rows)))
-                    columns = [ids, pa.array(np.concatenate(digests)), pa.array(np.concatenate(firsts))]
-                    yield pa.RecordBatch.from_arrays(columns, ["doc_id", "digest", "first"])
+                if found:
+                    rows, *columns = (pa.array(np.concatenate(c)) for c in zip(*found))
+                    yield pa.RecordBatch.from_arrays([batch.column(0).take(rows), *columns], ["doc_id", "digest", "first", "again"])
 
-    return take(docs, "doc_id", "text").mapInArrow(choose, "doc_id long, digest long, first int")
+    return take(docs, "doc_id", "text").mapInArrow(choose, "doc_id long, digest long, first int, again boolean")
 
 
 def around(anchors: np.ndarray, n: int) -> np.ndarray:
@@ -116,11 +131,23 @@ def long_runs(hashes: np.ndarray, anchors: np.ndarray) -> tuple[np.ndarray, np.n
     return first, digests, first - first[earliest[same]] >= SPAN_WORDS
 
 
+def lines(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hash of each line that isn't blank, whether the text has had it before, and its start and end."""
+    found, start = [], 0
+    for line in text.split("\n"):
+        end = min(start + len(line) + 1, len(text))
+        if line := line.strip():
+            found.append((xxhash.xxh3_64_intdigest(line.encode("utf-8", "replace")), start, end))
+        start = end
+    digests, starts, ends = (np.array(c, dtype=t) for c, t in zip(zip(*found) if found else ([], [], []), (np.uint64, int, int)))
+    return digests, repeats(digests), starts, ends
+
+
 NAMES = ["doc_id", "version", "digest", "again", "start", "end"]
 
 
 def text_units(docs: DataFrame) -> DataFrame:
-    """What is compared of every text: the long runs around its `anchors`.
+    """What is compared of every text: its lines, and the long runs around its `anchors`.
 
     `again` tells that the same text has had the unit before.
     """
@@ -132,6 +159,9 @@ def text_units(docs: DataFrame) -> DataFrame:
             for texts in slices(batch.column(2)):
                 found = []
                 for row, text in enumerate(texts, done):
+                    if text:
+                        units = lines(text)
+                        found.append((np.full(len(units[0]), row), *units))
                     anchors = batch.column(3)[row].values
                     if text and anchors is not None:
                         first, digests, again = long_runs(hasher.hashes(split(text)), anchors.to_numpy())
@@ -183,10 +213,12 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     the last.
     """
     texts = take(docs, "doc_id", "text").withColumn("version", F.hash("text"))
-    anchors = materialize(text_anchors(docs), "anchors")
-    common = anchors.groupBy("digest").count().where("count > 1").select("digest")
-    near = anchors.join(common, "digest").groupBy(F.col("doc_id").alias("of")).agg(F.collect_list("first").alias("anchors"))
-    units = materialize(text_units(texts.join(near, F.col("doc_id").eqNullSafe(F.col("of")))), "units")
+    with staged(text_anchors(docs), "anchors") as anchors:
+        common = anchors.groupBy("digest").count().where("count > 1").select("digest")
+        seen = anchors.where("not again").join(common, "digest").select("doc_id", "first")
+        near = seen.union(anchors.where("again").select("doc_id", "first")).groupBy(F.col("doc_id").alias("of"))
+        near = near.agg(F.collect_list("first").alias("anchors"))
+        units = materialize(text_units(texts.join(near, F.col("doc_id").eqNullSafe(F.col("of")), "left")), "units")
     shared = units.groupBy("digest").agg(F.min("doc_id").alias("keeper"), F.count("*").alias("n")).where("n > 1").drop("n")
     later = F.col("doc_id").isNull() & F.col("keeper").isNotNull() | (F.col("doc_id") > F.col("keeper"))
     taken = units.where("not again").join(shared, "digest").where(later).select(*units.columns).union(units.where("again"))

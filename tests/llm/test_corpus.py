@@ -150,7 +150,7 @@ def test_unique_words_between_repeated_ones_stay(spark):
     head, foot = words(600, 25), words(601, 25)
     lists = ["\n".join(words(700 + 40 * i + j, 2, "klmnopq") for j in range(30)) for i in range(2)]
     texts = [f"{head}\n{names}\n{foot}" for names in lists]
-    assert left_of(spark, texts) == [texts[0], f"\n{lists[1]}\n"]
+    assert left_of(spark, texts) == [texts[0], f"{lists[1]}\n"]
 
 
 def test_passages_within_lines_go_whole(spark):
@@ -160,6 +160,11 @@ def test_passages_within_lines_go_whole(spark):
     assert left_of(spark, texts) == [texts[0], "  ".join(own[1]) + " "]
 
 
+def test_repeated_lines_go_at_any_length(spark):
+    texts = ["One line here.\nown\n-5", "mine\nOne line here.\n5\nmine\n", "吾輩は猫である。名前はまだ無い。どこで生れたか", "そして吾輩は猫である。名前はまだ無い。どこで生れたか、と"]
+    assert left_of(spark, texts) == [texts[0], "mine\n5\n", texts[2], "そして、と"]
+
+
 def test_mixing_repeats_to_weights(spark):
     rows = [(i, "x" * 99, "large" if i % 10 else None) for i in range(4000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
