@@ -23,13 +23,15 @@ def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group with equal texts."""
-    return keep_only(docs, exact_dedup.exact_duplicates(docs).where("kept").select("doc_id"))
+    kept = exact_dedup.exact_duplicates(docs).where("kept").select("doc_id", "text_sha256")
+    return keep_only(docs, kept, exact_dedup.text_sha256)
 
 
 def dissimilar_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near-duplicates."""
     groups = simhash.near_duplicates(docs, words=4, distance=4)
-    return keep_only(docs, groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id"))
+    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id", "fingerprint")
+    return keep_only(docs, kept, simhash.fingerprint)
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ import math
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metric_rollup.llm.frames import documents, take
@@ -27,9 +27,19 @@ WHITE_SPACE = r"[\x20\x09-\x0D]+"
 RUN = "digest binary, length int, keep_id long, copies long, place int"
 
 
+def normalised(text: Column) -> Column:
+    """A text with its white space normalised; null counts as empty."""
+    return F.regexp_replace(F.coalesce(text, F.lit("")), WHITE_SPACE, " ")
+
+
+def text_sha256(text: Column) -> Column:
+    """The digest that `exact_duplicates` gives for a text."""
+    return F.sha2(normalised(text), 256)
+
+
 def text_digests(docs: DataFrame) -> DataFrame:
     """(doc_id, digest, length) of each text with its white space normalised; null counts as empty."""
-    text = F.regexp_replace(F.coalesce("text", F.lit("")), WHITE_SPACE, " ")
+    text = normalised(F.col("text"))
     return take(docs, "doc_id", "text").select(
         "doc_id", F.unhex(F.sha2(text, 256)).alias("digest"), F.octet_length(text).alias("length")
     )

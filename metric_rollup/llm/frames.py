@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import gc
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 import pyarrow as pa
@@ -59,8 +59,13 @@ def slices(texts: pa.Array) -> Iterator[list]:
         yield texts[start:].to_pylist()
 
 
-def keep_only(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of `docs` whose doc_id is in the only column of `ids`; null is an id like any other."""
+def keep_only(docs: DataFrame, kept: DataFrame, mark: Callable[[Column], Column]) -> DataFrame:
+    """One row of `docs` for each doc_id and mark of its text in the two columns of `kept`.
+
+    Null is a doc_id like any other.
+    """
     rows, column = numbered(docs)
-    wanted = ids.toDF("id").distinct()
-    return rows.join(wanted, column["doc_id"].eqNullSafe(F.col("id")), "left_semi").toDF(*docs.columns)
+    marked = rows.withColumn("id", column["doc_id"]).withColumn("mark", mark(column["text"]))
+    wanted = kept.toDF("kept_id", "kept_mark").distinct()
+    found = marked.join(wanted, F.col("id").eqNullSafe(F.col("kept_id")) & (F.col("mark") == F.col("kept_mark")), "left_semi")
+    return found.dropDuplicates(["id", "mark"]).select(rows.columns).toDF(*docs.columns)

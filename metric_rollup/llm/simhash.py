@@ -156,6 +156,15 @@ def _batch(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in (a, b)], ["a", "b"])
 
 
+def fingerprint(text: Column, words: int = 4) -> Column:
+    """The fingerprint of a text as 16 hex digits."""
+    return _digits(fingerprints(text, words))
+
+
+def _digits(print_: Column) -> Column:
+    return F.lower(F.lpad(F.hex(print_), 16, "0"))
+
+
 def near_duplicates(docs: DataFrame, words: int = 4, distance: int = 4) -> DataFrame:
     """The group of near-duplicates of each document, one row per row of `docs`.
 
@@ -175,7 +184,7 @@ def near_duplicates(docs: DataFrame, words: int = 4, distance: int = 4) -> DataF
     lowest = groups.groupBy("component").agg(F.min("lowest").alias("component_id"))
     of_print = groups.select("print", "component").join(lowest, "component").drop("component")
     return prints.join(of_print, "print").select(
-        "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"
+        "doc_id", _digits(F.col("print")).alias("fingerprint"), "component_id"
     )
 
 

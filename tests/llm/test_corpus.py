@@ -16,6 +16,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
+import corpus_pipeline
 from metric_rollup.llm import bpe, exact_dedup, fingerprints, html_text, language, mixing, passages, quality, simhash, token_counts
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, DOC_ID string, score int, _id int"
@@ -56,6 +57,14 @@ def test_exact_duplicates(spark, odd):
     assert exact_dedup.exact_duplicates(empty(spark)).count() == 0
 
 
+def test_documents_delivered_twice_are_kept_once(spark):
+    a, b, c = words(31, 60), words(32, 60), words(33, 60)
+    rows = [(1, a), (1, a), (2, a), (2, b), (None, b), (None, c), (None, c)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for stage in (corpus_pipeline.distinct_documents, corpus_pipeline.dissimilar_documents):
+        assert sorted(map(tuple, stage(spark, docs, "").collect()), key=str) == sorted([(1, a), (2, b), (None, c)], key=str)
+
+
 def brute_simhash(text: str | None) -> int:
     found = [w for w in re.split(r"[\x20\x09-\x0D]+", re.sub("[A-Z]+", lambda m: m[0].lower(), text or "")) if w]
     shingles = [" ".join(found[i:i + 4]) for i in range(max(1, len(found) - 3))] if found else []
