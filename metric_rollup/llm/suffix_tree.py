@@ -7,15 +7,15 @@ of single words. Every word is scored by the longest state that fits the words b
 
 The tree grows with the corpus, so no task holds it. Texts are packed into blocks of word numbers, which
 are written once, bucketed by block. In each pass a block asks for the corpus totals of its own distinct
-word runs; the runs of all blocks meet by hash, are summed, and each block gets its answers back. A
-context is followed further only where it was seen LEAST times. So the pairs of blocks and hash ranges
-are as many as the parts of any shuffle of this size, and texts never move.
+word runs; the runs of all blocks meet by hash, are summed, and each block gets its answers back, bucketed
+alike. A context is followed further only where it was seen LEAST times. So the pairs of blocks and hash
+ranges are as many as the parts of any shuffle of this size, and texts never move.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Generator, Iterator
+from collections.abc import Callable, Generator, Iterator
 from contextlib import ExitStack, contextmanager
 
 import numpy as np
@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metric_rollup.llm.frames import documents, slices, take
-from metric_rollup.session import materialize, new_work_dir, remove_created, staged
+from metric_rollup.session import materialize, new_work_dir, remove_created
 
 #: Words of the longest contexts.
 DEPTH = 2
@@ -37,23 +37,42 @@ SMOOTHING = 0.9
 #: Text bytes of a block, and blocks' worth of runs that are summed in one group.
 BLOCK_BYTES = 4 << 20
 BLOCKS_A_RANGE = 4
+#: Bits of a run's hash. Of 10 billion distinct runs about one in 7 million shares its hash.
+HASH_BITS = 56
 
 BLOCK = "block long, ids array<long>, held array<boolean>, sizes array<int>, words binary, codes binary"
-ASKED = "block long, ask int, range int, keys binary, counts binary"
+ASKED = "block long, ask int, range int, vote boolean, keys binary, counts binary"
 TOLD = "block long, ask int, range int, totals binary, distinct long, sum long"
 SCORED = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
-Asks = list[tuple[np.ndarray, np.ndarray]]
+#: Distinct hashes in order, this block's share of each total, and whether only the total's sign matters.
+Ask = tuple[np.ndarray, np.ndarray, bool]
 
 
-def _planes(numbers: np.ndarray) -> bytes:
-    """Integers with their first bytes together, then their second ones, which compresses well."""
-    return numbers.view(np.uint8).reshape(len(numbers), -1).T.tobytes()
+def _packed(numbers: np.ndarray) -> bytes:
+    """Whole numbers, all first bytes together, then all second ones, as far as any is filled."""
+    numbers = numbers.astype(np.int64)
+    folded = (numbers << 1 ^ numbers >> 63).view(np.uint64)  # small negative numbers stay short
+    width = max(1, (int(folded.max(initial=0)).bit_length() + 7) // 8)
+    return bytes([width]) + folded.view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
 
 
-def _numbers(planes: bytes, kind: type) -> np.ndarray:
-    width = np.dtype(kind).itemsize
-    return np.frombuffer(planes, np.uint8).reshape(width, -1).T.copy().view(kind).ravel()
+def _unpacked(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(packed, np.uint8, offset=1).reshape(packed[0], -1)
+    whole = np.zeros((planes.shape[1], 8), np.uint8)
+    whole[:, :packed[0]] = planes.T
+    folded = whole.view(np.int64).ravel()
+    return (folded >> 1 & (1 << 63) - 1) ^ -(folded & 1)
+
+
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct keys in order, a place where each stands, and the number of the key at each place."""
+    order = np.argsort(keys)
+    found = keys[order]
+    new = np.concatenate([np.ones(min(1, len(keys)), bool), found[1:] != found[:-1]])
+    of = np.empty(len(keys), np.int64)
+    of[order] = np.cumsum(new) - 1
+    return found[new], order[new], of
 
 
 class _Codes(dict):
@@ -70,8 +89,8 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     ids, held, texts, codes, size = [], [], [], _Codes({b" ": 0}), 0
 
     def block() -> pa.RecordBatch:
-        words = np.array([xxhash.xxh3_64_intdigest(w) for w in codes], dtype=np.uint64)
-        row = (first, ids, held, list(map(len, texts)), words.tobytes(), _planes(np.concatenate(texts)))
+        words = np.array([xxhash.xxh3_64_intdigest(w) >> 64 - HASH_BITS for w in codes])
+        row = (first, ids, held, list(map(len, texts)), words.tobytes(), _packed(np.concatenate(texts)))
         types = (pa.int64(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int32()), pa.binary(), pa.binary())
         return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, types)], ["block", "ids", "held", "sizes", "words", "codes"])
 
@@ -93,123 +112,135 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield block()
 
 
-def _run(before: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """A hash of a run of words and the word after it."""
-    x = (before ^ (before >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15) + word
-    return (x ^ (x >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+def _longer(run: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """The hash of each run with one more word."""
+    x = (run.view(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15) + word.view(np.uint64)
+    x = (x ^ (x >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+    return ((x ^ (x >> np.uint64(32))) >> np.uint64(64 - HASH_BITS)).view(np.int64)
 
 
-def _score_block(words: np.ndarray, place: np.ndarray, learnt: np.ndarray, tokens: int, known: int) -> Generator[Asks, list, tuple]:
+def _score_block(words: np.ndarray, codes: np.ndarray, place: np.ndarray, learnt: np.ndarray, tokens: int, known: int) -> Generator[list[Ask], list, tuple]:
     """Chances of all words of a block, first by single counts, then by the tree; and their counts.
 
-    Yields what it must know, distinct keys in order with this block's share, and is sent the corpus
-    totals and whether this block is the one to speak for a key.
+    Yields what it must know, and is sent the totals and whether this block is the one to speak for a key.
     """
-    runs, at = words, np.arange(len(words))
-    distinct, of = np.unique(runs, return_inverse=True)
-    asks = [(distinct, np.bincount(of, learnt))]
-    contexts = at[place >= 1]
+    # Runs of one word, then of one more each time: their hashes, and which run ends at each place.
+    runs, _, rank = _distinct(words)
+    run_at = rank[codes]
+    asks, ends = [(runs, np.bincount(run_at, learnt, len(runs)), False)], np.flatnonzero(place)
     for depth in range(1, DEPTH + 1):
-        # Places whose context counts, the context's hash, and the hash with the word after it.
-        context = runs[contexts - 1]
-        extended = _run(context, words[contexts])
-        longer, first, longer_of = np.unique(extended, return_index=True, return_inverse=True)
-        asks.append((longer, np.bincount(longer_of, learnt[contexts], len(longer))))
-        told = yield asks
+        context = run_at[ends - 1]
+        longer, one, longer_at = _distinct(_longer(runs[context], words[codes[ends]]))
+        told = yield [*asks, (longer, np.bincount(longer_at, learnt[ends], len(longer)), False)]
         if depth == 1:
-            single = told[0][0][of]
-            counts, base = single, (single + 1) / (tokens + known + 1)
+            seen = told[0][0]
+            single = seen[run_at]
+            base = (single + 1) / (tokens + known + 1)
             chance = base.copy()
         else:
-            chance = _smoothed(chance, *waiting, told[0][0])
+            smooth(told[0][0])
         total, speaks = told[-1]
-        often = counts[contexts - 1]
-        states, state_of = np.unique(context, return_inverse=True)
-        here = first[speaks & (total > 0)]
-        n, c, p = total[longer_of[here]], often[here], chance[contexts[here]]
+        mine = one[speaks & (total > 0)]
+        n, c, p = total[longer_at[mine]], seen[context[mine]], chance[ends[mine]]
         # Each of n occurrences, predicted from the n - 1 others among c - 1.
-        shorter = c**SMOOTHING
-        gain = n * np.log((n - 1 + shorter * p) / ((c - 1 + shorter) * p))
-        asks = [(states, np.rint(1000 * np.bincount(state_of[here], gain, len(states))))]
-        waiting = contexts, total[longer_of], often, state_of
-        # The next level: runs one word longer, after contexts seen often enough.
-        runs, counts = np.zeros_like(words), np.zeros_like(single)
-        runs[contexts], counts[contexts] = extended, total[longer_of]
-        contexts = at[1:][(place[1:] > depth) & (counts[:-1] >= LEAST)]
-    told = yield asks
-    return base, _smoothed(chance, *waiting, told[0][0]), single
-
-
-def _smoothed(chance, contexts, n, often, state_of, gains) -> np.ndarray:
-    """The chances with those of one more level of states."""
-    state = (gains[state_of] > 0) & (often >= LEAST)
-    chance, at = chance.copy(), contexts[state]
-    shorter = often[state] ** SMOOTHING
-    chance[at] = (n[state] + shorter * chance[at]) / (often[state] + shorter)
-    return chance
-
-
-def _replay(block: dict, told: list[list], tokens: int, known: int):
-    """Go through a block as far as the answers reach: the next asks, or the result."""
-    sizes = np.array(block["sizes"])
-    words = np.frombuffer(block["words"], np.uint64)[_numbers(block["codes"], np.uint32)]
-    place = np.arange(len(words)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        gain = n * np.log((n - 1 + c**SMOOTHING * p) / ((c - 1 + c**SMOOTHING) * p))
+        asked = np.zeros(len(runs), bool)
+        asked[context] = True
+        asked &= seen >= LEAST
+        asks = [(runs[asked], np.rint(100 * np.bincount(context[mine], gain, len(runs))[asked]), True)]
+
+        def smooth(wins: np.ndarray, ends=ends, context=context, longer_at=longer_at, total=total, asked=asked, seen=seen) -> None:
+            state = np.zeros(len(asked), bool)
+            state[asked] = wins > 0
+            used = state[context]
+            at, c = ends[used], seen[context[used]]
+            chance[at] = (total[longer_at[used]] + c**SMOOTHING * chance[at]) / (c + c**SMOOTHING)
+
+        run_at = np.full(len(codes), -1)
+        run_at[ends] = longer_at
+        runs, seen = longer, total
+        ends = 1 + np.flatnonzero((place[1:] > depth) & (run_at[:-1] >= 0) & (seen[run_at[:-1]] >= LEAST if len(seen) else False))
+    smooth((yield asks)[0][0])
+    return base, chance, single
+
+
+def _replay(block: dict, tokens: int, known: int) -> tuple[list[Ask] | None, tuple | None]:
+    """Go through a block as far as the answers reach: what it asks next, or the result."""
+    sizes, codes = np.array(block["sizes"]), _unpacked(block["codes"])
+    place = np.arange(len(codes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     learnt = np.repeat(~np.array(block["held"]), sizes).astype(float)
-    steps = _score_block(words, place, learnt, tokens, known)
+    steps = _score_block(np.frombuffer(block["words"], np.int64), codes, place, learnt, tokens, known)
     try:
         asks = next(steps)
-        for answers in told:
-            asks = steps.send(answers)
+        for name in sorted(n for n in block if n.startswith("told")):
+            parts: list[list] = [[np.zeros(0, np.int64)] for _ in asks]
+            for part in sorted(block[name], key=lambda p: (p["ask"], p["range"])):
+                parts[part["ask"]].append(_unpacked(part["totals"]))
+            asks = steps.send([(x >> 1, (x & 1).astype(bool)) for x in map(np.concatenate, parts)])
         return asks, None
     except StopIteration as end:
         return None, end.value
 
 
-def _asks(block: dict, told: list[list], ranges: int, tokens: int = 0, known: int = 0) -> pa.Table:
-    """What a block has to know next, cut by ranges of the hashes."""
-    rows, before = [], sum(map(len, told))
-    for ask, (keys, counts) in enumerate(_replay(block, told, tokens, known)[0], before):
-        cuts = np.searchsorted(keys, np.array([(r << 64) // ranges for r in range(1, ranges)], dtype=np.uint64)).tolist()
-        for r, (a, b) in enumerate(zip([0, *cuts], [*cuts, len(keys)])):
-            if a < b:
-                steps = np.diff(keys[a:b], prepend=np.uint64(0))
-                rows.append((block["block"], ask, r, _planes(steps), _planes(counts[a:b].astype(np.int64))))
-    types = (pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.binary())
-    columns = zip(*rows) if rows else [[]] * 5
-    return pa.Table.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["block", "ask", "range", "keys", "counts"])
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        for i in range(len(batch)):
+            yield batch.slice(i, 1).to_pylist()[0]
+
+
+def _asking(ranges: int, tokens: int, known: int) -> Callable:
+    """What each block has to know next, cut by ranges of the hashes."""
+    cuts = np.array([(r << HASH_BITS) // ranges for r in range(1, ranges)], dtype=np.int64)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _rows(batches):
+            rows = []
+            for number, (keys, counts, vote) in enumerate(_replay(block, tokens, known)[0]):
+                ends = [0, *np.searchsorted(keys, cuts).tolist(), len(keys)]
+                for r, (a, b) in enumerate(zip(ends, ends[1:])):
+                    if a < b:
+                        rows.append((block["block"], number, r, vote, _packed(np.diff(keys[a:b], prepend=0)), _packed(counts[a:b])))
+            if rows:
+                types = (pa.int64(), pa.int32(), pa.int32(), pa.bool_(), pa.binary(), pa.binary())
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], ["block", "ask", "range", "vote", "keys", "counts"])
+
+    return ask
 
 
 def _sum_up(asked: pa.Table) -> pa.Table:
-    """Totals of all keys in a range of hashes; the first block that asks for a key speaks for it."""
-    parts = [np.cumsum(_numbers(k, np.uint64), dtype=np.uint64) for k in asked["keys"].to_pylist()]
-    keys, counts = np.concatenate(parts), np.concatenate([_numbers(c, np.int64) for c in asked["counts"].to_pylist()])
-    distinct, first, of = np.unique(keys, return_index=True, return_inverse=True)
-    totals = np.zeros(len(distinct), np.int64)
-    np.add.at(totals, of, counts)
-    answers = 2 * totals[of]
-    answers[first] += 1
+    """Totals of all keys in a range of hashes; one of the blocks that ask for a key speaks for it."""
+    asked = asked.sort_by("block")  # a repeated task must choose the same blocks
+    parts = [np.cumsum(_unpacked(k)) for k in asked["keys"].to_pylist()]
+    counts = np.concatenate([_unpacked(c) for c in asked["counts"].to_pylist()])
+    distinct, one, of = _distinct(np.concatenate(parts))
+    totals = np.bincount(of, counts, len(distinct)).astype(np.int64)
+    answers = 2 * (totals > 0 if asked["vote"][0].as_py() else totals)[of]
+    answers[one] += 1
     ends = np.cumsum(list(map(len, parts))).tolist()
-    planes = [_planes(answers[a:b]) for a, b in zip([0, *ends], ends)]
+    planes = [_packed(answers[a:b]) for a, b in zip([0, *ends], ends)]
     once = [1] + [0] * (len(parts) - 1)
     columns = [asked["block"], asked["ask"], asked["range"], planes, [int((totals > 0).sum()) * i for i in once], [int(totals.sum()) * i for i in once]]
     return pa.table(dict(zip(["block", "ask", "range", "totals", "distinct", "sum"], columns)))
 
 
-def _answers(told: pa.Table, passes: list[int]) -> list[list]:
-    """The answers to a block by pass and ask, in the order of its keys."""
-    parts: dict[int, list] = {}
-    for ask, _, totals in sorted(zip(*(told[c].to_pylist() for c in ("ask", "range", "totals"))), key=lambda r: r[:2]):
-        parts.setdefault(ask, []).append(_numbers(totals, np.int64))
-    whole = [(x >> 1, (x & 1).astype(bool)) for x in (np.concatenate(parts.get(a, [np.zeros(0, np.int64)])) for a in range(sum(passes)))]
-    return [[whole.pop(0) for _ in range(n)] for n in passes]
+def _scoring(tokens: int, known: int) -> Callable:
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _rows(batches):
+            base, chance, single = _replay(block, tokens, known)[1]
+            sizes = np.array(block["sizes"])
+            sums = [np.add.reduceat(x, np.cumsum(sizes) - sizes) for x in ((single > 0).astype(np.int64), np.log10(base), np.log10(chance))]
+            columns = [pa.array(block["ids"], pa.int64()), block["held"], sizes.astype(np.int64), sums[0], np.full(len(sizes), tokens), *sums[1:]]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], [c.split()[0] for c in SCORED.split(", ")])
+
+    return score
 
 
 @contextmanager
-def _blocks(texts: DataFrame, buckets: int) -> Iterator[DataFrame]:
-    """Texts packed into blocks and written in buckets, so that passes over them don't move them."""
-    spark, name = texts.sparkSession, f"blocks_{uuid.uuid4().hex}"
+def _bucketed(rows: DataFrame, buckets: int) -> Iterator[DataFrame]:
+    """Rows written in buckets by block, so that joining them by block moves none."""
+    spark, name = rows.sparkSession, f"blocks_{uuid.uuid4().hex}"
     path = new_work_dir(spark, "blocks")
-    texts.mapInArrow(_pack, BLOCK).write.bucketBy(buckets, "block").option("path", path).saveAsTable(name)
+    rows.write.bucketBy(buckets, "block").option("path", path).saveAsTable(name)
     try:
         yield spark.table(name)
     finally:
@@ -229,44 +260,20 @@ def score_texts(docs: DataFrame, parts: int = 7, held_out: int = 2) -> DataFrame
     held = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts == held_out, F.lit(False))
     texts = take(docs, "doc_id", "text").select("doc_id", held.alias("held"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     n = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES
-    ranges, tokens, known = 1 + n // BLOCKS_A_RANGE, 0, 0
-
-    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in batch.to_pylist():
-                yield from _asks(block, [], ranges).to_batches()
-
-    with _blocks(texts, min(n, 10_000)) as blocks, ExitStack() as stack:
-        asked, passes, told = blocks.mapInArrow(first, ASKED), [2], None
-        for _ in range(DEPTH + 1):
-            new = stack.enter_context(staged(asked.groupBy("ask", "range").applyInArrow(_sum_up, TOLD), "told"))
-            if told is None:
-                known, tokens = (x or 0 for x in new.where("ask = 0").agg(F.sum("distinct"), F.sum("sum")).first())
-            told = new if told is None else told.union(new)
-            both = blocks.groupBy("block").cogroup(told.groupBy("block"))
-            asked = both.applyInArrow(_next_asks(list(passes), ranges, tokens, known), ASKED)
-            passes.append(2 if len(passes) < DEPTH else 1)
-        return materialize(both.applyInArrow(_scores(passes[:-1], tokens, known), SCORED), "scores")
-
-
-def _next_asks(passes: list[int], ranges: int, tokens: int, known: int):
-    def ask(block: pa.Table, told: pa.Table) -> pa.Table:
-        return _asks(block.to_pylist()[0], _answers(told, passes), ranges, tokens, known)
-
-    return ask
-
-
-def _scores(passes: list[int], tokens: int, known: int):
-    def score(block: pa.Table, told: pa.Table) -> pa.Table:
-        row = block.to_pylist()[0]
-        base, chance, single = _replay(row, _answers(told, passes), tokens, known)[1]
-        sizes = np.array(row["sizes"])
-        starts = np.cumsum(sizes) - sizes
-        sums = [np.add.reduceat(x, starts) for x in ((single > 0).astype(np.int64), np.log10(base), np.log10(chance))]
-        columns = [pa.array(row["ids"], pa.int64()), row["held"], sizes.astype(np.int64), sums[0], np.full(len(sizes), tokens), *sums[1:]]
-        return pa.table(dict(zip(["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"], columns)))
-
-    return score
+    ranges, buckets, tokens, known = 1 + n // BLOCKS_A_RANGE, min(n, 10_000), 0, 0
+    with ExitStack() as tables:
+        blocks = tables.enter_context(_bucketed(texts.mapInArrow(_pack, BLOCK), buckets))
+        for turn in range(DEPTH + 1):
+            sums = blocks.mapInArrow(_asking(ranges, tokens, known), ASKED).groupBy("ask", "range").applyInArrow(_sum_up, TOLD)
+            answers = sums.groupBy("block").agg(
+                F.collect_list(F.struct("ask", "range", "totals")).alias(f"told{turn}"),
+                *[F.sum(F.when(F.col("ask") == 0, F.col(c))).alias(c) for c in ("distinct", "sum")],
+            )
+            told = tables.enter_context(_bucketed(answers, buckets))
+            if turn == 0:
+                known, tokens = (x or 0 for x in told.agg(F.sum("distinct"), F.sum("sum")).first())
+            blocks = blocks.join(told.drop("distinct", "sum"), "block", "left").withColumn(f"told{turn}", F.coalesce(f"told{turn}", F.array()))
+        return materialize(blocks.mapInArrow(_scoring(tokens, known), SCORED), "scores")
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
