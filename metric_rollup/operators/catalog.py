@@ -127,11 +127,16 @@ def conform_projects(projects: DataFrame) -> DataFrame:
     return projects.select("project_id", "name", as_set("instances").alias("instances"))
 
 
-def catalog_snapshot(projects: DataFrame, instances: DataFrame) -> DataFrame:
-    """Each known or listed instance with its projects, owner and declared parameters."""
+def catalog_snapshot(projects: DataFrame, instances: DataFrame, parameters: DataFrame) -> DataFrame:
+    """Each known or listed instance with its projects, owner and declared parameters.
+
+    parameter_ids are all it declares, known_parameter_ids those that `parameters` defines.
+    """
+    defined = declared_parameters(instances).join(parameters.select("parameter_id"), "parameter_id", "left_semi")
+    known = defined.groupBy("instance_id").agg(F.array_sort(F.collect_list("parameter_id")).alias("known_parameter_ids"))
     listed = owners(projects).select("instance_id", "project_ids", F.col("project_id").alias("owner_project_id"))
     rows = conform_instances(instances).withColumnRenamed("parameters", "parameter_ids")
-    both = rows.join(listed, "instance_id", "full_outer")
+    both = rows.join(known, "instance_id", "left").join(listed, "instance_id", "full_outer")
     empty = F.array().cast("array<bigint>")
     return both.select(
         "instance_id",
@@ -139,6 +144,7 @@ def catalog_snapshot(projects: DataFrame, instances: DataFrame) -> DataFrame:
         F.coalesce("project_ids", empty).alias("project_ids"),
         "owner_project_id",
         F.coalesce("parameter_ids", empty).alias("parameter_ids"),
+        F.coalesce("known_parameter_ids", empty).alias("known_parameter_ids"),
     )
 
 

@@ -241,7 +241,8 @@ def tier_consistency_check(aggregates: DataFrame) -> DataFrame:
                 F.count("*").alias("child_rows"),
                 F.sum("sum_value").alias("child_sum"),
                 F.max("max_value").alias("child_max"),
-                F.min("min_value").alias("child_min"),
+                # As in the rollups, one NaN child makes all measures of its parent NaN.
+                F.when(F.isnan(F.max("max_value")), F.lit(float("nan"))).otherwise(F.min("min_value")).alias("child_min"),
             )
         )
         parents = aggregates.where(F.col("time_period") == F.lit(parent.tag))

@@ -200,3 +200,19 @@ def range_summary(aggregates: DataFrame, start: datetime | str, end: datetime |
         F.sum("sum_value").alias("sum_value"),
     )
     return summary.select(*AGG_SERIES, *[F.when(F.col("_nan"), F.lit(NAN)).otherwise(F.col(m)).alias(m) for m in MEASURES])
+
+
+def aligned_readings(raw: DataFrame, parameter_id: int, other_parameter_id: int) -> DataFrame:
+    """Each clean reading of one metric beside the latest one of another on the same machine.
+
+    other_time and other_value are of the last clean sample at or before the reading, however old, and
+    null if there is none. Both metrics are read and sorted once; a metric aligned with itself gives each
+    reading its own value.
+    """
+    both = clean_samples(raw.where(F.col("parameter_id").isin(parameter_id, other_parameter_id)))
+    other = F.when(F.col("parameter_id") == other_parameter_id, F.struct("time", "value"))
+    up_to_now = Window.partitionBy("instance_id").orderBy("time", F.col("parameter_id") != other_parameter_id)
+    latest = F.last(other, ignorenulls=True).over(up_to_now.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return both.withColumn("other", latest).where(F.col("parameter_id") == parameter_id).select(
+        "instance_id", "time", "value", F.col("other.time").alias("other_time"), F.col("other.value").alias("other_value")
+    )

@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from metric_rollup.functions.time import as_utc
-from metric_rollup.operators import catalog, checks, cube, fleet, groups, models, rollup, series
+from metric_rollup.operators import catalog, checks, cube, fleet, groups, incidents, models, quantiles, rollup, series
 from metric_rollup.plans import tasks
 from metric_rollup.schema import RAW_SCHEMA, SCHEMAS
 from metric_rollup.session import new_work_dir, staged
-from metric_rollup.sources.store import RawStore, RollupStore
+from metric_rollup.sources.store import RawStore, RollupStore, SketchStore
 from metric_rollup.sources.tables import Tables, read_table
 
 # Default run date of the scheduled tasks: the first midnight after the span's first day, so
@@ -48,9 +48,9 @@ STALE_MINUTES = 15
 MEMBERSHIP_AT = "2024-02-01T00:00:00+00:00"
 # Default training end of the hourly baselines.
 TRAIN_END = "2024-03-01T00:00:00+00:00"
-# Restatement preview: refresh time and lookback covering the span's first day.
+# Restatement preview: refresh time, and hours that the refresh looks back.
 RESTATE_AS_OF = RUN_AS_OF
-RESTATE_LOOKBACK = 24
+RESTATE_LOOKBACK = 1
 # Default dashboard frame of `series_range_read`.
 RANGE_TAG = "1h"
 RANGE_START = "2023-11-25T00:00:00+00:00"
@@ -59,6 +59,13 @@ TOP_K = 10
 # Default range of `range_summary`: it starts and ends within a day and holds whole months.
 SUMMARY_START = "2023-01-15T06:00:00+00:00"
 SUMMARY_END = "2023-11-27T12:00:00+00:00"
+# Default range of `quantiles_over_range`: one quarter.
+QUANTILES_START = "2024-01-01T00:00:00+00:00"
+QUANTILES_END = "2024-04-01T00:00:00+00:00"
+# Default metrics of `aligned_readings`.
+ALIGNED, ALIGNED_WITH = 101, 106
+# Default time that a reading out of range keeps its machine in alarm.
+ALARM_MINUTES = 5
 # Default retention run: at the end of the sample span.
 ARCHIVE_AS_OF = "2024-04-08T00:00:00+00:00"
 KEEP_DAYS = 30
@@ -135,6 +142,23 @@ def range_summary(spark: SparkSession, tables_dir: str, start: str = SUMMARY_STA
     return series.range_summary(_tables(spark, tables_dir).aggregates(), start, end)
 
 
+def quantiles_over_range(
+    spark: SparkSession, tables_dir: str, start: str = QUANTILES_START, end: str = QUANTILES_END, store_path: str | None = None
+) -> DataFrame:
+    """Store a summary per series and day, then answer percentiles over a range from the summaries.
+
+    The summaries go to the store at `store_path`, or without one to a new store.
+    """
+    store = SketchStore(spark, store_path) if store_path else SketchStore(spark, new_work_dir(spark, "sketches")).create()
+    quantiles.store_day_sketches(_tables(spark, tables_dir).raw(), store)
+    return quantiles.quantiles_over_range(store.read(), start, end)
+
+
+def aligned_readings(spark: SparkSession, tables_dir: str, parameter_id: int = ALIGNED, other_parameter_id: int = ALIGNED_WITH) -> DataFrame:
+    """Each reading of one metric beside the latest reading of another on the same machine."""
+    return series.aligned_readings(_tables(spark, tables_dir).raw(), parameter_id, other_parameter_id)
+
+
 # -- catalog -----------------------------------------------------------------------------------
 
 
@@ -166,7 +190,7 @@ def sample_grid(spark: SparkSession, tables_dir: str, start: str = GRID_START, e
 def catalog_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A fresh snapshot of the catalog, read on every call (never cached across runs)."""
     t = _tables(spark, tables_dir)
-    return catalog.catalog_snapshot(t.projects(), t.instances())
+    return catalog.catalog_snapshot(t.projects(), t.instances(), t.parameters())
 
 
 def multi_project_instances(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -304,11 +328,12 @@ def incremental_refresh(
 
 
 def refresh_plan(
-    spark: SparkSession, tables_dir: str, as_of: str = RUN_AS_OF, lookbacks: dict[str, int] | None = None, inclusive: bool = True
+    spark: SparkSession, tables_dir: str, as_of: str = RUN_AS_OF, lookbacks: dict[str, int] | None = None, inclusive: bool = True,
+    on_orphan: str = "fail",
 ) -> DataFrame:
     """Preview of an incremental refresh against the stored rollups: rows written per tier."""
     t = _tables(spark, tables_dir)
-    return tasks.refresh_plan(t.raw(), t.projects(), t.aggregates(), as_of, lookbacks, inclusive, on_orphan="drop")
+    return tasks.refresh_plan(t.raw(), t.projects(), t.aggregates(), as_of, lookbacks, inclusive, on_orphan)
 
 
 def full_rebuild_cascade(spark: SparkSession, tables_dir: str, on_orphan: str = "fail", store_path: str | None = None) -> DataFrame:
@@ -327,12 +352,19 @@ def rebuild_with_owner_history(spark: SparkSession, tables_dir: str, on_orphan:
     return store.read()
 
 
-def archive_raw_samples(spark: SparkSession, tables_dir: str, as_of: str = ARCHIVE_AS_OF, keep_days: int = KEEP_DAYS) -> DataFrame:
-    """Load the samples into a raw store, move the old ones to an archive, and show where each row is."""
+def archive_raw_samples(
+    spark: SparkSession, tables_dir: str, as_of: str = ARCHIVE_AS_OF, keep_days: int = KEEP_DAYS,
+    raw_path: str | None = None, archive_path: str | None = None, store_path: str | None = None,
+) -> DataFrame:
+    """Move old samples from a raw store to an archive, and show where each row is.
+
+    Works on the stores at the given paths. Without a path the raw store is a new one with all
+    delivered samples, the archive a new empty one, and the rollups a new one with the stored rollups.
+    """
     t = _tables(spark, tables_dir)
-    raw_store = RawStore(spark, new_work_dir(spark, "raw")).create(t.raw())
-    archive = RawStore(spark, new_work_dir(spark, "archive")).create()
-    tasks.archive_samples(raw_store, archive, _loaded_store(spark, t), t.projects(), as_of, keep_days)
+    raw_store = _raw_store(spark, raw_path, t.raw())
+    archive = _raw_store(spark, archive_path)
+    tasks.archive_samples(raw_store, archive, _loaded_store(spark, t, store_path), t.projects(), as_of, keep_days)
     archived = archive.read().withColumn("archived", F.lit(True))
     return raw_store.read().withColumn("archived", F.lit(False)).unionByName(archived)
 
@@ -340,18 +372,26 @@ def archive_raw_samples(spark: SparkSession, tables_dir: str, as_of: str = ARCHI
 # -- ingest and upserts ------------------------------------------------------------------------
 
 
-def ingest_raw_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge all delivered samples into an empty raw store; returns the store."""
-    store = RawStore(spark, new_work_dir(spark, "raw")).create()
+def _raw_store(spark: SparkSession, path: str | None, rows: DataFrame | None = None) -> RawStore:
+    """The raw store at `path`, or without one a new store with `rows`."""
+    return RawStore(spark, path) if path else RawStore(spark, new_work_dir(spark, "raw")).create(rows)
+
+
+def ingest_raw_samples(spark: SparkSession, tables_dir: str, store_path: str | None = None) -> DataFrame:
+    """Merge all delivered samples into a raw store, an empty new one by default; returns the store."""
+    store = _raw_store(spark, store_path)
     store.upsert(_tables(spark, tables_dir).raw(), stage_input=False)
     return store.read()
 
 
-def upsert_raw(spark: SparkSession, tables_dir: str, split: str = UPSERT_SPLIT) -> DataFrame:
-    """Store the samples received before `split`, then merge the later ones in as one batch."""
+def upsert_raw(spark: SparkSession, tables_dir: str, split: str = UPSERT_SPLIT, store_path: str | None = None) -> DataFrame:
+    """Merge the samples received from `split` on into a raw store as one batch.
+
+    By default the store is a new one with the samples received before.
+    """
     raw = _tables(spark, tables_dir).raw()
     cut = F.lit(as_utc(split))
-    store = RawStore(spark, new_work_dir(spark, "raw")).create(raw.where(F.col("received_at") < cut))
+    store = _raw_store(spark, store_path, raw.where(F.col("received_at") < cut))
     store.upsert(raw.where(F.col("received_at") >= cut), stage_input=False)
     return store.read()
 
@@ -407,6 +447,12 @@ def range_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checks.range_violations(t.raw(), t.parameters())
 
 
+def project_incidents(spark: SparkSession, tables_dir: str, hold_minutes: float = ALARM_MINUTES) -> DataFrame:
+    """Readings out of range, gathered into one incident per project and unbroken period."""
+    t = _tables(spark, tables_dir)
+    return incidents.project_incidents(t.raw(), t.projects(), t.parameters(), timedelta(minutes=hold_minutes))
+
+
 def sample_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checks.sample_corrections(_tables(spark, tables_dir).raw())
 

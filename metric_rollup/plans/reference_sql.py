@@ -45,6 +45,7 @@ QUERIES = (
     "stream_ingest_raw", "stream_hourly_rollup", "stream_cascade_refresh", "stream_latest_value",
     "stream_range_alerts", "series_health_daily", "refresh_plan",
     "metric_cube", "range_summary", "rebuild_with_owner_history", "archive_raw_samples",
+    "aligned_readings", "project_incidents",
 )
 
 _MEASURES = ("max_value", "min_value", "avg_value", "sum_value")
@@ -148,6 +149,9 @@ def _values(name: str) -> dict[str, str]:
         "top_k": str(jobs.TOP_K),
         "summary_start": timestamp(jobs.SUMMARY_START),
         "summary_end": timestamp(jobs.SUMMARY_END),
+        "aligned": str(jobs.ALIGNED),
+        "aligned_with": str(jobs.ALIGNED_WITH),
+        "alarm_minutes": str(jobs.ALARM_MINUTES),
         "archive_cutoff": timestamp(as_utc(jobs.ARCHIVE_AS_OF) - timedelta(days=jobs.KEEP_DAYS)),
         "same_measures": _same_measures(),
     }

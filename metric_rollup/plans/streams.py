@@ -4,7 +4,8 @@ Each job streams the folder's sample deliveries (the raw table file and any late
 files beside it) with a checkpoint, drains what is there (`availableNow`), is started a
 second time from the same checkpoint to show that a restart neither loses nor repeats work,
 and returns the sink table read back. In production the same functions run with a
-processing-time trigger instead.
+processing-time trigger instead. `buckets` parts each day of the raw store, so that a micro-batch
+rewrites only those parts of a day that it has samples for.
 """
 
 from __future__ import annotations
@@ -35,8 +36,8 @@ def _samples(spark: SparkSession, tables_dir: str, max_files_per_trigger: int |
     return sample_stream(spark, table_files(tables_dir, "raw_data"), max_files_per_trigger)
 
 
-def stream_ingest_raw(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = 1) -> DataFrame:
-    store = RawStore(spark, new_work_dir(spark, "raw")).create()
+def stream_ingest_raw(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = 1, buckets: int = 1) -> DataFrame:
+    store = RawStore(spark, new_work_dir(spark, "raw"), buckets).create()
     checkpoint = new_work_dir(spark, "stream-ingest")
     _run_twice(lambda: ingest_stream(_samples(spark, tables_dir, max_files_per_trigger), store, checkpoint))
     return store.read()
@@ -56,9 +57,9 @@ def stream_hourly_rollup(
     return store.read()
 
 
-def stream_cascade_refresh(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+def stream_cascade_refresh(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = 1, buckets: int = 1) -> DataFrame:
     t = Tables(spark, tables_dir)
-    raw_store = RawStore(spark, new_work_dir(spark, "raw")).create()
+    raw_store = RawStore(spark, new_work_dir(spark, "raw"), buckets).create()
     rollups = RollupStore(spark, new_work_dir(spark, "rollups")).create(t.aggregates())
     checkpoint = new_work_dir(spark, "stream-cascade")
     _run_twice(
@@ -67,8 +68,8 @@ def stream_cascade_refresh(spark: SparkSession, tables_dir: str, max_files_per_t
     return rollups.read()
 
 
-def stream_latest_value(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = 1) -> DataFrame:
-    raw_store = RawStore(spark, new_work_dir(spark, "raw")).create()
+def stream_latest_value(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = 1, buckets: int = 1) -> DataFrame:
+    raw_store = RawStore(spark, new_work_dir(spark, "raw"), buckets).create()
     latest = LatestValueStore(spark, new_work_dir(spark, "latest")).create()
     checkpoint = new_work_dir(spark, "stream-latest")
     _run_twice(lambda: latest_value_stream(_samples(spark, tables_dir, max_files_per_trigger), raw_store, latest, checkpoint))

@@ -5,7 +5,7 @@ kids AS (
            timezone('UTC', date_trunc(p.unit, timezone('UTC', a.time))) AS time,
            count(*) AS child_rows, sum(a.sum_value) AS child_sum,
            CASE WHEN bool_or(isnan(a.max_value)) THEN 'NaN'::DOUBLE ELSE max(a.max_value) END AS child_max,
-           CASE WHEN bool_and(isnan(a.min_value)) THEN 'NaN'::DOUBLE
+           CASE WHEN bool_or(isnan(a.max_value)) OR bool_and(isnan(a.min_value)) THEN 'NaN'::DOUBLE
                 ELSE min(a.min_value) FILTER (WHERE NOT isnan(a.min_value)) END AS child_min
     FROM aggregated_data a JOIN pairs p ON a.time_period = p.child
     GROUP BY ALL

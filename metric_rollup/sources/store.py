@@ -2,8 +2,9 @@
 
 Parquet has no MERGE, so an upsert here is the usual copy-on-write of partitions:
 
-1. find the partitions the new rows fall in (a short list: grains x coarse dates);
-2. read only those partitions of the store (partition pruning);
+1. write a small table of the partitions the new rows fall in;
+2. read only those partitions of the store: the range of the first partition column cuts the
+   listing of files, and a join with the table prunes the rest while the query runs;
 3. merge by key: rollups keep stored rows whose key is not produced, samples keep the winning
    version of each key;
 4. derived input rows are staged once as Parquet in the shared `spark.checkpoint.dir`, so they
@@ -24,8 +25,10 @@ sorted by series and newest time first, the order dashboards read.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -121,8 +124,9 @@ class _PartitionedStore:
         """Replace the whole content of the store with `rows`, which may come from the store itself.
 
         The new content is written beside the store and takes its place only once it is complete,
-        so a failure leaves the store as it was. Returns the folder that now has the old content;
-        the caller may delete it.
+        so a failure before that leaves the store as it was. Taking its place is two renames; after a
+        crash between them no folder has the store's name, and renaming `<path>-<id>` to it
+        completes the run. Returns the folder that now has the old content; the caller may delete it.
         """
         made = f"{self.path}-{uuid.uuid4().hex}"
         before = f"{made}-replaced"
@@ -131,14 +135,28 @@ class _PartitionedStore:
         move(self.spark, made, self.path)
         return before
 
-    def _touched(self, rows: DataFrame) -> list[tuple[str, ...]]:
-        # One entry per (grain, coarse date): bounded by the calendar, not by the data volume.
-        return [tuple(r) for r in rows.select(*self.partition_cols).distinct().collect()]
+    @contextmanager
+    def _touched(self, *tables: DataFrame) -> Iterator[DataFrame]:
+        """The distinct partitions that the rows of these tables fall in, as a table."""
+        parts = reduce(DataFrame.union, [t.select(*self.partition_cols) for t in tables]).distinct()
+        with staged(parts, "touched") as touched:
+            yield touched
 
-    def _read_touched(self, touched: Iterable[tuple[str, ...]]) -> DataFrame:
-        keys = ["/".join(t) for t in touched]
+    def _read_touched(self, touched: DataFrame) -> DataFrame | None:
+        """Stored rows of the partitions that `touched` lists; None if it lists none.
+
+        However many there are, none of them is collected.
+        """
+        first = self.partition_cols[0]
+        low, high = touched.agg(F.min(first), F.max(first)).first()
+        if low is None:
+            return None
+        span = F.col(first).between(low, high)
+        return self.read_partitioned().where(span).join(touched.where(span), [*self.partition_cols], "left_semi")
+
+    def _read_listed(self, partitions: Iterable[tuple[str, ...]]) -> DataFrame:
         part = F.concat_ws("/", *[F.col(c) for c in self.partition_cols])
-        return self.read_partitioned().where(part.isin(keys))
+        return self.read_partitioned().where(part.isin(["/".join(p) for p in partitions]))
 
     def _merge(self, stored: DataFrame, new: DataFrame) -> DataFrame:
         raise NotImplementedError
@@ -156,31 +174,31 @@ class _PartitionedStore:
         has committed.
         """
         new = self._with_partitions(conform_schema(rows, self.schema))
-        if touched is not None or not stage_input:
-            self._merge_into(new, touched)
-            return
-        with staged(new, "upsert-input") as new_staged:
-            self._merge_into(new_staged)
-
-    def _merge_into(self, new: DataFrame, touched: list[tuple[str, ...]] | None = None) -> None:
-        if touched is None:
-            touched = self._touched(new)
-        if not touched:
-            return
-        stored = self._read_touched(touched)
-        self._write(self._merge(stored, new), "overwrite", True)
+        if touched is not None:
+            if touched:
+                self._write(self._merge(self._read_listed(touched), new), "overwrite", True)
+        elif stage_input:
+            with staged(new, "upsert-input") as new_staged:
+                self._merge_into(new_staged)
+        else:
+            self._merge_into(new)
+
+    def _merge_into(self, new: DataFrame) -> None:
+        with self._touched(new) as touched:
+            stored = self._read_touched(touched)
+            if stored is not None:
+                self._write(self._merge(stored, new), "overwrite", True)
 
     def replace_keys(self, rows: DataFrame, keys: DataFrame) -> None:
         """Make `rows` the whole content of the given keys: stored rows of those keys that
         `rows` does not hold are removed, other keys stay. Rewrites only touched partitions."""
         with staged(self._with_partitions(keys.select(*self.key)), "upsert-keys") as keys_staged, staged(
             self._with_partitions(conform_schema(rows, self.schema)), "upsert-input"
-        ) as new:
-            touched = sorted(set(self._touched(keys_staged)) | set(self._touched(new)))
-            if not touched:
-                return
-            stored = self._read_touched(touched).join(keys_staged, list(self.key) + list(self.partition_cols), "left_anti")
-            self._write(stored.unionByName(new), "overwrite", True)
+        ) as new, self._touched(keys_staged, new) as touched:
+            stored = self._read_touched(touched)
+            if stored is not None:
+                kept = stored.join(keys_staged, list(self.key) + list(self.partition_cols), "left_anti")
+                self._write(kept.unionByName(new), "overwrite", True)
 
     def remove(self, keys: DataFrame) -> str | None:
         """Remove the rows with the given keys, rewriting only the partitions they lie in.
@@ -188,18 +206,20 @@ class _PartitionedStore:
         An overwrite can't empty a partition, so those left without rows are moved out of the store.
         Returns the folder that has them, if any; the caller may delete it.
         """
-        with staged(self._with_partitions(keys.select(*self.key)), "removed-keys") as gone:
-            touched = self._touched(gone)
-            kept = self._read_touched(touched).join(gone, [*self.key, *self.partition_cols], "left_anti")
-            emptied = sorted(set(touched) - set(self._touched(kept)))
-            self._write(kept, "overwrite", True)
-        if not emptied:
-            return None
-        aside = f"{self.path}-{uuid.uuid4().hex}-emptied"
-        for values in emptied:
-            folder = "/".join(f"{c}={v}" for c, v in zip(self.partition_cols, values))
-            move(self.spark, f"{self.path}/{folder}", f"{aside}/{folder}")
-        return aside
+        aside, moved = f"{self.path}-{uuid.uuid4().hex}-emptied", 0
+        with staged(self._with_partitions(keys.select(*self.key)), "removed-keys") as gone, self._touched(gone) as touched:
+            stored = self._read_touched(touched)
+            if stored is None:
+                return None
+            kept = stored.join(gone, [*self.key, *self.partition_cols], "left_anti")
+            with self._touched(kept) as left:
+                self._write(kept, "overwrite", True)
+                emptied = touched.join(left, [*self.partition_cols], "left_anti").select(*self.partition_cols)
+                for values in emptied.toLocalIterator():
+                    folder = "/".join(f"{c}={v}" for c, v in zip(self.partition_cols, values))
+                    move(self.spark, f"{self.path}/{folder}", f"{aside}/{folder}")
+                    moved += 1
+        return aside if moved else None
 
 
 class RollupStore(_PartitionedStore):
@@ -361,3 +381,25 @@ class AlertStore(_PartitionedStore):
         return both.groupBy(*self.key, DAY_PART).agg(
             F.min("first_received_at").alias("first_received_at"), F.first("kind").alias("kind")
         )
+
+
+class SketchStore(_PartitionedStore):
+    """Daily value summaries: one row per (instance, parameter, UTC day), partitioned by month."""
+
+    schema = T.StructType(
+        [
+            T.StructField("instance_id", T.LongType()),
+            T.StructField("parameter_id", T.LongType()),
+            T.StructField("time", T.TimestampType()),
+            T.StructField("samples", T.LongType()),
+            T.StructField("sketch", T.BinaryType()),
+        ]
+    )
+    key = (*SERIES, "time")
+    partition_cols = (PERIOD,)
+
+    def _with_partitions(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(PERIOD, F.date_format("time", "yyyy-MM"))
+
+    def _merge(self, stored: DataFrame, new: DataFrame) -> DataFrame:
+        return stored.join(new.select(*self.key), list(self.key), "left_anti").unionByName(new)
