@@ -29,8 +29,9 @@ from metric_rollup.llm.frames import documents, slices, take, uncollected
 
 #: How byte-level vocabularies split a text into words.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-#: Words a worker remembers; beyond that it forgets all and goes on.
-REMEMBERED = 500_000
+#: Bytes that the words a worker remembers may take, with ENTRY bytes for each beside its text and ids.
+REMEMBERED = 100 << 20
+ENTRY = 200
 NEVER = 1 << 30
 
 
@@ -194,8 +195,8 @@ class Vocabulary:
             self._words, self._splitter = regex.compile(WORDS), pre_tokenizers.ByteLevel(add_prefix_space=False)
             longest_first = sorted(self.special, key=len, reverse=True)
             self._special = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
-        if not self._memory or len(self._memory) > REMEMBERED:
-            self._memory = {t: np.int32(i).tobytes() for t, i in self.special.items()}
+        if not self._memory or self._used > REMEMBERED:  # forget all and go on
+            self._memory, self._used = {t: np.int32(i).tobytes() for t, i in self.special.items()}, 0
         memory, split = self._memory, []
         for text in texts:
             if any(t in text for t in self.special):
@@ -207,6 +208,7 @@ class Vocabulary:
         words = [w for w in {w for words in new.values() for w in words} if w not in memory]
         memory.update(zip(words, self.encode_words(words)))
         memory.update([(u, b"".join(map(memory.__getitem__, ws))) for u, ws in new.items() if len(ws) != 1])
+        self._used += sum(ENTRY + len(w) + len(memory[w]) for w in {*words, *new})
         return [b"".join(map(memory.__getitem__, units)) for units in split]
 
 
@@ -246,17 +248,44 @@ def decode(ids: Column, vocabulary) -> Column:
 
     @F.arrow_udf("string")
     def text_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        token = vocabulary.value.bytes_of.__getitem__
         for batch in batches:
-            ends, values = batch.offsets.to_numpy().tolist(), batch.values.to_numpy()
-            yield pa.array([
-                b"".join(map(token, values[a:b].tolist())).decode("utf-8", "replace") if there else None
-                for a, b, there in zip(ends, ends[1:], batch.is_valid().to_pylist())
-            ], pa.string())
+            yield _texts(batch, vocabulary.value)
 
     return text_of(ids)
 
 
+def encode_and_decode(text: Column, vocabulary) -> Column:
+    """A struct of each text's token ids and of the text that these decode to; null for both for null.
+
+    Does in one Python worker what `encode` and `decode` do in two, each with a vocabulary of its own.
+    """
+
+    @F.arrow_udf("struct<ids: array<int>, text: string>")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        words = vocabulary.value
+        for batch in batches:
+            ids, texts = [], []
+            for part in slices(batch):
+                with uncollected():
+                    found = words.encode([t or "" for t in part])
+                ids.append(_lists(found, pa.array([t is None for t in part])))
+                texts.append(_texts(ids[-1], words))
+            columns = [pa.concat_arrays(c) if c else pa.array([], t) for c, t in ((ids, pa.list_(pa.int32())), (texts, pa.string()))]
+            yield pa.StructArray.from_arrays(columns, ["ids", "text"])
+
+    return both(text)
+
+
+def _texts(ids: pa.ListArray, vocabulary: Vocabulary) -> pa.Array:
+    """The text of each list of token ids."""
+    token = vocabulary.bytes_of.__getitem__
+    ends, values = ids.offsets.to_numpy().tolist(), ids.values.to_numpy()
+    return pa.array([
+        b"".join(map(token, values[a:b].tolist())).decode("utf-8", "replace") if there else None
+        for a, b, there in zip(ends, ends[1:], ids.is_valid().to_pylist())
+    ], pa.string())
+
+
 def _lists(ids: list[bytes], missing: pa.Array) -> pa.Array:
     """An array of integer lists from their bytes."""
     offsets = np.zeros(len(ids) + 1, dtype=np.int32)
@@ -272,12 +301,15 @@ def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     (of the decoded text). A null text counts as empty: no tokens, and both digests are those of
     the empty string.
     """
-    vocabulary = load_vocabulary(spark)
-    docs = take(documents(spark, tables_dir), "doc_id", "text")
-    ids = docs.select("doc_id", encode(F.coalesce("text", F.lit("")), vocabulary).alias("ids"))
-    return ids.select(
+    return digests(documents(spark, tables_dir), load_vocabulary(spark))
+
+
+def digests(docs: DataFrame, vocabulary) -> DataFrame:
+    """The columns that `token_digests` describes, for any documents; repeated rows stay."""
+    coded = take(docs, "doc_id", "text").select("doc_id", encode_and_decode(F.coalesce("text", F.lit("")), vocabulary).alias("coded"))
+    return coded.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(decode(F.col("ids"), vocabulary), 256).alias("decoded_sha256"),
+        F.size("coded.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("coded.ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("coded.text", 256).alias("decoded_sha256"),
     )

@@ -1,4 +1,4 @@
-"""I-Match fingerprints of documents, and how they hold when a text is edited.
+"""I-Match fingerprints of documents.
 
 The lexicon is all terms whose inverse document frequency over the whole corpus lies in a band: too
 common terms say nothing, too rare ones are mostly slips. For each of several random subsets of the
@@ -12,29 +12,30 @@ far below the band's lower end.
 
 from __future__ import annotations
 
-import hashlib
 import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metric_rollup.llm.frames import documents, slices, take
+from metric_rollup.llm.frames import slices, take
 
 SLOTS = 1 << 22
 #: Terms count that occur in this share of the documents: an inverse document frequency from 2.3 to 8.5.
 BAND = (0.0002, 0.1)
-#: A text with fewer lexicon terms is described by all its terms.
-FEW = 4
 #: A random subset has 2 ** -power of the lexicon; there are 20 of each power, the sparsest first.
 POWERS = np.repeat([11, 9, 7, 5, 3, 1], 20)
-#: Texts are compared by the sparsest subsets of which so many have terms.
+#: Subsets of the same power.
+ALIKE = 20
+#: Texts are compared by the sparsest subsets of which so many have terms. Denser ones aren't hashed: of
+#: the first so many that either text fills, none comes after the last of these.
 COMPARED = 32
-#: Terms a worker remembers; beyond that it forgets all and goes on.
-REMEMBERED = 1_000_000
+#: Bytes that the terms a worker remembers may take, with ENTRY bytes for each beside its text.
+REMEMBERED = 200 << 20
+ENTRY = 200
 TERM = re.compile(r"\w+")
 
 
@@ -69,11 +70,13 @@ class Lexicon:
             self._known = np.concatenate([self._known, np.zeros_like(self._known)])
         self._known[known:known + new] = np.stack([hashes, in_band, *words], axis=1)
         self._places.update(zip(terms, range(known, known + new)))
+        self._used += ENTRY * new + sum(map(len, terms))
 
     def fingerprints(self, texts: list[str]) -> list[bytes]:
         """For each text a 16-bit hash per subset, zero where the text has no term of the subset."""
-        if not hasattr(self, "_places") or len(self._places) > REMEMBERED:
+        if not hasattr(self, "_places") or self._used > REMEMBERED:  # forget all and go on
             self._places: dict[str, int] = {}
+            self._used = 0
             self._known = np.zeros((1 << 16, 4), dtype=np.uint64)
             self._in_band = np.zeros(SLOTS, dtype=np.uint64)
             self._in_band[self.slots] = 1
@@ -84,15 +87,21 @@ class Lexicon:
     @staticmethod
     def _hash(terms: np.ndarray) -> bytes:
         chosen = terms[terms[:, 1] == 1]
-        if len(chosen) < FEW:
-            chosen = terms
         chosen = chosen[chosen[:, 0].argsort()]
-        bits = np.unpackbits(chosen[:, 2:].copy().view(np.uint8), axis=1, bitorder="little")
-        subset, term = np.nonzero(np.concatenate([bits[:, :60], bits[:, 64:124]], axis=1).T)
-        ends = (8 * np.searchsorted(subset, np.arange(len(POWERS) + 1))).tolist()
-        listed = chosen[term, 0].tobytes()
-        hashes = [xxhash.xxh3_64_intdigest(listed[a:b]) % 65535 + 1 if a < b else 0 for a, b in zip(ends, ends[1:])]
-        return np.array(hashes, dtype=">u2").tobytes()
+        hashes, filled = np.zeros(len(POWERS), dtype=">u2"), 0
+        for start in range(0, len(POWERS), ALIKE):
+            members = chosen[:, 2 + start // 60] >> np.uint64(start % 60) & np.uint64((1 << ALIKE) - 1)
+            some = np.flatnonzero(members)
+            subset, term = np.nonzero(members[some] >> np.arange(ALIKE, dtype=np.uint64)[:, None] & np.uint64(1))
+            ends = (8 * np.searchsorted(subset, np.arange(ALIKE + 1))).tolist()
+            listed = chosen[some[term], 0].tobytes()
+            for i, (a, b) in enumerate(zip(ends, ends[1:]), start):
+                if a < b and filled < COMPARED:
+                    hashes[i] = xxhash.xxh3_64_intdigest(listed[a:b]) % 65535 + 1
+                    filled += 1
+            if filled == COMPARED:
+                break
+        return hashes.tobytes()
 
 
 def _mixed(hashes: np.ndarray, turn: int) -> np.ndarray:
@@ -104,7 +113,10 @@ def _mixed(hashes: np.ndarray, turn: int) -> np.ndarray:
 
 
 def likeness(a: bytes, b: bytes) -> float:
-    """From 0 to 1: the share of equal hashes among the sparsest subsets that either text fills."""
+    """From 0 to 1: the share of equal hashes among the sparsest subsets that either text fills.
+
+    Two texts without a term of the lexicon have the same, empty fingerprint, and a likeness of 1.
+    """
     x, y = np.frombuffer(a, ">u2"), np.frombuffer(b, ">u2")
     filled = np.flatnonzero(x | y)[:COMPARED]
     return float((x[filled] == y[filled]).mean()) if len(filled) else 1.0
@@ -121,7 +133,7 @@ def learn_lexicon(docs: DataFrame, band: tuple[float, float] = BAND) -> Lexicon:
                     for t in [t for t in terms if t not in slot_of]:
                         slot_of[t] = xxhash.xxh3_64_intdigest(t) % SLOTS
                     counts[np.unique(np.fromiter(map(slot_of.__getitem__, terms), np.int64, len(terms)))] += 1
-                if len(slot_of) > REMEMBERED:
+                if ENTRY * len(slot_of) > REMEMBERED:
                     slot_of.clear()
         seen = np.flatnonzero(counts)
         for at in range(0, len(seen), 1 << 16):
@@ -134,75 +146,17 @@ def learn_lexicon(docs: DataFrame, band: tuple[float, float] = BAND) -> Lexicon:
     return Lexicon(kept.toPandas()["slot"].to_numpy(dtype=np.int64))
 
 
-DEALT = (pa.int32(), pa.bool_(), pa.int64(), pa.string(), pa.binary())
-EDITED = (pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.float64(), pa.float64())
-EDITED_NAMES = ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
-ROW = "slice int, lent boolean, doc_id long, text string, print binary"
-RESULT = (
-    "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
-    "near_edited double, near_next double"
-)
-
-
-def edit_resistance(docs: DataFrame) -> DataFrame:
-    """Fingerprint every text, and again after its end was replaced by the next document's start.
+def fingerprint(docs: DataFrame, band: tuple[float, float] = BAND) -> DataFrame:
+    """doc_id and fingerprint, in hex, of every row of `docs`, whose texts also make the lexicon.
 
-    The last floor(n_chars / 2) characters of a text give way to the first as many of the next
-    document, or to all of it, in descending order of doc_id; after the last comes the first.
-    Returns doc_id, n_chars, edited_sha256, both fingerprints in hex, and the likeness of the
-    text's fingerprint to that of the edited text (near_edited) and of the next document
-    (near_next). Null texts count as empty and null doc_ids come last. Equal texts have equal
-    fingerprints.
-
-    The documents are cut into slices at doc_ids drawn by hash. A slice's largest doc_id is lent to
-    the slice above, whose last document it follows, so each task finds all it needs.
+    Null texts count as empty. Equal texts have equal fingerprints, and an empty table gives no rows.
     """
-    spark = docs.sparkSession
     rows = take(docs, "doc_id", "text")
-    lexicon = spark.sparkContext.broadcast(learn_lexicon(rows))
-    wanted = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ids = rows.select("doc_id").where("doc_id is not null")
-    drawn = sorted({r[0] for r in ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(32 * wanted).collect()})
-    top = ids.agg(F.max("doc_id")).first()[0]
-    # Every slice ends with a doc_id that exists; without any doc_id there is one slice.
-    ends = np.array(sorted({*drawn[31:-1:32], top} - {None}) or [0], dtype=np.int64)
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            done = 0
-            for texts in slices(batch.column(1)):
-                texts = [t or "" for t in texts]
-                own = batch.column(0)[done:done + len(texts)].to_pylist()
-                done += len(texts)
-                prints = lexicon.value.fingerprints(texts)
-                at = [0 if i is None else int(np.searchsorted(ends, i)) for i in own]
-                found = list(zip(at, [False] * len(own), own, texts, prints))
-                found += [((s + 1) % len(ends), True, i, t, p) for s, _, i, t, p in found if i == ends[s] or top is None]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), DEALT)], ["slice", "lent", "doc_id", "text", "print"])
-
-    def edit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = None
+    lexicon = docs.sparkSession.sparkContext.broadcast(learn_lexicon(rows, band))
+
+    @F.arrow_udf("string")
+    def prints(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            done = 0
-            for texts in slices(batch.column(3)):
-                part = batch.slice(done, len(texts))
-                done += len(texts)
-                found = list(zip(part.column(1).to_pylist(), part.column(2).to_pylist(), texts, part.column(4).to_pylist()))
-                pairs = [(a, b) for a, b in zip([last, *found], found) if a and not a[0]]
-                last = found[-1]
-                edited = [a[2][:len(a[2]) - len(a[2]) // 2] + b[2][:len(a[2]) // 2] for a, b in pairs]
-                prints = lexicon.value.fingerprints(edited)
-                out = [
-                    (a[1], len(a[2]), hashlib.sha256(e.encode()).hexdigest(), a[3].hex(), p.hex(), likeness(a[3], p), likeness(a[3], b[3]))
-                    for (a, b), e, p in zip(pairs, edited, prints)
-                ]
-                if out:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), EDITED)], EDITED_NAMES)
-
-    dealt = rows.mapInArrow(deal, ROW).repartitionById(len(ends), "slice")
-    return dealt.sortWithinPartitions("lent", F.col("doc_id").desc_nulls_last()).mapInArrow(edit, RESULT)
-
-
-def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fingerprints of all documents and of their edited texts."""
-    return edit_resistance(documents(spark, tables_dir))
+            yield pa.array([p.hex() for part in slices(batch) for p in lexicon.value.fingerprints([t or "" for t in part])], pa.string())
+
+    return rows.select("doc_id", prints("text").alias("fingerprint"))

@@ -113,6 +113,26 @@ def test_bpe_equals_the_library(spark, odd):
         assert found == (None if text is None else library.encode(text, add_special_tokens=False).ids)
 
 
+def test_token_digests(spark, odd):
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    want = []
+    for i, text in odd_texts():
+        ids = library.encode(text or "", add_special_tokens=False).ids
+        want.append((i, len(ids), *(hashlib.sha256(t.encode()).hexdigest() for t in (",".join(map(str, ids)), text or ""))))
+    vocabulary = bpe.load_vocabulary(spark)
+    assert sorted(map(tuple, bpe.digests(odd, vocabulary).collect()), key=str) == sorted(want, key=str)
+    assert bpe.digests(empty(spark), vocabulary).count() == 0
+
+
+def test_remembered_words_stay_within_their_bytes(spark, monkeypatch):
+    vocabulary = bpe.load_vocabulary(spark).value
+    monkeypatch.setattr(bpe, "REMEMBERED", 1 << 20)
+    for i in range(40):
+        texts = [words(1000 * i + n, 1, "aeiou") * 500 for n in range(100)]
+        assert len(vocabulary.encode(texts)) == 100
+        assert sum(len(w) + len(ids) for w, ids in vocabulary._memory.items()) < 3 << 20
+
+
 def test_token_counts_equal_the_library():
     pieces = token_counts.read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     library = Tokenizer(models.Unigram([("<unk>", 0.0), *pieces.items(), *((f"<0x{b:02X}>", -99.0) for b in range(256))], 0, True))
@@ -121,20 +141,26 @@ def test_token_counts_equal_the_library():
         assert counter.count([text]) == [sum(len(library.encode("▁" + w).ids) for w in text.split())]
 
 
-def test_fingerprints_and_edits(spark):
-    rows = [(i, words(i // 2 if i > 50 else i, 60)) for i in range(100)] + [(200, None), (201, "x")]
-    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(6)
-    got = {r.doc_id: r for r in fingerprints.edit_resistance(docs).collect()}
-    down = sorted(((i, t or "") for i, t in rows), reverse=True)
-    by_text: dict[str, set] = {}
-    for (i, a), (_, b) in zip(down, down[1:] + down[:1]):
-        edited = a[:len(a) - len(a) // 2] + b[:len(a) // 2]
-        assert (got[i].n_chars, got[i].edited_sha256) == (len(a), hashlib.sha256(edited.encode()).hexdigest())
-        by_text.setdefault(a, set()).add(got[i].fingerprint)
-    assert all(len(p) == 1 for p in by_text.values())
-    different = [r for r in got.values() if 0 < r.doc_id <= 50]
-    assert np.mean([r.near_edited for r in different]) > 0.15 + np.mean([r.near_next for r in different])
-    assert fingerprints.edit_resistance(docs.limit(0)).count() == 0
+def test_fingerprints_equal_all_subsets(spark, monkeypatch):
+    texts = [words(i, n, "aehtinso") for i, n in enumerate([0, 1, 3, 10, 40, 150, 600, 2000] * 4)]
+    near = [" ".join(t.split()[:len(t) // 8]) + " " + words(i, 20) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame([*enumerate(texts + near)], "doc_id long, text string")
+    lexicon = fingerprints.learn_lexicon(docs, (0.0, 1.0))
+    some = lexicon.fingerprints(texts + near)
+    monkeypatch.setattr(fingerprints, "COMPARED", len(fingerprints.POWERS))
+    every = lexicon.fingerprints(texts + near)
+
+    def first_of_all(a: bytes, b: bytes) -> float:
+        pairs = [(x, y) for x, y in zip(np.frombuffer(a, ">u2"), np.frombuffer(b, ">u2")) if x or y][:32]
+        return np.mean([x == y for x, y in pairs]) if pairs else 1.0
+
+    monkeypatch.undo()
+    n = len(texts)
+    for i in range(n):
+        for j in (i + n, (i + 8) % n):
+            assert fingerprints.likeness(some[i], some[j]) == first_of_all(every[i], every[j])
+    got = {r.doc_id: r.fingerprint for r in fingerprints.fingerprint(docs, (0.0, 1.0)).collect()}
+    assert got == {i: p.hex() for i, p in enumerate(some)}
 
 
 def test_repeated_passages(spark):
@@ -189,7 +215,7 @@ def test_odd_rows_are_whole(odd):
     assert token_counts.count_tokens(odd).where("n_tokens is not null").count() == n
     assert passages.remove_repeated_passages(odd).count() == n
     assert language.identify_languages(odd).where("lang_pred = 'und' and score = 0").count() == n
-    assert fingerprints.edit_resistance(odd).count() == n
+    assert fingerprints.fingerprint(odd).where("fingerprint is not null").count() == n
     assert set(mixing.mix_sources(odd).columns) == set(odd.columns)
 
 
