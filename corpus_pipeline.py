@@ -43,10 +43,10 @@ def token_ids(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
     """Each document's token ids, and whether they decode to its text."""
     vocabulary = bpe.load_vocabulary(spark)
     texts = take(docs, "doc_id", "lang", "source", "text").fillna("", subset=["text"])
-    encoded = texts.withColumn("token_ids", bpe.encode(F.col("text"), vocabulary))
-    return encoded.select(
-        "doc_id", "lang", "source", "token_ids", F.size("token_ids").alias("n_tokens"),
-        (bpe.decode(F.col("token_ids"), vocabulary) == F.col("text")).alias("decodes"),
+    coded = texts.withColumn("coded", bpe.encode_and_decode(F.col("text"), vocabulary))
+    return coded.select(
+        "doc_id", "lang", "source", F.col("coded.ids").alias("token_ids"), F.size("coded.ids").alias("n_tokens"),
+        (F.col("coded.text") == F.col("text")).alias("decodes"),
     )
 
 
