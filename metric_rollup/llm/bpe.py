@@ -30,7 +30,7 @@ from metric_rollup.llm.frames import documents, slices, take, uncollected
 #: How byte-level vocabularies split a text into words.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Bytes that the words a worker remembers may take, with ENTRY bytes for each beside its text and ids.
-REMEMBERED = 100 << 20
+REMEMBERED = 48 << 20
 ENTRY = 200
 NEVER = 1 << 30
 
