@@ -215,6 +215,12 @@ def owner_history(projects: DataFrame, updates: DataFrame) -> DataFrame:
     held = last.withColumn("until", until).select(
         "project_id", F.explode(as_set("instances")).alias("instance_id"), F.col("updated_at").alias("begin"), "until"
     )
+    # Versions in a row that keep the machine are one period, so only real changes are compared below.
+    per_member = Window.partitionBy("project_id", "instance_id").orderBy("begin")
+    joins = (~F.lag("until").over(per_member).eqNullSafe(F.col("begin"))).cast("int")
+    stays = held.withColumn("joins", joins).withColumn("stay", F.sum("joins").over(per_member))
+    last_until = F.when(F.count_if(F.col("until").isNull()) == 0, F.max("until"))
+    held = stays.groupBy("project_id", "instance_id", "stay").agg(F.min("begin").alias("begin"), last_until.alias("until"))
     times = held.select("instance_id", F.explode(F.array("begin", "until", start)).alias("since")).where("since is not null").distinct()
     holds = (F.col("begin") <= F.col("since")) & (F.col("until").isNull() | (F.col("since") < F.col("until")))
     owner = times.join(held, "instance_id").groupBy("instance_id", "since").agg(

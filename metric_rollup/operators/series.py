@@ -216,3 +216,25 @@ def aligned_readings(raw: DataFrame, parameter_id: int, other_parameter_id: int)
     return both.withColumn("other", latest).where(F.col("parameter_id") == parameter_id).select(
         "instance_id", "time", "value", F.col("other.time").alias("other_time"), F.col("other.value").alias("other_value")
     )
+
+
+def chart_points(raw: DataFrame, start: datetime | str, end: datetime | str, width: int) -> DataFrame:
+    """The readings that keep the shape of each series in a line chart of `width` columns.
+
+    [start, end) is cut into columns of equal length. Of each column the first, last, lowest and highest
+    clean reading stay, the earliest of equal values; NaN has no place in a chart.
+    """
+    first, last = F.lit(as_utc(start)), F.lit(as_utc(end))
+    if not as_utc(start) < as_utc(end) or width < 1:
+        raise ValueError("chart_points needs start < end and a width of at least 1")
+    # Samples out of range can't win a key inside it, so they go before the winners are found.
+    values = clean_samples(raw.where((F.col("time") >= first) & (F.col("time") < last))).where(~F.isnan("value"))
+    micros, span = F.unix_micros("time") - F.unix_micros(first), F.unix_micros(last) - F.unix_micros(first)
+    offset = micros * width
+    placed = values.withColumn("chart_column", ((offset - offset % span) / span).cast("int")).withColumn("back", -F.unix_micros("time"))
+    kept = placed.groupBy(*SERIES, "chart_column").agg(
+        F.min(F.struct("time", "value")).alias("first"), F.max(F.struct("time", "value")).alias("last"),
+        F.min(F.struct("value", "time")).alias("low"), F.max(F.struct("value", "back", "time")).alias("high"),
+    )
+    points = F.array_distinct(F.array(*[F.struct(F.col(f"{k}.time").alias("time"), F.col(f"{k}.value").alias("value")) for k in ("first", "last", "low", "high")]))
+    return kept.select(*SERIES, "chart_column", F.inline(points))

@@ -64,6 +64,13 @@ QUANTILES_START = "2024-01-01T00:00:00+00:00"
 QUANTILES_END = "2024-04-01T00:00:00+00:00"
 # Default metrics of `aligned_readings`.
 ALIGNED, ALIGNED_WITH = 101, 106
+# Default width of `chart_points`, in columns, and its range.
+CHART_WIDTH = 1000
+CHART_START = "2023-11-27T00:00:00+00:00"
+CHART_END = "2024-04-08T00:00:00+00:00"
+# Whole days for which `expire_stored_rollups` keeps hourly and daily rows.
+KEEP_HOURLY = 1
+KEEP_DAILY = 90
 # Default time that a reading out of range keeps its machine in alarm.
 ALARM_MINUTES = 5
 # Default retention run: at the end of the sample span.
@@ -159,6 +166,11 @@ def aligned_readings(spark: SparkSession, tables_dir: str, parameter_id: int = A
     return series.aligned_readings(_tables(spark, tables_dir).raw(), parameter_id, other_parameter_id)
 
 
+def chart_points(spark: SparkSession, tables_dir: str, start: str = CHART_START, end: str = CHART_END, width: int = CHART_WIDTH) -> DataFrame:
+    """Every series thinned to the readings that a line chart of this width needs."""
+    return series.chart_points(_tables(spark, tables_dir).raw(), start, end, width)
+
+
 # -- catalog -----------------------------------------------------------------------------------
 
 
@@ -396,6 +408,23 @@ def upsert_raw(spark: SparkSession, tables_dir: str, split: str = UPSERT_SPLIT,
     return store.read()
 
 
+def convert_legacy_samples(spark: SparkSession, tables_dir: str, store_path: str | None = None) -> DataFrame:
+    """Turn five-minute readings into minute samples, in a raw store or in a new one with all samples."""
+    store = _raw_store(spark, store_path, None if store_path else _tables(spark, tables_dir).raw())
+    tasks.convert_legacy_samples(store)
+    return store.read()
+
+
+def expire_stored_rollups(
+    spark: SparkSession, tables_dir: str, as_of: str = ARCHIVE_AS_OF, keep_1h: int = KEEP_HOURLY, keep_1d: int = KEEP_DAILY,
+    store_path: str | None = None,
+) -> DataFrame:
+    """Retention run: remove hourly and daily rollups that coarser ones hold; returns the store after it."""
+    store = _loaded_store(spark, _tables(spark, tables_dir), store_path)
+    store.remove(tasks.expired_rollups(store.read(), as_of, keep_1h, keep_1d))
+    return store.read()
+
+
 def upsert_aggregates(spark: SparkSession, tables_dir: str, store_path: str | None = None) -> DataFrame:
     """Upsert a fresh hourly rollup into a store loaded from the stored rollups."""
     t = _tables(spark, tables_dir)

@@ -45,7 +45,7 @@ QUERIES = (
     "stream_ingest_raw", "stream_hourly_rollup", "stream_cascade_refresh", "stream_latest_value",
     "stream_range_alerts", "series_health_daily", "refresh_plan",
     "metric_cube", "range_summary", "rebuild_with_owner_history", "archive_raw_samples",
-    "aligned_readings", "project_incidents",
+    "aligned_readings", "project_incidents", "chart_points", "convert_legacy_samples", "expire_stored_rollups",
 )
 
 _MEASURES = ("max_value", "min_value", "avg_value", "sum_value")
@@ -152,6 +152,11 @@ def _values(name: str) -> dict[str, str]:
         "aligned": str(jobs.ALIGNED),
         "aligned_with": str(jobs.ALIGNED_WITH),
         "alarm_minutes": str(jobs.ALARM_MINUTES),
+        "chart_start": timestamp(jobs.CHART_START),
+        "chart_end": timestamp(jobs.CHART_END),
+        "chart_width": str(jobs.CHART_WIDTH),
+        "hourly_cutoff": timestamp(as_utc(jobs.ARCHIVE_AS_OF) - timedelta(days=jobs.KEEP_HOURLY)),
+        "daily_cutoff": timestamp(as_utc(jobs.ARCHIVE_AS_OF) - timedelta(days=jobs.KEEP_DAILY)),
         "archive_cutoff": timestamp(as_utc(jobs.ARCHIVE_AS_OF) - timedelta(days=jobs.KEEP_DAYS)),
         "same_measures": _same_measures(),
     }

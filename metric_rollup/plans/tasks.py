@@ -23,7 +23,7 @@ from metric_rollup.functions.time import bucket_start, floor_to, lookback_cutoff
 from metric_rollup.operators.catalog import attach_owner_at, owner_history, owners
 from metric_rollup.operators.rollup import hourly_measures, overlay, rollup_cascade, rollup_hour, rollup_tier, tiers_from_hours
 from metric_rollup.operators.samples import clean_samples, minute_rows
-from metric_rollup.schema import AGG_KEY, DAY, HOUR, MONTH, SERIES, TIERS, WEEK, YEAR, Tier
+from metric_rollup.schema import AGG_KEY, AGG_SERIES, DAY, HOUR, LEGACY_TAG, MINUTE_TAG, MONTH, SERIES, TIERS, WEEK, YEAR, Tier
 from metric_rollup.session import staged
 from metric_rollup.sources.store import RawStore, RollupStore
 
@@ -224,3 +224,37 @@ def archive_samples(
         with staged(old.join(stored_hours, series_hour, "left_semi").drop("_hour"), "archive-samples") as moved:
             archive.upsert(moved, stage_input=False)
             return raw_store.remove(moved)
+
+
+def convert_legacy_samples(raw_store: RawStore) -> str | None:
+    """Replace the five-minute readings of a raw store by a minute sample for each of their minutes.
+
+    The minute samples are written before the readings are removed, and take part in the store's rule for
+    the winner of a key, so a run after a failure neither loses nor doubles a reading. Returns what
+    `RawStore.remove` returns.
+    """
+    with staged(raw_store.read().where(F.col("time_period") == LEGACY_TAG), "legacy-samples") as legacy:
+        minutes = legacy.withColumn("minute", F.explode(F.sequence(F.lit(0), F.lit(4))))
+        minutes = minutes.withColumn("time", F.timestamp_add("MINUTE", F.col("minute"), F.col("time"))).drop("minute")
+        raw_store.upsert(minutes.withColumn("time_period", F.lit(MINUTE_TAG)), stage_input=False)
+        return raw_store.remove(legacy)
+
+
+def expired_rollups(rollups: DataFrame, as_of: datetime | str, keep_1h: int, keep_1d: int) -> DataFrame:
+    """Hourly and daily rows past their time whose history coarser rows hold.
+
+    `keep_1h` and `keep_1d` are the whole days for which 1h and 1d rows are kept. An hour needs the row
+    of its day, a day those of its week and its month.
+    """
+    if not 0 <= keep_1h <= keep_1d:
+        raise ValueError("hourly rows can't be kept longer than daily ones")
+    midnight = floor_to(as_of, "day")
+
+    def covered(rows: DataFrame, tier: Tier) -> DataFrame:
+        above = rollups.where(F.col("time_period") == tier.tag).select(*AGG_SERIES, F.col("time").alias("_bucket"))
+        return rows.withColumn("_bucket", bucket_start("time", tier.unit)).join(above, [*AGG_SERIES, "_bucket"], "left_semi").drop("_bucket")
+
+    def old(tier: Tier, days: int) -> DataFrame:
+        return rollups.where((F.col("time_period") == tier.tag) & (F.col("time") < F.lit(midnight - timedelta(days=days))))
+
+    return covered(old(HOUR, keep_1h), DAY).unionByName(covered(covered(old(DAY, keep_1d), WEEK), MONTH))

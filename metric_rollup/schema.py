@@ -101,6 +101,8 @@ RAW_COLUMNS = tuple(f.name for f in RAW_SCHEMA.fields)
 
 # Tag of a delivered minute sample; tags are compared exactly, case and spaces included.
 MINUTE_TAG = "1m"
+#: Tag of legacy machines, which send a reading every five minutes.
+LEGACY_TAG = "5m"
 
 
 @dataclass(frozen=True)

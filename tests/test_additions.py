@@ -9,11 +9,12 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from metric_rollup.operators.catalog import catalog_snapshot
+from metric_rollup.operators.catalog import catalog_snapshot, owner_changes
 from metric_rollup.operators.incidents import project_incidents
 from metric_rollup.operators.quantiles import quantiles_over_range, store_day_sketches
-from metric_rollup.operators.series import aligned_readings
+from metric_rollup.operators.series import aligned_readings, chart_points
 from metric_rollup.plans import jobs
+from metric_rollup.plans.tasks import convert_legacy_samples
 from metric_rollup.session import new_work_dir
 from metric_rollup.sources.store import RawStore, SketchStore
 from tests import rows as R
@@ -93,3 +94,44 @@ def test_ingest_into_an_existing_store(spark, sf001):
     assert whole.where("instance_id = -1").count() == 1
     n = whole.count()
     assert jobs.upsert_raw(spark, sf001, store_path=path).count() == n == 1 + jobs.ingest_raw_samples(spark, sf001).count()
+
+
+def test_chart_points_keep_the_shape(spark):
+    pick = random.Random(6)
+    start = R.ts("2024-01-01")
+    rows = [(1, 1, start + timedelta(minutes=i), pick.choice([1, 2, 3, 4, 5])) for i in range(600)] + [(1, 1, "2024-01-01 10:00:01", float("nan"))]
+    bounds = "2024-01-01", "2024-01-01 11:00", 7
+    got = chart_points(R.raw(spark, rows), *bounds).collect()
+    columns: dict[int, list] = {}
+    for _, _, time, value in rows[:-1]:
+        columns.setdefault(int((time - start) * 7 / timedelta(hours=11)), []).append((time, float(value)))
+    want = set()
+    for n, points in columns.items():
+        want |= {(n, *p) for p in (points[0], points[-1], min(points, key=lambda p: p[1]), max(points, key=lambda p: p[1]))}
+    assert sorted((r.chart_column, r.time.astimezone(start.tzinfo), r.value) for r in got) == sorted(want)
+    again = chart_points(R.raw(spark, [(1, 1, r.time.astimezone(start.tzinfo), r.value) for r in got]), *bounds)
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, got))
+
+
+def test_legacy_readings_become_minutes_once(spark):
+    store = RawStore(spark, new_work_dir(spark, "test-raw"), buckets=2).create(R.raw(spark, [
+        (1, 1, "2024-01-01 23:58", 5, "5m"), (1, 1, "2024-01-01 23:59", 9, "1m", "2024-01-03"), (1, 1, "2024-01-01 23:58", 1, "1m "),
+    ]))
+
+    def stored():
+        return sorted((r.time_period, r.time.strftime("%d %H:%M"), r.value) for r in store.read().collect())
+
+    want = [("1m", "01 23:58", 5.0), ("1m", "01 23:59", 9.0), ("1m", "02 00:00", 5.0), ("1m", "02 00:01", 5.0), ("1m", "02 00:02", 5.0), ("1m ", "01 23:58", 1.0)]
+    for _ in range(2):
+        convert_legacy_samples(store)
+        assert stored() == want
+    store.upsert(R.raw(spark, [(1, 1, "2024-01-01 23:58", 6, "5m", "2024-01-02 12:00")]))
+    convert_legacy_samples(store)
+    assert stored() == [(tag, at, 6.0 if value == 5 else value) for tag, at, value in want]
+
+
+def test_a_machine_listed_again_keeps_its_owner_history(spark):
+    projects = R.projects(spark, [(1, "a", [10]), (2, "b", [10, 20])])
+    feed = R.updates(spark, [(n, 1, "a", [10], R.ts("2024-01-01") + timedelta(minutes=n)) for n in range(3000)] + [(9000, 1, "a", [], "2024-02-01")])
+    got = [(r.instance_id, r.changed_at.strftime("%m-%d"), r.from_project_id, r.to_project_id) for r in owner_changes(projects, feed).collect()]
+    assert got == [(10, "02-01", 1, 2)]
