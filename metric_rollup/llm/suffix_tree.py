@@ -14,9 +14,9 @@ ranges are as many as the parts of any shuffle of this size, and texts never mov
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Generator, Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import ExitStack
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +25,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from metric_rollup.llm.blocks import (
+    BLOCK_BYTES, HASH_BITS, Ask, Codes, answered, block_count, block_rows, bucketed, distinct, packed, replay, unpacked,
+)
 from metric_rollup.llm.frames import documents, slices, take
-from metric_rollup.session import materialize, new_work_dir, remove_created
+from metric_rollup.session import materialize
 
 #: Words of the longest contexts.
 DEPTH = 2
@@ -34,63 +37,18 @@ DEPTH = 2
 LEAST = 2
 #: A state seen n times counts the shorter state's chances like n ** SMOOTHING occurrences.
 SMOOTHING = 0.9
-#: Text bytes of a block, and blocks' worth of runs that are summed in one group.
-BLOCK_BYTES = 4 << 20
-BLOCKS_A_RANGE = 4
-#: Bits of a run's hash. Of 10 billion distinct runs about one in 7 million shares its hash.
-HASH_BITS = 56
 
 BLOCK = "block long, ids array<long>, held array<boolean>, sizes array<int>, words binary, codes binary"
-ASKED = "block long, ask int, range int, vote boolean, keys binary, counts binary"
-TOLD = "block long, ask int, range int, totals binary, distinct long, sum long"
 SCORED = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
-#: Distinct hashes in order, this block's share of each total, and whether only the total's sign matters.
-Ask = tuple[np.ndarray, np.ndarray, bool]
-
-
-def _packed(numbers: np.ndarray) -> bytes:
-    """Whole numbers, all first bytes together, then all second ones, as far as any is filled."""
-    numbers = numbers.astype(np.int64)
-    folded = (numbers << 1 ^ numbers >> 63).view(np.uint64)  # small negative numbers stay short
-    width = max(1, (int(folded.max(initial=0)).bit_length() + 7) // 8)
-    return bytes([width]) + folded.view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
-
-
-def _unpacked(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(packed, np.uint8, offset=1).reshape(packed[0], -1)
-    whole = np.zeros((planes.shape[1], 8), np.uint8)
-    whole[:, :packed[0]] = planes.T
-    folded = whole.view(np.int64).ravel()
-    return (folded >> 1 & (1 << 63) - 1) ^ -(folded & 1)
-
-
-def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct keys in order, a place where each stands, and the number of the key at each place."""
-    order = np.argsort(keys)
-    found = keys[order]
-    new = np.concatenate([np.ones(min(1, len(keys)), bool), found[1:] != found[:-1]])
-    of = np.empty(len(keys), np.int64)
-    of[order] = np.cumsum(new) - 1
-    return found[new], order[new], of
-
-
-class _Codes(dict):
-    """Numbers words in the order they come."""
-
-    def __missing__(self, word: bytes) -> int:
-        self[word] = code = len(self)
-        return code
-
-
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Blocks of texts as word numbers. Each text ends with a word of its own, a space."""
     first = TaskContext.get().partitionId() << 32
-    ids, held, texts, codes, size = [], [], [], _Codes({b" ": 0}), 0
+    ids, held, texts, codes, size = [], [], [], Codes({b" ": 0}), 0
 
     def block() -> pa.RecordBatch:
         words = np.array([xxhash.xxh3_64_intdigest(w) >> 64 - HASH_BITS for w in codes])
-        row = (first, ids, held, list(map(len, texts)), words.tobytes(), _packed(np.concatenate(texts)))
+        row = (first, ids, held, list(map(len, texts)), words.tobytes(), packed(np.concatenate(texts)))
         types = (pa.int64(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int32()), pa.binary(), pa.binary())
         return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, types)], ["block", "ids", "held", "sizes", "words", "codes"])
 
@@ -107,7 +65,7 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if size >= BLOCK_BYTES:
                 yield block()
                 first += 1
-                ids, held, texts, codes, size = [], [], [], _Codes({b" ": 0}), 0
+                ids, held, texts, codes, size = [], [], [], Codes({b" ": 0}), 0
     if ids:
         yield block()
 
@@ -125,13 +83,13 @@ def _score_block(words: np.ndarray, codes: np.ndarray, place: np.ndarray, learnt
     Yields what it must know, and is sent the totals and whether this block is the one to speak for a key.
     """
     # Runs of one word, then of one more each time: their hashes, and which run ends at each place.
-    runs, _, rank = _distinct(words)
+    runs, _, rank = distinct(words)
     run_at = rank[codes]
-    asks, ends = [(runs, np.bincount(run_at, learnt, len(runs)), False)], np.flatnonzero(place)
+    asks, ends = [(runs, np.bincount(run_at, learnt, len(runs)), "sum")], np.flatnonzero(place)
     for depth in range(1, DEPTH + 1):
         context = run_at[ends - 1]
-        longer, one, longer_at = _distinct(_longer(runs[context], words[codes[ends]]))
-        told = yield [*asks, (longer, np.bincount(longer_at, learnt[ends], len(longer)), False)]
+        longer, one, longer_at = distinct(_longer(runs[context], words[codes[ends]]))
+        told = yield [*asks, (longer, np.bincount(longer_at, learnt[ends], len(longer)), "sum")]
         if depth == 1:
             seen = told[0][0]
             single = seen[run_at]
@@ -147,7 +105,7 @@ def _score_block(words: np.ndarray, codes: np.ndarray, place: np.ndarray, learnt
         asked = np.zeros(len(runs), bool)
         asked[context] = True
         asked &= seen >= LEAST
-        asks = [(runs[asked], np.rint(100 * np.bincount(context[mine], gain, len(runs))[asked]), True)]
+        asks = [(runs[asked], np.rint(100 * np.bincount(context[mine], gain, len(runs))[asked]), "vote")]
 
         def smooth(wins: np.ndarray, ends=ends, context=context, longer_at=longer_at, total=total, asked=asked, seen=seen) -> None:
             state = np.zeros(len(asked), bool)
@@ -164,69 +122,17 @@ def _score_block(words: np.ndarray, codes: np.ndarray, place: np.ndarray, learnt
     return base, chance, single
 
 
-def _replay(block: dict, tokens: int, known: int) -> tuple[list[Ask] | None, tuple | None]:
-    """Go through a block as far as the answers reach: what it asks next, or the result."""
-    sizes, codes = np.array(block["sizes"]), _unpacked(block["codes"])
+def _steps(block: dict, tokens: int = 0, known: int = 0) -> Generator[list[Ask], list, tuple]:
+    sizes, codes = np.array(block["sizes"]), unpacked(block["codes"])
     place = np.arange(len(codes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     learnt = np.repeat(~np.array(block["held"]), sizes).astype(float)
-    steps = _score_block(np.frombuffer(block["words"], np.int64), codes, place, learnt, tokens, known)
-    try:
-        asks = next(steps)
-        for name in sorted(n for n in block if n.startswith("told")):
-            parts: list[list] = [[np.zeros(0, np.int64)] for _ in asks]
-            for part in sorted(block[name], key=lambda p: (p["ask"], p["range"])):
-                parts[part["ask"]].append(_unpacked(part["totals"]))
-            asks = steps.send([(x >> 1, (x & 1).astype(bool)) for x in map(np.concatenate, parts)])
-        return asks, None
-    except StopIteration as end:
-        return None, end.value
-
-
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    for batch in batches:
-        for i in range(len(batch)):
-            yield batch.slice(i, 1).to_pylist()[0]
-
-
-def _asking(ranges: int, tokens: int, known: int) -> Callable:
-    """What each block has to know next, cut by ranges of the hashes."""
-    cuts = np.array([(r << HASH_BITS) // ranges for r in range(1, ranges)], dtype=np.int64)
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _rows(batches):
-            rows = []
-            for number, (keys, counts, vote) in enumerate(_replay(block, tokens, known)[0]):
-                ends = [0, *np.searchsorted(keys, cuts).tolist(), len(keys)]
-                for r, (a, b) in enumerate(zip(ends, ends[1:])):
-                    if a < b:
-                        rows.append((block["block"], number, r, vote, _packed(np.diff(keys[a:b], prepend=0)), _packed(counts[a:b])))
-            if rows:
-                types = (pa.int64(), pa.int32(), pa.int32(), pa.bool_(), pa.binary(), pa.binary())
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], ["block", "ask", "range", "vote", "keys", "counts"])
-
-    return ask
-
-
-def _sum_up(asked: pa.Table) -> pa.Table:
-    """Totals of all keys in a range of hashes; one of the blocks that ask for a key speaks for it."""
-    asked = asked.sort_by("block")  # a repeated task must choose the same blocks
-    parts = [np.cumsum(_unpacked(k)) for k in asked["keys"].to_pylist()]
-    counts = np.concatenate([_unpacked(c) for c in asked["counts"].to_pylist()])
-    distinct, one, of = _distinct(np.concatenate(parts))
-    totals = np.bincount(of, counts, len(distinct)).astype(np.int64)
-    answers = 2 * (totals > 0 if asked["vote"][0].as_py() else totals)[of]
-    answers[one] += 1
-    ends = np.cumsum(list(map(len, parts))).tolist()
-    planes = [_packed(answers[a:b]) for a, b in zip([0, *ends], ends)]
-    once = [1] + [0] * (len(parts) - 1)
-    columns = [asked["block"], asked["ask"], asked["range"], planes, [int((totals > 0).sum()) * i for i in once], [int(totals.sum()) * i for i in once]]
-    return pa.table(dict(zip(["block", "ask", "range", "totals", "distinct", "sum"], columns)))
+    return _score_block(np.frombuffer(block["words"], np.int64), codes, place, learnt, tokens, known)
 
 
 def _scoring(tokens: int, known: int) -> Callable:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _rows(batches):
-            base, chance, single = _replay(block, tokens, known)[1]
+        for block in block_rows(batches):
+            base, chance, single = replay(_steps(block, tokens, known), block)[1]
             sizes = np.array(block["sizes"])
             sums = [np.add.reduceat(x, np.cumsum(sizes) - sizes) for x in ((single > 0).astype(np.int64), np.log10(base), np.log10(chance))]
             columns = [pa.array(block["ids"], pa.int64()), block["held"], sizes.astype(np.int64), sums[0], np.full(len(sizes), tokens), *sums[1:]]
@@ -235,19 +141,6 @@ def _scoring(tokens: int, known: int) -> Callable:
     return score
 
 
-@contextmanager
-def _bucketed(rows: DataFrame, buckets: int) -> Iterator[DataFrame]:
-    """Rows written in buckets by block, so that joining them by block moves none."""
-    spark, name = rows.sparkSession, f"blocks_{uuid.uuid4().hex}"
-    path = new_work_dir(spark, "blocks")
-    rows.write.bucketBy(buckets, "block").option("path", path).saveAsTable(name)
-    try:
-        yield spark.table(name)
-    finally:
-        spark.sql(f"drop table {name}")
-        remove_created(spark, path)
-
-
 def score_texts(docs: DataFrame, parts: int = 7, held_out: int = 2) -> DataFrame:
     """Log10 probability of every text, by single words and by the suffix tree.
 
@@ -259,20 +152,13 @@ def score_texts(docs: DataFrame, parts: int = 7, held_out: int = 2) -> DataFrame
     """
     held = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts == held_out, F.lit(False))
     texts = take(docs, "doc_id", "text").select("doc_id", held.alias("held"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    n = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES
-    ranges, buckets, tokens, known = 1 + n // BLOCKS_A_RANGE, min(n, 10_000), 0, 0
+    buckets, tokens, known = block_count(texts), 0, 0
     with ExitStack() as tables:
-        blocks = tables.enter_context(_bucketed(texts.mapInArrow(_pack, BLOCK), buckets))
+        blocks = tables.enter_context(bucketed(texts.mapInArrow(_pack, BLOCK), buckets))
         for turn in range(DEPTH + 1):
-            sums = blocks.mapInArrow(_asking(ranges, tokens, known), ASKED).groupBy("ask", "range").applyInArrow(_sum_up, TOLD)
-            answers = sums.groupBy("block").agg(
-                F.collect_list(F.struct("ask", "range", "totals")).alias(f"told{turn}"),
-                *[F.sum(F.when(F.col("ask") == 0, F.col(c))).alias(c) for c in ("distinct", "sum")],
-            )
-            told = tables.enter_context(_bucketed(answers, buckets))
+            blocks, told = answered(blocks, partial(_steps, tokens=tokens, known=known), turn, buckets, tables)
             if turn == 0:
                 known, tokens = (x or 0 for x in told.agg(F.sum("distinct"), F.sum("sum")).first())
-            blocks = blocks.join(told.drop("distinct", "sum"), "block", "left").withColumn(f"told{turn}", F.coalesce(f"told{turn}", F.array()))
         return materialize(blocks.mapInArrow(_scoring(tokens, known), SCORED), "scores")
 
 

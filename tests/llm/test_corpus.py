@@ -200,6 +200,37 @@ def test_repeated_lines_go_at_any_length(spark):
     assert left_of(spark, texts) == [texts[0], "mine\n5\n", texts[2], "そして、と"]
 
 
+def test_removed_passages_equal_brute_force(spark):
+    pick = random.Random(8)
+    shared = [words(900 + i, pick.randint(5, 70)) for i in range(12)]
+    rows = []
+    for i in range(60):
+        parts = [pick.choice([words(2000 + 10 * i + j, 12), pick.choice(shared), pick.choice(shared).upper()]) for j in range(pick.randint(1, 6))]
+        rows.append((i, "".join(p + pick.choice([" ", "\n", "  ", ".\n"]) for p in parts)))
+    found = {i: [(m.group().lower().strip(".") or m.group(), *m.span()) for m in re.finditer(r"\S+", t)] for i, t in rows}
+    keeper: dict = {}
+    want = {}
+    for i, text in rows:
+        spans, own, start = [], {}, 0
+        for a in range(len(found[i]) - 19):
+            run = tuple(w for w, _, _ in found[i][a:a + 20])
+            if keeper.setdefault(run, i) < i or a - own.setdefault(run, a) >= 20:
+                spans.append((found[i][a][1], found[i][a + 19][2]))
+        for line in text.split("\n"):
+            end, same = min(start + len(line) + 1, len(text)), " ".join(line.lower().split())
+            if same and (keeper.setdefault(same, i) < i or same in own):
+                spans.append((start, end))
+            own[same], start = True, end
+        gone = {n for a, b in spans for n in range(a, b)}
+        want[i] = "".join(c for n, c in enumerate(text) if n not in gone)
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    got = {r.doc_id: r for r in passages.remove_repeated_passages(docs).collect()}
+    assert {i: r.text for i, r in got.items()} == want
+    for i, text in rows:
+        assert len(text) - len(want[i]) == sum(s.end - s.start for s in got[i].removed)
+    assert passages.remove_repeated_passages(empty(spark)).count() == 0
+
+
 def test_mixing_repeats_to_weights(spark):
     rows = [(i, "x" * 99, "large" if i % 10 else None) for i in range(4000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")

@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from metric_rollup.llm import suffix_tree
+from metric_rollup.llm import blocks
 from metric_rollup.llm.suffix_tree import DEPTH, LEAST, SMOOTHING, score_texts
 
 COLUMNS = "doc_id long, text string, DOC_ID string, score int, block long"
@@ -60,13 +60,11 @@ def by_value(rows: list) -> list:
     return sorted(map(tuple, rows), key=lambda r: (r[0] is None, r[0] or 0, r[2], round(r[5], 6)))
 
 
-@pytest.mark.parametrize("block_bytes", [1, 4 << 20])
+@pytest.mark.parametrize("block_bytes", [4000, blocks.BLOCK_BYTES])
 def test_scores_equal_the_definition(spark, monkeypatch, block_bytes):
     rows = made_up_texts()
-    monkeypatch.setattr(suffix_tree, "BLOCKS_A_RANGE", 1)
+    monkeypatch.setattr(blocks, "BLOCK_BYTES", block_bytes)  # small ones make many ranges of hashes
     docs = spark.createDataFrame([(*r, "other", 1, 2) for r in rows], COLUMNS).repartition(3)
-    if block_bytes == 1:  # many ranges of hashes
-        monkeypatch.setattr(suffix_tree, "BLOCK_BYTES", 4000)
     got, want = by_value(score_texts(docs).collect()), by_value(expected(rows))
     assert [r[:5] for r in got] == [r[:5] for r in want]
     assert [x for r in got for x in r[5:]] == pytest.approx([x for r in want for x in r[5:]], rel=1e-9)
