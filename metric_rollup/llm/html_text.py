@@ -4,15 +4,18 @@ A page is read into a tree: missing end tags are implied, stray ones ignored. Ea
 out when it ends, from what its children gave: blocks stand on lines of their own, paragraphs apart
 by an empty line, list items behind their marker, and table cells in aligned columns. What a reader
 can't see (scripts, hidden elements, closed dialogs) gives nothing; nothing visible is left out.
+
+An empty page, and one without visible text, gives an empty text. A tag that the page's end cuts off
+gives nothing, as in a browser.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
-from itertools import zip_longest
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -22,25 +25,29 @@ from pyspark.sql import types as T
 from metric_rollup.llm.frames import slices, take
 
 #: Name and value of an attribute. A quote delimits a value only where the value begins.
-ATTRIBUTE = r"""[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:"[^"]*"|'[^']*'|[^\s>"'][^\s>]*+|(?=>))|(?!\s*+=))"""
+ATTRIBUTE = r"""[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+|(?=>))|(?!\s*+=))"""
 MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(/?)([a-z][^\s/>]*+)((?:[\s/]++|{ATTRIBUTE})*+)>|<[!?/][^>]*(?:>|\Z)", re.A | re.I | re.S
+    rf"<!--.*?(?:-->|\Z)|<(/?)([a-z][^\s/>]*+)((?:[\s/]++|{ATTRIBUTE})*+)>|</?[a-z].*|<[!?/][^>]*+>?", re.A | re.I | re.S
 )
 ATTRIBUTES = re.compile(ATTRIBUTE, re.A)
-#: Attributes that decide whether an element is seen.
-TELLING = re.compile("hidden|style|open", re.A | re.I)
+#: Attributes that decide whether and where an element is seen.
+TELLING = re.compile("hidden|style|open|span|start|value", re.A | re.I)
+NUMBER = re.compile(r"\s*([-+]?\d{1,9})", re.A)
 COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.S)
 DECLARATION = re.compile(r"""(?:^|;)\s*([-\w]+)\s*:((?:"[^"]*(?:"|\Z)|'[^']*(?:'|\Z)|\([^)]*(?:\)|\Z)|[^;])*+)""")
 SPACE = re.compile(r"[ \t\n\r\f]+")
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 RAW = set("script style textarea title iframe noembed noframes xmp".split())
-UNSEEN = set("head script style template title noscript iframe noembed noframes datalist object audio video canvas svg".split())
+UNSEEN = set(
+    "head script style template title noscript iframe noembed noframes datalist object audio video canvas "
+    "defs desc metadata symbol".split()
+)
 APART = set("p h1 h2 h3 h4 h5 h6 ul ol dl pre blockquote table figure form fieldset hr".split())
 #: Any other start tag ends an open head.
 IN_HEAD = set("base link meta noframes noscript script style template title".split())
 BLOCKS = APART | set(
     "html body address article aside center dd details dialog dir div dt figcaption footer header hgroup "
-    "legend li main menu nav section summary caption search option optgroup".split()
+    "legend li main menu nav section summary caption search option optgroup text".split()
 )
 #: A start tag ends an open element of these kinds, but not beyond the element that holds them.
 ENDS = {
@@ -58,17 +65,34 @@ class Block(str):
     apart = False
 
 
+class Cell(str):
+    """A laid-out table cell that takes up so many columns and rows."""
+
+    columns = rows = 1
+
+
 class Row(list):
     """The laid-out cells of a table row."""
 
 
 class Element:
-    """An open element: what its children gave so far."""
+    """An open element: what its children gave so far.
+
+    `unseen` takes all its children along; text that is only `blank` keeps its place, and a child
+    can be visible again.
+    """
+
+    __slots__ = ("tag", "attributes", "unseen", "blank", "pre", "parts", "items")
+
+    def __init__(self, tag: str, found: dict[str, str], unseen: bool = False, blank: bool = False, pre: bool = False):
+        self.tag, self.attributes, self.unseen, self.blank, self.pre, self.parts = tag, found, unseen, blank, pre, []
+        self.items = number(found, "start", 1) - 1
 
-    __slots__ = ("tag", "unseen", "pre", "parts", "items")
 
-    def __init__(self, tag: str, unseen: bool = False, pre: bool = False):
-        self.tag, self.unseen, self.pre, self.parts, self.items = tag, unseen, pre, [], 0
+def number(found: dict[str, str], name: str, default: int) -> int:
+    """The whole number that an attribute begins with."""
+    match = NUMBER.match(found.get(name, ""))
+    return int(match[1]) if match else default
 
 
 def flow(parts: list) -> str:
@@ -104,12 +128,39 @@ def flow(parts: list) -> str:
 def table(parts: list) -> str:
     """Lay out rows with their cells in aligned columns, and whatever else stands in the table."""
     rows = [p for p in parts if isinstance(p, Row)]
-    widths = [max(len(x) for cell in column for x in cell.split("\n")) for column in zip_longest(*rows, fillvalue="")]
+    taken: dict[int, tuple[int, int]] = {}  # by first column: end and last row of cells that reach down
+    places = []
+    for i, row in enumerate(rows):
+        places.append([])
+        at = 0
+        for cell in row:
+            while at in taken and taken[at][1] >= i:
+                at = taken[at][0]
+            places[-1].append(at)
+            if cell.rows > 1:
+                taken[at] = at + cell.columns, i + cell.rows - 1
+            at += cell.columns
+    columns = sorted({at for row in places for at in row})
+    widths: dict[tuple[int, int], int] = {}  # by first column and the next one after the cell
+    for row, ats in zip(rows, places):
+        for cell, at in zip(row, ats):
+            span = bisect_left(columns, at), bisect_left(columns, at + cell.columns)
+            widths[span] = max(widths.get(span, 0), *map(len, cell.split("\n")))
+    starts = [0] * (len(columns) + 1)
+    for (first, after), width in sorted(widths.items(), key=lambda x: x[0][::-1]):
+        starts[after] = max(starts[after], starts[first] + width + 2)
+    offset = dict(zip(columns, starts))
     out: list = []
+    laid = iter(places)
     for part in parts:
         if isinstance(part, Row):
-            lines = zip_longest(*(cell.split("\n") for cell in part), fillvalue="")
-            part = Block("\n".join("  ".join(x.ljust(w) for x, w in zip(line, widths)).rstrip() for line in lines))
+            lines: list[str] = []
+            for cell, at in zip(part, next(laid)):
+                for i, line in enumerate(cell.split("\n")):
+                    lines += [""] * (i == len(lines))
+                    if line:
+                        lines[i] = lines[i].ljust(offset[at]) + line
+            part = Block("\n".join(lines) if any(lines) else "")
         out.append(part)
     return flow(out)
 
@@ -121,16 +172,19 @@ def close(element: Element, parent: Element) -> None:
         return
     if tag in ("td", "th"):
         if parent.tag == "tr":
-            parent.parts.append(flow(parts))
+            cell = Cell(flow(parts))
+            cell.columns = min(max(number(element.attributes, "colspan", 1), 1), 1000)
+            cell.rows = number(element.attributes, "rowspan", 1) or 65534  # zero: all rows below
+            parent.parts.append(cell)
             return
         parts = [Block(flow(parts))]
     elif tag == "tr":
-        cells = [p for p in parts if not isinstance(p, (Block, Row))]
-        parts = [p for p in parts if isinstance(p, (Block, Row))] + [Row(cells)] * any(cells)
+        parts = [p for p in parts if not isinstance(p, Cell)] + [Row(p for p in parts if isinstance(p, Cell))]
     elif tag in BLOCKS:
         text = table(parts) if tag == "table" else flow(parts)
+        if tag == "li":
+            parent.items = number(element.attributes, "value", parent.items + 1)
         if tag == "li" and text:
-            parent.items += 1
             mark = f"{parent.items}. " if parent.tag == "ol" else "- "
             text = mark + text.replace("\n", "\n" + " " * len(mark))
         elif tag in ("dd", "blockquote") and text:
@@ -164,20 +218,23 @@ def declarations(style: str) -> dict[str, str]:
     return found
 
 
-def conceals(tag: str, source: str) -> bool:
-    """Whether a start tag with these attributes hides its element."""
+def opened_in(parent: Element, tag: str, source: str) -> Element:
+    """The element that a start tag with these attributes opens."""
     found = attributes(source) if TELLING.search(source) else {}
-    style = declarations(found.get("style", ""))
-    return (
-        "hidden" in found or style.get("display") == "none" or style.get("visibility") == "hidden"
+    style = declarations(found["style"]) if "style" in found else {}
+    unseen = (
+        parent.unseen or tag in UNSEEN or "hidden" in found or style.get("display") == "none"
         or tag == "dialog" and "open" not in found
     )
+    visibility = style.get("visibility", "inherit")
+    blank = visibility in ("hidden", "collapse") or parent.blank and visibility not in ("visible", "initial")
+    return Element(tag, found, unseen, blank, parent.pre or tag in ("pre", "textarea", "xmp"))
 
 
 def visible_text(page: str) -> str:
     """The visible text of a page."""
     page = page.replace("\0", "�").replace("\1", "�").replace("\r\n", "\n")
-    stack, opened, at = [Element("")], Counter(), 0
+    stack, opened, at = [Element("", {})], Counter(), 0
 
     def end(depth: int) -> None:
         while len(stack) > depth:
@@ -188,7 +245,7 @@ def visible_text(page: str) -> str:
         if stack[-1].tag == "head" and chunk.strip(" \t\n\r\f"):
             end(len(stack) - 1)
         top = stack[-1]
-        if chunk and not top.unseen and (top.tag not in ("table", "tr", "tbody", "thead", "tfoot", "ul", "ol") or not chunk.isspace()):
+        if chunk and not top.unseen and not top.blank and (top.tag not in ("table", "tr", "tbody", "thead", "tfoot", "ul", "ol") or not chunk.isspace()):
             chunk = html.unescape(chunk) if "&" in chunk else chunk
             if top.tag == "tr":
                 chunk = Block(SPACE.sub(" ", chunk).strip())
@@ -212,7 +269,7 @@ def visible_text(page: str) -> str:
         if tag in ENDS:
             ended, holder = ENDS[tag]
         elif tag in BLOCKS:
-            ended, holder = {"p"}, SCOPES | {"li", "dd", "dt", "button"}
+            ended, holder = {"p"}, SCOPES | {"li", "dd", "dt", "button", "svg"}
         else:
             ended, holder = (), ()
         depth = len(stack)
@@ -225,15 +282,14 @@ def visible_text(page: str) -> str:
         top = stack[-1]
         if tag == "br" and not top.unseen:
             top.parts.append("\0\n\0" if top.pre else "\1")
-        elif tag in VOID:
+        elif tag in VOID or opened["svg"] and m[3].endswith("/"):
             if tag == "hr":
                 top.parts.append(Block())
         else:
-            unseen = top.unseen or tag in UNSEEN or conceals(tag, m[3])
             opened[tag] += 1
-            stack.append(Element(tag, unseen, top.pre or tag in ("pre", "textarea", "xmp")))
+            stack.append(opened_in(top, tag, m[3]))
             if tag in RAW:
-                stop = re.compile(rf"</{tag}(?=[\s/>])[^>]*>|\Z", re.I).search(page, at)
+                stop = re.compile(rf"</{tag}(?=[\s/>])[^>]*+>?|\Z", re.I).search(page, at)
                 text(page[at:stop.start()])
                 at = stop.end()
                 end(len(stack) - 1)

@@ -9,6 +9,7 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -302,3 +303,51 @@ def test_only_hiding_attributes_hide():
         "p style=visibility:hidden", "p style = 'display&#58;none'", 'dialog class="open"',
     ):
         assert html_text.visible_text(f"<{tag}>no") == "", tag
+
+
+def test_table_cells_that_span():
+    assert html_text.visible_text(
+        "<table><tr><th colspan=2>Both<th>C<tr><td rowspan=2>a<td>b<td>c<tr><td>longer b<td>c2<tr><td>x<td>y<td>z</table>"
+    ) == "Both         C\na  b         c\n   longer b  c2\nx  y         z"
+    assert html_text.visible_text(
+        "<table><tr><td rowspan=0>a<td colspan=x>A wide one<td>end<tr><td colspan=2>b<tr></tr><tr><td>c<td>d</table>"
+    ) == "a  A wide one  end\n   b\n   c           d"
+
+
+def test_visible_inside_hidden():
+    for page in (
+        "<div style='visibility:hidden'>no<p style='visibility:visible'>yes</p>no</div>",
+        "<svg><title/><desc>no</desc><path d=x/><text>yes</text></svg>",
+    ):
+        assert html_text.visible_text(page) == "yes"
+    assert html_text.visible_text("<div hidden>no<p style='visibility:visible'>no</p></div>") == ""
+    assert html_text.visible_text("<table><tr><td style='visibility:hidden'>four<td>b<tr><td>1<td>2</table>") == "   b\n1  2"
+
+
+def test_list_numbers():
+    assert html_text.visible_text("<ol start=3><li>a<li>b<li value=9>c<li hidden>no<li></li><li>d</ol>") == "3. a\n4. b\n9. c\n11. d"
+
+
+def test_tags_cut_off_by_the_end_of_a_long_page():
+    for tag in ('<a b="', "<a b='", "<p ", "<title></title ", "<!-"):
+        started = time.monotonic()
+        assert html_text.visible_text("seen" + tag * (1_000_000 // len(tag))) == "seen", tag
+        assert time.monotonic() - started < 5, tag
+
+
+def test_pages_without_text_and_with_clashing_columns(spark):
+    pages = spark.createDataFrame([(1, "u", None, "x"), (2, None, "", "y"), (None, "v", "<p>a", "z")], "page_id long, url string, html string, HTML string")
+    assert {tuple(r) for r in html_text.extract_text(pages).collect()} == {(1, "u", None), (2, None, ""), (None, "v", "a")}
+    assert html_text.extract_text(pages.limit(0)).collect() == []
+
+
+def test_long_words_are_cut_between_characters():
+    text = "\u6f22\u5b57" * 50 + " short " + "a\u00e9" * 30
+    parts = language.word_parts(text)
+    assert b"".join(parts).decode() == text.replace(" ", "") and max(map(len, parts)) <= language.LONGEST
+    assert all(part.decode() for part in parts)
+
+
+def test_languages_of_an_empty_table(spark):
+    docs = spark.createDataFrame([], "doc_id long, text string, lang string")
+    assert language.identify_languages(docs).collect() == []
