@@ -9,6 +9,7 @@ Training is backpropagation through time in numpy, on the driver, on a bounded s
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,8 +24,9 @@ from metric_rollup.llm.frames import documents, slices, take
 SAMPLE = 1_000
 #: Words taken from each of them.
 SAMPLE_WORDS = 60
-#: A longer word is read in parts of so many bytes.
+#: A longer word is read in parts of up to so many bytes, each of whole characters.
 LONGEST = 24
+PART = re.compile(rb".{1,%d}(?![\x80-\xbf])" % LONGEST, re.S)
 HIDDEN = 16
 #: Words a worker remembers; beyond that it forgets all and goes on.
 REMEMBERED = 1_000_000
@@ -36,7 +38,7 @@ def word_parts(text: str) -> list[bytes]:
     words = text.lower().encode("utf-8", "replace").split()
     if max(map(len, words), default=0) <= LONGEST:
         return words
-    return [w[i:i + LONGEST] for w in words for i in range(0, len(w), LONGEST)]
+    return [part for w in words for part in PART.findall(w)]
 
 
 class Direction:
@@ -182,12 +184,14 @@ def sample_words(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
 def train(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel:
     """Learn the languages in `lang`, leaving out nulls and the held-out quarter of the documents.
 
-    Each language gives about `sample` documents, chosen by hash, or all if it has fewer.
+    Each language gives about `sample` documents, chosen by hash, or all if it has fewer. The shares
+    to take are broadcast, one number for each language, as the network is that has an output for
+    each; so texts are chosen where they are read, and no language's texts meet in one task.
     """
     known = take(docs, "doc_id", "text", "lang").where("lang is not null").where(~held_out(F.col("doc_id")))
     share = known.groupBy(F.col("lang").alias("_lang")).agg((F.lit(float(sample)) / F.count("*")).alias("_share"))
     place = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit("language")), 11) * F.lit(2.0**-53)
-    chosen = known.join(share, F.col("lang") == F.col("_lang")).where(place < F.col("_share"))
+    chosen = known.join(F.broadcast(share), F.col("lang") == F.col("_lang")).where(place < F.col("_share"))
     rows = chosen.select("lang", sample_words("text").alias("words")).toPandas()
     model = LanguageModel(sorted(set(rows["lang"])))
     number = {lang: i for i, lang in enumerate(model.languages)}
