@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from metric_rollup.functions.time import as_utc
-from metric_rollup.operators import catalog, checks, cube, fleet, groups, incidents, models, quantiles, rollup, series
+from metric_rollup.operators import catalog, checks, cube, fleet, groups, incidents, levels, models, quantiles, rollup, series
 from metric_rollup.plans import tasks
 from metric_rollup.schema import RAW_SCHEMA, SCHEMAS
 from metric_rollup.session import new_work_dir, staged
@@ -610,6 +610,10 @@ def hourly_baseline_anomalies(spark: SparkSession, tables_dir: str, train_end: s
     return models.hourly_baseline_anomalies(_tables(spark, tables_dir).raw(), train_end)
 
 
+def level_shifts(spark: SparkSession, tables_dir: str, min_days: int = 7) -> DataFrame:
+    return levels.level_shifts(_tables(spark, tables_dir).raw(), min_days)
+
+
 def daily_profile_clusters(spark: SparkSession, tables_dir: str, k: int = 4) -> DataFrame:
     return models.daily_profile_clusters(_tables(spark, tables_dir).raw(), k)
 

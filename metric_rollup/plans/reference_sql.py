@@ -43,7 +43,7 @@ QUERIES = (
     "days_in_month", "epoch_millis", "project_hourly_totals", "parameter_fleet_daily",
     "top_series_daily_max", "capacity_trend_forecast", "hourly_baseline_anomalies",
     "stream_ingest_raw", "stream_hourly_rollup", "stream_cascade_refresh", "stream_latest_value",
-    "stream_range_alerts", "series_health_daily", "refresh_plan",
+    "stream_range_alerts", "stream_uptime_sessions", "series_health_daily", "refresh_plan",
     "metric_cube", "range_summary", "rebuild_with_owner_history", "archive_raw_samples",
     "aligned_readings", "project_incidents", "chart_points", "convert_legacy_samples", "expire_stored_rollups",
 )

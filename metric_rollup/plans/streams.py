@@ -10,11 +10,13 @@ rewrites only those parts of a day that it has samples for.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from metric_rollup.operators.catalog import owners
 from metric_rollup.session import new_work_dir
-from metric_rollup.sources.store import AlertStore, LatestValueStore, RawStore, RollupStore
+from metric_rollup.sources.store import AlertStore, LatestValueStore, RawStore, RollupStore, UptimeStore
 from metric_rollup.sources.tables import Tables
 from metric_rollup.streaming.alerts import alert_stream
 from metric_rollup.streaming.cascade import cascade_stream
@@ -22,6 +24,7 @@ from metric_rollup.streaming.hourly import hourly_stream
 from metric_rollup.streaming.ingest import ingest_stream
 from metric_rollup.streaming.latest import latest_value_stream
 from metric_rollup.streaming.sources import run_to_end, sample_stream, table_files
+from metric_rollup.streaming.uptime import uptime_stream
 
 # Lateness allowance of the hourly stream: deliveries trail by up to ten days, so this has room.
 HOURLY_DELAY = "14 days"
@@ -82,3 +85,12 @@ def stream_range_alerts(spark: SparkSession, tables_dir: str, max_files_per_trig
     checkpoint = new_work_dir(spark, "stream-alerts")
     _run_twice(lambda: alert_stream(_samples(spark, tables_dir, max_files_per_trigger), t.parameters(), store, checkpoint))
     return store.read()
+
+
+def stream_uptime_sessions(
+    spark: SparkSession, tables_dir: str, max_pause_minutes: int = 15, max_files_per_trigger: int | None = 1
+) -> DataFrame:
+    store = UptimeStore(spark, new_work_dir(spark, "uptimes"), timedelta(minutes=max_pause_minutes)).create()
+    checkpoint = new_work_dir(spark, "stream-uptimes")
+    _run_twice(lambda: uptime_stream(_samples(spark, tables_dir, max_files_per_trigger), store, checkpoint))
+    return store.read()

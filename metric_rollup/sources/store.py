@@ -27,10 +27,10 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
-from datetime import date
+from datetime import date, timedelta
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -353,6 +353,46 @@ class LatestValueStore(_PartitionedStore):
         return kept.unionByName(new)
 
 
+class UptimeStore(_PartitionedStore):
+    """Up-times of machines: spans of time that are more than `max_pause` apart.
+
+    Spans that come nearer are joined, so stored ones grow and connect. Partitioned by a hash bucket
+    of the machine; a micro-batch rewrites only the buckets of the machines that it heard of.
+    """
+
+    schema = T.StructType(
+        [
+            T.StructField("instance_id", T.LongType()),
+            T.StructField("started_at", T.TimestampType()),
+            T.StructField("last_seen_at", T.TimestampType()),
+        ]
+    )
+    key = ("instance_id", "started_at")
+    partition_cols = (BUCKET,)
+    buckets = 64
+
+    def __init__(self, spark: SparkSession, path: str, max_pause: timedelta = timedelta(minutes=15)):
+        if max_pause <= timedelta(0):
+            raise ValueError("max_pause must be positive")
+        super().__init__(spark, path)
+        self.max_pause = max_pause
+
+    def _with_partitions(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(BUCKET, F.pmod(F.xxhash64("instance_id"), F.lit(self.buckets)).cast("string"))
+
+    def _sorted_for_write(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance", BUCKET).sortWithinPartitions(BUCKET, *self.key)
+
+    def _merge(self, stored: DataFrame, new: DataFrame) -> DataFrame:
+        in_order = Window.partitionBy("instance_id").orderBy("started_at", "last_seen_at")
+        heard = F.max("last_seen_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        begins = F.coalesce((F.col("started_at") > heard + F.lit(self.max_pause)).cast("int"), F.lit(1))
+        spans = stored.unionByName(new).withColumn("begins", begins).withColumn("uptime", F.sum("begins").over(in_order))
+        return spans.groupBy("instance_id", "uptime", BUCKET).agg(
+            F.min("started_at").alias("started_at"), F.max("last_seen_at").alias("last_seen_at")
+        ).drop("uptime")
+
+
 class AlertStore(_PartitionedStore):
     """Range alerts: one row per (instance, parameter, time, value), earliest receipt kept.
 

@@ -1,22 +1,26 @@
-"""Catalog snapshot, daily value summaries, aligned readings, incidents and existing raw stores."""
+"""Catalog snapshot, daily value summaries, aligned readings, incidents, level shifts, up-times and existing raw stores."""
 
 from __future__ import annotations
 
 import math
 import random
 from datetime import timedelta
+from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from metric_rollup.operators.catalog import catalog_snapshot, owner_changes
 from metric_rollup.operators.incidents import project_incidents
+from metric_rollup.operators.levels import best_cuts, level_shifts
 from metric_rollup.operators.quantiles import quantiles_over_range, store_day_sketches
 from metric_rollup.operators.series import aligned_readings, chart_points
 from metric_rollup.plans import jobs
 from metric_rollup.plans.tasks import convert_legacy_samples
 from metric_rollup.session import new_work_dir
-from metric_rollup.sources.store import RawStore, SketchStore
+from metric_rollup.sources.store import RawStore, SketchStore, UptimeStore
+from metric_rollup.streaming.uptime import sample_spans
 from tests import rows as R
 
 
@@ -135,3 +139,48 @@ def test_a_machine_listed_again_keeps_its_owner_history(spark):
     feed = R.updates(spark, [(n, 1, "a", [10], R.ts("2024-01-01") + timedelta(minutes=n)) for n in range(3000)] + [(9000, 1, "a", [], "2024-02-01")])
     got = [(r.instance_id, r.changed_at.strftime("%m-%d"), r.from_project_id, r.to_project_id) for r in owner_changes(projects, feed).collect()]
     assert got == [(10, "02-01", 1, 2)]
+
+
+def test_level_cuts_cost_least():
+    pick = random.Random(4)
+    for turn in range(60):
+        n, least = pick.randint(2, 11), pick.randint(1, 3)
+        levels = np.array([pick.choice([0, 1, 2]) + (20 if turn % 3 and i > n // 2 else 0) for i in range(n)], dtype=float)
+        weight = 3 * np.log(n) * np.mean(np.diff(levels) ** 2) / 2
+        ways = []
+        for k in range(n):
+            for cuts in combinations(range(1, n), k):
+                parts = np.split(levels, cuts)
+                if min(map(len, parts)) >= least:
+                    ways.append((round(sum(((p - p.mean()) ** 2).sum() for p in parts) + weight * k, 9), k, list(cuts)))
+        want = min(ways)[2] if ways else []
+        assert best_cuts(levels, least) == want == best_cuts(levels + 1000, least), (levels, least)
+    assert best_cuts(np.full(50, 0.1), 7) == [] == best_cuts(np.array([1.0, np.inf] * 10), 2)
+
+
+def test_level_shifts(spark):
+    start = R.ts("2024-01-01")
+    rows = [
+        (1, 5, start + timedelta(days=d, hours=h), value)
+        for d in range(30) for h, value in enumerate((0, 10 + d % 2, 500) if d < 18 else (30, 40 + d % 2, 41 + d % 2))
+    ]
+    rows += [(1, 6, start + timedelta(days=d), 7) for d in range(30)] + [(1, 5, start + timedelta(hours=9), float("nan")), (2, 5, start, 1)]
+    got = level_shifts(R.raw(spark, rows)).collect()
+    assert [(r.instance_id, r.parameter_id, r.shifted_at.strftime("%m-%d %H"), r.level_before, r.level_after, r.days_before, r.days_after) for r in got] == [
+        (1, 5, "01-19 00", 10.5, 40.5, 18, 12)
+    ]
+    assert level_shifts(R.raw(spark, rows).limit(0)).collect() == []
+
+
+def test_uptimes_grow_and_join(spark):
+    store = UptimeStore(spark, new_work_dir(spark, "test-uptimes"), timedelta(minutes=15)).create()
+
+    def after(*times):
+        rows = R.raw(spark, [(machine, 1, f"2024-01-01 {at}", None) for machine, at in times])
+        store.upsert(sample_spans(rows, store.max_pause))
+        return sorted((r.instance_id, r.started_at.strftime("%H:%M"), r.last_seen_at.strftime("%H:%M")) for r in store.read().collect())
+
+    first = after((1, "10:00"), (1, "10:15"), (1, "10:45"), (1, "10:45"), (2, "10:20"))
+    assert first == [(1, "10:00", "10:15"), (1, "10:45", "10:45"), (2, "10:20", "10:20")]
+    assert after((1, "10:00"), (1, "10:15"), (1, "10:45")) == first
+    assert after((1, "10:30"), (2, "09:00")) == [(1, "10:00", "10:45"), (2, "09:00", "09:00"), (2, "10:20", "10:20")]

@@ -19,7 +19,7 @@ import pytest
 from metric_rollup.operators.catalog import owners
 from metric_rollup.plans.reference_sql import reference_sql
 from metric_rollup.session import new_work_dir
-from metric_rollup.sources.store import AlertStore, LatestValueStore, RawStore, RollupStore
+from metric_rollup.sources.store import AlertStore, LatestValueStore, RawStore, RollupStore, UptimeStore
 from metric_rollup.sources.tables import Tables
 from metric_rollup.streaming.alerts import alert_stream
 from metric_rollup.streaming.cascade import cascade_stream
@@ -27,6 +27,7 @@ from metric_rollup.streaming.hourly import hourly_stream
 from metric_rollup.streaming.ingest import ingest_stream
 from metric_rollup.streaming.latest import latest_value_stream
 from metric_rollup.streaming.sources import run_to_end, sample_stream
+from metric_rollup.streaming.uptime import uptime_stream
 from tests.compare import assert_same_rows, duckdb_result, spark_result
 
 PARTS = 4
@@ -113,6 +114,12 @@ def test_alert_stream_alerts_once(spark, source, deliveries):
     assert_same_rows(spark_result(store.read()), duckdb_result(source, reference_sql("stream_range_alerts")))
 
 
+def test_uptime_stream_equals_batch(spark, source, deliveries):
+    store = UptimeStore(spark, new_work_dir(spark, "test-uptimes")).create()
+    _run_in_two_halves(spark, deliveries, lambda s, c: uptime_stream(s, store, c))
+    assert_same_rows(spark_result(store.read()), duckdb_result(source, reference_sql("stream_uptime_sessions")))
+
+
 def test_hourly_stream_drops_rows_past_the_allowance(spark):
     inbox = tempfile.mkdtemp(prefix="inbox-")
     for i, text in enumerate(("2015-06-12 13:00", "2015-04-12 13:00", "2015-06-12 14:00")):
