@@ -98,7 +98,10 @@ def fit(
 
 
 def calibrate(model: QualityModel, features: np.ndarray, good: np.ndarray, steps: int = 300) -> QualityModel:
-    """Set slope and shift so that scores are chances, by logistic regression on labelled texts."""
+    """Set slope and shift so that scores are chances, by logistic regression on labelled texts.
+
+    The slope stays positive, so that labels never turn the model's order of texts around.
+    """
     if len(set(good.tolist())) < 2:
         return model
     raw = model.raw(features)
@@ -109,6 +112,7 @@ def calibrate(model: QualityModel, features: np.ndarray, good: np.ndarray, steps
         chance = _sigmoid(x @ weights)
         curve = (x * (chance * (1 - chance) + 1e-6)[:, None]).T @ x / len(x) + 1e-3 * np.eye(2)
         weights -= np.linalg.solve(curve, x.T @ (chance - good) / len(x) + 1e-3 * weights * [1, 0])
+        weights[0] = max(weights[0], 1e-3)
     model.slope = weights[0] / spread
     model.shift = weights[1] - weights[0] * centre / spread
     return model

@@ -351,3 +351,12 @@ def test_long_words_are_cut_between_characters():
 def test_languages_of_an_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string")
     assert language.identify_languages(docs).collect() == []
+
+
+def test_calibration_keeps_the_order_of_texts():
+    random_ = np.random.default_rng(3)
+    seen = random_.normal(0, 1, (400, 3))
+    good = (seen[:, 0] > 0).astype(float)
+    for labels in (good, 1 - good):
+        model = quality.calibrate(quality.fit(seen[good == 1], seen, 0.5, steps=200), seen, labels)
+        assert model.slope > 0 and (np.diff(model.score(seen)[np.argsort(model.raw(seen))]) >= 0).all()
