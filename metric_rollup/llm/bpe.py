@@ -264,14 +264,11 @@ def encode_and_decode(text: Column, vocabulary) -> Column:
     def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         words = vocabulary.value
         for batch in batches:
-            ids, texts = [], []
-            for part in slices(batch):
+            for part in slices(batch):  # each goes out at once, so that no worker holds a whole batch's results
                 with uncollected():
                     found = words.encode([t or "" for t in part])
-                ids.append(_lists(found, pa.array([t is None for t in part])))
-                texts.append(_texts(ids[-1], words))
-            columns = [pa.concat_arrays(c) if c else pa.array([], t) for c, t in ((ids, pa.list_(pa.int32())), (texts, pa.string()))]
-            yield pa.StructArray.from_arrays(columns, ["ids", "text"])
+                ids = _lists(found, pa.array([t is None for t in part]))
+                yield pa.StructArray.from_arrays([ids, _texts(ids, words)], ["ids", "text"])
 
     return both(text)
 

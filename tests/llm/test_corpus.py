@@ -360,3 +360,10 @@ def test_calibration_keeps_the_order_of_texts():
     for labels in (good, 1 - good):
         model = quality.calibrate(quality.fit(seen[good == 1], seen, 0.5, steps=200), seen, labels)
         assert model.slope > 0 and (np.diff(model.score(seen)[np.argsort(model.raw(seen))]) >= 0).all()
+
+
+def test_long_texts_keep_their_own_tokens(spark):
+    texts = [(n, None if n == 3 else words(n % 5, 20 if n % 2 else 90_000)) for n in range(12)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").coalesce(1)
+    coded = docs.select("text", bpe.encode_and_decode(F.col("text"), bpe.load_vocabulary(spark)).alias("coded"))
+    assert coded.where(~F.col("text").eqNullSafe(F.col("coded.text"))).count() == 0
