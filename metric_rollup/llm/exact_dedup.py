@@ -1,16 +1,15 @@
 """Exact deduplication by merging sorted digest runs in a tree of exchanges.
 
 Every partition first reduces its documents to a run: one row per distinct text, sorted by digest,
-with the smallest doc_id and the number of copies. In each round, groups of FAN_IN partitions
-exchange runs so that each of them takes over one slice of the digests, and merge what they get.
-A round settles one digit of the partition where a digest belongs; after the last round each
-partition holds all copies of its digests. A text with very many copies costs each partition one
+with the smallest doc_id and the number of copies. In each round, partitions exchange runs in pairs
+so that either takes over half of the digests, and merge what they get. A round settles one bit of
+the number of the partition where a digest belongs; after the last round each partition holds all
+copies of its digests. A text with very many copies costs each partition one
 row per round, however many documents share it.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -20,8 +19,6 @@ from pyspark.sql import functions as F
 from metric_rollup.llm.frames import documents, take
 from metric_rollup.session import materialize
 
-#: Partitions that exchange runs with each other in one round.
-FAN_IN = 8
 #: What one space replaces before texts are compared.
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 RUN = "digest binary, length int, keep_id long, copies long, place int"
@@ -51,22 +48,17 @@ def merge_runs(digests: DataFrame) -> DataFrame:
     Texts count as equal when both their SHA-256 digest and their length agree, which is checked
     at every merge. Null doc_ids count as copies and are kept only if a text has no other.
     """
-    radices, places = [], 1
     wanted = int(digests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    while places < wanted:
-        radices.append(min(FAN_IN, math.ceil(wanted / places)))
-        places *= radices[-1]
+    rounds = max(1, (wanted - 1).bit_length())  # one at least, as runs start out in any number of partitions
+    places = 1 << rounds
     home = F.pmod(F.xxhash64("digest"), F.lit(places)).cast("int")
     runs = _merged(digests.select(
         "digest", "length", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("copies"),
         F.pmod(F.spark_partition_id(), F.lit(places)).alias("place"),
     ))
-    weight = 1
-    for radix in radices:
-        here, there = (F.floor(x / weight) % radix for x in (F.col("place"), home))
-        moved = runs.withColumn("place", (F.col("place") + (there - here) * weight).cast("int"))
-        runs = _merged(moved.repartitionById(places, "place"))
-        weight *= radix
+    for bit in range(rounds):
+        settled = F.col("place").bitwiseAND(~(1 << bit)).bitwiseOR(home.bitwiseAND(1 << bit))
+        runs = _merged(runs.withColumn("place", settled).repartitionById(places, "place"))
     return runs.drop("place")
 
 

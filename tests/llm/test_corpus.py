@@ -58,6 +58,28 @@ def test_exact_duplicates(spark, odd):
     assert exact_dedup.exact_duplicates(empty(spark)).count() == 0
 
 
+def test_runs_merge_over_any_number_of_partitions(spark):
+    rows = [(i, f"text {i % 7}") for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(9)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for partitions in (1, 2, 5):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            runs = exact_dedup.merge_runs(exact_dedup.text_digests(docs)).select("keep_id", "copies").collect()
+            assert sorted(map(tuple, runs)) == [(i, 9 if i < 4 else 8) for i in range(7)]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_a_chain_of_near_copies_is_one_group(spark, monkeypatch):
+    chain = [(1 << i) - 1 for i in range(0, 63, 3)]  # each three bits from the next
+    monkeypatch.setattr(simhash, "fingerprints", lambda text, words: text.cast("long"))
+    rows = [(100 - i, str(p)) for i, p in enumerate(chain)] + [(None, "0"), (3, str(0x5555_5555_5555_5555))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {(r.doc_id, r.component_id) for r in simhash.near_duplicates(docs).collect()}
+    assert found == {(i, 101 - len(chain)) for i in [None, *(100 - i for i in range(len(chain)))]} | {(3, 3)}
+
+
 def test_documents_delivered_twice_are_kept_once(spark):
     a, b, c = words(31, 60), words(32, 60), words(33, 60)
     rows = [(1, a), (1, a), (2, a), (2, b), (None, b), (None, c), (None, c)]
