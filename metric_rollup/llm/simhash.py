@@ -24,6 +24,8 @@ from metric_rollup.session import materialize
 SEED = 42
 #: Shingles whose bits are counted at once.
 BLOCK = 1 << 15
+#: Join keys that the fingerprints of one component are dealt over.
+PARTS = 32
 #: Groups up to this size are compared row by row in one sweep over many keys.
 SMALL = 16
 
@@ -178,11 +180,17 @@ def near_duplicates(docs: DataFrame, words: int = 4, distance: int = 4) -> DataF
     )
     nodes = prints.groupBy("print").agg(F.min("doc_id").alias("lowest"))
     joined = connected_components(near_links(nodes.select("print"), distance))
+    # A component may hold most fingerprints, and most others have none: both are spread by `part`.
+    spread = F.xxhash64("print")
     groups = nodes.join(joined, F.col("print") == F.col("node"), "left").select(
-        "print", "lowest", F.coalesce("component", "print").alias("component")
+        "print", "lowest", "component",
+        F.when(F.col("component").isNull(), spread).otherwise(F.pmod(spread, F.lit(PARTS))).alias("part"),
+    )
+    found = groups.where(F.col("component").isNotNull()).groupBy("component").agg(F.min("lowest").alias("component_id"))
+    found = found.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(PARTS - 1).cast("long"))))
+    of_print = groups.join(found, ["component", "part"], "left").select(
+        "print", F.coalesce("component_id", "lowest").alias("component_id")
     )
-    lowest = groups.groupBy("component").agg(F.min("lowest").alias("component_id"))
-    of_print = groups.select("print", "component").join(lowest, "component").drop("component")
     return prints.join(of_print, "print").select(
         "doc_id", _digits(F.col("print")).alias("fingerprint"), "component_id"
     )
