@@ -25,12 +25,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import pre_tokenizers
 
-from metric_rollup.llm.frames import documents, slices, take, uncollected
+from metric_rollup.llm.frames import documents, slices, small_batches, take, uncollected
 
 #: How byte-level vocabularies split a text into words.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Bytes that the words a worker remembers may take, with ENTRY bytes for each beside its text and ids.
-REMEMBERED = 48 << 20
+REMEMBERED = 16 << 20
 ENTRY = 200
 NEVER = 1 << 30
 
@@ -298,6 +298,7 @@ def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     (of the decoded text). A null text counts as empty: no tokens, and both digests are those of
     the empty string.
     """
+    small_batches(spark)
     return digests(documents(spark, tables_dir), load_vocabulary(spark))
 
 

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 #: Text bytes that a task turns into Python objects at once; documents are never cut.
 SLICE_BYTES = 1 << 20
+#: Bytes of rows that go to a Python worker at once.
+BATCH_BYTES = 2 << 20
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -20,6 +22,17 @@ def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/documents.parquet")
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Bound by bytes what an executor and its Python workers exchange at once.
+
+    Spark counts rows by default, and thousands of long texts weigh much. A bound that the session
+    sets already stays. The setting holds for the rest of the session.
+    """
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(name, None) is None:
+        spark.conf.set(name, BATCH_BYTES)
+
+
 def numbered(df: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
     """The same rows with columns named by place, and those columns by their old, exact names.
 
