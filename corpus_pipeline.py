@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metric_rollup.llm import bpe, exact_dedup, mixing, quality, simhash
-from metric_rollup.llm.frames import documents, keep_only, numbered, take
+from metric_rollup.llm.frames import documents, keep_only, numbered, small_batches, take
 from metric_rollup.session import materialize
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
+    small_batches(spark)
     model = quality.train(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
     rows, column = numbered(docs)
     return rows.where(quality.quality_score(column["text"], model) >= quality.GOOD).toDF(*docs.columns)
@@ -29,6 +30,7 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def dissimilar_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near-duplicates."""
+    small_batches(spark)
     groups = simhash.near_duplicates(docs, words=4, distance=4)
     kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id", "fingerprint")
     return keep_only(docs, kept, simhash.fingerprint)
@@ -41,6 +43,7 @@ def mixed_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 def token_ids(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Each document's token ids, and whether they decode to its text."""
+    small_batches(spark)
     vocabulary = bpe.load_vocabulary(spark)
     texts = take(docs, "doc_id", "lang", "source", "text").fillna("", subset=["text"])
     coded = texts.withColumn("coded", bpe.encode_and_decode(F.col("text"), vocabulary))
