@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
 import corpus_pipeline
-from metric_rollup.llm import bpe, exact_dedup, fingerprints, html_text, language, mixing, passages, quality, simhash, token_counts
+from metric_rollup.llm import bpe, exact_dedup, fingerprints, frames, html_text, language, mixing, passages, quality, simhash, token_counts
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, DOC_ID string, score int, _id int"
 
@@ -147,6 +147,17 @@ def test_token_digests(spark, odd):
     assert bpe.digests(empty(spark), vocabulary).count() == 0
 
 
+def test_batches_are_bounded_unless_the_session_bounds_them(spark):
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.unset(name)
+    frames.small_batches(spark)
+    assert spark.conf.get(name) == str(frames.BATCH_BYTES)
+    spark.conf.set(name, "64m")
+    frames.small_batches(spark)
+    assert spark.conf.get(name) == "64m"
+    spark.conf.unset(name)
+
+
 def test_remembered_words_stay_within_their_bytes(spark, monkeypatch):
     vocabulary = bpe.load_vocabulary(spark).value
     monkeypatch.setattr(bpe, "REMEMBERED", 1 << 20)
