@@ -6,6 +6,10 @@ second time from the same checkpoint to show that a restart neither loses nor re
 and returns the sink table read back. In production the same functions run with a
 processing-time trigger instead. `buckets` parts each day of the raw store, so that a micro-batch
 rewrites only those parts of a day that it has samples for.
+
+What waits at the start is one micro-batch, however many files it has: each micro-batch rewrites the
+days it has samples for, so the cost of one per file grows with the square of the deliveries. A job
+that has to bound its micro-batches sets `max_files_per_trigger`.
 """
 
 from __future__ import annotations
@@ -60,7 +64,7 @@ def stream_hourly_rollup(
     return store.read()
 
 
-def stream_cascade_refresh(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = 1, buckets: int = 1) -> DataFrame:
+def stream_cascade_refresh(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None, buckets: int = 1) -> DataFrame:
     t = Tables(spark, tables_dir)
     raw_store = RawStore(spark, new_work_dir(spark, "raw"), buckets).create()
     rollups = RollupStore(spark, new_work_dir(spark, "rollups")).create(t.aggregates())

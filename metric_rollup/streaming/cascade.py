@@ -38,10 +38,11 @@ def refresh_touched(batch: DataFrame, projects: DataFrame, raw_store: RawStore,
     """
     raw_store.upsert(batch, stage_input=False)
     owner_table = owners(projects)
-    touched_rows = batch.select(*SERIES, "time").distinct().join(
+    # The hour of a sample tells its bucket in every tier, and there are far fewer hours than samples.
+    touched_hours = batch.select(*SERIES, bucket_start("time", HOUR.unit).alias("time")).distinct().join(
         owner_table.select("instance_id", "project_id"), "instance_id", "inner"
     )
-    with staged(touched_rows, "touched") as touched:
+    with staged(touched_hours, "touched") as touched:
         # Touched days: bounded by the calendar span of one batch, not by its volume.
         days = [r[0] for r in touched.select(F.to_date("time")).distinct().collect()]
         if not days:

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import shutil
 import tempfile
+from functools import partial
 
 import pandas as pd
 import pyarrow as pa
@@ -17,6 +18,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from metric_rollup.operators.catalog import owners
+from metric_rollup.plans import streams
 from metric_rollup.plans.reference_sql import reference_sql
 from metric_rollup.session import new_work_dir
 from metric_rollup.sources.store import AlertStore, LatestValueStore, RawStore, RollupStore, UptimeStore
@@ -120,6 +122,29 @@ def test_uptime_stream_equals_batch(spark, source, deliveries):
     assert_same_rows(spark_result(store.read()), duckdb_result(source, reference_sql("stream_uptime_sessions")))
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        streams.stream_cascade_refresh,
+    ],
+)
+def test_waiting_files_are_one_micro_batch(spark, source, deliveries, monkeypatch, job):
+    tables = tempfile.mkdtemp(prefix="tables-")
+    os.mkdir(f"{tables}/raw_data.parquet")
+    _deliver(deliveries, f"{tables}/raw_data.parquet")
+    for name in ("projects", "parameters", "aggregated_data"):
+        shutil.copy(f"{source}/{name}.parquet", tables)
+    batches = []
+
+    def run(query):
+        run_to_end(query)
+        batches.append(sum(p.numInputRows > 0 for p in query.recentProgress))
+
+    monkeypatch.setattr(streams, "run_to_end", run)
+    assert job(spark, tables).count() > 0
+    assert batches == [1, 0]
+
+
 def test_hourly_stream_drops_rows_past_the_allowance(spark):
     inbox = tempfile.mkdtemp(prefix="inbox-")
     for i, text in enumerate(("2015-06-12 13:00", "2015-04-12 13:00", "2015-06-12 14:00")):
