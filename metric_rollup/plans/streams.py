@@ -43,7 +43,7 @@ def _samples(spark: SparkSession, tables_dir: str, max_files_per_trigger: int |
     return sample_stream(spark, table_files(tables_dir, "raw_data"), max_files_per_trigger)
 
 
-def stream_ingest_raw(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = 1, buckets: int = 1) -> DataFrame:
+def stream_ingest_raw(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None, buckets: int = 1) -> DataFrame:
     store = RawStore(spark, new_work_dir(spark, "raw"), buckets).create()
     checkpoint = new_work_dir(spark, "stream-ingest")
     _run_twice(lambda: ingest_stream(_samples(spark, tables_dir, max_files_per_trigger), store, checkpoint))

@@ -126,6 +126,7 @@ def test_uptime_stream_equals_batch(spark, source, deliveries):
     "job",
     [
         streams.stream_cascade_refresh,
+        streams.stream_ingest_raw,
     ],
 )
 def test_waiting_files_are_one_micro_batch(spark, source, deliveries, monkeypatch, job):
