@@ -51,7 +51,7 @@ def stream_ingest_raw(spark: SparkSession, tables_dir: str, max_files_per_trigge
 
 
 def stream_hourly_rollup(
-    spark: SparkSession, tables_dir: str, delay: str = HOURLY_DELAY, on_orphan: str = "fail", max_files_per_trigger: int | None = 1
+    spark: SparkSession, tables_dir: str, delay: str = HOURLY_DELAY, on_orphan: str = "fail", max_files_per_trigger: int | None = None
 ) -> DataFrame:
     t = Tables(spark, tables_dir)
     store = RollupStore(spark, new_work_dir(spark, "hourly")).create()

@@ -12,7 +12,10 @@ The state of an hour is bounded by the deliveries of 60 samples, whatever the da
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -23,6 +26,25 @@ from metric_rollup.sources.store import RollupStore
 from metric_rollup.streaming.sources import start
 
 
+_STATE_SETTINGS = {
+    "spark.sql.streaming.statefulOperator.allowMultiple": "false",
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
+@contextmanager
+def _settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Hold these session settings inside the block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
 def _counted(deliveries: Column) -> Column:
     """Maximum, minimum and sum over the first delivery of each sample time, of deliveries in order."""
     none = F.lit(None)
@@ -83,11 +105,7 @@ def hourly_stream(
         store.upsert(batch)
 
     # With several stateful steps allowed, Spark tells late rows by the watermark of the batch before.
-    # This stream has one step, so rows are held to the current one; a query keeps the settings it started with.
-    conf, several = samples.sparkSession.conf, "spark.sql.streaming.statefulOperator.allowMultiple"
-    before = conf.get(several)
-    conf.set(several, "false")
-    try:
+    # This stream has one step, so rows are held to the current one. The hours of a large backlog need not
+    # fit in memory, so their state is kept on disk. A query keeps the settings it started with.
+    with _settings(samples.sparkSession, _STATE_SETTINGS):
         return start(updates.writeStream.outputMode("update").foreachBatch(upsert_batch), checkpoint, available_now, processing_time)
-    finally:
-        conf.set(several, before)
