@@ -75,7 +75,7 @@ def stream_cascade_refresh(spark: SparkSession, tables_dir: str, max_files_per_t
     return rollups.read()
 
 
-def stream_latest_value(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = 1, buckets: int = 1) -> DataFrame:
+def stream_latest_value(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None, buckets: int = 1) -> DataFrame:
     raw_store = RawStore(spark, new_work_dir(spark, "raw"), buckets).create()
     latest = LatestValueStore(spark, new_work_dir(spark, "latest")).create()
     checkpoint = new_work_dir(spark, "stream-latest")

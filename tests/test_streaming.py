@@ -128,6 +128,7 @@ def test_uptime_stream_equals_batch(spark, source, deliveries):
         streams.stream_cascade_refresh,
         streams.stream_ingest_raw,
         partial(streams.stream_hourly_rollup, on_orphan="drop"),
+        streams.stream_latest_value,
     ],
 )
 def test_waiting_files_are_one_micro_batch(spark, source, deliveries, monkeypatch, job):
