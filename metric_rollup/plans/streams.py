@@ -92,7 +92,7 @@ def stream_range_alerts(spark: SparkSession, tables_dir: str, max_files_per_trig
 
 
 def stream_uptime_sessions(
-    spark: SparkSession, tables_dir: str, max_pause_minutes: int = 15, max_files_per_trigger: int | None = 1
+    spark: SparkSession, tables_dir: str, max_pause_minutes: int = 15, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     store = UptimeStore(spark, new_work_dir(spark, "uptimes"), timedelta(minutes=max_pause_minutes)).create()
     checkpoint = new_work_dir(spark, "stream-uptimes")

@@ -129,6 +129,7 @@ def test_uptime_stream_equals_batch(spark, source, deliveries):
         streams.stream_ingest_raw,
         partial(streams.stream_hourly_rollup, on_orphan="drop"),
         streams.stream_latest_value,
+        streams.stream_uptime_sessions,
     ],
 )
 def test_waiting_files_are_one_micro_batch(spark, source, deliveries, monkeypatch, job):
