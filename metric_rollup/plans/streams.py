@@ -83,7 +83,7 @@ def stream_latest_value(spark: SparkSession, tables_dir: str, max_files_per_trig
     return latest.read()
 
 
-def stream_range_alerts(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+def stream_range_alerts(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
     store = AlertStore(spark, new_work_dir(spark, "alerts")).create()
     checkpoint = new_work_dir(spark, "stream-alerts")

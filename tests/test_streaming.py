@@ -130,6 +130,7 @@ def test_uptime_stream_equals_batch(spark, source, deliveries):
         partial(streams.stream_hourly_rollup, on_orphan="drop"),
         streams.stream_latest_value,
         streams.stream_uptime_sessions,
+        streams.stream_range_alerts,
     ],
 )
 def test_waiting_files_are_one_micro_batch(spark, source, deliveries, monkeypatch, job):
