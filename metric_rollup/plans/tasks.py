@@ -231,13 +231,13 @@ def convert_legacy_samples(raw_store: RawStore) -> str | None:
 
     The minute samples are written before the readings are removed, and take part in the store's rule for
     the winner of a key, so a run after a failure neither loses nor doubles a reading. Returns what
-    `RawStore.remove` returns.
+    `RawStore.remove_where` returns.
     """
     with staged(raw_store.read().where(F.col("time_period") == LEGACY_TAG), "legacy-samples") as legacy:
         minutes = legacy.withColumn("minute", F.explode(F.sequence(F.lit(0), F.lit(4))))
         minutes = minutes.withColumn("time", F.timestamp_add("MINUTE", F.col("minute"), F.col("time"))).drop("minute")
         raw_store.upsert(minutes.withColumn("time_period", F.lit(MINUTE_TAG)), stage_input=False)
-        return raw_store.remove(legacy)
+    return raw_store.remove_where(F.col("time_period") == LEGACY_TAG)
 
 
 def expired_rollups(rollups: DataFrame, as_of: datetime | str, keep_1h: int, keep_1d: int) -> DataFrame:

@@ -72,6 +72,7 @@ class _PartitionedStore:
     schema: T.StructType
     key: tuple[str, ...]
     partition_cols: tuple[str, ...]
+    merge_groups = False  # whether `_merge` leaves the rows of a partition in few tasks
 
     def __init__(self, spark: SparkSession, path: str):
         use_utc(spark)
@@ -86,17 +87,21 @@ class _PartitionedStore:
         fields = list(self.schema.fields) + [T.StructField(c, T.StringType()) for c in self.partition_cols]
         return T.StructType(fields)
 
-    def _sorted_for_write(self, rows: DataFrame) -> DataFrame:
+    def _balanced(self, rows: DataFrame) -> DataFrame:
         # REBALANCE lets AQE group rows by partition value into tasks of the advisory size
         # (splitting a large day, packing small ones), so each task writes few, full files.
-        balanced = rows.hint("rebalance", *self.partition_cols)
-        return balanced.sortWithinPartitions(*self.partition_cols, *self._series_cols(), F.desc("time"))
+        return rows.hint("rebalance", *self.partition_cols)
+
+    def _sorted_for_write(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(*self.partition_cols, *self._series_cols(), F.desc("time"))
 
     def _series_cols(self) -> tuple[str, ...]:
         return SERIES
 
-    def _write(self, rows: DataFrame, mode: str, dynamic: bool, path: str | None = None) -> None:
-        writer = self._sorted_for_write(rows).write.mode(mode).partitionBy(*self.partition_cols)
+    def _write(self, rows: DataFrame, mode: str, dynamic: bool, path: str | None = None, grouped: bool = False) -> None:
+        """`grouped` rows lie in few tasks for each partition already, so they are not exchanged again."""
+        rows = self._sorted_for_write(rows if grouped else self._balanced(rows))
+        writer = rows.write.mode(mode).partitionBy(*self.partition_cols)
         if dynamic:
             writer = writer.option("partitionOverwriteMode", "dynamic")
         else:
@@ -176,7 +181,7 @@ class _PartitionedStore:
         new = self._with_partitions(conform_schema(rows, self.schema))
         if touched is not None:
             if touched:
-                self._write(self._merge(self._read_listed(touched), new), "overwrite", True)
+                self._write(self._merge(self._read_listed(touched), new), "overwrite", True, grouped=self.merge_groups)
         elif stage_input:
             with staged(new, "upsert-input") as new_staged:
                 self._merge_into(new_staged)
@@ -187,7 +192,7 @@ class _PartitionedStore:
         with self._touched(new) as touched:
             stored = self._read_touched(touched)
             if stored is not None:
-                self._write(self._merge(stored, new), "overwrite", True)
+                self._write(self._merge(stored, new), "overwrite", True, grouped=self.merge_groups)
 
     def replace_keys(self, rows: DataFrame, keys: DataFrame) -> None:
         """Make `rows` the whole content of the given keys: stored rows of those keys that
@@ -206,19 +211,30 @@ class _PartitionedStore:
         An overwrite can't empty a partition, so those left without rows are moved out of the store.
         Returns the folder that has them, if any; the caller may delete it.
         """
-        aside, moved = f"{self.path}-{uuid.uuid4().hex}-emptied", 0
         with staged(self._with_partitions(keys.select(*self.key)), "removed-keys") as gone, self._touched(gone) as touched:
             stored = self._read_touched(touched)
             if stored is None:
                 return None
-            kept = stored.join(gone, [*self.key, *self.partition_cols], "left_anti")
-            with self._touched(kept) as left:
-                self._write(kept, "overwrite", True)
-                emptied = touched.join(left, [*self.partition_cols], "left_anti").select(*self.partition_cols)
-                for values in emptied.toLocalIterator():
-                    folder = "/".join(f"{c}={v}" for c, v in zip(self.partition_cols, values))
-                    move(self.spark, f"{self.path}/{folder}", f"{aside}/{folder}")
-                    moved += 1
+            return self._keep(touched, stored.join(gone, [*self.key, *self.partition_cols], "left_anti"))
+
+    def remove_where(self, gone: Column) -> str | None:
+        """Like `remove`, for the rows that meet a condition; the rows that stay are not exchanged."""
+        with self._touched(self.read_partitioned().where(gone)) as touched:
+            stored = self._read_touched(touched)
+            if stored is None:
+                return None
+            return self._keep(touched, stored.where(~F.coalesce(gone, F.lit(False))), grouped=True)
+
+    def _keep(self, touched: DataFrame, kept: DataFrame, grouped: bool = False) -> str | None:
+        """Make `kept` the whole content of the touched partitions; returns what `remove` returns."""
+        aside, moved = f"{self.path}-{uuid.uuid4().hex}-emptied", 0
+        with self._touched(kept) as left:
+            self._write(kept, "overwrite", True, grouped=grouped)
+            emptied = touched.join(left, [*self.partition_cols], "left_anti").select(*self.partition_cols)
+            for values in emptied.toLocalIterator():
+                folder = "/".join(f"{c}={v}" for c, v in zip(self.partition_cols, values))
+                move(self.spark, f"{self.path}/{folder}", f"{aside}/{folder}")
+                moved += 1
         return aside if moved else None
 
 
@@ -285,6 +301,8 @@ class RawStore(_PartitionedStore):
     schema = RAW_SCHEMA
     key = RAW_KEY
     partition_cols = (DAY_PART, BUCKET)
+    merge_groups = True
+    slices = 4  # of the series in a partition, so that no task has to take a whole one
 
     def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
         """`buckets` is for a new store, 1 by default; a store that has rows keeps its own count."""
@@ -305,14 +323,23 @@ class RawStore(_PartitionedStore):
         bucket = F.concat(F.pmod(F.xxhash64(*SERIES), F.lit(self.buckets)).cast("string"), F.lit(f"of{self.buckets}"))
         return rows.withColumn(DAY_PART, F.date_format("time", "yyyy-MM-dd")).withColumn(BUCKET, bucket)
 
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        """The winning version of each key. Rows of a key are in the same slice of the same partition, so
+        one exchange by slices serves both the choice and the files."""
+        group = [*self.partition_cols, "_slice"]
+        sliced = rows.withColumn("_slice", F.pmod(F.hash(*SERIES), F.lit(self.slices))).repartition(*group)
+        return latest_versions(sliced, [*group, *self.key]).drop("_slice")
+
     def _merge(self, stored: DataFrame, new: DataFrame) -> DataFrame:
-        return latest_versions(stored.unionByName(new), self.key)
+        return self._winners(stored.unionByName(new))
 
     def create(self, rows: DataFrame | None = None) -> "RawStore":
         self._buckets = self._asked or 1
-        if rows is not None:
-            rows = latest_versions(conform_schema(rows, self.schema), self.key)
-        super().create(rows)
+        if rows is None:
+            super().create()
+        else:
+            winners = self._winners(self._with_partitions(conform_schema(rows, self.schema)))
+            self._write(winners, "errorifexists", False, grouped=True)
         return self
 
     def read_days(self, days: Iterable[str]) -> DataFrame:
@@ -381,7 +408,7 @@ class UptimeStore(_PartitionedStore):
         return rows.withColumn(BUCKET, F.pmod(F.xxhash64("instance_id"), F.lit(self.buckets)).cast("string"))
 
     def _sorted_for_write(self, rows: DataFrame) -> DataFrame:
-        return rows.hint("rebalance", BUCKET).sortWithinPartitions(BUCKET, *self.key)
+        return rows.sortWithinPartitions(BUCKET, *self.key)
 
     def _merge(self, stored: DataFrame, new: DataFrame) -> DataFrame:
         in_order = Window.partitionBy("instance_id").orderBy("started_at", "last_seen_at")

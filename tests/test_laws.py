@@ -8,6 +8,7 @@ approximate answers stay within their stated error of the exact ones.
 from __future__ import annotations
 
 import math
+import re
 
 import pandas as pd
 import pytest
@@ -287,3 +288,27 @@ def test_rebuild_with_owner_history_splits_a_day_at_a_move(spark):
     tasks.rebuild_with_owner_history(samples, projects, updates, store)
     sums = R.by_key(store.read().where("time_period = '1d'"), "project_id")
     assert {p: r["sum_value"] for p, r in sums.items()} == {(1,): 1.0, (2,): 9.0}
+
+
+@pytest.fixture
+def exchanges(monkeypatch):
+    """For each write of samples to a raw store, how often its rows are exchanged."""
+    counts, ordered = [], RawStore._sorted_for_write
+
+    def counted(self, rows):
+        out = ordered(self, rows)
+        if isinstance(self, RawStore):
+            plan = out._jdf.queryExecution().executedPlan().toString()
+            counts.append(len(re.findall(r"Exchange hashpartitioning\([^)]*(?:day|time_period)#", plan)))
+        return out
+
+    monkeypatch.setattr(RawStore, "_sorted_for_write", counted)
+    return counts
+
+
+def test_converting_readings_exchanges_stored_samples_once(spark, exchanges):
+    rows = R.raw(spark, [(1, 1, "2024-01-01 00:00", 1, "5m"), (1, 1, "2024-01-01 00:10", 2)])
+    store = RawStore(spark, new_work_dir(spark, "test-raw")).create(rows)
+    tasks.convert_legacy_samples(store)
+    assert exchanges == [1, 1, 0]  # new store, minute samples merged, readings removed
+    assert store.read().count() == 6
