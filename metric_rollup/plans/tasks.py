@@ -205,7 +205,7 @@ def archive_samples(
     Hours without a value and machines without a project have no rollup, so their samples stay.
     Samples that arrive late for an archived hour are rolled up together with the archived ones.
     Every step can be repeated, and samples leave the raw store last, so a run after a failure
-    neither loses nor doubles any. Returns what `RawStore.remove` returns.
+    neither loses nor doubles any. Returns what `RawStore.remove_where` returns.
     """
     cutoff = floor_to(as_of, "day") - timedelta(days=keep_days)
     owner_table = owners(projects)
@@ -217,13 +217,26 @@ def archive_samples(
     old = with_hour(minute_rows(raw_store.read_before(cutoff)).join(owner_table, "instance_id", "left_semi"))
     days = [str(r[0]) for r in old.select(F.to_date("time")).distinct().collect()]  # bounded by the calendar
     archived = with_hour(archive.read_days(days)).join(old.select(*series_hour).distinct(), series_hour, "left_semi")
-    due = clean_samples(old.unionByName(archived).drop("_hour"))
-    with staged(rollup_hour(due, owner_table, "drop"), "archive-hours") as hours:
-        store.upsert(hours, stage_input=False)
-        stored_hours = hours.select(*SERIES, F.col("time").alias("_hour"))
-        with staged(old.join(stored_hours, series_hour, "left_semi").drop("_hour"), "archive-samples") as moved:
-            archive.upsert(moved, stage_input=False)
-            return raw_store.remove(moved)
+    with staged(archived.select(*series_hour).distinct(), "archive-reopened") as reopened:
+        # A store has one row per key, so only hours with samples in both have versions to choose from.
+        both = old.join(reopened, series_hour, "left_semi").unionByName(archived)
+        fresh = old.join(reopened, series_hour, "left_anti").where(F.col("value").isNotNull())
+        due = clean_samples(both).unionByName(fresh).drop("_hour")
+        with staged(rollup_hour(due, owner_table, "drop"), "archive-hours") as hours:
+            store.upsert(hours, stage_input=False)
+            stored_hours = hours.select(*SERIES, F.col("time").alias("_hour"))
+            # Hours without a value are few beside those with a rollup, so the samples are told by them.
+            silent = old.select(*series_hour).distinct().join(stored_hours, series_hour, "left_anti")
+            with staged(silent.withColumn("_silent", F.lit(True)), "archive-silent") as silent_hours:
+                owned = owner_table.select("instance_id", F.lit(True).alias("_owned"))
+
+                def with_tables(rows: DataFrame) -> DataFrame:
+                    return with_hour(rows).join(owned, "instance_id", "left").join(silent_hours, series_hour, "left")
+
+                past = (F.col("time_period") == MINUTE_TAG) & (F.col("time") < F.lit(cutoff)) & F.col("parameter_id").isNotNull()
+                moves = past & F.col("_owned").isNotNull() & F.col("_silent").isNull()
+                archive.upsert(with_tables(raw_store.read_before(cutoff)).where(moves), stage_input=False)
+                return raw_store.remove_where(moves, with_tables)
 
 
 def convert_legacy_samples(raw_store: RawStore) -> str | None:

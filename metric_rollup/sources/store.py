@@ -25,7 +25,7 @@ sorted by series and newest time first, the order dashboards read.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import date, timedelta
 from functools import reduce
@@ -217,13 +217,20 @@ class _PartitionedStore:
                 return None
             return self._keep(touched, stored.join(gone, [*self.key, *self.partition_cols], "left_anti"))
 
-    def remove_where(self, gone: Column) -> str | None:
-        """Like `remove`, for the rows that meet a condition; the rows that stay are not exchanged."""
-        with self._touched(self.read_partitioned().where(gone)) as touched:
+    def remove_where(self, gone: Column, with_tables: Callable[[DataFrame], DataFrame] | None = None) -> str | None:
+        """Like `remove`, for the rows that meet a condition.
+
+        The rows that stay are written as they lie, without an exchange. `with_tables` adds the columns
+        to stored rows that the condition takes from other tables; such a join may scatter the rows, so
+        those that stay are then grouped anew.
+        """
+        complete = with_tables or (lambda rows: rows)
+        with self._touched(complete(self.read_partitioned()).where(gone)) as touched:
             stored = self._read_touched(touched)
             if stored is None:
                 return None
-            return self._keep(touched, stored.where(~F.coalesce(gone, F.lit(False))), grouped=True)
+            kept = complete(stored).where(~F.coalesce(gone, F.lit(False))).select(*self._file_schema().fieldNames())
+            return self._keep(touched, kept, grouped=with_tables is None)
 
     def _keep(self, touched: DataFrame, kept: DataFrame, grouped: bool = False) -> str | None:
         """Make `kept` the whole content of the touched partitions; returns what `remove` returns."""

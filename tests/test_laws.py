@@ -312,3 +312,13 @@ def test_converting_readings_exchanges_stored_samples_once(spark, exchanges):
     tasks.convert_legacy_samples(store)
     assert exchanges == [1, 1, 0]  # new store, minute samples merged, readings removed
     assert store.read().count() == 6
+
+
+def test_archiving_exchanges_moved_samples_once(spark, exchanges):
+    store = RawStore(spark, new_work_dir(spark, "test-raw")).create(R.raw(spark, [(10, 1, "2024-01-01 00:00", 1), (10, 1, "2024-01-03 00:00", 2)]))
+    archive = RawStore(spark, new_work_dir(spark, "test-archive")).create()
+    rollups = RollupStore(spark, new_work_dir(spark, "test-rollups")).create()
+    exchanges.clear()
+    tasks.archive_samples(store, archive, rollups, R.projects(spark, [(1, "p", [10])]), "2024-01-04", keep_days=1)
+    assert exchanges == [1, 1]  # samples that move to the archive, samples that stay beside them
+    assert (archive.read().count(), store.read().count()) == (1, 1)
