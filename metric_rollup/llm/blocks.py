@@ -11,6 +11,7 @@ have pairs like the parts of any shuffle of this size.
 
 from __future__ import annotations
 
+import struct
 import uuid
 from collections.abc import Callable, Generator, Iterator
 from contextlib import ExitStack, contextmanager
@@ -20,34 +21,39 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metric_rollup.session import new_work_dir, remove_created
+from metric_rollup.session import exchanges_dropped, new_work_dir, remove_created
 
 #: Text bytes of a block, and blocks' worth of hashes that meet in one group.
 BLOCK_BYTES = 4 << 20
 BLOCKS_A_RANGE = 4
 #: Bits of a hash. Of 10 billion distinct hashes about one in 7 million is shared.
 HASH_BITS = 56
+#: Packs bytes by how often each occurs, which the codecs of shuffles don't by default.
+ZSTD = pa.Codec("zstd", compression_level=1)
 
 ASKED = "block long, ask int, range int, how string, keys binary, counts binary"
 TOLD = "block long, ask int, range int, totals binary, distinct long, sum long"
 
 #: Distinct hashes in order, this block's number for each, and what becomes of the numbers of all blocks:
 #: "sum"; "vote", whether the sum is positive; or "least", whether another block has a smaller number.
-Ask = tuple[np.ndarray, np.ndarray, str]
+#: Numbers that take long may come as a function: it isn't called where the answer is there already.
+Ask = tuple[np.ndarray, np.ndarray | Callable[[], np.ndarray], str]
 
 
 def packed(numbers: np.ndarray) -> bytes:
-    """Whole numbers, all first bytes together, then all second ones, as far as any is filled."""
+    """Whole numbers, all first bytes together, then all second ones, as far as any is filled; compressed."""
     numbers = numbers.astype(np.int64)
     folded = (numbers << 1 ^ numbers >> 63).view(np.uint64)  # small negative numbers stay short
     width = max(1, (int(folded.max(initial=0)).bit_length() + 7) // 8)
-    return bytes([width]) + folded.view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+    planes = folded.view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+    return struct.pack("<BQ", width, len(numbers)) + ZSTD.compress(planes, asbytes=True)
 
 
 def unpacked(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(packed, np.uint8, offset=1).reshape(packed[0], -1)
-    whole = np.zeros((planes.shape[1], 8), np.uint8)
-    whole[:, :packed[0]] = planes.T
+    width, count = struct.unpack_from("<BQ", packed)
+    planes = ZSTD.decompress(memoryview(packed)[9:], width * count)
+    whole = np.zeros((count, 8), np.uint8)
+    whole[:, :width] = np.frombuffer(planes, np.uint8).reshape(width, count).T
     folded = whole.view(np.int64).ravel()
     return (folded >> 1 & (1 << 63) - 1) ^ -(folded & 1)
 
@@ -83,7 +89,7 @@ def replay(steps: Generator[list[Ask], list, tuple], block: dict) -> tuple[list[
             parts: list[list] = [[np.zeros(0, np.int64)] for _ in asks]
             for part in sorted(block[name], key=lambda p: (p["ask"], p["range"])):
                 parts[part["ask"]].append(unpacked(part["totals"]))
-            asks = steps.send([(x >> 1, (x & 1).astype(bool)) for x in map(np.concatenate, parts)])
+            asks = steps.send([(x >> 2, x & 1 > 0, x & 2 > 0) for x in map(np.concatenate, parts)])
         return asks, None
     except StopIteration as end:
         return None, end.value
@@ -103,6 +109,7 @@ def _asking(steps: Callable[[dict], Generator], ranges: int) -> Callable:
         for block in block_rows(batches):
             rows = []
             for number, (keys, counts, how) in enumerate(replay(steps(block), block)[0]):
+                counts = counts() if callable(counts) else counts
                 ends = [0, *np.searchsorted(keys, cuts).tolist(), len(keys)]
                 for r, (a, b) in enumerate(zip(ends, ends[1:])):
                     if a < b:
@@ -115,7 +122,11 @@ def _asking(steps: Callable[[dict], Generator], ranges: int) -> Callable:
 
 
 def _meet(asked: pa.Table) -> pa.Table:
-    """Answers for all keys in a range of hashes; one of the blocks that ask for a key speaks for it."""
+    """Answers for all keys in a range of hashes.
+
+    Their lowest bit tells that a block speaks for the key, which one of those that ask for it does, and the
+    next one that no other block asks for it.
+    """
     asked = asked.sort_by("block")  # a repeated task must choose the same blocks
     parts, how = [np.cumsum(unpacked(k)) for k in asked["keys"].to_pylist()], asked["how"][0].as_py()
     counts = np.concatenate([unpacked(c) for c in asked["counts"].to_pylist()])
@@ -123,10 +134,11 @@ def _meet(asked: pa.Table) -> pa.Table:
     if how == "least":
         totals = np.full(len(keys), np.iinfo(np.int64).max)
         np.minimum.at(totals, of, counts)
-        answers = 2 * (totals[of] < counts)
+        answers = 4 * (totals[of] < counts)
     else:
         totals = np.bincount(of, counts, len(keys)).astype(np.int64)
-        answers = 2 * (totals > 0 if how == "vote" else totals)[of]
+        answers = 4 * (totals > 0 if how == "vote" else totals)[of]
+    answers += 2 * (np.bincount(of) == 1)[of]
     answers[one] += 1
     ends = np.cumsum(list(map(len, parts))).tolist()
     planes = [packed(answers[a:b]) for a, b in zip([0, *ends], ends)]
@@ -152,10 +164,14 @@ def answered(blocks: DataFrame, steps: Callable[[dict], Generator], turn: int, b
 
 @contextmanager
 def bucketed(rows: DataFrame, buckets: int) -> Iterator[DataFrame]:
-    """Rows written in buckets by block, so that joining them by block moves none."""
+    """Rows written in buckets by block, so that joining them by block moves none.
+
+    What the write shuffled goes when it ends, so the disk holds the exchange of one pass at a time.
+    """
     spark, name = rows.sparkSession, f"blocks_{uuid.uuid4().hex}"
     path = new_work_dir(spark, "blocks")
-    rows.write.bucketBy(buckets, "block").option("path", path).saveAsTable(name)
+    with exchanges_dropped(spark):
+        rows.write.bucketBy(buckets, "block").option("path", path).saveAsTable(name)
     try:
         yield spark.table(name)
     finally:

@@ -8,7 +8,8 @@ of single words. Every word is scored by the longest state that fits the words b
 The tree grows with the corpus, so no task holds it. Texts are packed into blocks of word numbers, which
 are written once, bucketed by block. In each pass a block asks for the corpus totals of its own distinct
 word runs; the runs of all blocks meet by hash, are summed, and each block gets its answers back, bucketed
-alike. A context is followed further only where it was seen LEAST times. So the pairs of blocks and hash
+alike. A context is followed further only where it was seen LEAST times, and a block doesn't ask about a run
+that holds a shorter one which no other block has: its own count is the total. So the pairs of blocks and hash
 ranges are as many as the parts of any shuffle of this size, and texts never move.
 """
 
@@ -77,46 +78,63 @@ def _longer(run: np.ndarray, word: np.ndarray) -> np.ndarray:
     return ((x ^ (x >> np.uint64(32))) >> np.uint64(64 - HASH_BITS)).view(np.int64)
 
 
+def _completed(counts: np.ndarray, only: np.ndarray, answer: tuple) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The answer for all keys: those that only this block has weren't asked, and their counts are the totals."""
+    whole = counts.astype(np.int64), np.ones(len(counts), bool), only.copy()
+    for mine, told in zip(whole, answer):
+        mine[~only] = told
+    return whole
+
+
 def _score_block(words: np.ndarray, codes: np.ndarray, place: np.ndarray, learnt: np.ndarray, tokens: int, known: int) -> Generator[list[Ask], list, tuple]:
     """Chances of all words of a block, first by single counts, then by the tree; and their counts.
 
-    Yields what it must know, and is sent the totals and whether this block is the one to speak for a key.
+    Yields what it must know, and is sent the totals, whether this block is the one to speak for a key, and
+    whether it is the only one that has it.
     """
     # Runs of one word, then of one more each time: their hashes, and which run ends at each place.
     runs, _, rank = distinct(words)
     run_at = rank[codes]
     asks, ends = [(runs, np.bincount(run_at, learnt, len(runs)), "sum")], np.flatnonzero(place)
+    only = np.zeros(len(runs), bool)
     for depth in range(1, DEPTH + 1):
         context = run_at[ends - 1]
         longer, one, longer_at = distinct(_longer(runs[context], words[codes[ends]]))
-        told = yield [*asks, (longer, np.bincount(longer_at, learnt[ends], len(longer)), "sum")]
+        counts, before = np.bincount(longer_at, learnt[ends], len(longer)), run_at[ends[one]]
+        here = only[context[one]] | (before >= 0) & only[before]
+        told = yield [*asks, (longer[~here], counts[~here], "sum")]
         if depth == 1:
-            seen = told[0][0]
+            seen, _, only = told[0]
             single = seen[run_at]
             base = (single + 1) / (tokens + known + 1)
             chance = base.copy()
         else:
             smooth(told[0][0])
-        total, speaks = told[-1]
-        mine = one[speaks & (total > 0)]
-        n, c, p = total[longer_at[mine]], seen[context[mine]], chance[ends[mine]]
-        # Each of n occurrences, predicted from the n - 1 others among c - 1.
-        gain = n * np.log((n - 1 + c**SMOOTHING * p) / ((c - 1 + c**SMOOTHING) * p))
+        total, speaks, here = _completed(counts, here, told[-1])
+        weight = seen**SMOOTHING
         asked = np.zeros(len(runs), bool)
         asked[context] = True
         asked &= seen >= LEAST
-        asks = [(runs[asked], np.rint(100 * np.bincount(context[mine], gain, len(runs))[asked]), "vote")]
 
-        def smooth(wins: np.ndarray, ends=ends, context=context, longer_at=longer_at, total=total, asked=asked, seen=seen) -> None:
+        def gains(one=one, ends=ends, context=context, total=total, speaks=speaks, asked=asked, seen=seen, weight=weight) -> np.ndarray:
+            spoken = speaks & (total > 0)
+            mine = one[spoken]
+            n, c, w, p = total[spoken], seen[context[mine]], weight[context[mine]], chance[ends[mine]]
+            # Each of n occurrences, predicted from the n - 1 others among c - 1.
+            gain = n * np.log((n - 1 + w * p) / ((c - 1 + w) * p))
+            return np.rint(100 * np.bincount(context[mine], gain, len(asked))[asked])
+
+        def smooth(wins: np.ndarray, ends=ends, context=context, longer_at=longer_at, total=total, asked=asked, seen=seen, weight=weight) -> None:
             state = np.zeros(len(asked), bool)
             state[asked] = wins > 0
             used = state[context]
-            at, c = ends[used], seen[context[used]]
-            chance[at] = (total[longer_at[used]] + c**SMOOTHING * chance[at]) / (c + c**SMOOTHING)
+            at, c, w = ends[used], seen[context[used]], weight[context[used]]
+            chance[at] = (total[longer_at[used]] + w * chance[at]) / (c + w)
 
+        asks = [(runs[asked], gains, "vote")]
         run_at = np.full(len(codes), -1)
         run_at[ends] = longer_at
-        runs, seen = longer, total
+        runs, seen, only = longer, total, here
         ends = 1 + np.flatnonzero((place[1:] > depth) & (run_at[:-1] >= 0) & (seen[run_at[:-1]] >= LEAST if len(seen) else False))
     smooth((yield asks)[0][0])
     return base, chance, single

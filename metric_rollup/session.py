@@ -70,6 +70,22 @@ def staged(df: DataFrame, name: str = "stage") -> Iterator[DataFrame]:
         remove_created(spark, path)
 
 
+@contextmanager
+def exchanges_dropped(spark: SparkSession) -> Iterator[None]:
+    """Writes in the block delete what they shuffled as soon as they end.
+
+    Spark keeps it until the driver happens to collect garbage, so a job of many large steps would hold the
+    shuffles of all of them on disk. The session's own setting holds again after the block.
+    """
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, "false")
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def move(spark: SparkSession, path: str, to: str) -> None:
     """Rename a folder; the folder above the new name is made if need be."""
     jvm = spark.sparkContext._jvm

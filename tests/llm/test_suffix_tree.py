@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import math
 import random
+import time
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from metric_rollup.llm import blocks
-from metric_rollup.llm.suffix_tree import DEPTH, LEAST, SMOOTHING, score_texts
+from metric_rollup.llm.suffix_tree import DEPTH, LEAST, SMOOTHING, _steps, score_texts
 
 COLUMNS = "doc_id long, text string, DOC_ID string, score int, block long"
 
@@ -72,3 +74,38 @@ def test_scores_equal_the_definition(spark, monkeypatch, block_bytes):
 
 def test_no_texts(spark):
     assert score_texts(spark.createDataFrame([], COLUMNS)).count() == 0
+
+
+def test_shuffled_data_goes_when_a_pass_ends(spark):
+    def shuffled() -> set[str]:
+        disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+        return {b for b in disk.getAllBlocks().mkString(" ").split() if b.startswith("shuffle_") and b.endswith(".data")}
+
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    earlier, setting = shuffled(), spark.conf.get(name)
+    with blocks.bucketed(spark.range(1000).toDF("block").repartition(4, "block"), 2) as rows:
+        until = time.time() + 20
+        while (left := shuffled() - earlier) and time.time() < until:
+            time.sleep(0.1)
+        assert not left
+        assert rows.count() == 1000
+    assert spark.conf.get(name) == setting
+
+
+def test_runs_that_no_other_block_has_are_not_asked_for():
+    """A made-up block of one text: a b a b a b, and its end."""
+    codes = np.array([1, 2, 1, 2, 1, 2, 0])
+    block = {"sizes": [7], "held": [False], "words": np.array([5, 6, 7]).tobytes(), "codes": blocks.packed(codes)}
+    asked = {}
+    for alone in (False, True):
+        steps = _steps(block, 7, 3)
+        asks, asked[alone] = next(steps), []
+        with pytest.raises(StopIteration) as scored:
+            while True:
+                asked[alone].append([len(keys) for keys, _, _ in asks])
+                numbers = [n() if callable(n) else n for _, n, _ in asks]
+                asks = steps.send([(n.astype(int) if how == "sum" else n > 0, np.ones(len(n), bool), np.full(len(n), alone)) for n, (_, _, how) in zip(numbers, asks)])
+        asked[alone, "scores"] = scored.value.value[1].tolist()
+    assert asked[False] == [[3, 3], [2, 3], [2]]
+    assert asked[True] == [[3, 3], [2, 0], [2]]
+    assert asked[True, "scores"] == asked[False, "scores"]
